@@ -19,13 +19,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SAMPLE = [*SERIES, "ts_ms", "point_value"]
 
+# A chunk with fewer corners than this is quiet, and is outlined by about so many samples.
+QUIET_CORNERS, OUTLINE_SIZE = 8, 32
+
 
 def compress(samples: DataFrame, error_share: float = 0.05, chunk_size: int = 250_000) -> DataFrame:
     """The clean samples to keep so that straight lines between them pass all the others closely.
 
     A dropped sample is within `error_share` of its series' range of that line. Long series are
-    thinned in chunks of `chunk_size` samples, plus at most the rest of an hour; a second pass over
-    the few samples kept at the chunks' ends drops those that only the cutting made necessary.
+    thinned in chunks of `chunk_size` samples, plus at most the rest of an hour. Each cut costs two
+    samples, which matters only where little else is kept; such quiet chunks are reduced to a short
+    outline instead, and a second pass thins the outlines across the cuts.
     """
     hour = floor_to("ts_ms", HOUR_MS).alias("hour")
     series = Window.partitionBy(*SERIES)
@@ -50,35 +54,47 @@ def compress(samples: DataFrame, error_share: float = 0.05, chunk_size: int = 25
     kept = materialized(
         lookup_join(samples.select(*SAMPLE, hour), chunks, [*SERIES, "hour"])
         .groupBy(*SERIES, "chunk")
-        .applyInArrow(_thin_chunk, f"{sample}, floor double, ceiling double, at_cut boolean")
+        .applyInArrow(_thin_chunk, f"{sample}, floor double, ceiling double, in_outline boolean")
     )
-    rejoined = kept.where("at_cut").groupBy(*SERIES).applyInArrow(_thin_cuts, sample)
-    return kept.where(~F.col("at_cut")).select(*SAMPLE).unionByName(rejoined)
+    rejoined = kept.where("in_outline").groupBy(*SERIES).applyInArrow(_thin_outline, sample)
+    return kept.where(~F.col("in_outline")).select(*SAMPLE).unionByName(rejoined)
 
 
 def _thin_chunk(chunk: pa.Table) -> pa.Table:
-    """Keep a chunk's corners, each with the band in which a line may pass it to replace it."""
+    """A chunk's corners or outline, each sample with the band in which a line may pass it by."""
     chunk = chunk.sort_by("ts_ms")
     times, values = chunk["ts_ms"].to_numpy(), chunk["point_value"].to_numpy()
-    tolerance = chunk["tolerance"][0].as_py()
+    tolerance, is_cut = chunk["tolerance"][0].as_py(), chunk["is_cut"][0].as_py()
+
+    def errors(vertices) -> np.ndarray:
+        return values - np.interp(times, times[vertices], values[vertices])
+
     kept = _corners(times, values, values - tolerance, values + tolerance)
+    is_quiet = is_cut and len(kept) < QUIET_CORNERS
+    if is_quiet:
+        # The sample with the median error of a stretch lies in the middle of that stretch's noise.
+        stretches = np.array_split(np.arange(len(times)), min(OUTLINE_SIZE, len(times)))
+        error = errors(kept)
+        outline = np.union1d(kept, [part[np.argsort(error[part])[len(part) // 2]] for part in stretches])
+        if np.abs(errors(outline)).max() <= tolerance:
+            kept = outline
 
-    error = values - np.interp(times, times[kept], values[kept])
+    error = errors(kept)
     above, below = np.maximum.reduceat(error, kept), np.minimum.reduceat(error, kept)
     floor = values[kept] + np.maximum(above, np.roll(above, 1)) - tolerance
     ceiling = values[kept] + np.minimum(below, np.roll(below, 1)) + tolerance
-    # Only the chunk's two ends may go; their neighbours come along as fixed anchors.
-    floor[1:-1] = math.inf
-    at_cut = np.full(len(kept), chunk["is_cut"][0].as_py())
-    at_cut[2:-2] = False
-    columns = [*chunk.select(SAMPLE).take(kept).columns, floor, ceiling, at_cut]
-    return pa.table(columns, names=[*SAMPLE, "floor", "ceiling", "at_cut"])
-
-
-def _thin_cuts(ends: pa.Table) -> pa.Table:
-    ends = ends.sort_by("ts_ms")
-    columns = (ends[name].to_numpy() for name in ("ts_ms", "point_value", "floor", "ceiling"))
-    return ends.select(SAMPLE).take(_corners(*columns))
+    in_outline = np.full(len(kept), is_quiet)
+    if not is_quiet:
+        # The ends of a busy chunk join the outline as anchors that no line can pass by.
+        floor[:], in_outline[[0, -1]] = math.inf, is_cut
+    columns = [*chunk.select(SAMPLE).take(kept).columns, floor, ceiling, in_outline]
+    return pa.table(columns, names=[*SAMPLE, "floor", "ceiling", "in_outline"])
+
+
+def _thin_outline(outline: pa.Table) -> pa.Table:
+    outline = outline.sort_by("ts_ms")
+    columns = (outline[name].to_numpy() for name in ("ts_ms", "point_value", "floor", "ceiling"))
+    return outline.select(SAMPLE).take(_corners(*columns))
 
 
 def _corners(

@@ -32,9 +32,10 @@ def level_segments(samples: DataFrame, min_samples: int = 20, min_saving: float
             F.max("ts_ms").alias("last_ms"),
             F.avg(value).alias("level"),
             (F.var_pop(value) * F.count("*")).alias("cost"),
+            (F.min(value) < F.max(value)).alias("varies"),
         )
     )
-    is_open = (F.col("cost") > 0) & (F.col("count") >= 2 * min_samples)
+    is_open = F.col("varies") & (F.col("count") >= 2 * min_samples)
     centred = lookup_join(samples, profile.where(is_open).select(*SERIES, "level"), SERIES)
     cuts = materialized(
         Timeline(SERIES)

@@ -27,12 +27,16 @@ def meter_vectors(reports: DataFrame) -> DataFrame:
 
 
 def type_profiles(vectors: DataFrame) -> DataFrame:
-    """The number of `vectors`, their `mean` and their `covariance` matrix per machine type."""
+    """The number of `vectors`, their `mean` and their `covariance` matrix per machine type.
+
+    The matrix is null if a measure never changes, where it would hold only rounding errors.
+    """
+    all_vary = reduce(and_, [F.min(measure) < F.max(measure) for measure in MEASURES])
     covariance = [F.array(*[F.covar_samp(row, column) for column in MEASURES]) for row in MEASURES]
     return vectors.groupBy(TYPE).agg(
         F.count("*").alias("vectors"),
         F.array(*map(F.avg, MEASURES)).alias("mean"),
-        F.array(*covariance).alias("covariance"),
+        F.when(all_vary, F.array(*covariance)).alias("covariance"),
     )
 
 

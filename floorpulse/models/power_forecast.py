@@ -33,7 +33,7 @@ class PowerForecaster(SupervisedModel):
         return joined.withColumn("features", feature_vector(*levels, *by_state))
 
     def _can_learn_from(self, examples: DataFrame) -> bool:
-        return bool(examples.agg(F.var_pop("actual_kw")).first()[0])
+        return bool(examples.agg(F.min("actual_kw") < F.max("actual_kw")).first()[0])
 
     def _estimator(self) -> LinearRegression:
         return LinearRegression(labelCol="actual_kw", solver="normal", regParam=1.0)

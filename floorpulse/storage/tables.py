@@ -51,11 +51,11 @@ class AppendTable(_ParquetTable):
     def append(self, rows: DataFrame, label: str) -> None:
         self._publish(f"batch_label={label}", rows)
 
-    def read(self, labels: Sequence[str] | None = None) -> DataFrame:
-        """All rows, or only those appended under the given labels."""
-        if labels is None:
-            return self._scan([self.folder.path]).drop("batch_label")
-        return self._scan([self.folder / f"batch_label={label}" for label in labels])
+    def has_seen(self, label: str) -> bool:
+        return self.folder.has(f"batch_label={label}")
+
+    def read(self) -> DataFrame:
+        return self._scan([self.folder.path]).drop("batch_label")
 
 
 class _Part(NamedTuple):
@@ -112,6 +112,9 @@ class KeyedTable(_ParquetTable):
         """Make these rows the table's only content, in one step."""
         self._commit(rows, label, None, replace=True)
 
+    def has_seen(self, label: str) -> bool:
+        return any(part.label == label for part in self._parts())
+
     def obsolete_paths(self) -> list[str]:
         """Parts that reading no longer uses. Those of earlier runs are the owner's to remove."""
         parts = self._parts()
@@ -120,9 +123,9 @@ class KeyedTable(_ParquetTable):
     def _commit(
         self, rows: DataFrame, label: str | None, retract: DataFrame | None, replace: bool
     ) -> None:
-        parts = self._parts()
-        if any(part.label == label for part in parts):
+        if label and self.has_seen(label):
             return
+        parts = self._parts()
         number = max((part.last for part in parts), default=0) + 1
         first = 1 if replace else number - _fold_span(number) + 1
         covered = [part for part in self._live(parts) if part.last >= first]

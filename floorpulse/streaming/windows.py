@@ -55,6 +55,11 @@ def with_event_time(rows: DataFrame, wanted: Column, tolerance_ms: int) -> DataF
     )
 
 
+def _recompute(rows: DataFrame) -> None:
+    """Run a replayed batch although its output is there: Spark saves state only as it computes."""
+    rows.write.format("noop").mode("append").save()
+
+
 def _total(rows: DataFrame, column: str) -> int:
     return rows.agg(F.sum(column)).first()[0] or 0
 
@@ -73,7 +78,10 @@ class _FixedWindowJob(StreamJob):
         self.windows = self.keyed_table("windows", ["timely", *self.groups, "window_start"])
 
     def deliver(self, rows: DataFrame, batch: Batch) -> None:
-        self.windows.upsert(rows, batch.label)
+        if self.windows.has_seen(batch.label):
+            _recompute(rows)
+        else:
+            self.windows.upsert(rows, batch.label)
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -224,7 +232,10 @@ class SessionJob(StreamJob):
         )
 
     def deliver(self, rows: DataFrame, batch: Batch) -> None:
-        self.closed.append(rows, batch.label)
+        if self.closed.has_seen(batch.label):
+            _recompute(rows)
+        else:
+            self.closed.append(rows, batch.label)
 
     def result(self) -> DataFrame:
         """All sessions, as if the feed had ended. Call this after a run has finished."""

@@ -8,6 +8,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from floorpulse.plans.definitions import with_shared_views
 from floorpulse.sources.schemas import TABLES
 
 
@@ -22,6 +23,12 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def shared_view(name: str, data_dir: Path, columns: str = "*", where: str = "true") -> list[tuple]:
+    """Rows of one of the views that the SQL definitions share, such as the clean samples."""
+    sql = with_shared_views(f"-- uses: {name}\nSELECT {columns} FROM {name} WHERE {where}")
+    return rows_of(run_sql(sql, data_dir))
+
+
 def rows_of(result: DataFrame | pa.Table | list) -> list[tuple]:
     """Sorted plain tuples, with instants as UTC times without a zone."""
     if isinstance(result, DataFrame):
