@@ -116,10 +116,11 @@ def floods(alarms: DataFrame, min_load: int = 10, span_ms: int = 10 * MINUTE_MS)
     runs = by_device.runs(
         loaded.withColumn("flooding", F.col("load") >= min_load),
         same=["flooding"],
+        where=F.col("flooding"),
         alarms=(F.sum, "alarms"),
         peak_load=(F.max, "load"),
     )
-    return runs.where("flooding").select(
+    return runs.select(
         "keycode",
         F.timestamp_millis("run_start").alias("start_time"),
         F.timestamp_millis("run_end").alias("end_time"),

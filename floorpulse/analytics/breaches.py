@@ -20,9 +20,13 @@ def alarm_episodes(readings: DataFrame, polls: DataFrame) -> DataFrame:
         .agg(*[F.max_by(name, "msg_id").alias(name) for name in ("point_value", "breach")])
     )
     runs = Timeline(["point_id"]).runs(
-        verdicts, ["breach"], breaches=(F.sum, F.lit(1)), peak_value=(F.max, "point_value")
+        verdicts,
+        same=["breach"],
+        where=F.col("breach"),
+        breaches=(F.sum, F.lit(1)),
+        peak_value=(F.max, "point_value"),
     )
-    return runs.where("breach").select(
+    return runs.select(
         "point_id",
         F.timestamp_millis("run_start").alias("raised_at"),
         F.timestamp_millis("next_start").alias("cleared_at"),

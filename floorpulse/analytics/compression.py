@@ -1,21 +1,19 @@
 """Thinning of point series within an error bound."""
 
 import math
-import sys
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorpulse.functions.times import HOUR_MS, floor_to
+from floorpulse.operators.groups import map_groups, ship_with_tasks
 from floorpulse.operators.joins import lookup_join
 from floorpulse.operators.samples import SERIES
 from floorpulse.storage.scratch import materialized
 
-# Executors receive the helpers with the task and need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 SAMPLE = [*SERIES, "ts_ms", "point_value"]
 
@@ -31,11 +29,12 @@ def compress(samples: DataFrame, error_share: float = 0.05, chunk_size: int = 25
     samples, which matters only where little else is kept; such quiet chunks are reduced to a short
     outline instead, and a second pass thins the outlines across the cuts.
     """
+    samples = materialized(samples.select(*SAMPLE))
     hour = floor_to("ts_ms", HOUR_MS).alias("hour")
     series = Window.partitionBy(*SERIES)
     earlier = F.sum("count").over(series.orderBy("hour")) - F.col("count")
     value_range = F.max("high").over(series) - F.min("low").over(series)
-    chunks = (
+    chunks = materialized(
         samples.groupBy(*SERIES, hour)
         .agg(
             F.count("*").alias("count"),
@@ -50,19 +49,16 @@ def compress(samples: DataFrame, error_share: float = 0.05, chunk_size: int = 25
             (F.sum("count").over(series) > chunk_size).alias("is_cut"),
         )
     )
-    sample = samples.select(*SAMPLE).schema.toDDL()
-    kept = materialized(
-        lookup_join(samples.select(*SAMPLE, hour), chunks, [*SERIES, "hour"])
-        .groupBy(*SERIES, "chunk")
-        .applyInArrow(_thin_chunk, f"{sample}, floor double, ceiling double, in_outline boolean")
-    )
-    rejoined = kept.where("in_outline").groupBy(*SERIES).applyInArrow(_thin_outline, sample)
+    sample = samples.schema.toDDL()
+    banded = f"{sample}, floor double, ceiling double, in_outline boolean"
+    chunked = lookup_join(samples.select("*", hour), chunks, [*SERIES, "hour"]).drop("hour")
+    kept = materialized(map_groups(chunked, [*SERIES, "chunk"], ["ts_ms"], _thin_chunk, banded))
+    rejoined = map_groups(kept.where("in_outline"), SERIES, ["ts_ms"], _thin_outline, sample)
     return kept.where(~F.col("in_outline")).select(*SAMPLE).unionByName(rejoined)
 
 
-def _thin_chunk(chunk: pa.Table) -> pa.Table:
+def _thin_chunk(chunk: pa.RecordBatch) -> pa.RecordBatch:
     """A chunk's corners or outline, each sample with the band in which a line may pass it by."""
-    chunk = chunk.sort_by("ts_ms")
     times, values = chunk["ts_ms"].to_numpy(), chunk["point_value"].to_numpy()
     tolerance, is_cut = chunk["tolerance"][0].as_py(), chunk["is_cut"][0].as_py()
 
@@ -88,11 +84,10 @@ def _thin_chunk(chunk: pa.Table) -> pa.Table:
         # The ends of a busy chunk join the outline as anchors that no line can pass by.
         floor[:], in_outline[[0, -1]] = math.inf, is_cut
     columns = [*chunk.select(SAMPLE).take(kept).columns, floor, ceiling, in_outline]
-    return pa.table(columns, names=[*SAMPLE, "floor", "ceiling", "in_outline"])
+    return pa.record_batch(columns, names=[*SAMPLE, "floor", "ceiling", "in_outline"])
 
 
-def _thin_outline(outline: pa.Table) -> pa.Table:
-    outline = outline.sort_by("ts_ms")
+def _thin_outline(outline: pa.RecordBatch) -> pa.RecordBatch:
     columns = (outline[name].to_numpy() for name in ("ts_ms", "point_value", "floor", "ceiling"))
     return outline.select(SAMPLE).take(_corners(*columns))
 
@@ -101,16 +96,19 @@ def _corners(
     times: np.ndarray, values: np.ndarray, floor: np.ndarray, ceiling: np.ndarray
 ) -> list[int]:
     """Stretch each segment for as long as it passes every sample it skips within that one's band."""
-    times, values, floor, ceiling = (array.tolist() for array in (times, values, floor, ceiling))
-    kept, start = [0], 0
+    rows = zip(*(array.astype(float).tolist() for array in (times, values, floor, ceiling)))
+    kept = [0]
+    start_time, start_value = previous = next(rows)[:2]
     least_slope, greatest_slope = -math.inf, math.inf
-    for end in range(1, len(times)):
-        slope = (values[end] - values[start]) / (times[end] - times[start])
-        if end - start > 1 and not least_slope <= slope <= greatest_slope:
-            start = end - 1
-            kept.append(start)
-            least_slope, greatest_slope = -math.inf, math.inf
-        run = times[end] - times[start]
-        least_slope = max(least_slope, (floor[end] - values[start]) / run)
-        greatest_slope = min(greatest_slope, (ceiling[end] - values[start]) / run)
-    return kept + [len(times) - 1] if len(times) > 1 else kept
+    for before, (time, value, low, high) in enumerate(rows):
+        run = time - start_time
+        if not least_slope <= (value - start_value) / run <= greatest_slope:
+            kept.append(before)
+            start_time, start_value = previous
+            run, least_slope, greatest_slope = time - start_time, -math.inf, math.inf
+        if (slope := (low - start_value) / run) > least_slope:
+            least_slope = slope
+        if (slope := (high - start_value) / run) < greatest_slope:
+            greatest_slope = slope
+        previous = time, value
+    return [*kept, len(times) - 1] if len(times) > 1 else kept

@@ -1,21 +1,19 @@
 """Correlations between the points of a device."""
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorpulse.functions.times import HOUR_MS, floor_to
+from floorpulse.operators.groups import ship_with_tasks
 from floorpulse.operators.reports import DEVICE
 from floorpulse.operators.samples import POINT
 
-# Executors receive the helpers with the task and need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 BLOCK_MS = 4 * HOUR_MS
 MOMENTS = f"""

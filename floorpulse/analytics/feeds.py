@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorpulse.functions.keys import PREFIX_DIGITS, fingerprint, key_prefix, key_text
-from floorpulse.functions.times import MINUTE_MS, SECOND_MS, is_event_time, millis_between
+from floorpulse.functions.times import MINUTE_US, SECOND_MS, is_event_time, millis_between
 from floorpulse.functions.values import PLAIN_DECIMAL, is_filled
 from floorpulse.operators.graph import connected_components
 from floorpulse.operators.joins import lookup_join
-from floorpulse.operators.lateness import arrival_overruns
+from floorpulse.operators.lateness import Lateness
 from floorpulse.operators.messages import assign_windows, tag
 from floorpulse.operators.reports import DEVICE, delivered_reports
 from floorpulse.operators.rules import last_poll
@@ -78,7 +78,8 @@ def lateness_tuning(messages: DataFrame, seconds: Sequence[int] = ALLOWANCES_SEC
         for allowance in seconds
     ]
     return (
-        arrival_overruns(assign_windows(messages))
+        Lateness()
+        .overruns(assign_windows(messages))
         .agg(F.array(*outcomes).alias("outcomes"))
         .select(F.inline("outcomes"))
         .withColumn("dropped_share", F.try_divide("dropped", "messages"))
@@ -97,7 +98,7 @@ def delay_profile(readings: DataFrame) -> DataFrame:
         F.unix_micros("arrived_at").alias("arrival_us"),
         (F.unix_millis("arrived_at") - F.col("ts_ms")).alias("delay_ms"),
     )
-    as_received = Timeline([DEVICE], "arrival_us", ties=["ts_ms"], slice_width=1000 * MINUTE_MS)
+    as_received = Timeline([DEVICE], "arrival_us", ties=["ts_ms"], slice_width=MINUTE_US)
     totals = (
         as_received.preceding(timed, newest_ms=(F.max, "ts_ms"))
         .groupBy(DEVICE)

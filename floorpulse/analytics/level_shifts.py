@@ -1,42 +1,103 @@
 """Lasting changes in the level of point series, found by binary segmentation."""
 
 import math
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from floorpulse.operators.groups import map_groups, ship_with_tasks
 from floorpulse.operators.joins import lookup_join
 from floorpulse.operators.samples import SERIES
 from floorpulse.operators.timeline import Timeline
 from floorpulse.storage.scratch import materialized
 
+ship_with_tasks(__name__)
+
 # Savings are compared in steps of this share of a series' cost, so rounding cannot break a tie.
 SAVING_STEP = 1e-12
 
 
-def level_segments(samples: DataFrame, min_samples: int = 20, min_saving: float = 0.1) -> DataFrame:
+def level_segments(
+    samples: DataFrame, min_samples: int = 20, min_saving: float = 0.1, samples_per_task: int = 200_000
+) -> DataFrame:
     """Split each series of clean samples into stretches with a level of their own.
 
     A segment's cost is its sum of squared deviations. It is cut where that saves most, if at least
     `min_samples` stay on each side and over `min_saving` of the whole series' cost is saved.
 
-    Running sums are computed once, and give the saving of any cut from one row. Each pass then
-    cuts all open segments of all series by one join and one aggregation. Savings cannot add up to
-    more than the whole, which limits the passes to 1 / `min_saving`.
+    Series of up to `samples_per_task` samples are split in memory; longer ones are split by joins
+    and never meet in one task. Both ways give the same segments.
     """
-    value = F.col("point_value")
-    profile = materialized(
-        samples.groupBy(*SERIES).agg(
+    samples, value = materialized(samples), F.col("point_value")
+    long_series = materialized(
+        samples.groupBy(*SERIES)
+        .agg(
             F.count("*").alias("count"),
             F.min("ts_ms").alias("first_ms"),
             F.max("ts_ms").alias("last_ms"),
             F.avg(value).alias("level"),
-            (F.var_pop(value) * F.count("*")).alias("cost"),
-            (F.min(value) < F.max(value)).alias("varies"),
+            F.when(F.min(value) < F.max(value), F.var_pop(value) * F.count("*")).alias("cost"),
         )
+        .where(F.col("count") > samples_per_task)
+    )
+    keys = samples.select(*SERIES).schema.toDDL()
+    segments = map_groups(
+        lookup_join(samples, long_series, SERIES, "left_anti"),
+        SERIES,
+        ["ts_ms"],
+        partial(_split_in_memory, min_samples=min_samples, min_saving=min_saving),
+        f"{keys}, start_ms long, end_ms long, samples long, mean_value double",
+    )
+    if not long_series.isEmpty():
+        segments = segments.unionByName(_split_by_joins(samples, long_series, min_samples, min_saving))
+    return segments.select(
+        *SERIES,
+        F.timestamp_millis("start_ms").alias("start_time"),
+        F.timestamp_millis("end_ms").alias("end_time"),
+        "samples",
+        "mean_value",
     )
-    is_open = F.col("varies") & (F.col("count") >= 2 * min_samples)
-    centred = lookup_join(samples, profile.where(is_open).select(*SERIES, "level"), SERIES)
+
+
+def _split_in_memory(series: pa.RecordBatch, min_samples: int, min_saving: float) -> pa.RecordBatch:
+    times, values = series["ts_ms"].to_numpy(), series["point_value"].to_numpy()
+    centred = values - values.mean()
+    totals, cost = np.concatenate([[0.0], centred.cumsum()]), centred @ centred
+    borders = [0, len(values)]
+    pending = [tuple(borders)] if np.ptp(values) else []
+    while pending:
+        start, end = pending.pop()
+        cuts = np.arange(start + min_samples, end - min_samples + 1)
+        left, right = cuts - start, end - cuts
+        step = (totals[cuts] - totals[start]) / left - (totals[end] - totals[cuts]) / right
+        saving = step * step * left * right / ((left + right) * cost)
+        if saving.max(initial=0) > min_saving:
+            cut = cuts[np.round(saving / SAVING_STEP).argmax()]
+            borders.append(cut)
+            pending += [(start, cut), (cut, end)]
+
+    starts, ends = np.sort(borders)[:-1], np.sort(borders)[1:]
+    columns = {name: series[name][: len(starts)] for name in SERIES} | {
+        "start_ms": times[starts],
+        "end_ms": times[ends - 1],
+        "samples": ends - starts,
+        "mean_value": np.add.reduceat(values, starts) / (ends - starts),
+    }
+    return pa.record_batch(columns)
+
+
+def _split_by_joins(
+    samples: DataFrame, profile: DataFrame, min_samples: int, min_saving: float
+) -> DataFrame:
+    """Running sums give the saving of any cut from one row, so a pass cuts all open segments at once.
+
+    Savings cannot add up to more than the whole, which limits the passes to 1 / `min_saving`.
+    """
+    value = F.col("point_value")
+    centred = lookup_join(samples, profile.select(*SERIES, "level"), SERIES)
     cuts = materialized(
         Timeline(SERIES)
         .preceding(
@@ -54,7 +115,7 @@ def level_segments(samples: DataFrame, min_samples: int = 20, min_saving: float
         "cost",
         _border(F.lit(0), F.lit(0.0), F.col("first_ms")).alias("start"),
         _border(F.col("count"), F.lit(0.0), F.col("last_ms")).alias("end"),
-        is_open.alias("open"),
+        F.col("cost").isNotNull().alias("open"),
     )
     for _ in range(math.ceil(1 / min_saving)):
         if segments.where("open").isEmpty():
@@ -64,8 +125,8 @@ def level_segments(samples: DataFrame, min_samples: int = 20, min_saving: float
     size = F.col("end.index") - F.col("start.index")
     return segments.select(
         *SERIES,
-        F.timestamp_millis("start.ts_ms").alias("start_time"),
-        F.timestamp_millis("end.ts_ms").alias("end_time"),
+        F.col("start.ts_ms").alias("start_ms"),
+        F.col("end.ts_ms").alias("end_ms"),
         size.alias("samples"),
         (F.col("level") + (F.col("end.total") - F.col("start.total")) / size).alias("mean_value"),
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from floorpulse.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, utc_day
 from floorpulse.operators.reports import DEVICE, FAULT, LINE, RUNNING, STATES
-from floorpulse.operators.timeline import Timeline, split_spans
+from floorpulse.operators.timeline import Timeline, last_known, split_spans
 
 STATE_HOLD_MS = 30 * MINUTE_MS
 STATUS_WORD_BITS = 32
@@ -32,17 +32,15 @@ def state_changes(reports: DataFrame, hold_ms: int = STATE_HOLD_MS) -> DataFrame
     `failure` marks the first report of a fault. `running_ms` and `fault_ms` are the time that the
     previous report's state held, if it was that state.
     """
-
-    def changes(window: WindowSpec) -> dict[str, Column]:
-        previous = F.lag("machinestatus").over(window)
-        gap = F.col("ts_ms") - F.lag("ts_ms").over(window)
-        return {
-            "failure": (F.col("machinestatus") == FAULT) & ~previous.eqNullSafe(FAULT),
-            "running_ms": F.when((gap <= hold_ms) & (previous == RUNNING), gap).otherwise(0),
-            "fault_ms": F.when((gap <= hold_ms) & (previous == FAULT), gap).otherwise(0),
-        }
-
-    return BY_DEVICE.over_rows(reports.dropna(subset="machinestatus"), changes, before=1)
+    previous, gap = F.col("_state"), F.col("ts_ms") - F.col("_ms")
+    changes = {
+        "failure": (F.col("machinestatus") == FAULT) & ~previous.eqNullSafe(FAULT),
+        "running_ms": F.when((gap <= hold_ms) & (previous == RUNNING), gap).otherwise(0),
+        "fault_ms": F.when((gap <= hold_ms) & (previous == FAULT), gap).otherwise(0),
+    }
+    before = {"_state": (last_known, "machinestatus"), "_ms": (F.max, "ts_ms")}
+    stated = reports.dropna(subset="machinestatus")
+    return BY_DEVICE.preceding(stated, **before).withColumns(changes).drop(*before)
 
 
 def machine_state_runs(reports: DataFrame, hold_ms: int = STATE_HOLD_MS) -> DataFrame:
@@ -119,14 +117,10 @@ def line_fault_overlaps(
 
 def status_bit_edges(reports: DataFrame) -> DataFrame:
     """How often each flag of a device's status word is set, switches on and switches off."""
-    word, previous = F.col("userstatus"), F.col("previous")
-
-    def previous_word(window: WindowSpec) -> dict[str, Column]:
-        return {"previous": F.coalesce(F.lag(word).over(window), word)}
-
+    word, previous = F.col("userstatus"), F.coalesce("previous", "userstatus")
     is_set, was_set = F.getbit(word, "bit") == 1, F.getbit(previous, "bit") == 1
     return (
-        BY_DEVICE.over_rows(reports.where(word.isNotNull()), previous_word, before=1)
+        BY_DEVICE.preceding(reports.where(word.isNotNull()), previous=(last_known, word))
         .withColumn("bit", F.explode(F.lit(list(range(STATUS_WORD_BITS)))))
         .where(is_set | was_set)
         .groupBy(DEVICE, "bit")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorpulse.functions.keys import point_id
-from floorpulse.functions.times import CALENDAR_END_MS, DAY_MS
+from floorpulse.functions.times import CALENDAR_END_MS, DAY_US
 from floorpulse.functions.values import first_match, or_blank
 from floorpulse.operators import rules
 from floorpulse.operators.joins import lookup_join
@@ -13,7 +13,6 @@ from floorpulse.operators.reports import DEVICE
 from floorpulse.operators.samples import POINT
 from floorpulse.operators.timeline import Timeline
 
-DAY_US = 1000 * DAY_MS
 NEVER_US = 1000 * (CALENDAR_END_MS + 1)
 
 

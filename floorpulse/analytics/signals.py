@@ -64,18 +64,23 @@ def hourly_time_weighted(samples: DataFrame, hold_ms: int = VALUE_HOLD_MS) -> Da
 
 def rolling_outliers(samples: DataFrame, baseline: int = 20, min_z: float = OUTLIER_Z) -> DataFrame:
     """Samples over `min_z` standard deviations from the mean of the `baseline` samples before."""
-
-    def describe(window: WindowSpec) -> dict[str, Column]:
-        recent = window.rowsBetween(-baseline, -1)
-        is_full = F.lag("ts_ms", baseline).over(window).isNotNull()
-        return {
-            "baseline_mean": F.avg("point_value").over(recent),
-            "baseline_stddev": F.when(is_full, F.stddev_samp("point_value").over(recent)),
-        }
-
-    z_score = F.try_divide(F.col("point_value") - F.col("baseline_mean"), "baseline_stddev")
-    described = BY_SERIES.over_rows(samples, describe, before=baseline)
-    return described.withColumn("z_score", z_score).where(F.abs("z_score") > min_z)
+    # Lags and generated arithmetic are several times faster than aggregates over a sliding frame.
+    names = [f"_back_{back}" for back in range(1, baseline + 1)]
+
+    def earlier_values(window: WindowSpec) -> dict[str, Column]:
+        return {name: F.lag("point_value", back).over(window) for back, name in enumerate(names, 1)}
+
+    # Offsets from one of the values lose no precision, and are exactly 0 for a constant baseline.
+    origin = F.col(names[0])
+    offsets = [F.col(name) - origin for name in names[1:]]
+    total, squares = sum(offsets), sum(offset * offset for offset in offsets)
+    mean, stddev = origin + total / baseline, F.sqrt((squares - total**2 / baseline) / (baseline - 1))
+    z_score = F.try_divide(F.col("point_value") - mean, stddev)
+    return (
+        BY_SERIES.find_rows(samples, earlier_values, baseline, where=F.abs(z_score) > min_z)
+        .withColumns({"baseline_mean": mean, "baseline_stddev": stddev, "z_score": z_score})
+        .drop(*names)
+    )
 
 
 def stuck_sensors(samples: DataFrame, min_samples: int = 10) -> DataFrame:
@@ -85,8 +90,9 @@ def stuck_sensors(samples: DataFrame, min_samples: int = 10) -> DataFrame:
         .agg(F.count_distinct("point_value").alias("values"))
         .where(F.col("values") > 2)
     )
-    runs = BY_SERIES.runs(samples, ["point_value"], samples=(F.sum, F.lit(1)))
-    long_runs = runs.where(F.col("samples") >= min_samples)
+    long_runs = BY_SERIES.runs(
+        samples, ["point_value"], where=F.col("samples") >= min_samples, samples=(F.sum, F.lit(1))
+    )
     return lookup_join(long_runs, analogue, SERIES, "left_semi").select(
         *SERIES,
         F.timestamp_millis("run_start").alias("start_time"),

@@ -12,6 +12,7 @@ SECOND_MS = 1000
 MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
+MINUTE_US, DAY_US = 1000 * MINUTE_MS, 1000 * DAY_MS
 
 # The first and last millisecond of the years 1 to 9999.
 CALENDAR_START_MS = -62_135_596_800_000

@@ -7,6 +7,7 @@ from floorpulse.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, floor_to
 from floorpulse.operators.dedupe import latest_per_key
 from floorpulse.operators.joins import lookup_join
 from floorpulse.operators.samples import SERIES, is_sample
+from floorpulse.storage.scratch import cached
 from floorpulse.storage.tables import KeyedTable
 
 GRAINS = {"minute": MINUTE_MS, "hour": HOUR_MS, "day": DAY_MS}
@@ -27,18 +28,27 @@ class PointRollups:
     def merge(self, readings: DataFrame) -> None:
         new = readings.where(is_sample()).select(*SERIES, "ts_ms", "point_value", "msg_id")
         self._samples.upsert(new)
-
+        if not self._buckets.exists():
+            self._buckets.upsert(_changed_buckets(_minute_summaries(self._samples.read())))
+            return
         touched = new.select(*SERIES, floor_to("ts_ms", MINUTE_MS).alias("ts_ms")).distinct()
-        samples = self._samples.read(lambda rows: _sharing_bucket(rows, touched, MINUTE_MS))
-        minutes = _minute_summaries(samples).withColumn("changed", F.lit(True))
-        if self._buckets.exists():
-            is_minute = F.col("grain") == "minute"
-            stored = self._buckets.read(
-                lambda rows: _sharing_bucket(rows.where(is_minute), touched, DAY_MS)
-            )
-            both = minutes.unionByName(stored.drop("grain").withColumn("changed", F.lit(False)))
-            minutes = latest_per_key(both, [*SERIES, "ts_ms"], ["changed"])
-        self._buckets.upsert(_changed_buckets(minutes))
+        with cached(touched):
+            self._buckets.upsert(_changed_buckets(self._minutes_of_touched_days(touched)))
+
+    def _minutes_of_touched_days(self, touched: DataFrame) -> DataFrame:
+        earliest_ms = touched.agg(F.min("ts_ms")).first()[0] or 0
+
+        def sharing_bucket(rows: DataFrame, width: int) -> DataFrame:
+            bucket = floor_to("ts_ms", width).alias("bucket")
+            recent = rows.where(F.col("ts_ms") >= earliest_ms // width * width).select("*", bucket)
+            buckets = touched.select(*SERIES, bucket).distinct()
+            return lookup_join(recent, buckets, buckets.columns, "left_semi").drop("bucket")
+
+        is_minute = F.col("grain") == "minute"
+        rebuilt = _minute_summaries(self._samples.read(lambda rows: sharing_bucket(rows, MINUTE_MS)))
+        stored = self._buckets.read(lambda rows: sharing_bucket(rows.where(is_minute), DAY_MS))
+        both = rebuilt.unionByName(stored.drop("grain").withColumn("changed", F.lit(False)))
+        return latest_per_key(both, ["ts_ms", *SERIES], ["changed"])
 
     def read(self) -> DataFrame:
         return self._buckets.read().select(
@@ -54,15 +64,6 @@ class PointRollups:
         )
 
 
-def _sharing_bucket(rows: DataFrame, touched: DataFrame, width: int) -> DataFrame:
-    """The rows whose series was touched in their bucket. The lower bound prunes stored files."""
-    bucket = floor_to("ts_ms", width)
-    buckets = touched.select(*SERIES, bucket.alias("bucket")).distinct()
-    recent = rows.where(F.col("ts_ms") >= touched.select(F.min(bucket)).scalar())
-    kept = lookup_join(recent.withColumn("bucket", bucket), buckets, buckets.columns, "left_semi")
-    return kept.drop("bucket")
-
-
 def _minute_summaries(samples: DataFrame) -> DataFrame:
     return samples.groupBy(*SERIES, floor_to("ts_ms", MINUTE_MS).alias("ts_ms")).agg(
         F.count("*").alias("samples"),
@@ -71,6 +72,7 @@ def _minute_summaries(samples: DataFrame) -> DataFrame:
         F.max("point_value").alias("max_value"),
         F.min_by("point_value", "ts_ms").alias("first_value"),
         F.max_by("point_value", "ts_ms").alias("last_value"),
+        F.lit(True).alias("changed"),
     )
 
 

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from floorpulse.operators.joins import lookup_join
 from floorpulse.operators.reports import DELIVERY, DEVICE, usable_reports
 from floorpulse.operators.timeline import Timeline
+from floorpulse.storage.scratch import cached
 from floorpulse.storage.tables import KeyedTable
 
 TRACKED_TAGS = ["device_code", "plant_code", "proline_code", "product_code"]
+OBSERVED = [DEVICE, "ts_ms", *TRACKED_TAGS]
 
 
 class TagHistory:
@@ -24,28 +26,25 @@ class TagHistory:
         self._periods = KeyedTable(spark, f"{path}/periods", [DEVICE, "ts_ms"])
 
     def merge(self, batches: DataFrame) -> None:
-        observed = [DEVICE, "ts_ms", *TRACKED_TAGS]
         new = usable_reports(batches)
-        self._reports.upsert(new.select(*observed, *DELIVERY))
-
-        touched = new.groupBy(DEVICE).agg(F.min("ts_ms").alias("since_ms"))
+        self._reports.upsert(new.select(*OBSERVED, *DELIVERY))
+        if not self._periods.exists():
+            self._periods.upsert(_periods(self._reports.read()))
+            return
+        with cached(new.groupBy(DEVICE).agg(F.min("ts_ms").alias("since_ms"))) as touched:
+            self._rebuild(touched)
+
+    def _rebuild(self, touched: DataFrame) -> None:
         start, end, since = F.col("ts_ms"), F.col("end_ms"), F.col("since_ms")
-
-        def since_first_new(reports: DataFrame) -> DataFrame:
-            recent = reports.where(start >= touched.select(F.min(since)).scalar())
-            return lookup_join(recent, touched, [DEVICE], "left_semi", start >= since)
-
-        reports, outdated = self._reports.read(since_first_new).select(*observed), None
-        if self._periods.exists():
-            stored = self._periods.read(lambda periods: lookup_join(periods, touched, [DEVICE]))
-            # The period in force just before the new reports stands in for all earlier reports.
-            leading = stored.where((start < since) & (end.isNull() | (end >= since)))
-            reports = reports.unionByName(leading.select(*observed))
-            outdated = stored.where(start >= since).drop("since_ms")
-
-        periods = Timeline([DEVICE]).runs(reports, same=TRACKED_TAGS).drop("run_end")
-        renamed = periods.withColumnsRenamed({"run_start": "ts_ms", "next_start": "end_ms"})
-        self._periods.upsert(renamed, retract=outdated)
+        is_recent = start >= touched.agg(F.min(since)).first()[0]
+        reports = self._reports.read(
+            lambda rows: lookup_join(rows.where(is_recent), touched, [DEVICE], "left_semi", start >= since)
+        )
+        stored = self._periods.read(lambda rows: lookup_join(rows, touched, [DEVICE]))
+        # The period in force just before the new reports stands in for all earlier reports.
+        leading = stored.where((start < since) & (end.isNull() | (end >= since)))
+        rebuilt = _periods(reports.select(*OBSERVED).union(leading.select(*OBSERVED)))
+        self._periods.upsert(rebuilt, retract=stored.where(start >= since).drop("since_ms"))
 
     def read(self) -> DataFrame:
         return self._periods.read().select(
@@ -54,3 +53,8 @@ class TagHistory:
             F.timestamp_millis("end_ms").alias("valid_to"),
             *TRACKED_TAGS,
         )
+
+
+def _periods(reports: DataFrame) -> DataFrame:
+    runs = Timeline([DEVICE]).runs(reports, same=TRACKED_TAGS).drop("run_end")
+    return runs.withColumnsRenamed({"run_start": "ts_ms", "next_start": "end_ms"})

@@ -55,6 +55,9 @@ class SupervisedModel(ABC):
     def _outputs(self, is_trained: bool) -> dict[str, Column]:
         """The predicted columns, from the MLlib model's output or, untrained, from a plain guess."""
 
+    def _training_rows(self, featured: DataFrame) -> DataFrame:
+        return featured
+
     def _can_learn_from(self, examples: DataFrame) -> bool:
         return not examples.isEmpty()
 
@@ -64,7 +67,7 @@ class SupervisedModel(ABC):
         profile = self._learn_profile(examples)
         self.folder.publish("profile", profile)
         self._profile = self.folder.spark.read.schema(profile.schema).parquet(self.folder / "profile")
-        with cached(self._with_features(examples, self._profile)) as training:
+        with cached(self._training_rows(self._with_features(examples, self._profile))) as training:
             if self._can_learn_from(training):
                 self._model = self._estimator().fit(training)
                 self._model.save(self.folder / "model")

@@ -31,11 +31,17 @@ class StateClassifier(SupervisedModel):
 
     def _with_features(self, rows: DataFrame, profile: DataFrame) -> DataFrame:
         load = F.try_divide("totalActivePower", "peak_kw")
-        features = feature_vector(load, F.col("powerFactorTotal"), F.col("peak_factor"))
+        features = feature_vector(F.round(load, 2), F.round("powerFactorTotal", 2), F.round("peak_factor", 1))
         return lookup_join(rows, profile, METER, "left").withColumn("features", features)
 
+    def _training_rows(self, featured: DataFrame) -> DataFrame:
+        """Counts of equal examples: the data is read once, and the tree has no need to sample it."""
+        return featured.groupBy("features", "machinestatus").count()
+
     def _estimator(self) -> DecisionTreeClassifier:
-        return DecisionTreeClassifier(labelCol="machinestatus", maxDepth=6, maxBins=64, seed=1)
+        return DecisionTreeClassifier(
+            labelCol="machinestatus", weightCol="count", maxDepth=6, maxBins=256, seed=1
+        )
 
     def _outputs(self, is_trained: bool) -> dict[str, Column]:
         return {"predicted_state": F.col("prediction").cast("int") if is_trained else F.lit(RUNNING)}

@@ -1,7 +1,5 @@
 """Unnesting of typed records, driven by their schema."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -26,7 +24,7 @@ def flatten_records(records: DataFrame, first_of_lists: bool = True) -> DataFram
     `first_of_lists` is off. Of equally named leaves the last in the schema wins.
     """
     leaves = leaf_columns(records.schema, first_of_lists=first_of_lists)
-    return records.select(*[leaf.alias(name) for name, leaf in leaves.items()])
+    return records.select(*leaves.values())
 
 
 def leaf_columns(
@@ -34,12 +32,13 @@ def leaf_columns(
 ) -> dict[str, Column]:
     """The leaves of a table, or of the struct column `parent`, by bare name."""
     leaves = {}
-    for (top, *inner), kind in leaf_paths(schema):
-        start = F.col(f"`{top}`") if parent is None else parent[top]
-        leaf = reduce(lambda column, field: column[field], inner, start)
+    for path, kind in leaf_paths(schema):
+        leaf = parent
+        for name in path:
+            leaf = F.col(f"`{name}`") if leaf is None else leaf[name].alias(name)
         is_list = isinstance(kind, ArrayType) and isinstance(kind.elementType, StructType)
         if is_list and first_of_lists:
             leaves.update(leaf_columns(kind.elementType, F.get(leaf, 0)))
         else:
-            leaves[inner[-1] if inner else top] = leaf
+            leaves[path[-1]] = leaf
     return leaves

@@ -1,19 +1,16 @@
 """Graph algorithms on tables of links. Every iteration is checkpointed to shared storage."""
 
-import sys
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from floorpulse.operators.groups import map_groups, ship_with_tasks
 from floorpulse.operators.joins import lookup_join
 from floorpulse.storage.scratch import checkpointed, materialized
 
-# Executors receive the helpers with the task and need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 LINKS_PER_TASK = 2_000_000
 
@@ -102,7 +99,7 @@ def page_rank(
 
 
 def _inflows_in_memory(links: DataFrame, steps: int) -> DataFrame:
-    def spread(part: pa.Table) -> pa.Table:
+    def spread(part: pa.RecordBatch) -> pa.RecordBatch:
         nodes = pc.unique(part["source"])
         source, target = (pc.index_in(part[end], nodes).to_numpy() for end in ("source", "target"))
         weight = part["weight"].to_numpy().astype(float)
@@ -112,10 +109,10 @@ def _inflows_in_memory(links: DataFrame, steps: int) -> DataFrame:
         for _ in range(steps):
             inflow.append(np.bincount(target, inflow[-1][source] * share, len(nodes)))
         columns = [part["part"][: len(nodes)], nodes, outgoing == 0, list(np.transpose(inflow))]
-        return pa.table(columns, names=["part", "node", "dangling", "inflow"])
+        return pa.record_batch(columns, names=["part", "node", "dangling", "inflow"])
 
     schema = "part string, node string, dangling boolean, inflow array<double>"
-    return links.groupBy("part").applyInArrow(spread, schema)
+    return map_groups(links, ["part"], [], spread, schema)
 
 
 def _inflows_by_joins(links: DataFrame, steps: int) -> DataFrame:

@@ -5,15 +5,14 @@ numbers, so each message is walked by a small Arrow-batched helper. No shuffle i
 """
 
 import json
-import sys
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Executors receive the helpers with the task and need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from floorpulse.operators.groups import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 
 def json_leaves(text: Column | str) -> Column:

@@ -4,8 +4,6 @@ A message's *high mark* is the greatest event time among the messages, of any de
 strictly before it. It is late if that mark is an allowance or more past the end of its window.
 Spark's own watermark moves only between micro-batches, so what it drops depends on how a stream
 is cut; this rule does not.
-
-All functions take messages with `window_ms`, the start of their window.
 """
 
 from dataclasses import dataclass
@@ -13,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floorpulse.functions.times import DAY_MS, MINUTE_MS, SECOND_MS, floor_to
+from floorpulse.functions.times import DAY_MS, MINUTE_US, SECOND_MS, floor_to
 from floorpulse.operators.joins import lookup_join
 from floorpulse.operators.messages import WINDOW_MS
 from floorpulse.operators.timeline import Timeline
@@ -49,77 +47,74 @@ class HighMark:
         return HighMark(before or carried, top.ts_ms, top.arrival)
 
 
-def with_lateness(
-    messages: DataFrame,
-    earlier: HighMark = HighMark(),
-    window_ms: int = WINDOW_MS,
-    allowance_ms: int = ALLOWANCE_MS,
-) -> DataFrame:
-    """Add the flag `late`, which is null for messages without a window.
+@dataclass(frozen=True)
+class Lateness:
+    """The lateness rule for one window length and allowance, after the messages behind `earlier`.
 
-    A window closes at the first arrival of a message far enough past it. That takes one row per
-    window, however dense the feed, so the messages themselves are never sorted.
-    """
-    reach = window_ms + allowance_ms
-    newest_closed = floor_to(F.col("ts_ms") - reach, window_ms)
-    mentions = F.array(
-        F.struct(newest_closed.alias("window_ms"), F.col("arrived_at").alias("closed_at")),
-        F.struct("window_ms", F.lit(None).cast("timestamp").alias("closed_at")),
-    )
-    windows = (
-        messages.where(F.col("window_ms").isNotNull())
-        .select(F.inline(mentions))
-        .groupBy("window_ms")
-        .agg(F.min("closed_at").alias("closed_at"), (-F.col("window_ms")).alias("age"))
-    )
-    newest_first = Timeline([], at="age", slice_width=DAY_MS)
-    closings = newest_first.preceding(windows, by_newer=(F.min, "closed_at")).select(
-        "window_ms", F.least("closed_at", "by_newer").alias("closed_at")
-    )
-    closed_here = F.coalesce(F.col("closed_at") < F.col("arrived_at"), F.lit(False))
-    closed_earlier = earlier.at_arrival() >= F.col("window_ms") + reach
-    return (
-        lookup_join(messages, closings, ["window_ms"], "left")
-        .withColumn("late", closed_here | closed_earlier)
-        .drop("closed_at")
-    )
-
-
-def arrival_overruns(
-    messages: DataFrame, earlier: HighMark = HighMark(), window_ms: int = WINDOW_MS
-) -> DataFrame:
-    """Per `arrived_at` and `window_ms`: the number of `messages` and their `overrun_ms`.
-
-    The overrun is how far the high mark had passed the window's end, null if it had not.
+    All methods take messages with `window_ms`, the start of their window.
     """
-    arrivals = messages.groupBy("arrived_at", "window_ms").agg(
-        F.count("*").alias("messages"),
-        F.max("ts_ms").alias("ts_ms"),
-        F.unix_micros("arrived_at").alias("arrival"),
-    )
-    # Rows of the same instant precede each other by window, so none can close another's window.
-    as_received = Timeline([], at="arrival", ties=["window_ms"], slice_width=1000 * MINUTE_MS)
-    overrun = F.greatest("mark", earlier.at_arrival()) - (F.col("window_ms") + window_ms)
-    return as_received.preceding(arrivals, mark=(F.max, "ts_ms")).select(
-        "arrived_at", "window_ms", "messages", F.when(overrun >= 0, overrun).alias("overrun_ms")
-    )
-
-
-def late_messages(
-    messages: DataFrame,
-    earlier: HighMark = HighMark(),
-    window_ms: int = WINDOW_MS,
-    allowance_ms: int = ALLOWANCE_MS,
-) -> DataFrame:
-    """The late messages, whole, with their `window_end` and by how much they missed it."""
-    misses = (
-        arrival_overruns(messages, earlier, window_ms)
-        .where(F.col("overrun_ms") >= allowance_ms)
-        .select(
-            "arrived_at",
-            "window_ms",
-            F.timestamp_millis(F.col("window_ms") + window_ms).alias("window_end"),
-            (F.col("overrun_ms") - allowance_ms).alias("missed_by_ms"),
+
+    window_ms: int = WINDOW_MS
+    allowance_ms: int = ALLOWANCE_MS
+    earlier: HighMark = HighMark()
+
+    def closings(self, messages: DataFrame) -> DataFrame:
+        """Each `window_ms` with `closed_at`, the first arrival of a message far enough past it.
+
+        That takes one row per window, however dense the feed, so the messages are never sorted.
+        """
+        newest_closed = floor_to(F.col("ts_ms") - self.window_ms - self.allowance_ms, self.window_ms)
+        mentions = F.stack(F.lit(2), newest_closed, "arrived_at", "window_ms")
+        windows = (
+            messages.where(F.col("window_ms").isNotNull())
+            .select(mentions.alias("window_ms", "closed_at"))
+            .groupBy("window_ms")
+            .agg(F.min("closed_at").alias("closed_at"), (-F.col("window_ms")).alias("age"))
+        )
+        newest_first = Timeline([], at="age", slice_width=DAY_MS)
+        return newest_first.preceding(windows, by_newer=(F.min, "closed_at")).select(
+            "window_ms", F.least("closed_at", "by_newer").alias("closed_at")
+        )
+
+    def judge(self, messages: DataFrame, closings: DataFrame) -> DataFrame:
+        """Add the flag `late`, which is null for messages without a window."""
+        closed_here = F.coalesce(F.col("closed_at") < F.col("arrived_at"), F.lit(False))
+        late = closed_here | (self.earlier.at_arrival() >= self.closing_mark())
+        joined = lookup_join(messages, closings, ["window_ms"], "left")
+        return joined.withColumn("late", late).drop("closed_at")
+
+    def mark_after(self, closings: DataFrame) -> HighMark:
+        """The least high mark that keeps these windows closed."""
+        closers = closings.dropna().withColumnRenamed("closed_at", "arrived_at")
+        return self.earlier.advanced(closers.withColumn("ts_ms", self.closing_mark()))
+
+    def closing_mark(self) -> Column:
+        """The high mark at which a row's window closes."""
+        return F.col("window_ms") + (self.window_ms + self.allowance_ms)
+
+    def overruns(self, messages: DataFrame) -> DataFrame:
+        """Per `arrived_at` and `window_ms`: the number of `messages` and their `overrun_ms`.
+
+        The overrun is how far the high mark had passed the window's end, null if it had not.
+        """
+        arrivals = messages.groupBy("arrived_at", "window_ms").agg(
+            F.count("*").alias("messages"),
+            F.max("ts_ms").alias("ts_ms"),
+            F.unix_micros("arrived_at").alias("arrival_us"),
+        )
+        # Rows of one instant precede each other by window, so none can close another's window.
+        as_received = Timeline([], "arrival_us", ties=["window_ms"], slice_width=MINUTE_US)
+        overrun = F.greatest("mark", self.earlier.at_arrival()) - F.col("window_ms") - self.window_ms
+        return as_received.preceding(arrivals, mark=(F.max, "ts_ms")).select(
+            "arrived_at", "window_ms", "messages", F.when(overrun >= 0, overrun).alias("overrun_ms")
+        )
+
+    def late_messages(self, messages: DataFrame) -> DataFrame:
+        """The late messages, whole, with their `window_end` and by how much they missed it."""
+        missed_by_ms = F.col("overrun_ms") - self.allowance_ms
+        misses = self.overruns(messages).where(missed_by_ms >= 0)
+        return lookup_join(messages, misses, ["arrived_at", "window_ms"]).select(
+            *messages.drop("window_ms").columns,
+            F.timestamp_millis(F.col("window_ms") + self.window_ms).alias("window_end"),
+            missed_by_ms.alias("missed_by_ms"),
         )
-    )
-    return lookup_join(messages, misses, ["arrived_at", "window_ms"]).drop("window_ms")

@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorpulse.functions.times import SECOND_MS, floor_to, is_event_time
+from floorpulse.functions.values import ColumnOrName
 from floorpulse.operators.joins import lookup_join
 from floorpulse.operators.reports import DEVICE
 
 WINDOW_MS = 30 * SECOND_MS
+CELLS = ("_cell_names", "_cell_values")
 
 
 def tag(name: str) -> Column:
@@ -18,14 +20,16 @@ def tag(name: str) -> Column:
 def standardize(messages: DataFrame) -> DataFrame:
     """Lift the asset code and merge the metric groups of each message.
 
-    `entries` lists every (key, value) of every group in stored order, `points` their upper-cased
-    names with repeats, and `metrics` maps each name, in sorted order, to its last value.
+    `names` and `values` list the entries of all groups in stored order, `points` has the names in
+    upper case, and `metrics` maps each distinct name, in sorted order, to its last value.
     """
     groups = F.transform(F.array_compact(F.map_values("metrics")), lambda g: F.map_entries(g))
-    records = messages.withColumns(
-        {DEVICE: tag(DEVICE), "entries": F.coalesce(F.flatten(groups), F.array())}
+    records = (
+        messages.withColumns({DEVICE: tag(DEVICE), "names": F.coalesce(F.flatten(groups), F.array())})
+        .withColumns({"names": F.col("names.key"), "values": F.col("names.value")})
+        .withColumn("points", F.transform("names", lambda name: F.upper(name)))
     )
-    return records.withColumns({"metrics": _merged_entries(), "points": _point_names()})
+    return _with_merged_metrics(records)
 
 
 def window_of(window_ms: int = WINDOW_MS) -> Column:
@@ -63,9 +67,9 @@ def listed_points(polls: DataFrame) -> DataFrame:
 
 
 def device_whitelist(polls: DataFrame) -> DataFrame:
-    """One row per device: when it was first listed, and a map of when each of its points was.
+    """One row per device: its `listed` points, and when the first and the last of them appeared.
 
-    Repeats are folded first, so a map has one entry per point name of one device.
+    Repeats are folded first, so a list has one entry per point name of one device.
     """
     entry = F.when(F.col("point").isNotNull(), F.struct("point", "point_listed_at"))
     return (
@@ -73,7 +77,8 @@ def device_whitelist(polls: DataFrame) -> DataFrame:
         .groupBy(DEVICE)
         .agg(
             F.min("point_listed_at").alias("listed_at"),
-            F.map_from_entries(F.collect_list(entry)).alias("listed_points"),
+            F.max("point_listed_at").alias("complete_at"),
+            F.collect_list(entry).alias("listed"),
         )
     )
 
@@ -87,39 +92,40 @@ def apply_whitelist(records: DataFrame, whitelist: DataFrame, at_arrival: bool =
     """
 
     def applies(listed_at: Column) -> Column:
-        known = listed_at.isNotNull()
-        return known & (listed_at <= F.col("arrived_at")) if at_arrival else known
-
-    def is_listed(point: Column) -> Column:
-        return applies(F.col("listed_points")[point])
-
-    def masked(entry: Column, point: Column) -> Column:
-        return entry.withField("value", F.when(is_listed(point), entry["value"]).otherwise(""))
-
-    admitted = lookup_join(records, whitelist, [DEVICE], where=applies(F.col("listed_at")))
-    return (
-        admitted.withColumn("entries", F.zip_with("entries", "points", masked))
-        .withColumn("points", F.filter("points", is_listed))
-        .withColumns(
-            {"metrics": _merged_entries(), "blanked": F.size("entries") - F.size("points")}
-        )
-        .drop("listed_at", "listed_points")
+        return listed_at <= F.col("arrived_at") if at_arrival else F.lit(True)
+
+    def is_allowed(point: Column) -> Column:
+        return F.array_contains("allowed", point)
+
+    def masked(point: Column, value: Column) -> Column:
+        return F.when(is_allowed(point), value).otherwise("")
+
+    so_far = F.filter("listed", lambda entry: applies(entry["point_listed_at"]))
+    allowed = F.when(applies(F.col("complete_at")), F.col("listed")).otherwise(so_far)["point"]
+    return _with_merged_metrics(
+        lookup_join(records, whitelist, [DEVICE], where=applies(F.col("listed_at")))
+        .withColumn("allowed", allowed)
+        .withColumn("values", F.zip_with("points", "values", masked))
+        .withColumn("points", F.filter("points", is_allowed))
+        .select(*records.columns, (F.size("names") - F.size("points")).alias("blanked"))
     )
 
 
-def last_named(names: Column, values: Column, name: Column | str) -> Column:
-    """Of two parallel arrays, the value at the last occurrence of `name`; null if there is none."""
-    from_end = F.array_position(F.reverse(names), name).cast("int")
-    return F.get(values, F.size(values) - from_end)
+def with_cells(rows: DataFrame, names: ColumnOrName, values: ColumnOrName) -> DataFrame:
+    """Prepare parallel arrays of names and values for `last_cell`, as the columns in `CELLS`."""
+    return rows.withColumns(dict(zip(CELLS, (F.reverse(names), F.reverse(values)))))
 
 
-def _point_names() -> Column:
-    return F.transform("entries.key", lambda name: F.upper(name))
+def last_cell(name: Column | str) -> Column:
+    """The value at the last occurrence of a name; null if there is none."""
+    names, values = CELLS
+    return F.get(values, F.array_position(names, name).cast("int") - 1)
 
 
-def _merged_entries() -> Column:
-    names, values = F.col("entries.key"), F.col("entries.value")
-    distinct = F.sort_array(F.array_distinct(names))
-    return F.map_from_arrays(
-        distinct, F.transform(distinct, lambda name: last_named(names, values, name))
+def _with_merged_metrics(records: DataFrame) -> DataFrame:
+    return (
+        with_cells(records, "names", "values")
+        .withColumn("metrics", F.sort_array(F.array_distinct("names")))
+        .withColumn("metrics", F.map_from_arrays("metrics", F.transform("metrics", last_cell)))
+        .drop(*CELLS)
     )

@@ -56,23 +56,30 @@ class Timeline:
             .drop(SLICE)
         )
 
-    def over_rows(self, rows: DataFrame, columns: WindowColumns, before: int) -> DataFrame:
-        """Add window columns that look back at most `before` rows, however old those are.
+    def find_rows(
+        self, rows: DataFrame, columns: WindowColumns, before: int, where: Column
+    ) -> DataFrame:
+        """The rows that meet a condition on window columns that look back `before` rows at most.
 
-        The first rows of each slice are computed in a second window, over nothing but the first
-        and last `before` rows of the slices.
+        The first rows of a slice are decided in a second window, over nothing but the first and
+        last `before` rows of the slices. Other rows are shuffled again only if they were found.
         """
-        local = self._window(SLICE)
-        marked = self._sliced(rows).withColumns(
-            {
-                "_head": F.lag(self.at, before).over(local).isNull(),
-                "_tail": F.lead(self.at, before).over(local).isNull(),
-            }
+        local, head = self._window(SLICE), F.col("_head")
+        at_border = head | F.col("_tail")
+        marks = {
+            "_head": F.lag(self.at, before).over(local).isNull(),
+            "_tail": F.lead(self.at, before).over(local).isNull(),
+        }
+        values = columns(local)
+        return (
+            self._sliced(rows)
+            .withColumns(marks | values)
+            .where(at_border | where)
+            .withColumn(SLICE, F.when(~at_border, F.col(SLICE)))
+            .withColumns({name: F.when(head, v).otherwise(F.col(name)) for name, v in values.items()})
+            .where(where)
+            .drop(SLICE, *marks)
         )
-        head = F.col("_head")
-        inner = marked.withColumns(columns(local)).where(~head)
-        borders = marked.where(head | F.col("_tail")).withColumns(columns(self._window()))
-        return inner.unionByName(borders.where(head)).drop(SLICE, "_head", "_tail")
 
     def preceding(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add columns that fold all earlier rows of the series; null where there are none.
@@ -106,36 +113,37 @@ class Timeline:
         same: Sequence[str] = (),
         max_gap: int | None = None,
         until: str | None = None,
+        where: Column | None = None,
         **folds: Fold,
     ) -> DataFrame:
         """Collapse consecutive rows with equal `same` columns and no gap over `max_gap`.
 
         A row lasts from `at` to `until`, by default no time; rows must not overlap. The result has
         the keys, the `same` columns, `run_start`, `run_end`, `next_start` (null for a series' last
-        run) and the folds, which are `F.sum`, `F.min` or `F.max` paired with their input.
+        run) and the folds, which are `F.sum`, `F.min` or `F.max` paired with their input. `where`
+        keeps only some runs, and saves shuffling the others.
         """
-
-        def merge(spans: DataFrame, group: list[str], may_continue: Column) -> DataFrame:
-            ordered = Window.partitionBy(*group).orderBy("run_start")
-            gap = F.col("run_start") - F.lag("run_end").over(ordered)
-            continues = may_continue & (gap.isNotNull() if max_gap is None else gap <= max_gap)
-            for name in same:
-                continues &= F.col(name).eqNullSafe(F.lag(name).over(ordered))
-            following = F.coalesce("next_start", F.lead("run_start").over(ordered))
-            so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            is_followed = F.count("next_start") == F.count("*")
+        ordered = Window.partitionBy(*self.keys, SLICE).orderBy("run_start")
+        so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        gap = F.col("run_start") - F.lag("run_end").over(ordered)
+        continues = gap.isNotNull() if max_gap is None else gap <= max_gap
+        for name in same:
+            continues &= F.col(name).eqNullSafe(F.lag(name).over(ordered))
+        following = F.coalesce("next_start", F.lead("run_start").over(ordered))
+        measures = [
+            F.min("run_start").alias("run_start"),
+            F.max("run_end").alias("run_end"),
+            F.max_by("next_start", "run_start").alias("next_start"),
+            *[fold(name).alias(name) for name, (fold, _) in folds.items()],
+        ]
+
+        def merge(spans: DataFrame, joins_previous: Column) -> DataFrame:
+            opens = F.when(joins_previous, 0).otherwise(1)
             return (
-                spans.withColumns(
-                    {"_opens": F.when(continues, 0).otherwise(1), "next_start": following}
-                )
+                spans.withColumns({"_opens": opens, "next_start": following})
                 .withColumn("_run", F.sum("_opens").over(so_far))
-                .groupBy(*group, "_run", *same)
-                .agg(
-                    F.min("run_start").alias("run_start"),
-                    F.max("run_end").alias("run_end"),
-                    F.when(is_followed, F.max("next_start")).alias("next_start"),
-                    *[fold(name).alias(name) for name, (fold, _) in folds.items()],
-                )
+                .groupBy(*self.keys, SLICE, "_run", *same)
+                .agg(*measures)
             )
 
         spans = self._sliced(rows).withColumns(
@@ -146,12 +154,14 @@ class Timeline:
                 **{name: as_column(value) for name, (_, value) in folds.items()},
             }
         )
-        pieces = merge(spans, [*self.keys, SLICE], may_continue=F.lit(True))
-        # Only the first and the last piece of a slice can belong to a longer run.
+        # Only the first and the last piece of a slice can belong to a longer run. They leave their
+        # slice and meet in a second pass.
         is_first = F.col("_run") == 1
         at_border = is_first | F.col("next_start").isNull()
-        joined = merge(pieces.where(at_border), list(self.keys), may_continue=is_first)
-        return pieces.where(~at_border).drop(SLICE).unionByName(joined).drop("_run")
+        wanted = F.lit(True) if where is None else where
+        pieces = merge(spans, continues).where(at_border | wanted)
+        released = pieces.withColumn(SLICE, F.when(~at_border, F.col(SLICE)))
+        return merge(released, is_first & continues).where(wanted).drop(SLICE, "_run")
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(SLICE, floor_to(self.at, self.slice_width))

@@ -9,7 +9,8 @@ from floorpulse.functions.times import format_event_time, is_event_time
 from floorpulse.functions.values import ColumnOrName, or_blank
 from floorpulse.operators.dedupe import latest_per_key
 from floorpulse.operators.flatten import explode_batches, flatten_records
-from floorpulse.operators.messages import last_named
+from floorpulse.operators.messages import last_cell, with_cells
+from floorpulse.operators.reports import DELIVERY
 from floorpulse.sources.schemas import leaf_paths
 
 
@@ -36,36 +37,28 @@ def to_wide_rows(
     A record's cells are its uuid, its formatted time, its points and its tags, in that order. A
     column takes the last cell of its name and is blank without one.
     """
-    tags = F.coalesce(F.map_entries("tags"), F.array())
-    names = F.concat(F.lit(["uuid", "timestamp"]), "entries.key", tags["key"])
-    values = F.concat(F.array("uuid", format_event_time("ts_ms")), "entries.value", tags["value"])
-    cells = records.withColumns(
-        {"_names": F.transform(names, lambda name: cell_name(name)), "_values": values}
-    )
-
-    def cell(column: str) -> Column:
-        return last_named(F.col("_names"), F.col("_values"), column.upper())
-
-    return cells.select(
-        row_key(cell("devicecode"), "ts_ms", digits=digits).alias("rowkey"),
-        *[or_blank(cell(column)).alias(column) for column in wide_columns(schema)],
+    tag_names, tag_values = (F.coalesce(part("tags"), F.array()) for part in (F.map_keys, F.map_values))
+    names = F.concat(F.lit(["uuid", "timestamp"]), "names", tag_names)
+    values = F.concat(F.array("uuid", format_event_time("ts_ms")), "values", tag_values)
+    return with_cells(records, F.transform(names, cell_name), values).select(
+        row_key(last_cell("DEVICECODE"), "ts_ms", digits=digits).alias("rowkey"),
+        *[or_blank(last_cell(column.upper())).alias(column) for column in wide_columns(schema)],
         *keep,
     )
 
 
 def reports_to_wide_rows(batches: DataFrame, digits: int = PREFIX_DIGITS) -> DataFrame:
     """Machine reports in the wide layout of their own schema; the last delivery of a key wins."""
-    delivery = ["msg_id", "position"]
     elements = explode_batches(batches.select("msg_id", "batch"))
     flat = flatten_records(elements, first_of_lists=False).where(is_event_time("timestamp"))
     keyed = flat.withColumn("rowkey", row_key("device_code", "timestamp", digits=digits))
 
     texts = {}
-    for field in flat.drop(*delivery).schema:
+    for field in flat.drop(*DELIVERY).schema:
         is_nested = isinstance(field.dataType, ArrayType | MapType)
         text = F.to_json(field.name) if is_nested else F.col(field.name).cast("string")
         texts[wide_name(field.name)] = text
     texts["timestamp"] = format_event_time("timestamp")
-    return latest_per_key(keyed, ["rowkey"], delivery).select(
+    return latest_per_key(keyed, ["rowkey"], DELIVERY).select(
         "rowkey", *[or_blank(text).alias(name) for name, text in texts.items()]
     )

@@ -54,8 +54,10 @@ class AppendTable(_ParquetTable):
     def has_seen(self, label: str) -> bool:
         return self.folder.has(f"batch_label={label}")
 
-    def read(self) -> DataFrame:
-        return self._scan([self.folder.path]).drop("batch_label")
+    def read(self, label: str | None = None) -> DataFrame:
+        """All rows, or those appended under one label."""
+        path = self.folder.path if label is None else self.folder / f"batch_label={label}"
+        return self._scan([path]).drop("batch_label")
 
 
 class _Part(NamedTuple):

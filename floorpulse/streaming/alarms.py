@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from floorpulse.functions.times import MINUTE_MS
+from floorpulse.functions.times import MINUTE_US
 from floorpulse.functions.values import is_finite
 from floorpulse.operators import rules
 from floorpulse.operators.alarms import (
@@ -95,7 +95,7 @@ class SustainedAlarmJob(StreamJob):
     streak: int = 3
 
     feed = "point_readings"
-    as_received = Timeline(["point_id"], "arrival_us", ["msg_id"], slice_width=1000 * MINUTE_MS)
+    as_received = Timeline(["point_id"], "arrival_us", ["msg_id"], slice_width=MINUTE_US)
 
     def __post_init__(self):
         self.alarms = self.append_table("alarms")
@@ -126,11 +126,9 @@ class SustainedAlarmJob(StreamJob):
             return {"first_msg_id": F.when(completes, opener)}
 
         arrived_at = F.timestamp_micros("arrival_us").alias("arrived_at")
-        return (
-            self.as_received.over_rows(readings, streak_columns, before=self.streak)
-            .where(F.col("first_msg_id").isNotNull() & (F.col("age") == 0))
-            .select("msg_id", "point_id", arrived_at, "point_value", "first_msg_id")
-        )
+        is_new_alarm = F.col("first_msg_id").isNotNull() & (F.col("age") == 0)
+        found = self.as_received.find_rows(readings, streak_columns, self.streak, is_new_alarm)
+        return found.select("msg_id", "point_id", arrived_at, "point_value", "first_msg_id")
 
     def _newest(self, readings: DataFrame) -> DataFrame:
         """The last readings of each point. Spark applies this limit in every task before shuffling."""

@@ -6,13 +6,13 @@ These jobs expect their source to deliver messages in order of `arrived_at`.
 from abc import abstractmethod
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from floorpulse.functions.keys import PREFIX_DIGITS
 from floorpulse.incremental.archive import WideArchive
-from floorpulse.operators.lateness import ALLOWANCE_MS, HighMark, late_messages, with_lateness
+from floorpulse.operators.lateness import ALLOWANCE_MS, HighMark, Lateness
 from floorpulse.operators.messages import (
     WINDOW_MS,
     apply_whitelist,
@@ -41,13 +41,8 @@ class _WindowedMessageJob(StreamJob):
     def __post_init__(self):
         self._marks = BatchNotes(self, "high_marks")
 
-    def _advance(self, messages: DataFrame, batch: Batch) -> HighMark:
-        mark = self._mark_before(batch).advanced(messages)
-        self._marks.put(batch, asdict(mark))
-        return mark
-
-    def _mark_before(self, batch: Batch) -> HighMark:
-        return HighMark(**self._marks.before(batch) or {})
+    def _lateness(self, batch: Batch) -> Lateness:
+        return Lateness(self.window_ms, self.allowance_ms, HighMark(**self._marks.before(batch) or {}))
 
 
 @dataclass(kw_only=True)
@@ -62,10 +57,10 @@ class LateMessageJob(_WindowedMessageJob):
         return assign_windows(stream, self.window_ms)
 
     def deliver(self, rows: DataFrame, batch: Batch) -> None:
+        lateness = self._lateness(batch)
         with cached(rows):
-            late = late_messages(rows, self._mark_before(batch), self.window_ms, self.allowance_ms)
-            self.late.append(late, batch.label)
-            self._advance(rows, batch)
+            self.late.append(lateness.late_messages(rows), batch.label)
+            self._marks.put(batch, asdict(lateness.earlier.advanced(rows)))
 
 
 @dataclass(kw_only=True)
@@ -99,26 +94,27 @@ class _OrderedRecordJob(_WindowedMessageJob):
         return stream.withColumn("window_ms", window_of(self.window_ms))
 
     def deliver(self, rows: DataFrame, batch: Batch) -> None:
-        late = F.col("late")
-        entries = self._whitelist.periods(batch).withColumnRenamed("valid_from", "polled_at")
-        judged = with_lateness(rows, self._mark_before(batch), self.window_ms, self.allowance_ms)
-        with cached(judged):
+        lateness, late = self._lateness(batch), F.col("late")
+        with cached(rows), cached(lateness.closings(rows)) as closings:
+            mark = lateness.mark_after(closings)
+            self._marks.put(batch, asdict(mark))
+            judged = lateness.judge(rows, closings)
             counts = judged.agg(
                 F.count("*").alias("messages"),
                 F.count_if(late.isNull()).alias("invalid"),
                 F.count_if(late).alias("late"),
             )
             self.counts.append(counts, batch.label)
+            is_closed = lateness.closing_mark() <= mark.settled_ms
+            self._release(judged.where(~late).drop("late"), is_closed, batch)
 
-            messages = judged.where(~late).drop("late")
-            settled_ms = self._advance(messages, batch).settled_ms
-            closed = F.col("window_ms") <= settled_ms - self.allowance_ms - self.window_ms
-            if self._open_windows.exists():
-                messages = messages.unionByName(self._open_windows.read())
-
-            records = standardize(reorder_in_windows(messages)).withColumn("closed", closed)
-            self.emit(apply_whitelist(records, device_whitelist(entries)), batch)
-            self._open_windows.replace(messages.where(~closed), batch.label)
+    def _release(self, messages: DataFrame, is_closed: Column, batch: Batch) -> None:
+        if self._open_windows.exists():
+            messages = messages.unionByName(self._open_windows.read())
+        entries = self._whitelist.periods(batch).withColumnRenamed("valid_from", "polled_at")
+        records = standardize(reorder_in_windows(messages)).withColumn("closed", is_closed)
+        self.emit(apply_whitelist(records, device_whitelist(entries)), batch)
+        self._open_windows.replace(messages.where(~is_closed), batch.label)
 
 
 @dataclass(kw_only=True)
@@ -149,6 +145,6 @@ class FanOutJob(_OrderedRecordJob):
         self.outputs = {name: self.keyed_table(name, ["msg_id"]) for name in self.names}
 
     def emit(self, records: DataFrame, batch: Batch) -> None:
-        with cached(records.drop("entries", "window_ms", "arrival_seq")) as delivered:
+        with cached(records.drop("names", "values", "window_ms", "arrival_seq")) as delivered:
             for output in self.outputs.values():
                 output.upsert(delivered, batch.label)

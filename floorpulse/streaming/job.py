@@ -15,7 +15,6 @@ from floorpulse.session import temporary_settings
 from floorpulse.sources.files import stream_files
 from floorpulse.sources.schemas import TABLES, require_schema
 from floorpulse.storage.folders import Folder
-from floorpulse.storage.scratch import cached
 from floorpulse.storage.tables import AppendTable, KeyedTable, Sink
 
 Source = str | DataFrame
@@ -46,7 +45,10 @@ class StreamJob(ABC):
 
     feed: ClassVar[str]
     output_mode: ClassVar[str] = "append"
-    settings: ClassVar[Mapping[str, str]] = {}
+    # Lets adaptive execution coalesce and split the partitions of cached batches too.
+    settings: ClassVar[Mapping[str, str]] = {
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"
+    }
 
     def schema(self) -> StructType:
         """The columns to read; by default all that the feed declares."""
@@ -104,8 +106,10 @@ class StreamJob(ABC):
 def set_aside(
     rows: DataFrame, batch: Batch, rejects: Sink, accept: Callable[[DataFrame], None]
 ) -> None:
-    """Append rows that have a `reason` to the rejects, and hand the others to `accept`."""
+    """Append rows that have a `reason` to the rejects, and hand the others to `accept`.
+
+    The rows are computed twice, which for a plain scan is cheaper than caching them.
+    """
     is_sound = F.col("reason").isNull()
-    with cached(rows):
-        rejects.append(rows.where(~is_sound), batch.label)
-        accept(rows.where(is_sound).drop("reason"))
+    rejects.append(rows.where(~is_sound), batch.label)
+    accept(rows.where(is_sound).drop("reason"))

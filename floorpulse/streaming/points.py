@@ -60,7 +60,8 @@ class JsonPointJob(StreamJob):
         def accept(sound: DataFrame) -> None:
             self.points.append(sound.drop("body"), batch.label)
 
-        set_aside(rows, batch, self.quarantine, accept)
+        with cached(rows):
+            set_aside(rows, batch, self.quarantine, accept)
 
 
 @dataclass(kw_only=True)
@@ -116,11 +117,10 @@ class DedupJob(StreamJob):
         )
 
         def accept(timely: DataFrame) -> None:
-            identified = timely.withColumn("sender_id", sender_id)
-            firsts = earliest_per_key(identified, self.identity, ["arrived_at", "msg_id"])
-            with cached(firsts):
-                new = self._delivered.unseen(firsts)
-                self.readings.append(new.select(*timely.columns), batch.label)
-                self._delivered.remember(firsts, batch)
+            unseen = self._delivered.unseen(timely.withColumn("sender_id", sender_id))
+            firsts = earliest_per_key(unseen, self.identity, ["arrived_at", "msg_id"])
+            self.readings.append(firsts.select(*timely.columns), batch.label)
+            written = self.readings.read(batch.label)
+            self._delivered.remember(written.withColumn("sender_id", sender_id), batch)
 
         set_aside(rows, batch, self.untimely, accept)

@@ -80,6 +80,7 @@ class PolledLookup:
         self._keys, self._versions = keys, versions
         self._source = Folder(job.spark, path)
         self._snapshots = Folder(job.spark, job.state_path(f"{table}/snapshots"))
+        self._reader = job.spark.read
         self._used = BatchNotes(job, f"{table}/used")
 
     def periods(self, batch: Batch) -> DataFrame:
@@ -119,8 +120,10 @@ class PolledLookup:
         if previous:
             settled = self._read(previous).where(F.col("valid_from") < since).drop("valid_to")
             versions = versions.unionByName(settled.withColumnRenamed("valid_from", "polled_at"))
-        self._snapshots.publish(snapshot, validity_periods(versions, self._keys))
+        periods = validity_periods(versions, self._keys)
+        self._snapshots.publish(snapshot, periods)
+        self._reader.schema(periods.schema)
         return {"snapshot": snapshot, "landed_us": landed_us or 0}
 
     def _read(self, note: dict) -> DataFrame:
-        return self._spark.read.parquet(self._snapshots / note["snapshot"])
+        return self._reader.parquet(self._snapshots / note["snapshot"])

@@ -28,7 +28,10 @@ def test_every_job_asks_for_its_locations(job, capsys):
 
 
 def test_stream_and_then_backfill_an_archive(spark, small_dir, tmp_path):
-    inputs = [f"--source={small_dir}/device_messages.parquet", f"--whitelist-polls={small_dir}/whitelist_polls.parquet"]
+    inputs = [
+        f"--source={small_dir}/device_messages.parquet",
+        f"--whitelist-polls={small_dir}/whitelist_polls.parquet",
+    ]
     main(["stream", "archive", *inputs, f"--target={tmp_path}", f"--progress={tmp_path}/progress"], spark)
     archive = WideArchive(spark, tmp_path / "archive")
     assert_matches_sql(archive.read(), sql_definitions()["archive_load"], small_dir)
@@ -38,7 +41,8 @@ def test_stream_and_then_backfill_an_archive(spark, small_dir, tmp_path):
 
 
 def test_merge(spark, small_dir, tmp_path):
-    main(["merge", "readings", f"--source={small_dir}/telemetry_batches.parquet", f"--target={tmp_path}"], spark)
+    source = small_dir / "telemetry_batches.parquet"
+    main(["merge", "readings", f"--source={source}", f"--target={tmp_path}"], spark)
     assert_matches_sql(KeyedReadings(spark, tmp_path).read(), sql_definitions()["readings_merge"], small_dir)
 
 

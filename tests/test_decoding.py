@@ -62,27 +62,31 @@ def spell(value):
 
 
 def plain_leaves(body):
+    def first_of(value):
+        return value[0] if type(value) is list and value else value
+
     def walk(members):
         for name, value in members:
-            inner = parse(value) if type(value) is str else value[0] if type(value) is list and value else value
+            inner = parse(value) if type(value) is str else first_of(value)
             if type(inner) is Members and inner:
                 yield from walk(inner)
             elif value is not None:
                 yield name, str(value if type(value) is str else spell(value))
 
-    top = parse(body)
-    top = top[0] if type(top) is list and top else top
+    top = first_of(parse(body))
     return dict(walk(top)) if type(top) is Members else {}
 
 
 def test_batches_explode_to_numbered_rows(spark):
-    batches = spark.createDataFrame([(1, [(7,), (8,)]), (2, []), (3, None)], "id int, batch array<struct<x int>>")
+    schema = "id int, batch array<struct<x int>>"
+    batches = spark.createDataFrame([(1, [(7,), (8,)]), (2, []), (3, None)], schema)
     assert_same_rows(explode_batches(batches), [(1, 1, 7), (1, 2, 8)])
 
 
 def test_records_flatten_to_first_elements_and_last_names(spark):
     schema = "a struct<x int, y int>, b array<struct<x int, z struct<w int>>>, c array<int>"
-    flat = flatten_records(spark.createDataFrame([((1, 2), [(3, (4,)), (5, (6,))], [7]), (None, [], None)], schema))
+    nested = [((1, 2), [(3, (4,)), (5, (6,))], [7]), (None, [], None)]
+    flat = flatten_records(spark.createDataFrame(nested, schema))
     assert flat.columns == ["x", "y", "w", "c"]
     assert_same_rows(flat, [(3, 2, 4, [7]), (None, None, None, None)])
 
@@ -143,7 +147,8 @@ def test_avro_readings_come_from_payloads_that_encode_back_to_their_bytes(spark,
             assert found and len(framing) < 6
             metrics = report["metrics"]
             if metrics["meters"] and math.isfinite(kwh := metrics["meters"][0]["energy"]["activeEnergy"]):
-                fields = report["uuid"], report["tags"]["device_code"], str(metrics["status"]["machinestatus"])
+                state = str(metrics["status"]["machinestatus"])
+                fields = report["uuid"], report["tags"]["device_code"], state
                 time = rows.at(report["timestamp"] - rows.T0)
                 expected.append((row["msg_id"], position, *fields, kwh, metrics["production"], time))
         assert row["batch"] is None or rest == b"\0"
@@ -157,7 +162,8 @@ def test_avro_schemas_become_spark_types():
         {"name": "points", "type": {"type": "map", "values": "double"}},
     ]
     schema = {"type": "array", "items": {"type": "record", "name": "r", "fields": fields}}
-    assert wire_type_of(json.dumps(schema)).simpleString() == "array<struct<id:bigint,points:map<string,double>>>"
+    kind = wire_type_of(json.dumps(schema))
+    assert kind.simpleString() == "array<struct<id:bigint,points:map<string,double>>>"
     with pytest.raises(ValueError, match="unsupported"):
         wire_type_of('["null", "string"]')
 
@@ -167,10 +173,11 @@ def test_kafka_records_become_feed_rows(spark):
     records = spark.createDataFrame([(rows.avro(batch, BATCH), 3, 2, when), (b"?", 0, 3, when)], KAFKA_RECORD)
     feed = decode_messages(records, TELEMETRY_BATCHES)
     require_schema(feed.schema, TELEMETRY_BATCHES)
-    assert feed.toArrow().to_pydict() == {"msg_id": [131075, 196608], "arrived_at": [when] * 2, "batch": [batch, None]}
+    assert_same_rows(feed, [(131075, when, batch), (196608, when, None)])
 
     body = b'{"uuid":"u","ts_ms":7,"metrics":{"g":{"temp":5.5}}}'
-    message = decode_messages(spark.createDataFrame([(body, 0, 0, when)], KAFKA_RECORD), DEVICE_MESSAGES, "json")
+    records = spark.createDataFrame([(body, 0, 0, when)], KAFKA_RECORD)
+    message = decode_messages(records, DEVICE_MESSAGES, "json")
     assert message.drop("msg_id", "arrived_at").first() == ("u", 7, None, {"g": {"temp": "5.5"}})
 
 
@@ -196,7 +203,8 @@ def test_reports_to_wide_rows(spark, data_dir):
     expected = {}
     for _, _, code, ms, meters, uuid, *others in sorted(elements, key=lambda row: row[:2]):
         prefix = hashlib.md5(("null" if code is None else code).encode()).hexdigest()[:6].upper()
-        texts = ["" if value is None else str(value) for value in (uuid, rows.time_text(ms - rows.T0), *others)]
+        cells = uuid, rows.time_text(ms - rows.T0), *others
+        texts = ["" if value is None else str(value) for value in cells]
         expected[f"{prefix}|{ms}"] = (*texts, meters and [m and m["meterId"] for m in meters])
     actual = {
         rowkey: (*texts, [m and m.get("meterId") for m in json.loads(meters)] if meters else None)

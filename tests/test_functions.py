@@ -92,7 +92,13 @@ def test_missing_times_take_the_clock(evaluate):
 
 @pytest.mark.parametrize(
     "hours, direction, minutes",
-    [(1.5, "after", 90), (0.01, "after", 0), (-1.76, "befour", 105), (1, "before", None), (1e30, "after", None)],
+    [
+        (1.5, "after", 90),
+        (0.01, "after", 0),
+        (-1.76, "befour", 105),
+        (1, "before", None),
+        (1e30, "after", None),
+    ],
 )
 def test_shift_hours_cuts_to_whole_minutes(evaluate, hours, direction, minutes):
     shifted = times.shift_hours(F.lit(NEW_YEAR), F.lit(hours), text(direction))

@@ -35,7 +35,8 @@ def test_arrival_increments_hold_every_row_once(spark, awkward_dir):
 
 def test_invalid_reports_are_rejected_once(spark, tmp_path):
     batch = [report(0), report(1, uuid=""), report(2, meters=[]), report(3, production=None)]
-    increment, table = frame(spark, "telemetry_batches", [arrival(0, batch=batch)]), KeyedReadings(spark, tmp_path)
+    increment = frame(spark, "telemetry_batches", [arrival(0, batch=batch)])
+    table = KeyedReadings(spark, tmp_path)
     table.merge(increment)
     table.merge(increment)
     rejects = table.rejects.read().select("position", "reason")
@@ -52,7 +53,8 @@ def test_a_late_report_splits_a_period_and_its_correction_joins_it_again(spark,
 
     merge(h0="A", h3="A", h9="A")
     assert_same_rows(
-        merge(h5="B"), [(at(0), at(5 * HOUR), "A"), (at(5 * HOUR), at(9 * HOUR), "B"), (at(9 * HOUR), None, "A")]
+        merge(h5="B"),
+        [(at(0), at(5 * HOUR), "A"), (at(5 * HOUR), at(9 * HOUR), "B"), (at(9 * HOUR), None, "A")],
     )
     assert_same_rows(merge(h5="A"), [(at(0), None, "A")])
 
@@ -76,7 +78,8 @@ def test_backfill_repairs_a_streamed_archive(spark, tmp_path):
     polls = [listed(-HOUR), listed(-HOUR, "E2"), listed(HOUR, "E1", "RPM")]
     source = Landing(tmp_path, "device_messages").add([expired, *history])
     whitelist = Landing(tmp_path, "whitelist_polls").add(polls)
-    ArchiveJob(spark, source.path, tmp_path / "out", tmp_path / "progress", whitelist_polls=whitelist.path).run()
+    folders = tmp_path / "out", tmp_path / "progress"
+    ArchiveJob(spark, source.path, *folders, whitelist_polls=whitelist.path).run()
 
     archive = WideArchive(spark, tmp_path / "out" / "archive")
     streamed = [("expired", "5", ""), ("prompt", "5", ""), ("delisted", "5", "")]

@@ -36,7 +36,8 @@ def test_readings_reach_a_table_under_its_own_column_names(spark, database, tmp_
     source = Landing(tmp_path, "telemetry_batches").add([arrival(0, batch=[report(5), report(5)])])
     sink = JdbcTable(database, "readings", "loads", columns={"create_time": "createtime"})
     ReadingsJob(spark, source.path, tmp_path / "target", tmp_path / "progress", readings=sink).run()
-    assert_same_rows(database.query(spark, "SELECT * FROM readings"), [("E1-5", "D1", "1", 1.0, 0, at(5))] * 2)
+    stored = database.query(spark, "SELECT * FROM readings")
+    assert_same_rows(stored, [("E1-5", "D1", "1", 1.0, 0, at(5))] * 2)
 
 
 def test_a_batch_is_inserted_once_and_whole_or_not_at_all(spark, database):
@@ -69,6 +70,7 @@ def test_polled_rules_drive_alarms_and_a_failed_poll_is_skipped(spark, database,
 
     source = Landing(tmp_path, "point_readings").add([reading(minute * MINUTE, 7.0) for minute in (1, 6, 11)])
     log = JdbcTable(database, "alarm_log", "loads")
-    job = AlarmJob(spark, source.path, tmp_path / "target", tmp_path / "progress", rule_polls=tmp_path / "polls", log=log)
+    folders = tmp_path / "target", tmp_path / "progress"
+    job = AlarmJob(spark, source.path, *folders, rule_polls=tmp_path / "polls", log=log)
     assert job.run().outbound.read().count() == 2
     assert_same_rows(database.query(spark, "SELECT payload FROM alarm_log"), job.outbound.read())

@@ -98,9 +98,11 @@ def test_features_do_not_change_when_later_reports_are_added(spark, sample_dir):
 
 
 def test_remaining_life_is_shorter_before_held_out_failures(spark, sample_dir, tmp_path):
-    reports, samples = read_reports(spark, sample_dir, *remaining_life.LEAVES), read_samples(spark, sample_dir)
+    reports = read_reports(spark, sample_dir, *remaining_life.LEAVES)
+    samples = read_samples(spark, sample_dir)
     now_ms = last_day_starts(sample_dir) // HOUR * HOUR
-    past = remaining_life.condition_hours(*(rows.where(F.col("ts_ms") < now_ms) for rows in (reports, samples)))
+    is_past = F.col("ts_ms") < now_ms
+    past = remaining_life.condition_hours(reports.where(is_past), samples.where(is_past))
     model = remaining_life.RemainingLifeModel(spark, tmp_path).fit(past.where("life_hours > 0"))
     later = remaining_life.condition_hours(reports, samples).where(F.col("hour_ms") >= now_ms)
     result = table(model.predict(later.where("life_hours > 0")))
@@ -145,13 +147,16 @@ def test_anomaly_scores_are_mahalanobis_distances(spark, data_dir):
     assert_same_rows(queries.meter_anomaly_scores(spark, str(data_dir)), expected)
 
 
-@pytest.mark.parametrize("fourth", [lambda a, b: 0.3, lambda a, b: 0.1 * a + 0.7 * b], ids=["constant", "derived"])
+@pytest.mark.parametrize(
+    "fourth", [lambda a, b: 0.3, lambda a, b: 0.1 * a + 0.7 * b], ids=["constant", "derived"]
+)
 def test_singular_profiles_score_nothing(spark, fourth):
     def made_report(ms, a, b, c):
         return report(ms, meters=[meter(**dict(zip(meter_anomalies.MEASURES, (a, b, c, fourth(a, b)))))])
 
     numbers = np.random.default_rng(3).random((40, 3)).tolist()
     batch = [made_report(index * MINUTE, *three) for index, three in enumerate(numbers)]
-    vectors = meter_anomalies.meter_vectors(clean_reports(frame(spark, "telemetry_batches", [arrival(0, batch=batch)])))
+    reports = clean_reports(frame(spark, "telemetry_batches", [arrival(0, batch=batch)]))
+    vectors = meter_anomalies.meter_vectors(reports)
     result = meter_anomalies.anomaly_scores(vectors, meter_anomalies.type_profiles(vectors))
     assert_same_rows(result.select("score", "anomalous"), [(None, False)] * 40)

@@ -48,7 +48,7 @@ def test_cut_crashed_and_resumed(spark, awkward_dir, tmp_path, monkeypatch, name
             if table.endswith("_polls"):
                 # Polls land whole, and before the rows that they apply to.
                 polls = load(data_dir, table)
-                passed = sum(pc.greater(polls["polled_at"], border).to_numpy().astype(int) for border in borders)
+                passed = sum(pc.greater(polls["polled_at"], border).to_numpy() for border in borders)
                 pieces[option] = [polls.filter(passed == step) for step in range(3)]
 
         def restarted():

@@ -12,6 +12,7 @@ from floorpulse.analytics.correlations import point_correlations
 from floorpulse.analytics.level_shifts import level_segments
 from floorpulse.analytics.sketches import activity_by_period, hourly_activity
 from floorpulse.plans.feeds.queries import approx_active_series
+from floorpulse.plans.inputs import read_samples
 from floorpulse.plans.points import queries
 from floorpulse.sources.files import read_table
 from tests.compare import assert_same_rows, rows_of, shared_view
@@ -85,9 +86,15 @@ def test_level_shifts(spark, data_dir):
     assert_same_rows(queries.point_level_shifts(spark, str(data_dir)), expected)
 
 
-def test_level_shifts_take_the_earliest_of_equal_cuts_and_leave_constants_whole(spark):
+def test_level_shifts_of_series_too_long_for_one_task(spark, awkward_dir):
+    segments = level_segments(read_samples(spark, awkward_dir), samples_per_task=30)
+    assert_same_rows(segments, plain_segments(shared_view("samples", awkward_dir)))
+
+
+@pytest.mark.parametrize("per_task", [1, 1000], ids=["by joins", "in memory"])
+def test_level_shifts_take_the_earliest_of_equal_cuts_and_leave_constants_whole(spark, per_task):
     samples = made_series([0.1] * 30 + [0.2] * 5 + [0.3] * 30) + made_series([0.1] * 90, "FLAT")
-    segments = level_segments(spark.createDataFrame(samples, SAMPLE))
+    segments = level_segments(spark.createDataFrame(samples, SAMPLE), samples_per_task=per_task)
     assert [(row[1], row[4]) for row in rows_of(segments)] == [("FLAT", 90), ("TEMP", 30), ("TEMP", 35)]
 
 
@@ -101,7 +108,8 @@ def test_correlations_survive_large_offsets_and_tiny_batches(spark, settings):
     x, noise = np.random.default_rng(1).integers(0, 50, (2, 600))
     plain = made_series(x, "A") + made_series(x + noise, "B") + made_series([3] * 600, "C")
     moved = [(*row[:3], row[3] + 1e9) for row in plain]
-    assert_same_rows(point_correlations(spark.createDataFrame(moved, SAMPLE)), list(plain_correlations(plain)))
+    result = point_correlations(spark.createDataFrame(moved, SAMPLE))
+    assert_same_rows(result, list(plain_correlations(plain)))
 
 
 def test_compression(spark, data_dir):

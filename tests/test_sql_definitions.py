@@ -1,17 +1,21 @@
 """Every query that plain SQL can state returns exactly that."""
 
+import re
+
 import pytest
 
 from floorpulse.plans.catalog import named_queries
 from floorpulse.plans.definitions import sql_definitions
-from tests.compare import assert_matches_sql, run_sql
+from tests.compare import assert_matches_sql, plan_of, run_sql
 
 DEFINITIONS = sql_definitions()
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
 def test_query_equals_its_sql(spark, data_dir, name):
-    assert_matches_sql(named_queries()[name](spark, str(data_dir)), DEFINITIONS[name], data_dir)
+    result = named_queries()[name](spark, str(data_dir))
+    assert_matches_sql(result, DEFINITIONS[name], data_dir)
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan_of(result))
 
 
 def test_the_data_gives_every_query_something_to_return(data_dir):

@@ -150,7 +150,8 @@ def test_the_caller_may_supply_the_alarm_condition(make, landing):
     sets = ["", "7", "10", None]
     source = landing("point_readings").add([reading(1, None, collection_point_set=code) for code in sets])
     rules = landing("alarm_rule_polls").add([limit(0, None)])
-    assert make(alarms.AlarmJob, source, rule_polls=rules, condition=F.lit(True)).run().log.read().count() == 2
+    job = make(alarms.AlarmJob, source, rule_polls=rules, condition=F.lit(True)).run()
+    assert job.log.read().count() == 2
 
 
 def test_a_streak_spread_over_batches_alarms_once(make, landing):
@@ -159,7 +160,8 @@ def test_a_streak_spread_over_batches_alarms_once(make, landing):
         source.add(piece)
     rules = landing("alarm_rule_polls").add([limit(0, 10.0)])
     job = make(alarms.SustainedAlarmJob, source, rule_polls=rules, files_per_batch=1).run()
-    assert_same_rows(job.alarms.read().select("msg_id", "first_msg_id"), [(values[2]["msg_id"], values[0]["msg_id"])])
+    raised = job.alarms.read().select("msg_id", "first_msg_id")
+    assert_same_rows(raised, [(values[2]["msg_id"], values[0]["msg_id"])])
 
 
 def test_a_silence_is_noticed_while_it_lasts_and_closed_on_return(make, landing):
@@ -172,9 +174,11 @@ def test_a_silence_is_noticed_while_it_lasts_and_closed_on_return(make, landing)
 
 
 def test_a_straggler_bridges_two_sessions(make, landing):
-    source = landing("point_readings").add([reading(0, 1.0), reading(10 * MINUTE, 1.0), reading(0, 1.0, ts_ms=None)])
+    source = landing("point_readings").add([reading(0, 1.0), reading(10 * MINUTE, 1.0)])
+    source.add([reading(0, 1.0, ts_ms=None)])
     assert make(windows.SessionJob, source).run().result().count() == 2
-    source.add([reading(5 * MINUTE, 1.0, arrived=HOUR), reading(9 * HOUR, 1.0), reading(0, 1.0, arrived=9 * HOUR)])
+    source.add([reading(5 * MINUTE, 1.0, arrived=HOUR)])
+    source.add([reading(9 * HOUR, 1.0), reading(0, 1.0, arrived=9 * HOUR)])
     job = make(windows.SessionJob, source).run()
     assert_same_rows(job.result(), [("E1", at(0), at(10 * MINUTE), 3), ("E1", at(9 * HOUR), at(9 * HOUR), 1)])
     assert job.closed.read().where("timely").count() == 1

@@ -34,14 +34,16 @@ def timeline(request):
     return Timeline(["key"], at="at", slice_width=request.param)
 
 
-def test_over_rows(series, timeline, whole):
+def test_find_rows(series, timeline, whole):
     def columns(window):
         return {
             "third": F.lag("at", 3).over(window),
             "sum": F.sum("value").over(window.rowsBetween(-3, 0)),
         }
 
-    assert_same_rows(timeline.over_rows(series, columns, before=3), series.withColumns(columns(whole)))
+    for wanted in (F.lit(True), F.col("sum") > 4):
+        expected = series.withColumns(columns(whole)).where(wanted)
+        assert_same_rows(timeline.find_rows(series, columns, before=3, where=wanted), expected)
 
 
 def test_over_time(series, timeline, whole):
