@@ -20,6 +20,9 @@ SAMPLE = [*SERIES, "ts_ms", "point_value"]
 # A chunk with fewer corners than this is quiet, and is outlined by about so many samples.
 QUIET_CORNERS, OUTLINE_SIZE = 8, 32
 
+# Lets a line pass a sample that lies exactly on the bound.
+ROUNDING_SLACK = 5e-7
+
 
 def compress(samples: DataFrame, error_share: float = 0.05, chunk_size: int = 250_000) -> DataFrame:
     """The clean samples to keep so that straight lines between them pass all the others closely.
@@ -45,7 +48,7 @@ def compress(samples: DataFrame, error_share: float = 0.05, chunk_size: int = 25
             *SERIES,
             "hour",
             F.floor(earlier / chunk_size).alias("chunk"),
-            (value_range * error_share).alias("tolerance"),
+            (value_range * error_share + ROUNDING_SLACK).alias("tolerance"),
             (F.sum("count").over(series) > chunk_size).alias("is_cut"),
         )
     )
@@ -102,7 +105,7 @@ def _corners(
     least_slope, greatest_slope = -math.inf, math.inf
     for before, (time, value, low, high) in enumerate(rows):
         run = time - start_time
-        if not least_slope <= (value - start_value) / run <= greatest_slope:
+        if before and not least_slope <= (value - start_value) / run <= greatest_slope:
             kept.append(before)
             start_time, start_value = previous
             run, least_slope, greatest_slope = time - start_time, -math.inf, math.inf

@@ -13,6 +13,7 @@ from floorpulse.operators.graph import connected_components
 from floorpulse.operators.joins import lookup_join
 from floorpulse.operators.lateness import Lateness
 from floorpulse.operators.messages import assign_windows, tag
+from floorpulse.operators.ranking import evenly_sliced
 from floorpulse.operators.reports import DEVICE, delivered_reports
 from floorpulse.operators.rules import last_poll
 from floorpulse.operators.samples import SERIES
@@ -94,13 +95,16 @@ def delay_profile(readings: DataFrame) -> DataFrame:
     delay, count = F.col("delay_ms"), F.col("count")
     timed = readings.where(is_filled(DEVICE) & is_event_time("ts_ms")).select(
         DEVICE,
+        "msg_id",
         "ts_ms",
         F.unix_micros("arrived_at").alias("arrival_us"),
         (F.unix_millis("arrived_at") - F.col("ts_ms")).alias("delay_ms"),
     )
-    as_received = Timeline([DEVICE], "arrival_us", ties=["ts_ms"], slice_width=MINUTE_US)
+    sliced, as_received = evenly_sliced(
+        timed, Timeline([DEVICE], "arrival_us", ties=["ts_ms", "msg_id"], slice_width=MINUTE_US)
+    )
     totals = (
-        as_received.preceding(timed, newest_ms=(F.max, "ts_ms"))
+        as_received.preceding(sliced, newest_ms=(F.max, "ts_ms"))
         .groupBy(DEVICE)
         .agg(
             F.count("*").alias("readings"),

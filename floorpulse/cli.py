@@ -92,8 +92,11 @@ def _poll(spark, table, url, sql, target, properties, every_seconds, once) -> No
         raise SystemExit(1)
 
 
-def _query(spark, name, data_dir, output) -> None:
-    result = named_queries()[name](spark, data_dir)
+def _query(spark, name, data_dir, output, target) -> None:
+    query = named_queries()[name]
+    if target and "target" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{name} stores nothing besides its result; use --output")
+    result = query(spark, data_dir, target) if target else query(spark, data_dir)
     if output:
         result.write.parquet(output)
     else:
@@ -162,6 +165,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("data_dir")
     query.add_argument("--output", help="new Parquet folder for the result; by default show its top")
+    query.add_argument("--target", help="new folder for the model or table that the query stores")
 
     command("list", _list_queries, "list the named queries")
     return parser

@@ -6,12 +6,15 @@ from pyspark.sql.types import TimestampType
 
 from floorpulse.functions.times import (
     HOUR_MS,
+    fill_event_time,
     format_event_time,
+    ingest_seconds,
     is_event_time,
     parse_alarm_time,
     parse_event_time,
+    whole_seconds,
 )
-from floorpulse.functions.values import first_match, is_filled, or_blank
+from floorpulse.functions.values import ColumnOrName, first_match, is_filled, or_blank
 from floorpulse.operators.joins import join_in_force
 from floorpulse.operators.reports import DEVICE
 from floorpulse.operators.rules import exceeds, hash_versions
@@ -67,6 +70,31 @@ def clean_alarms(records: DataFrame) -> DataFrame:
     )
 
 
+def normalized_times(records: DataFrame) -> DataFrame:
+    """Per `msg_id`, the alarm time in each of its three text forms; blank if it is unusable."""
+    instants = records.select("msg_id", parse_alarm_time("alarm_time").alias("ms")).distinct()
+    forms = {
+        "time_text": format_event_time("ms"),
+        "epoch_seconds": whole_seconds("ms"),
+        "epoch_millis": F.col("ms"),
+    }
+    texts = [or_blank(form.cast("string")).alias(name) for name, form in forms.items()]
+    return instants.select("msg_id", *texts)
+
+
+def filled_times(records: DataFrame, clock: ColumnOrName | None = None) -> DataFrame:
+    """Per `msg_id`, the ingest time and the event time, which is `filled` from it if none was sent.
+
+    `clock` gives the moment of ingest, by default the current time.
+    """
+    return records.select(
+        "msg_id",
+        ingest_seconds(clock).alias("ingest_seconds"),
+        fill_event_time("alarm_time", clock).alias("event_ms"),
+        (~is_filled("alarm_time")).alias("filled"),
+    ).distinct()
+
+
 def with_alarm_period(records: DataFrame, period_ms: int = ALARM_PERIOD_MS) -> DataFrame:
     """Add the `start_time` and `end_time` of the period an alarm opens, or a `reason` why none."""
     start_ms = parse_event_time("alarm_time")

@@ -56,7 +56,7 @@ def follow_chains(starts: DataFrame, steps: DataFrame, key: str, longest: int) -
         return moved.drop("node").withColumnRenamed("successor", "node")
 
     reached, stride = starts, 1
-    while stride < longest:
+    while stride < longest and not steps.isEmpty():
         reached = materialized(reached.unionByName(advance(reached, steps)))
         stride *= 2
         if stride < longest:

@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorpulse.functions.times import DAY_MS, floor_to
+from floorpulse.storage.scratch import materialized
+
+MAX_BINS = 400
 
 
 def lookup_join(
@@ -60,20 +63,25 @@ def join_in_force(
     return lookup_join(rows, periods, on, how, in_force).drop("valid_from", "valid_to")
 
 
-def join_in_force_by_day(
+def join_in_force_binned(
     rows: DataFrame,
     periods: DataFrame,
     on: Sequence[str],
     how: str = "inner",
     at: str = "arrived_at",
 ) -> DataFrame:
-    """`join_in_force` for keys with a long history: a row meets only the versions of its day."""
-    newest = periods.select(F.max("valid_from")).scalar()
+    """`join_in_force` for keys with many versions: a row meets only those of its own bin of time.
+
+    A bin is a day, or longer if the history would otherwise have more than `MAX_BINS`.
+    """
+    start_ms = F.unix_millis("valid_from")
+    oldest_ms, newest_ms = periods.agg(F.min(start_ms), F.max(start_ms)).fillna(0).first()
+    width = max(DAY_MS, (newest_ms - oldest_ms) // MAX_BINS)
 
-    def day(moment: Column) -> Column:
-        return floor_to(F.unix_millis(F.least(moment, newest)), DAY_MS)
+    def bin_of(moment: str) -> Column:
+        return floor_to(F.least(F.unix_millis(moment), F.lit(newest_ms)), width)
 
-    days = F.sequence(day(F.col("valid_from")), day(F.col("valid_to")), F.lit(DAY_MS))
-    daily = periods.withColumn("_day", days).withColumn("_day", F.explode("_day"))
-    dated = rows.withColumn("_day", day(F.col(at)))
-    return join_in_force(dated, daily, [*on, "_day"], how, at).drop("_day")
+    bins = F.explode(F.sequence(bin_of("valid_from"), bin_of("valid_to"), F.lit(width)))
+    # Stored, because size estimates overlook what an explode adds and could allow a broadcast.
+    binned = materialized(periods.withColumn("_bin", bins))
+    return join_in_force(rows.withColumn("_bin", bin_of(at)), binned, [*on, "_bin"], how, at).drop("_bin")

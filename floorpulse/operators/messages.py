@@ -1,14 +1,19 @@
 """Grouped device messages: standard records, event-time order and the whitelist."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorpulse.functions.times import SECOND_MS, floor_to, is_event_time
 from floorpulse.functions.values import ColumnOrName
 from floorpulse.operators.joins import lookup_join
+from floorpulse.operators.ranking import with_row_numbers
 from floorpulse.operators.reports import DEVICE
 
 WINDOW_MS = 30 * SECOND_MS
+EVENT_ORDER = ["ts_ms", "uuid", "msg_id"]
+ARRIVAL_ORDER = ["arrived_at", "msg_id"]
 CELLS = ("_cell_names", "_cell_values")
 
 
@@ -42,19 +47,10 @@ def assign_windows(messages: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame
     return messages.where(is_event_time("ts_ms")).withColumn("window_ms", window_of(window_ms))
 
 
-def reorder_in_windows(messages: DataFrame) -> DataFrame:
-    """Number each device's messages per window: `seq` in event order, `arrival_seq` as received.
-
-    A busy device is spread over its windows, and the sort within one window can spill.
-    """
-    window = Window.partitionBy(DEVICE, "window_ms")
-    return messages.withColumn(DEVICE, tag(DEVICE)).withColumns(
-        {
-            "window_start": F.timestamp_millis("window_ms"),
-            "seq": F.row_number().over(window.orderBy("ts_ms", "uuid", "msg_id")),
-            "arrival_seq": F.row_number().over(window.orderBy("arrived_at", "msg_id")),
-        }
-    )
+def reorder_in_windows(messages: DataFrame, **other_orders: Sequence[str]) -> DataFrame:
+    """Number each device's messages per window: as `seq` in event order, and in any other orders."""
+    keyed = messages.withColumns({DEVICE: tag(DEVICE), "window_start": F.timestamp_millis("window_ms")})
+    return with_row_numbers(keyed, [DEVICE, "window_ms"], seq=EVENT_ORDER, **other_orders)
 
 
 def listed_points(polls: DataFrame) -> DataFrame:

@@ -1,28 +1,71 @@
-"""Ranks over a whole table, without sorting it in one task."""
+"""Ordered work on groups that time does not split: whole tables, stuck clocks, storms of resends.
+
+Such rows are sorted into balanced ranges, which then serve as the slices of a `Timeline`. That
+takes a sampling pass and a checkpoint, so groups are first checked for whether they need it.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from floorpulse.functions.times import floor_to
+from floorpulse.functions.values import ColumnOrName
 from floorpulse.operators.timeline import Timeline
 from floorpulse.storage.scratch import checkpointed
 
+PLACE = "_place"
+
 # Each partition owns this many consecutive values of monotonically_increasing_id.
 IDS_PER_PARTITION = 1 << 33
 
+# A group of up to this many rows is never worth splitting.
+SMALL_GROUP = 20_000
 
-def with_rank(rows: DataFrame, order: Sequence[Column | str], weight: str) -> DataFrame:
-    """Add `rank`, from 1 in a total `order`, and the `cumulative_share` of `weight` up to it.
 
-    The rows are sorted into balanced ranges, and only the ranges' totals meet in one place.
-    """
-    placed = checkpointed(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
-    ranges = Timeline([], at="_place", slice_width=IDS_PER_PARTITION)
-    ahead = ranges.preceding(placed, _rows=(F.sum, F.lit(1)), _weight=(F.sum, weight))
+def with_rank(rows: DataFrame, order: Sequence[ColumnOrName], weight: str) -> DataFrame:
+    """Add `rank`, from 1 in a total `order`, and the `cumulative_share` of `weight` up to it."""
+    placed, ranges = _in_ranges(rows, [], order)
     total = placed.select(F.sum(weight)).scalar()
-    return ahead.select(
+    return ranges.preceding(placed, _rows=(F.sum, F.lit(1)), _weight=(F.sum, weight)).select(
         *rows.columns,
         (F.zeroifnull("_rows") + 1).alias("rank"),
         F.try_divide(F.zeroifnull("_weight") + F.col(weight), total).alias("cumulative_share"),
     )
+
+
+def with_row_numbers(rows: DataFrame, keys: Sequence[str], **orders: Sequence[str]) -> DataFrame:
+    """Number the rows of each group from 1, in one column for each of the total `orders`."""
+    if not _has_crowded_group(rows, keys):
+        group = Window.partitionBy(*keys)
+        numbers = {name: F.row_number().over(group.orderBy(*order)) for name, order in orders.items()}
+        return rows.withColumns(numbers)
+    for name, order in orders.items():
+        placed, ranges = _in_ranges(rows, keys, order)
+        counted = ranges.preceding(placed, **{name: (F.sum, F.lit(1))})
+        rows = counted.withColumn(name, (F.zeroifnull(name) + 1).cast("int")).drop(PLACE)
+    return rows
+
+
+def evenly_sliced(rows: DataFrame, timeline: Timeline) -> tuple[DataFrame, Timeline]:
+    """The rows and their timeline, or if one slice is crowded, an equivalent pair with even slices.
+
+    This is for series that may have any number of rows per instant.
+    """
+    if _has_crowded_group(rows, [*timeline.keys, floor_to(timeline.at, timeline.slice_width)]):
+        return _in_ranges(rows, timeline.keys, [timeline.at, *timeline.ties])
+    return rows, timeline
+
+
+def _has_crowded_group(rows: DataFrame, keys: Sequence[ColumnOrName]) -> bool:
+    """Whether one group alone is more than a task's fair share of the rows."""
+    largest, total = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).fillna(0).first()
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return largest > max(SMALL_GROUP, total / tasks)
+
+
+def _in_ranges(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
+) -> tuple[DataFrame, Timeline]:
+    placed = rows.orderBy(*keys, *order).withColumn(PLACE, F.monotonically_increasing_id())
+    return checkpointed(placed), Timeline(keys, at=PLACE, slice_width=IDS_PER_PARTITION)

@@ -1,5 +1,6 @@
 """Machine reports: from gateway batches to readings, clean reports and counter rises."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
@@ -133,27 +134,22 @@ def consumption(reports: DataFrame) -> DataFrame:
     The production counter is treated as one more meter of the device, so one pass serves both.
     `metered` tells whether the report has any finite energy reading.
     """
-
-    def counter(meter_id: Column, value: Column) -> Column:
-        return F.struct(meter_id.alias("meter_id"), value.cast("double").alias("count"))
-
-    production = F.array(counter(F.lit(None).cast("string"), F.col("production")))
-    energies = F.transform("meters", lambda m: counter(or_blank(m.meterId), m.energy.activeEnergy))
-    metered = F.exists("meters.energy.activeEnergy", lambda kwh: is_finite(kwh))
-    others = [name for name in reports.columns if name not in ("meters", "production")]
-    counters = reports.select(
-        *others,
-        F.coalesce(metered, F.lit(False)).alias("metered"),
-        F.coalesce(F.concat(production, energies), production).alias("counters"),
+    energies = F.coalesce("meters.energy.activeEnergy", F.array())
+    counters = F.arrays_zip(
+        F.concat(F.lit([""]), F.coalesce("meters.meterId", F.array())).alias("meter_id"),
+        F.concat(F.array(F.col("production").cast("double")), energies).alias("count"),
+    )
+    metered = F.size(F.array_except(energies, F.lit([None, math.nan, math.inf, -math.inf]))) > 0
+    kept = [*reports.drop("meters", "production").columns, "metered"]
+    entries = (
+        reports.withColumns({"metered": metered, "counters": counters})
+        .select(*kept, F.posexplode("counters").alias("place", "counter"))
+        .select(*kept, "place", (F.col("place") > 0).alias("is_energy"), "counter.*")
+        .fillna("", ["meter_id"])
     )
-    entries = counters.select(
-        *others, "metered", F.posexplode("counters").alias("place", "counter")
-    ).select(*others, "metered", "place", "counter.*")
-    steps = with_counter_steps(entries, Timeline([DEVICE, "meter_id"], ties=["place"]), ["count"])
-    is_energy = F.col("meter_id").isNotNull()
-    return steps.select(
-        *others,
-        "metered",
-        F.when(is_energy, rise("count")).otherwise(0.0).alias("energy_kwh"),
-        F.when(is_energy, 0).otherwise(rise("count").cast("long")).alias("units"),
+    by_counter = Timeline([DEVICE, "is_energy", "meter_id"], ties=["place"])
+    return with_counter_steps(entries, by_counter, ["count"]).select(
+        *kept,
+        F.when(F.col("is_energy"), rise("count")).otherwise(0.0).alias("energy_kwh"),
+        F.when(F.col("is_energy"), 0).otherwise(rise("count").cast("long")).alias("units"),
     )

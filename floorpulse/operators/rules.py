@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from floorpulse.functions import times
 from floorpulse.functions.keys import point_id, rule_key
 from floorpulse.functions.values import (
     finite_or_null,
@@ -20,7 +21,7 @@ from floorpulse.functions.values import (
 from floorpulse.operators.dedupe import latest_per_key
 from floorpulse.operators.joins import (
     join_in_force,
-    join_in_force_by_day,
+    join_in_force_binned,
     lookup_join,
     validity_periods,
 )
@@ -125,6 +126,28 @@ def keyed_rule_records(polls: DataFrame) -> DataFrame:
     )
 
 
+def with_rule_dates(polls: DataFrame) -> DataFrame:
+    """Add to polled named rules what follows from their `valid_from`; null where input is unusable.
+
+    `shifted_time` is the start moved by the rule's span of hours, `review_at` the start plus its
+    review interval, and `overdue` and `age_days` are as of the poll.
+    """
+    start_ms = F.col("start_ms")
+    shifted_ms = times.shift_hours(start_ms, parse_number("span_hours"), "direction")
+    review_ms = times.shift_calendar(start_ms, "review_unit", "review_count")
+    return (
+        polls.withColumn("start_ms", times.parse_event_time("valid_from"))
+        .withColumns({"shifted_ms": shifted_ms, "review_at": F.timestamp_millis(review_ms)})
+        .select(
+            *polls.columns,
+            times.format_event_time("shifted_ms").alias("shifted_time"),
+            "review_at",
+            (F.col("review_at") < F.col("polled_at")).alias("overdue"),
+            times.elapsed_days(start_ms, F.unix_millis("polled_at")).alias("age_days"),
+        )
+    )
+
+
 def hash_snapshot(polls: DataFrame) -> DataFrame:
     """Each key's hash as last polled, as parallel arrays of field names and values.
 
@@ -175,7 +198,7 @@ def calibrate(readings: DataFrame, hash_polls: DataFrame) -> DataFrame:
         value * F.col("gain") + F.col("offset")
     )
     return (
-        join_in_force_by_day(keyed, calibrations, ["point_id"], "left")
+        join_in_force_binned(keyed, calibrations, ["point_id"], "left")
         .withColumn("calibrated_value", corrected)
         .drop("point_id", "gain", "offset")
     )

@@ -56,8 +56,8 @@ def reports_to_wide_rows(batches: DataFrame, digits: int = PREFIX_DIGITS) -> Dat
     texts = {}
     for field in flat.drop(*DELIVERY).schema:
         is_nested = isinstance(field.dataType, ArrayType | MapType)
-        text = F.to_json(field.name) if is_nested else F.col(field.name).cast("string")
-        texts[wide_name(field.name)] = text
+        text = F.to_json(field.name, {"ignoreNullFields": "false"}) if is_nested else F.col(field.name)
+        texts[wide_name(field.name)] = text.cast("string")
     texts["timestamp"] = format_event_time("timestamp")
     return latest_per_key(keyed, ["rowkey"], DELIVERY).select(
         "rowkey", *[or_blank(text).alias(name) for name, text in texts.items()]

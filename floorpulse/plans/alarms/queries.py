@@ -1,13 +1,10 @@
 """Queries that raise, route and analyse alarms."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from floorpulse.analytics import alarms, breaches, incidents
-from floorpulse.functions import times
-from floorpulse.functions.values import is_filled, or_blank
-from floorpulse.operators.alarms import from_alarm_texts
-from floorpulse.operators.reports import LINE
+from floorpulse.operators.alarms import filled_times, from_alarm_texts, normalized_times
+from floorpulse.operators.reports import DEVICE, LINE
 from floorpulse.plans.inputs import read_alarms, read_reports, read_samples, replay
 from floorpulse.sources.files import read_table
 from floorpulse.streaming.alarms import (
@@ -49,29 +46,12 @@ def alarm_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_alarm_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alarm's time as text, epoch seconds and epoch milliseconds; blank if it is unusable."""
-    records = read_table(spark, data_dir, "alarm_records")
-    instants = records.select("msg_id", times.parse_alarm_time("alarm_time").alias("ms")).distinct()
-    forms = {
-        "time_text": times.format_event_time("ms"),
-        "epoch_seconds": times.whole_seconds("ms"),
-        "epoch_millis": F.col("ms"),
-    }
-    texts = [or_blank(form.cast("string")).alias(name) for name, form in forms.items()]
-    return instants.select("msg_id", *texts)
+    return normalized_times(read_table(spark, data_dir, "alarm_records"))
 
 
 def fill_alarm_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alarm's ingest and event time, taking its arrival as the clock."""
-    return (
-        read_table(spark, data_dir, "alarm_records")
-        .select(
-            "msg_id",
-            times.ingest_seconds(clock="arrived_at").alias("ingest_seconds"),
-            times.fill_event_time("alarm_time", clock="arrived_at").alias("event_ms"),
-            (~is_filled("alarm_time")).alias("filled"),
-        )
-        .distinct()
-    )
+    return filled_times(read_table(spark, data_dir, "alarm_records"), clock="arrived_at")
 
 
 def alarm_suppression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +67,7 @@ def alarm_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def alarm_machine_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alarm with the state, line and product that its device had last reported."""
     reports = read_reports(spark, data_dir, "machinestatus", *LINE, "product_code")
-    ordered = reports.select("device_eam_code", "ts_ms", "machinestatus", *LINE, "product_code")
+    ordered = reports.select(DEVICE, "ts_ms", "machinestatus", *LINE, "product_code")
     return alarms.with_machine_state(read_alarms(spark, data_dir), ordered)
 
 

@@ -56,7 +56,7 @@ def mask_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def reorder_in_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's place in its device's 30-second window, by event time and as received."""
     timed = messages.assign_windows(read_table(spark, data_dir, "device_messages"))
-    ordered = messages.reorder_in_windows(timed)
+    ordered = messages.reorder_in_windows(timed.drop("metrics"), arrival_seq=messages.ARRIVAL_ORDER)
     return ordered.select("msg_id", DEVICE, "window_start", "ts_ms", "seq", "arrival_seq")
 
 

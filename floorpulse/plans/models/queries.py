@@ -1,5 +1,7 @@
 """Queries that learn a model. Each keeps it at `target`, by default in a scratch folder."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,13 +50,14 @@ def meter_anomaly_scores(spark: SparkSession, data_dir: str, target: str | None
 def power_forecast(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Hour-ahead power forecasts for the last day, from a model of the days before."""
     reports = read_reports(spark, data_dir, *forecast.LEAVES)
-    cutoff_ms = _cutoff_ms(spark, data_dir) // HOUR_MS * HOUR_MS
+    cutoff_ms = int(_cutoff_ms(spark, data_dir) // HOUR_MS) * HOUR_MS
     return forecast.held_out_forecasts(reports, cutoff_ms, target or scratch_folder(spark, "forecast"))
 
 
 def fault_risk(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The fault risk of the last day's running reports, from a model of the days before."""
-    reports, cutoff_ms = read_reports(spark, data_dir, *risk.LEAVES), _cutoff_ms(spark, data_dir)
+    reports = read_reports(spark, data_dir, *risk.LEAVES)
+    cutoff_ms = math.ceil(_cutoff_ms(spark, data_dir))
     return risk.held_out_risks(reports, cutoff_ms, target or scratch_folder(spark, "fault_risk"))
 
 
@@ -64,6 +67,6 @@ def remaining_life(spark: SparkSession, data_dir: str, target: str | None = None
     return life.remaining_life(reports, samples, target or scratch_folder(spark, "remaining_life"))
 
 
-def _cutoff_ms(spark: SparkSession, data_dir: str) -> int:
-    newest_ms = read_batches(spark, data_dir).agg(F.unix_millis(F.max("arrived_at"))).first()[0]
-    return (newest_ms or 0) - HELD_OUT_MS
+def _cutoff_ms(spark: SparkSession, data_dir: str) -> float:
+    newest_us = read_batches(spark, data_dir).agg(F.unix_micros(F.max("arrived_at"))).first()[0]
+    return (newest_us or 0) / 1000 - HELD_OUT_MS

@@ -4,8 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorpulse.analytics import rule_audit
-from floorpulse.functions import times
-from floorpulse.functions.values import parse_number
 from floorpulse.operators import rules
 from floorpulse.plans.inputs import replay
 from floorpulse.sources.files import read_table
@@ -76,24 +74,18 @@ def whitelist_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_hour_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each named rule's start, moved forward or back by its span of hours."""
-    start_ms = times.parse_event_time("valid_from")
-    shifted_ms = times.shift_hours(start_ms, parse_number("span_hours"), "direction")
-    shifted = read_table(spark, data_dir, "named_rule_polls").withColumn("ms", shifted_ms)
-    return shifted.select("row_id", times.format_event_time("ms").alias("shifted_time"))
+    return _dated_rules(spark, data_dir).select("row_id", "shifted_time")
 
 
 def rule_review_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each named rule is due for review, and whether that had passed when it was polled."""
-    review_ms = times.shift_calendar("start_ms", "review_unit", "review_count")
-    return (
-        read_table(spark, data_dir, "named_rule_polls")
-        .withColumn("start_ms", times.parse_event_time("valid_from"))
-        .withColumn("review_at", F.timestamp_millis(review_ms))
-        .select("row_id", "review_at", (F.col("review_at") < F.col("polled_at")).alias("overdue"))
-    )
+    return _dated_rules(spark, data_dir).select("row_id", "review_at", "overdue")
 
 
 def rule_age_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many whole days each named rule had been valid when it was polled."""
-    age = times.elapsed_days(times.parse_event_time("valid_from"), F.unix_millis("polled_at"))
-    return read_table(spark, data_dir, "named_rule_polls").select("row_id", age.alias("age_days"))
+    return _dated_rules(spark, data_dir).select("row_id", "age_days")
+
+
+def _dated_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rules.with_rule_dates(read_table(spark, data_dir, "named_rule_polls"))

@@ -16,6 +16,7 @@ from floorpulse.operators.alarms import (
     with_alarm_period,
     with_muting,
 )
+from floorpulse.operators.ranking import evenly_sliced
 from floorpulse.operators.samples import SERIES
 from floorpulse.operators.timeline import Timeline
 from floorpulse.storage.scratch import cached
@@ -127,7 +128,8 @@ class SustainedAlarmJob(StreamJob):
 
         arrived_at = F.timestamp_micros("arrival_us").alias("arrived_at")
         is_new_alarm = F.col("first_msg_id").isNotNull() & (F.col("age") == 0)
-        found = self.as_received.find_rows(readings, streak_columns, self.streak, is_new_alarm)
+        readings, timeline = evenly_sliced(readings, self.as_received)
+        found = timeline.find_rows(readings, streak_columns, self.streak, is_new_alarm)
         return found.select("msg_id", "point_id", arrived_at, "point_value", "first_msg_id")
 
     def _newest(self, readings: DataFrame) -> DataFrame:

@@ -145,6 +145,6 @@ class FanOutJob(_OrderedRecordJob):
         self.outputs = {name: self.keyed_table(name, ["msg_id"]) for name in self.names}
 
     def emit(self, records: DataFrame, batch: Batch) -> None:
-        with cached(records.drop("names", "values", "window_ms", "arrival_seq")) as delivered:
+        with cached(records.drop("names", "values", "window_ms")) as delivered:
             for output in self.outputs.values():
                 output.upsert(delivered, batch.label)

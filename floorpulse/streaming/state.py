@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floorpulse.operators.joins import validity_periods
+from floorpulse.operators.joins import lookup_join, validity_periods
 from floorpulse.sources.schemas import TABLES
 from floorpulse.storage.folders import Folder
 from floorpulse.storage.tables import KeyedTable
@@ -51,7 +51,8 @@ class SeenKeys:
             return rows
         time = F.col(self._keys[0])
         covered = time.between(*rows.agg(F.min(time), F.max(time)).first())
-        return rows.join(self._table.read(lambda seen: seen.where(covered)), self._keys, "left_anti")
+        seen = self._table.read(lambda keys: keys.where(covered))
+        return lookup_join(rows, seen, self._keys, "left_anti")
 
     def remember(self, rows: DataFrame, batch: Batch) -> None:
         """Note the keys of these rows, which must be distinct."""

@@ -5,11 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from floorpulse.operators import ranking
 from floorpulse.operators.joins import join_in_force, validity_periods
 from floorpulse.operators.timeline import Timeline
 from floorpulse.plans.catalog import named_queries
+from floorpulse.plans.definitions import sql_definitions
 from floorpulse.streaming.windows import SessionJob
-from tests.compare import plan_of
+from tests.compare import assert_matches_sql, plan_of
 from tests.rows import Landing, reading
 
 
@@ -65,6 +67,24 @@ def test_a_hot_series_is_spread_over_tasks(skewed, settings, work):
     assert max(sizes) < 1.3 * sum(sizes) / len(sizes)
 
 
+def test_a_storm_of_copies_is_numbered_by_many_tasks(skewed, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    numbered = ranking.with_row_numbers(skewed, ["key"], seq=["ts_ms"])
+    hot = numbered.withColumn("task", F.spark_partition_id()).where("key = 0").toPandas()
+    assert hot.sort_values("ts_ms").seq.tolist() == list(range(1, len(hot) + 1))
+    assert hot.task.nunique() > 1
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["reorder_in_windows", "standard_record_fanout", "stream_sustained_alarms", "device_delay_profile"],
+)
+def test_splitting_crowded_groups_changes_no_result(spark, awkward_dir, settings, monkeypatch, name):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(ranking, "_has_crowded_group", lambda rows, keys: True)
+    assert_matches_sql(named_queries()[name](spark, awkward_dir), sql_definitions()[name], awkward_dir)
+
+
 def test_reports_are_scanned_once_and_only_for_the_leaves_in_use(executed):
     (schema,) = re.findall("ReadSchema: (.*)", executed("top_energy_devices"))
     assert re.findall(r"(\w+):(?:string|bigint|int|double)", schema) == [
