@@ -25,7 +25,7 @@ def incident_root_causes(
     taken for the cause. A device that has not reported its line yet has incidents of its own.
     """
     scope = [*LINE, "lone_device"]
-    signals = materialized(_located_signals(alarms, reports, samples))
+    signals = _located_signals(alarms, reports, samples)
     origin = F.struct("ts_ms", F.array_position(F.lit(KINDS), F.col("kind")), DEVICE, "detail", "kind")
     folds = {
         **{f"{kind}s": (F.sum, (F.col("kind") == kind).cast("long")) for kind in KINDS},

@@ -71,7 +71,10 @@ def _stream(spark, job, every=None, kafka=None, encoding="avro", **options) -> N
     if kafka:
         topic = KafkaTopic(kafka["bootstrap.servers"], options["source"], kafka)
         options["source"] = topic.stream(spark, TABLES[job.feed], encoding)
-    job(spark, **options).start(every).awaitTermination()
+    if every:
+        job(spark, **options).start(every).awaitTermination()
+    else:
+        job(spark, **options).run()
 
 
 def _merge(spark, table, source, target) -> None:

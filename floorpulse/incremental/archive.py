@@ -37,7 +37,7 @@ class WideArchive:
         self.layout, self.prefix_digits = layout, prefix_digits
 
     def read(self) -> DataFrame:
-        return self.table.read().select("rowkey", *wide_columns(self.layout))
+        return self.table.read().select("rowkey", *wide_columns(self.layout)).fillna("")
 
     def upsert(self, records: DataFrame, label: str | None = None) -> None:
         """Store ordered, whitelisted standard records."""

@@ -1,6 +1,7 @@
 """Operating modes: clusters of relative load and power factor across the fleet."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,14 +37,12 @@ def mode_centres(points: DataFrame, modes: int = 4, attempts: int = 10) -> DataF
     cells = [F.floor(F.greatest(F.lit(-1), F.least(axis, F.lit(1))) * CELLS_PER_UNIT) for axis in AXES]
     summary = points.groupBy(*cells).agg(*map(F.avg, AXES), F.count("*"))
     grid = np.array(sorted(summary.collect()), dtype=float)
-    centres = []
+    centres = np.empty((0, len(AXES)))
     if len(grid):
         fits = [_k_means(grid[:, 2:4], grid[:, 4], modes, seed) for seed in range(attempts)]
-        centres = sorted(min(fits)[1])
-    numbered = [(mode, *centre) for mode, centre in enumerate(centres)]
-    return points.sparkSession.createDataFrame(
-        numbered, "mode int, relative_load double, power_factor double"
-    )
+        centres = np.array(sorted(min(fits)[1]))
+    numbered = pa.table([np.arange(len(centres), dtype=np.int32), *centres.T], ["mode", *AXES])
+    return points.sparkSession.createDataFrame(numbered).coalesce(1)
 
 
 def with_mode(points: DataFrame, centres: DataFrame) -> DataFrame:

@@ -39,10 +39,11 @@ class _ParquetTable:
         self._schema = rows.schema
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
+        """Read folders with the columns last written, or after a restart with those of the first."""
         if not paths:
             raise FileNotFoundError(f"nothing has been written to {self.folder.path} yet")
-        reader = self.folder.spark.read
-        return (reader.schema(self._schema) if self._schema else reader).parquet(*paths)
+        self._schema = self._schema or self.folder.spark.read.parquet(paths[0]).schema
+        return self.folder.spark.read.schema(self._schema).parquet(*paths)
 
 
 class AppendTable(_ParquetTable):
@@ -84,7 +85,8 @@ class KeyedTable(_ParquetTable):
     rewrites a large table. Every 8th commit folds the last 8 into one part, every 64th the last
     64, and so on, which keeps both the parts to read and the rewrites per row logarithmic.
 
-    Without `newest_by`, the rows of one write must have distinct keys.
+    Without `newest_by`, the rows of one write must have distinct keys. The table has the columns
+    of its last write; older rows are null in those that are new.
     """
 
     def __init__(
@@ -136,10 +138,12 @@ class KeyedTable(_ParquetTable):
         def stamped(changes: DataFrame, present: bool) -> DataFrame:
             return changes.withColumns({COMMIT: F.lit(number), PRESENT: F.lit(present)})
 
+        rows = stamped(rows, True)
+        self._schema = rows.schema
         rivals = [] if retract is None else [stamped(retract, False)]
         if covered and not replace:
             rivals.append(self._scan([self.folder / part.name for part in covered]))
-        rows = reduce(DataFrame.unionByName, rivals, stamped(rows, True))
+        rows = reduce(DataFrame.unionByName, rivals, rows)
         if rivals or self.newest_by:
             rows = self._winners(rows)
         self._publish(_Part(first, number, label or uuid.uuid4().hex).name, rows)

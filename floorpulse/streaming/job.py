@@ -1,8 +1,9 @@
 """What all streaming jobs share: a source, a target, saved progress and labelled batches."""
 
+import logging
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass
 from typing import ClassVar, NamedTuple, Self
 
@@ -17,6 +18,8 @@ from floorpulse.sources.schemas import TABLES, require_schema
 from floorpulse.storage.folders import Folder
 from floorpulse.storage.tables import AppendTable, KeyedTable, Sink
 
+log = logging.getLogger(__name__)
+
 Source = str | DataFrame
 
 
@@ -84,7 +87,14 @@ class StreamJob(ABC):
 
     def run(self) -> Self:
         """Process everything that has arrived, then stop."""
-        self.start().awaitTermination()
+        query = self.start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+        states = [state for progress in query.recentProgress for state in progress.stateOperators]
+        if dropped := sum(state.numRowsDroppedByWatermark for state in states):
+            log.warning("%s is out of arrival order: %d updates came too late", self.source, dropped)
         return self
 
     def open(self, source: Source, schema: StructType) -> DataFrame:
@@ -96,8 +106,8 @@ class StreamJob(ABC):
     def append_table(self, name: str) -> AppendTable:
         return AppendTable(self.spark, f"{self.target}/{name}")
 
-    def keyed_table(self, name: str, keys: list[str], newest_by: list[str] | None = None):
-        return KeyedTable(self.spark, f"{self.target}/{name}", keys, newest_by or ())
+    def keyed_table(self, name: str, keys: Sequence[str], newest_by: Sequence[str] = ()) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.target}/{name}", keys, newest_by)
 
     def state_path(self, name: str) -> str:
         return f"{self.progress}/{name}"

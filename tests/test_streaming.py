@@ -193,6 +193,14 @@ def test_a_clock_far_ahead_is_counted_and_closes_no_window(make, landing):
     assert job.untimely_count() == 1
 
 
+def test_a_source_far_out_of_arrival_order_is_reported(make, landing, caplog):
+    source = landing("point_readings")
+    for ms in (5 * HOUR, 6 * HOUR, 0):
+        source.add([reading(ms, 1.0)])
+    make(windows.WindowStatsJob, source, files_per_batch=1).run()
+    assert "1 updates came too late" in caplog.text
+
+
 def test_sliding_windows_count_an_untimely_report_once(make, landing):
     source = landing("telemetry_batches").add([arrival(0, batch=[report(0), report(2 * HOUR), None])])
     assert make(windows.LineLoadJob, source).run().untimely_count() == 2

@@ -37,6 +37,12 @@ def test_retracted_rows_go_unless_they_are_written_again(spark, rows, tmp_path):
     assert_same_rows(table.read(), [("b", 2, "y")])
 
 
+def test_a_column_can_be_added(spark, rows, tmp_path):
+    KeyedTable(spark, tmp_path, ["key"]).upsert(rows(("a", 1, "x")).drop("text"))
+    KeyedTable(spark, tmp_path, ["key"]).upsert(rows(("b", 2, "y")))
+    assert_same_rows(KeyedTable(spark, tmp_path, ["key"]).read(), [("a", 1, None), ("b", 2, "y")])
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, rows, tmp_path):
     table = KeyedTable(spark, tmp_path, ["key"])
     table.upsert(rows(("a", 1, "x")))
