@@ -1,10 +1,10 @@
 """Incidents on production lines and where they most likely began."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorpulse.analytics.signals import rolling_outliers
-from floorpulse.functions.times import MINUTE_MS
+from floorpulse.functions.times import CALENDAR_START_MS, MINUTE_MS
 from floorpulse.operators.reports import DEVICE, FAULT, LINE
 from floorpulse.operators.samples import POINT
 from floorpulse.operators.timeline import Timeline, last_known
@@ -22,7 +22,7 @@ def incident_root_causes(
     Signs are sensor excursions, controller alarms and the first report of each fault, taken from
     clean samples, alarms and reports. An incident ends when its line stays quiet for over
     `quiet_ms`, and needs an alarm or a fault. As on a first-out annunciator, what tripped first is
-    taken for the cause. A device that has not reported its line yet has incidents of its own.
+    taken for the cause. A device that never reports its line has incidents of its own.
     """
     scope = [*LINE, "lone_device"]
     signals = _located_signals(alarms, reports, samples)
@@ -52,25 +52,28 @@ def incident_root_causes(
 
 
 def _located_signals(alarms: DataFrame, reports: DataFrame, samples: DataFrame) -> DataFrame:
-    """Every sign, on the line that its device had last reported."""
+    """Every sign, on the line that its device had last reported, or else reports first."""
 
     def signs(rows: DataFrame, device: str, kind: str, detail: str) -> DataFrame:
         named = {DEVICE: F.col(device), "kind": F.lit(kind), "detail": F.col(detail)}
         return rows.withColumns(named).select(*named, "ts_ms")
 
-    def line_of_row() -> Column:
-        return F.when(F.col("kind").isNull(), F.struct(*LINE))
-
+    reports = reports.fillna("", LINE)
+    first_lines = reports.groupBy(DEVICE).agg(
+        *[F.min_by(name, "ts_ms").alias(name) for name in LINE], F.lit(CALENDAR_START_MS).alias("ts_ms")
+    )
     merged = (
         signs(alarms, "keycode", "alarm", "alarm_id")
         .union(signs(rolling_outliers(samples), DEVICE, "excursion", POINT))
-        .unionByName(reports.fillna("", LINE), allowMissingColumns=True)
+        .unionByName(reports, allowMissingColumns=True)
+        .unionByName(first_lines, allowMissingColumns=True)
     )
+    own_line = F.when(F.col("kind").isNull(), F.struct(*LINE))
     # Reports have no kind, which sorts them before the signs of the same instant.
     located = Timeline([DEVICE], ties=["kind"]).preceding(
-        materialized(merged), line=(last_known, line_of_row()), state=(last_known, "machinestatus")
+        materialized(merged), line=(last_known, own_line), state=(last_known, "machinestatus")
     )
-    line = F.coalesce(line_of_row(), "line")
+    line = F.coalesce(own_line, "line")
     is_onset = (F.col("machinestatus") == FAULT) & ~F.col("state").eqNullSafe(FAULT)
     return located.where(F.col("kind").isNotNull() | is_onset).select(
         *[line[name].alias(name) for name in LINE],

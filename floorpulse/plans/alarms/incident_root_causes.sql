@@ -8,9 +8,10 @@ located AS (
   SELECT signs.*, plant, line, if(plant IS NULL, device, NULL) AS lone,
          at_ms - lag(at_ms) OVER (PARTITION BY plant, line, lone ORDER BY at_ms) AS gap
   FROM signs
-  ASOF LEFT JOIN (SELECT device_eam_code, ts_ms, coalesce(plant_code, '') AS plant,
-                         coalesce(proline_code, '') AS line FROM reports)
-    ON device = device_eam_code AND at_ms >= ts_ms)
+  ASOF LEFT JOIN (
+    SELECT device_eam_code, coalesce(plant_code, '') AS plant, coalesce(proline_code, '') AS line,
+           if(ts_ms = min(ts_ms) OVER (PARTITION BY device_eam_code), -62135596800000, ts_ms) AS since_ms
+    FROM reports) ON device = device_eam_code AND at_ms >= since_ms)
 SELECT plant AS plant_code, line AS proline_code, epoch_ms(min(at_ms)) AS start_time,
        epoch_ms(max(at_ms)) AS end_time, count(*) FILTER (stage = 1) AS excursions,
        count(*) FILTER (stage = 2) AS alarms, count(*) FILTER (stage = 3) AS faults,

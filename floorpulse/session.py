@@ -5,15 +5,23 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # One micro-batch can need more generated classes than the default cache of 100 keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the call site of every column expression slows down building a plan for each batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     name: str = "floorpulse", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session that shows times in UTC. Without `master`, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName(name).config("spark.sql.session.timeZone", "UTC")
+    """A session suited to the jobs, though any will do. Without `master`, spark-submit decides."""
+    builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.getOrCreate()
 
 
 @contextmanager

@@ -40,7 +40,8 @@ class Folder:
         """Text that changes whenever files are added to the folder."""
         summary = self._files.getContentSummary(self._locate())
         modified = self._files.getFileStatus(self._locate()).getModificationTime()
-        return f"{modified}-{summary.getFileCount()}-{summary.getLength()}"
+        visible = len(self._files.globStatus(self._locate("[^_.]*")) or ())
+        return f"{modified}-{visible}-{summary.getFileCount()}-{summary.getLength()}"
 
     def publish(self, name: str, rows: DataFrame) -> None:
         """Write rows as the Parquet folder `name`, unless that is already there."""

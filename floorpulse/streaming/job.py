@@ -1,6 +1,7 @@
 """What all streaming jobs share: a source, a target, saved progress and labelled batches."""
 
 import logging
+import threading
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
@@ -22,6 +23,8 @@ log = logging.getLogger(__name__)
 
 Source = str | DataFrame
 
+_STARTING = threading.Lock()
+
 
 class Batch(NamedTuple):
     """A micro-batch: its number, and a label that is the same on replay and unique across streams."""
@@ -82,7 +85,8 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(deliver)
         )
-        with temporary_settings(self.spark, self.settings):
+        # A stream copies the session's settings as it starts, so jobs must start one at a time.
+        with _STARTING, temporary_settings(self.spark, self.settings):
             return writer.start()
 
     def run(self) -> Self:

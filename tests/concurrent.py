@@ -1,0 +1,17 @@
+"""Small Spark jobs mostly wait, so long lists of independent cases share the session."""
+
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pytest
+
+THREADS = 5
+
+
+def side_by_side(request: pytest.FixtureRequest, check: Callable[[str], None]) -> Iterator[dict[str, Future]]:
+    """The body of a fixture: start `check` for the `name` of every selected test that uses it."""
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = dict.fromkeys(item.callspec.params["name"] for item in users)
+    with ThreadPoolExecutor(THREADS) as pool:
+        yield {name: pool.submit(check, name) for name in names}
+        pool.shutdown(cancel_futures=True)

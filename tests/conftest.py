@@ -20,9 +20,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         # A half-hour zone with daylight saving shows up any dependence on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.artifact.isolation.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.ui.explainMode": "simple",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": (

@@ -55,10 +55,11 @@ def test_forecast_beats_repeating_the_previous_hour(spark, sample_dir, tmp_path)
     result = table(queries.power_forecast(spark, str(sample_dir), str(tmp_path)))
     powers = shared_view("reports", sample_dir, f"device_eam_code, ts_ms // {HOUR}, kw", "kw IS NOT NULL")
     hourly = pd.DataFrame(powers).groupby([0, 1])[2].mean().to_dict()
+    first_hour = last_day_starts(sample_dir) // HOUR
     expected = [
         (device, at(hour * HOUR - T0), kw, hourly[device, hour - 1])
         for (device, hour), kw in hourly.items()
-        if hour >= last_day_starts(sample_dir) // HOUR and (device, hour - 1) in hourly
+        if hour >= first_hour and (device, hour - 1) in hourly
     ]
     known = [(device, hour.to_pydatetime(), *kw) for device, hour, *kw, _ in result.values]
     assert_same_rows(known, expected)

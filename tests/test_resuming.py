@@ -1,23 +1,30 @@
 """Every streaming job gives the same result when its stream is cut, crashed and resumed."""
 
+import inspect
 from itertools import pairwise
 
 import pyarrow.compute as pc
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from floorpulse.cli import JOBS
 from floorpulse.plans.catalog import named_queries
 from floorpulse.plans.definitions import sql_definitions
 from floorpulse.storage.folders import Folder
 from tests.compare import assert_same_rows, run_sql
+from tests.concurrent import side_by_side
 from tests.rows import Landing, load
 
-STREAMED = [name for name, query in named_queries().items() if "replay" in query.__code__.co_names]
+STREAMED = {name: query for name, query in named_queries().items() if "replay(" in inspect.getsource(query)}
 
 
-def in_pieces(table, borders):
+def clock_of(table):
+    return "arrived_at" if "arrived_at" in table.column_names else "polled_at"
+
+
+def stream_pieces(table, borders):
     """Cut a table at instants, each time in the middle of the rows that share that instant."""
-    clock = "arrived_at" if "arrived_at" in table.column_names else "polled_at"
+    clock = clock_of(table)
     table = table.sort_by([(name, "ascending") for name in (clock, "msg_id") if name in table.column_names])
     cuts = [
         sum(pc.sum(before(table[clock], border)).as_py() for before in (pc.less, pc.less_equal)) // 2
@@ -26,47 +33,68 @@ def in_pieces(table, borders):
     return [table[start:end] for start, end in pairwise([0, *cuts, len(table)])]
 
 
-@pytest.mark.parametrize("name", STREAMED)
-def test_cut_crashed_and_resumed(spark, awkward_dir, tmp_path, monkeypatch, name):
-    query, definitions = named_queries()[name], sql_definitions()
-    expected = run_sql(definitions[name], awkward_dir) if name in definitions else query(spark, awkward_dir)
-    publish = Folder.publish
-
-    def publish_then_crash(folder, part, rows):
-        publish(folder, part, rows)
-        if "/target/" in folder.path:
-            raise OSError("made-up crash")
-
-    def replay_in_pieces(job_class, spark, data_dir, **others):
-        tables = {"source": job_class.feed, **others}
-        landings = {option: Landing(tmp_path, table) for option, table in tables.items()}
+def poll_pieces(polls, borders):
+    """Cut a table of polls so that each lands whole, and in time for the rows that it applies to."""
+    passed = sum(pc.greater(polls["polled_at"], border).to_numpy() for border in borders)
+    return [polls.filter(passed == step) for step in range(len(borders) + 1)]
+
+
+class RoughReplay:
+    """Stands in for `replay`: three runs of a job, the second of which crashes after one output."""
+
+    def __init__(self, folder, patch):
+        self.folder, self.doomed = folder, set()
+        publish = Folder.publish
+
+        def publish_then_crash(folder, name, rows):
+            publish(folder, name, rows)
+            if folder.path.rpartition("/")[0] in self.doomed:
+                raise OSError("made-up crash")
+
+        patch.setattr(Folder, "publish", publish_then_crash)
+
+    def __call__(self, job_class, spark, data_dir, **others):
+        folder = self.folder / job_class.__name__
         feed = load(data_dir, job_class.feed)
-        clock = feed["arrived_at" if "arrived_at" in feed.column_names else "polled_at"].sort()
-        borders = [clock[len(clock) // 5], clock[len(clock) * 3 // 5]]
-        pieces = {option: in_pieces(load(data_dir, table), borders) for option, table in tables.items()}
+        instants = feed[clock_of(feed)].sort()
+        borders = [instants[len(feed) // 5], instants[len(feed) * 3 // 5]]
+        inputs = {"source": (Landing(folder, job_class.feed), stream_pieces(feed, borders))}
         for option, table in others.items():
-            if table.endswith("_polls"):
-                # Polls land whole, and before the rows that they apply to.
-                polls = load(data_dir, table)
-                passed = sum(pc.greater(polls["polled_at"], border).to_numpy() for border in borders)
-                pieces[option] = [polls.filter(passed == step) for step in range(3)]
-
-        def restarted():
-            paths = {option: landing.path for option, landing in landings.items()}
-            return job_class(spark, target=tmp_path / "target", progress=tmp_path / "progress", **paths)
-
-        def land(step):
-            for option, landing in landings.items():
-                landing.add(pieces[option][step])
-
-        land(0)
-        restarted().run()
-        land(1)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-            patch.setattr(Folder, "publish", publish_then_crash)
-            restarted().run()
-        land(2)
-        return restarted().run()
-
-    monkeypatch.setitem(query.__globals__, "replay", replay_in_pieces)
-    assert_same_rows(query(spark, awkward_dir), expected)
+            cut = poll_pieces if table.endswith("_polls") else stream_pieces
+            inputs[option] = Landing(folder, table), cut(load(data_dir, table), borders)
+
+        def land_and_run(step):
+            paths = {option: landing.add(pieces[step]).path for option, (landing, pieces) in inputs.items()}
+            return job_class(spark, target=folder / "target", progress=folder / "progress", **paths).run()
+
+        land_and_run(0)
+        self.doomed.add(str(folder / "target"))
+        with pytest.raises(StreamingQueryException, match="made-up crash"):
+            land_and_run(1)
+        self.doomed.remove(str(folder / "target"))
+        return land_and_run(2)
+
+
+@pytest.fixture(scope="module")
+def resumed(request, spark, awkward_dir, tmp_path_factory):
+    sql = sql_definitions()
+    expected = {
+        name: run_sql(sql[name], awkward_dir) if name in sql else query(spark, awkward_dir)
+        for name, query in STREAMED.items()
+    }
+    with pytest.MonkeyPatch.context() as patch:
+        replay = RoughReplay(tmp_path_factory.mktemp("resumed"), patch)
+        for query in STREAMED.values():
+            patch.setattr(inspect.getmodule(query), "replay", replay)
+        yield from side_by_side(
+            request, lambda name: assert_same_rows(STREAMED[name](spark, awkward_dir), expected[name])
+        )
+
+
+@pytest.mark.parametrize("name", STREAMED)
+def test_cut_crashed_and_resumed(resumed, name):
+    resumed[name].result()
+
+
+def test_every_job_is_covered():
+    assert len(STREAMED) == len(JOBS)

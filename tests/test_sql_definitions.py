@@ -7,15 +7,24 @@ import pytest
 from floorpulse.plans.catalog import named_queries
 from floorpulse.plans.definitions import sql_definitions
 from tests.compare import assert_matches_sql, plan_of, run_sql
+from tests.concurrent import side_by_side
 
 DEFINITIONS = sql_definitions()
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    def compare(name):
+        result = named_queries()[name](spark, str(data_dir))
+        assert_matches_sql(result, DEFINITIONS[name], data_dir)
+        assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan_of(result))
+
+    yield from side_by_side(request, compare)
+
+
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_query_equals_its_sql(spark, data_dir, name):
-    result = named_queries()[name](spark, str(data_dir))
-    assert_matches_sql(result, DEFINITIONS[name], data_dir)
-    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan_of(result))
+def test_query_equals_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 def test_the_data_gives_every_query_something_to_return(data_dir):
