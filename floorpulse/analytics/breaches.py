@@ -7,7 +7,7 @@ from floorpulse.functions.times import floor_to, intervals_between, is_event_tim
 from floorpulse.operators.alarms import ALARM_PERIOD_MS
 from floorpulse.operators.graph import follow_chains
 from floorpulse.operators.joins import lookup_join
-from floorpulse.operators.rules import judged_readings, limit_periods
+from floorpulse.operators.rules import checked_readings, limit_periods
 from floorpulse.operators.timeline import Timeline
 from floorpulse.storage.scratch import materialized
 
@@ -15,7 +15,7 @@ from floorpulse.storage.scratch import materialized
 def alarm_episodes(readings: DataFrame, polls: DataFrame) -> DataFrame:
     """Runs of consecutive breaches of a point, with when each was raised and cleared."""
     verdicts = (
-        _judged(readings, polls)
+        _checked(readings, polls)
         .groupBy("point_id", "ts_ms")
         .agg(*[F.max_by(name, "msg_id").alias(name) for name in ("point_value", "breach")])
     )
@@ -46,7 +46,7 @@ def suppression_periods(
     """
     ts_ms, start = F.col("ts_ms"), F.col("node")
     instants = materialized(
-        _judged(readings, polls)
+        _checked(readings, polls)
         .where("breach")
         .groupBy("point_id", "ts_ms")
         .agg(
@@ -82,8 +82,8 @@ def suppression_periods(
     )
 
 
-def _judged(readings: DataFrame, polls: DataFrame) -> DataFrame:
-    return judged_readings(readings.where(is_event_time("ts_ms")), limit_periods(polls))
+def _checked(readings: DataFrame, polls: DataFrame) -> DataFrame:
+    return checked_readings(readings.where(is_event_time("ts_ms")), limit_periods(polls))
 
 
 def _next_openers(instants: DataFrame, period_ms: int) -> DataFrame:

@@ -8,7 +8,8 @@ import logging
 from collections.abc import Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import DataType, StructType
 
 from floorpulse.incremental.archive import WideArchive
 from floorpulse.incremental.readings import KeyedReadings
@@ -17,10 +18,10 @@ from floorpulse.incremental.tag_history import TagHistory
 from floorpulse.plans.catalog import named_queries
 from floorpulse.session import build_session
 from floorpulse.sources.avro import wire_type_of
-from floorpulse.sources.jdbc import POLL_SECONDS, Database, Poller
+from floorpulse.sources.jdbc import POLL_SECONDS, Database, JdbcTable, Poller
 from floorpulse.sources.kafka import KafkaTopic
 from floorpulse.sources.schemas import TABLES
-from floorpulse.storage.tables import AppendTable
+from floorpulse.storage.tables import AppendTable, Sink
 from floorpulse.streaming import alarms, archive, devices, points, readings, rule_state, windows
 from floorpulse.streaming.job import Source
 
@@ -67,10 +68,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         command(spark or build_session(), **options)
 
 
-def _stream(spark, job, every=None, kafka=None, encoding="avro", **options) -> None:
+def _stream(spark, job, every=None, kafka=None, encoding="avro", value_schema=None, **options) -> None:
     if kafka:
         topic = KafkaTopic(kafka["bootstrap.servers"], options["source"], kafka)
-        options["source"] = topic.stream(spark, TABLES[job.feed], encoding)
+        options["source"] = topic.stream(spark, TABLES[job.feed], encoding, value_schema)
     if every:
         job(spark, **options).start(every).awaitTermination()
     else:
@@ -111,7 +112,7 @@ def _list_queries() -> None:
         print(f"{name:26}{_summary(query)}")
 
 
-def _read(spark: SparkSession, table: str, path: str):
+def _read(spark: SparkSession, table: str, path: str) -> DataFrame:
     return spark.read.schema(TABLES[table]).parquet(path, recursiveFileLookup=True)
 
 
@@ -123,12 +124,24 @@ def _json_file(path: str) -> dict:
     return json.loads(Path(path).read_text())
 
 
-def _avro_schema_file(path: str):
+def _avro_schema_file(path: str) -> DataType:
     return wire_type_of(Path(path).read_text())
 
 
+def _sink_file(path: str) -> Sink:
+    """The arguments of a `KafkaTopic`, or those of a `Database` and a `JdbcTable` together."""
+    described = _json_file(path)
+    if "topic" in described:
+        return KafkaTopic(**described)
+    return JdbcTable(Database(described.pop("url"), described.pop("properties", {})), **described)
+
+
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="floorpulse", description="Factory telemetry on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="floorpulse",
+        description="Factory telemetry on Spark. @FILE stands for the arguments in FILE, one per line.",
+        fromfile_prefix_chars="@",
+    )
     commands = parser.add_subparsers(required=True)
 
     def command(name: str, function, text: str) -> argparse.ArgumentParser:
@@ -176,17 +189,24 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_job_arguments(parser: argparse.ArgumentParser, job: type) -> None:
     """Offer each field of a job that text can express as an option."""
-    readers = {str: str, Source: str, int: int, int | None: int}
+    readers = {
+        Source: (str, "PATH"),
+        str: (str, "PATH"),
+        int: (int, "N"),
+        int | None: (int, "N"),
+        Column | str | None: (str, "SQL"),
+        Sink | None: (_sink_file, "SINK.json"),
+        DataType: (_avro_schema_file, "SCHEMA.avsc"),
+        StructType: (_avro_schema_file, "SCHEMA.avsc"),
+    }
     parser.set_defaults(job=job)
     for field in dataclasses.fields(job):
-        is_schema = field.name in ("wire_type", "layout")
-        if is_schema or field.type in readers:
-            parser.add_argument(
-                "--" + field.name.replace("_", "-"),
-                type=_avro_schema_file if is_schema else readers[field.type],
-                required=field.default is field.default_factory is dataclasses.MISSING,
-                help="Avro schema file" if is_schema else None,
-            )
+        if field.type in readers:
+            read, shown = readers[field.type]
+            required = field.default is field.default_factory is dataclasses.MISSING
+            option = "--" + field.name.replace("_", "-")
+            parser.add_argument(option, type=read, metavar=shown, required=required)
     parser.add_argument("--every", help='keep running, e.g. "10 seconds"; by default stop when caught up')
     parser.add_argument("--kafka", type=_json_file, help="JSON file of client properties; source is a topic")
     parser.add_argument("--encoding", choices=["avro", "json"], help="of the topic's values")
+    parser.add_argument("--value-schema", type=_avro_schema_file, help="Avro schema of the topic's values")

@@ -37,7 +37,7 @@ ALARM = record(
 RULE_TEXTS = ["alarm_system", "alarm_id", "alarm_id_name", "alarm_level"]
 
 
-def raise_alarms(matched: DataFrame, condition: Column | None = None) -> DataFrame:
+def raise_alarms(matched: DataFrame, condition: Column | str | None = None) -> DataFrame:
     """One alarm per matched reading that meets `condition`, by default its rule's upper limit."""
     fields = {
         "rule_rowkey": F.col("point_id"),

@@ -25,6 +25,9 @@ def lookup_join(
     only if both sides are shuffled for this very join and nothing downstream relies on the
     result's partitioning. Joining on the keys' hash as well makes sure of both.
     """
+    for key in on:
+        if rows.schema[key].dataType != lookup.schema[key].dataType:
+            raise TypeError(f"the key {key} must have the same type on both sides")
     renamed = {key: f"_lookup_{key}" for key in on}
     conditions = [F.col(key) == F.col(other) for key, other in renamed.items()]
     conditions.append(F.hash(*renamed) == F.hash(*renamed.values()))

@@ -76,7 +76,7 @@ class Lateness:
             "window_ms", F.least("closed_at", "by_newer").alias("closed_at")
         )
 
-    def judge(self, messages: DataFrame, closings: DataFrame) -> DataFrame:
+    def flag(self, messages: DataFrame, closings: DataFrame) -> DataFrame:
         """Add the flag `late`, which is null for messages without a window."""
         closed_here = F.coalesce(F.col("closed_at") < F.col("arrived_at"), F.lit(False))
         late = closed_here | (self.earlier.at_arrival() >= self.closing_mark())

@@ -1,6 +1,6 @@
 """Polled rule tables and hashes: their versions over time, and matching readings to them.
 
-Each poll holds a table's full content. A row is judged by the version in force when it arrived,
+Each poll holds a table's full content. A row is checked against the version in force when it arrived,
 and keys that later polls no longer hold stay in force.
 """
 
@@ -78,7 +78,7 @@ def exceeds(limit: str = "upper_limit") -> Column:
     return is_finite("point_value") & F.coalesce(F.col("point_value") > F.col(limit), F.lit(False))
 
 
-def judged_readings(readings: DataFrame, periods: DataFrame) -> DataFrame:
+def checked_readings(readings: DataFrame, periods: DataFrame) -> DataFrame:
     """Finite readings that had a limit when they arrived, with the verdict `breach`."""
     matched = match_rules(readings.where(is_finite("point_value")), periods)
     return matched.where(F.col("upper_limit").isNotNull()).withColumn("breach", exceeds())

@@ -1,17 +1,21 @@
 """Kafka topics as feeds and sinks. Needs the spark-sql-kafka package on the class path."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
+from pyspark.sql.types import BinaryType, DataType, MapType, StringType, StructField, StructType
 
+from floorpulse.operators.flatten import leaf_columns
 from floorpulse.sources.avro import decode_avro
 
 ENVELOPE = ("msg_id", "arrived_at")
 PARTITION_BITS = 16
 
+# What senders call the fields that the feeds name differently.
+SENDER_NAMES = {"ts_ms": "timestamp", "point_value": "value"}
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -26,12 +30,17 @@ class KafkaTopic:
         return {f"kafka.{name}": value for name, value in client.items()}
 
     def stream(
-        self, spark: SparkSession, schema: StructType, encoding: str = "avro", start: str = "latest"
+        self,
+        spark: SparkSession,
+        schema: StructType,
+        encoding: str = "avro",
+        wire_type: DataType | None = None,
+        start: str = "latest",
     ) -> DataFrame:
-        """The topic as a feed of `schema`, which any streaming job takes as its source."""
+        """The topic as a feed of `schema`, for use as a job's source; see `decode_messages`."""
         reader = spark.readStream.format("kafka").options(**self.client_options())
         records = reader.option("subscribe", self.topic).option("startingOffsets", start).load()
-        return decode_messages(records, schema, encoding)
+        return decode_messages(records, schema, encoding, wire_type)
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Publish the `value` column without a key. Kafka is at-least-once: a replay resends."""
@@ -39,25 +48,42 @@ class KafkaTopic:
         writer.option("topic", self.topic).save()
 
 
-def decode_messages(records: DataFrame, schema: StructType, encoding: str = "avro") -> DataFrame:
+def decode_messages(
+    records: DataFrame, schema: StructType, encoding: str = "avro", wire_type: DataType | None = None
+) -> DataFrame:
     """Turn Kafka records into the rows of a feed. A value that cannot be decoded gives nulls.
 
     `msg_id` grows with the offset and `arrived_at` is the record's timestamp. The feed's other
     columns make up the value: raw bytes or text, or else an array or record in "avro" or "json".
+    If senders lay their values out differently, `wire_type` says how.
     """
-    decode = {"avro": decode_avro, "json": lambda data, kind: F.from_json(data.cast("string"), kind)}
     fields = [column for column in schema if column.name not in ENVELOPE]
-    is_record = len(fields) > 1
-    kind = StructType(fields) if is_record else fields[0].dataType
+    kind = StructType(fields) if len(fields) > 1 else fields[0].dataType
     if isinstance(kind, BinaryType | StringType):
         content = F.col("value").cast(kind)
-    elif isinstance(kind, ArrayType | StructType) and encoding in decode:
-        content = decode[encoding](F.col("value"), kind)
+    elif encoding == "avro":
+        content = decode_avro("value", wire_type or kind)
+    elif encoding == "json":
+        content = F.from_json(F.col("value").cast("string"), wire_type or kind)
     else:
-        raise ValueError(f"cannot decode {kind.simpleString()} from {encoding!r}")
+        raise ValueError(f"unknown encoding {encoding!r}")
     decoded = records.select(
         (F.shiftleft("offset", PARTITION_BITS) + F.col("partition")).alias("msg_id"),
         F.col("timestamp").alias("arrived_at"),
-        content.alias("content" if is_record else fields[0].name),
+        content.alias("content"),
     )
-    return decoded.select(*ENVELOPE, "content.*") if is_record else decoded
+    if len(fields) == 1:
+        return decoded.withColumnRenamed("content", fields[0].name)
+    return decoded.select(*ENVELOPE, *_feed_columns(F.col("content"), wire_type or kind, fields))
+
+
+def _feed_columns(record: Column, layout: StructType, fields: list[StructField]) -> Iterator[Column]:
+    """Find a feed's columns in a sender's record: leaves by bare name, maps from records or maps."""
+    leaves = leaf_columns(layout, record)
+    for wanted in fields:
+        name, kind = wanted.name, wanted.dataType
+        if isinstance(kind, MapType) and layout[name].dataType != kind:
+            yield F.from_json(F.to_json(record[name]), kind).alias(name)
+        else:
+            leaf = leaves.get(name, leaves.get(SENDER_NAMES.get(name), F.lit(None)))
+            yield leaf.try_cast(kind).alias(name)

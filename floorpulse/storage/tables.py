@@ -116,6 +116,10 @@ class KeyedTable(_ParquetTable):
         """Make these rows the table's only content, in one step."""
         self._commit(rows, label, None, replace=True)
 
+    def compact(self) -> None:
+        """Fold everything into one part, which can then be read without a shuffle."""
+        self.replace(self.read())
+
     def has_seen(self, label: str) -> bool:
         return any(part.label == label for part in self._parts())
 

@@ -39,7 +39,7 @@ class AlarmJob(StreamJob):
     """
 
     rule_polls: str
-    condition: Column | None = None
+    condition: Column | str | None = None
     clock: Column | None = None
     outbound: Sink | None = None
     log: Sink | None = None
@@ -108,8 +108,8 @@ class SustainedAlarmJob(StreamJob):
 
     def deliver(self, rows: DataFrame, batch: Batch) -> None:
         arrival_us = F.unix_micros("arrived_at").alias("arrival_us")
-        judged = rules.judged_readings(rows, self._rules.periods(batch))
-        with cached(judged.select("point_id", arrival_us, "msg_id", "point_value", "breach")) as new:
+        checked = rules.checked_readings(rows, self._rules.periods(batch))
+        with cached(checked.select("point_id", arrival_us, "msg_id", "point_value", "breach")) as new:
             readings = new.withColumn("age", F.lit(0))
             if self._recent.exists():
                 points = new.select("point_id").distinct()

@@ -98,15 +98,15 @@ class _OrderedRecordJob(_WindowedMessageJob):
         with cached(rows), cached(lateness.closings(rows)) as closings:
             mark = lateness.mark_after(closings)
             self._marks.put(batch, asdict(mark))
-            judged = lateness.judge(rows, closings)
-            counts = judged.agg(
+            flagged = lateness.flag(rows, closings)
+            counts = flagged.agg(
                 F.count("*").alias("messages"),
                 F.count_if(late.isNull()).alias("invalid"),
                 F.count_if(late).alias("late"),
             )
             self.counts.append(counts, batch.label)
             is_closed = lateness.closing_mark() <= mark.settled_ms
-            self._release(judged.where(~late).drop("late"), is_closed, batch)
+            self._release(flagged.where(~late).drop("late"), is_closed, batch)
 
     def _release(self, messages: DataFrame, is_closed: Column, batch: Batch) -> None:
         if self._open_windows.exists():

@@ -18,6 +18,8 @@ from floorpulse.sources.kafka import KafkaTopic, decode_messages
 from floorpulse.sources.schemas import (
     DEVICE_MESSAGES,
     INT,
+    LONG,
+    POINT_READINGS,
     REPORT,
     REPORT_TAGS,
     TELEMETRY_BATCHES,
@@ -181,6 +183,21 @@ def test_kafka_records_become_feed_rows(spark):
     assert message.drop("msg_id", "arrived_at").first() == ("u", 7, None, {"g": {"temp": "5.5"}})
 
 
+def test_records_in_a_senders_own_layout_become_feed_rows(spark):
+    def decoded(value, layout, feed):
+        records = spark.createDataFrame([(rows.avro(value, layout), 0, 0, rows.at(0))], KAFKA_RECORD)
+        return decode_messages(records, feed, wire_type=layout).drop("msg_id", "arrived_at").first()
+
+    point = record(collection_point_code=TEXT, collection_point_set=INT, value=TEXT)
+    layout = record(timestamp=LONG, tags=record(device_eam_code=TEXT), metrics=record(point=point))
+    sent = {"collection_point_code": "TEMP", "collection_point_set": 1, "value": "5.5"}
+    value = {"timestamp": 7, "tags": {"device_eam_code": "E1"}, "metrics": {"point": sent}}
+
+    assert decoded(value, layout, POINT_READINGS) == (None, 7, "E1", "TEMP", "1", 5.5)
+    as_text = {"point": sent | {"collection_point_set": "1"}}
+    assert decoded(value, layout, DEVICE_MESSAGES) == (None, 7, value["tags"], as_text)
+
+
 def test_kafka_client_properties_are_passed_through():
     topic = KafkaTopic("broker.example:9092", "alarms", {"security.protocol": "SASL_PLAINTEXT"})
     assert topic.client_options() == {

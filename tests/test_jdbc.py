@@ -1,17 +1,19 @@
 """JDBC sources and sinks, on the in-process Derby that ships with Spark. It opens no port."""
 
+import json
 import uuid
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from floorpulse.cli import main
 from floorpulse.sources.jdbc import Database, JdbcTable, Poller
 from floorpulse.sources.schemas import ALARM_RULE_POLLS
 from floorpulse.storage.tables import AppendTable
 from floorpulse.streaming.alarms import AlarmJob
 from floorpulse.streaming.readings import ReadingsJob
 from tests.compare import assert_same_rows
-from tests.rows import MINUTE, Landing, arrival, at, reading, report
+from tests.rows import MINUTE, Landing, arrival, at, limit, reading, report
 
 
 @pytest.fixture
@@ -40,6 +42,23 @@ def test_readings_reach_a_table_under_its_own_column_names(spark, database, tmp_
     assert_same_rows(stored, [("E1-5", "D1", "1", 1.0, 0, at(5))] * 2)
 
 
+def test_the_command_line_takes_a_table_and_a_condition_from_files(spark, database, tmp_path):
+    execute(spark, database, "CREATE TABLE alarm_log (logged_at TIMESTAMP, payload VARCHAR(2000))")
+    sink = tmp_path / "log.json"
+    sink.write_text(json.dumps({"url": database.url, "table": "alarm_log", "ledger": "loads"}))
+    options = {
+        "source": Landing(tmp_path, "point_readings").add([reading(1, 9.0), reading(2, 1.0)]).path,
+        "rule-polls": Landing(tmp_path, "alarm_rule_polls").add([limit(0, 10.0)]).path,
+        "target": tmp_path / "target",
+        "progress": tmp_path / "progress",
+        "condition": "point_value > 0.8 * upper_limit",
+        "log": sink,
+    }
+    (tmp_path / "job.args").write_text("".join(f"--{name}={value}\n" for name, value in options.items()))
+    main(["stream", "alarms", f"@{tmp_path}/job.args"], spark)
+    assert database.query(spark, "SELECT * FROM alarm_log").count() == 1
+
+
 def test_a_batch_is_inserted_once_and_whole_or_not_at_all(spark, database):
     execute(spark, database, "CREATE TABLE numbers (id BIGINT CHECK (id < 5))")
     sink = JdbcTable(database, "numbers", "loads")

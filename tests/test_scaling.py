@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from floorpulse.operators import ranking
-from floorpulse.operators.joins import join_in_force, validity_periods
+from floorpulse.operators.joins import join_in_force, lookup_join, validity_periods
 from floorpulse.operators.timeline import Timeline
 from floorpulse.plans.catalog import named_queries
 from floorpulse.plans.definitions import sql_definitions
@@ -52,6 +52,11 @@ def test_a_lookup_too_large_to_broadcast_gets_its_hot_key_split(spark, skewed, s
     assert "skew=true" in plan_of(per_key)
 
 
+def test_keys_of_different_types_are_refused_rather_than_left_unmatched(skewed):
+    with pytest.raises(TypeError, match="same type"):
+        lookup_join(skewed, skewed.select(F.col("key").cast("int")), ["key"])
+
+
 @pytest.mark.parametrize(
     "work",
     [

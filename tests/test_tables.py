@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from floorpulse.storage.folders import Folder
 from floorpulse.storage.scratch import materialized
 from floorpulse.storage.tables import AppendTable, KeyedTable
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 
 
 @pytest.fixture
@@ -37,6 +37,15 @@ def test_retracted_rows_go_unless_they_are_written_again(spark, rows, tmp_path):
     assert_same_rows(table.read(), [("b", 2, "y")])
 
 
+def test_a_compacted_table_is_read_without_a_shuffle(spark, rows, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["key"])
+    table.upsert(rows(("a", 1, "x"), ("b", 1, "x")))
+    table.upsert(rows(("b", 2, "y")))
+    table.compact()
+    assert_same_rows(table.read(), [("a", 1, "x"), ("b", 2, "y")])
+    assert "Exchange" not in plan_of(table.read())
+
+
 def test_a_column_can_be_added(spark, rows, tmp_path):
     KeyedTable(spark, tmp_path, ["key"]).upsert(rows(("a", 1, "x")).drop("text"))
     KeyedTable(spark, tmp_path, ["key"]).upsert(rows(("b", 2, "y")))
