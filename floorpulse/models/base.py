@@ -10,14 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorpulse.storage.folders import Folder
-from floorpulse.storage.scratch import cached
+from floorpulse.storage.scratch import checkpointed
 
 log = logging.getLogger(__name__)
 
 
-def feature_vector(*features: Column) -> Column:
-    """The `features` column of an MLlib model; a missing value counts as 0."""
-    return array_to_vector(F.array(*[F.zeroifnull(value.cast("double")) for value in features]))
+def feature_vector(*features: Column, step: float | None = None) -> Column:
+    """The `features` column of an MLlib model, on a grid if given a `step`. Missing values are 0."""
+    values = [F.zeroifnull(value.cast("double")) for value in features]
+    return array_to_vector(F.array(*[F.rint(value / step) * step if step else value for value in values]))
 
 
 def write_scores(folder: Folder, rows: DataFrame, **scores: Column) -> dict:
@@ -56,6 +57,7 @@ class SupervisedModel(ABC):
         """The predicted columns, from the MLlib model's output or, untrained, from a plain guess."""
 
     def _training_rows(self, featured: DataFrame) -> DataFrame:
+        """What the estimator iterates over: the examples, or counts of equal ones."""
         return featured
 
     def _can_learn_from(self, examples: DataFrame) -> bool:
@@ -67,10 +69,10 @@ class SupervisedModel(ABC):
         profile = self._learn_profile(examples)
         self.folder.publish("profile", profile)
         self._profile = self.folder.spark.read.schema(profile.schema).parquet(self.folder / "profile")
-        with cached(self._training_rows(self._with_features(examples, self._profile))) as training:
-            if self._can_learn_from(training):
-                self._model = self._estimator().fit(training)
-                self._model.save(self.folder / "model")
+        training = checkpointed(self._training_rows(self._with_features(examples, self._profile)))
+        if self._can_learn_from(training):
+            self._model = self._estimator().fit(training)
+            self._model.save(self.folder / "model")
         return self
 
     def load(self) -> Self:

@@ -33,11 +33,16 @@ class FaultRiskModel(SupervisedModel):
 
     def _with_features(self, rows: DataFrame, profile: DataFrame) -> DataFrame:
         now = F.coalesce("unbalance", "recent_unbalance", "usual_unbalance")
-        features = feature_vector(now, now - F.col("recent_unbalance"), now - F.col("usual_unbalance"))
+        rises = [now - F.col(earlier) for earlier in ("recent_unbalance", "usual_unbalance")]
+        features = feature_vector(now, *rises, step=0.05)
         return lookup_join(rows, profile, [DEVICE], "left").withColumn("features", features)
 
+    def _training_rows(self, featured: DataFrame) -> DataFrame:
+        """Counts of equal examples, so that an iteration costs the same for any amount of data."""
+        return featured.groupBy("features", "label").count()
+
     def _estimator(self) -> LogisticRegression:
-        return LogisticRegression(regParam=1e-3, tol=1e-4, family="binomial")
+        return LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4, family="binomial")
 
     def _outputs(self, is_trained: bool) -> dict[str, Column]:
         return {"risk": vector_to_array(F.col("probability"))[1] if is_trained else F.lit(0.5)}

@@ -26,12 +26,12 @@ class StateClassifier(SupervisedModel):
     def _learn_profile(self, examples: DataFrame) -> DataFrame:
         return examples.groupBy(*METER).agg(
             F.max("totalActivePower").alias("peak_kw"),
-            F.max("powerFactorTotal").alias("peak_factor"),
+            F.round(F.max("powerFactorTotal"), 1).alias("peak_factor"),
         )
 
     def _with_features(self, rows: DataFrame, profile: DataFrame) -> DataFrame:
         load = F.try_divide("totalActivePower", "peak_kw")
-        features = feature_vector(F.round(load, 2), F.round("powerFactorTotal", 2), F.round("peak_factor", 1))
+        features = feature_vector(load, F.col("powerFactorTotal"), F.col("peak_factor"), step=0.01)
         return lookup_join(rows, profile, METER, "left").withColumn("features", features)
 
     def _training_rows(self, featured: DataFrame) -> DataFrame:

@@ -49,6 +49,9 @@ class RemainingLifeModel(SupervisedModel):
         features = feature_vector(*drifts, F.log1p("age_hours"), F.log(past_life))
         return lookup_join(rows, profile, [DEVICE], "left").withColumn("features", features)
 
+    def _training_rows(self, featured: DataFrame) -> DataFrame:
+        return featured.select("features", "life_hours", "failed").hint("rebalance")
+
     def _can_learn_from(self, examples: DataFrame) -> bool:
         return examples.where(F.col("failed") == 1).count() >= MIN_FAILURES
 

@@ -24,7 +24,7 @@ def json_leaves(text: Column | str) -> Column:
     """
     flatten = F.arrow_udf(_flatten_texts, "map<string,string>")
     # Keeps the optimizer from copying the call into every filter on its result.
-    return flatten.asNondeterministic()(text)
+    return flatten.asNondeterministic()(F.try_validate_utf8(text))
 
 
 def flatten_json(messages: DataFrame, column: str = "body") -> DataFrame:
@@ -75,10 +75,17 @@ def _parse(text: str, decoder: json.JSONDecoder):
 
 
 def _compact(value) -> str:
-    if isinstance(value, bytes):
-        return value.decode()
-    if isinstance(value, list):
-        return "[" + ",".join(map(_compact, value)) + "]"
-    if isinstance(value, tuple):
-        return "{" + ",".join(f"{_compact(name)}:{_compact(item)}" for name, item in value) + "}"
-    return json.dumps(value, ensure_ascii=False)
+    """JSON text without white space. On the stack, bytes are text that is ready to be written."""
+    pending, written = [value], []
+    while pending:
+        value = pending.pop()
+        if isinstance(value, list):
+            items = [token for item in value for token in (b",", item)]
+            pending += reversed([b"[", *items[1:], b"]"])
+        elif isinstance(value, tuple):
+            members = [token for name, item in value for token in (b",", name, b":", item)]
+            pending += reversed([b"{", *members[1:], b"}"])
+        else:
+            is_ready = isinstance(value, bytes)
+            written.append(value.decode() if is_ready else json.dumps(value, ensure_ascii=False))
+    return "".join(written)

@@ -1,5 +1,7 @@
 """How the named queries get their inputs and a place to write."""
 
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from floorpulse.operators.alarms import clean_alarms
@@ -12,6 +14,8 @@ from floorpulse.streaming.job import StreamJob
 
 INCREMENTS = 3
 
+Job = TypeVar("Job", bound=StreamJob)
+
 
 def read_batches(spark: SparkSession, data_dir: str, *leaves: str) -> DataFrame:
     """The report batches, reading only each report's device, time and the given leaves."""
@@ -30,7 +34,7 @@ def read_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_alarms(read_table(spark, data_dir, "alarm_records"))
 
 
-def replay[J: StreamJob](job: type[J], spark: SparkSession, data_dir: str, **tables: str) -> J:
+def replay(job: type[Job], spark: SparkSession, data_dir: str, **tables: str) -> Job:
     """Stream a stored feed through a job. `tables` names the tables for its other inputs."""
     folder = scratch_folder(spark, job.__name__)
     others = {option: table_path(data_dir, name) for option, name in tables.items()}

@@ -4,6 +4,7 @@ import hashlib
 import json
 import math
 import re
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -99,6 +100,15 @@ def test_json_leaves_by_hand(spark):
     assert leaves == {"b": "", "d": "2", "e": "[1,2]", "t": "10:30"}
 
 
+def test_hostile_json_never_fails_a_task(spark):
+    # Made-up hostile bodies: deep nesting, half a surrogate pair, and bytes that are not UTF-8.
+    deep = "[" * 900 + "]" * 900
+    bodies = [f'{{"a":{deep}}}'.encode(), b"[" * 500_000, b'{"a":"\\ud800"}', b'{"a":"\xff"}']
+    texts = spark.createDataFrame([(body,) for body in bodies], "body binary")
+    leaves = [row[0] for row in texts.select(json_leaves(F.col("body").cast("string"))).collect()]
+    assert leaves == [{"a": deep}, None, {"a": "?"}, None]
+
+
 def test_flatten_json(spark, data_dir):
     messages = rows.load(data_dir, "json_messages").to_pylist()
     expected = [(m["msg_id"], *leaf) for m in messages for leaf in plain_leaves(m["body"]).items()]
@@ -137,6 +147,15 @@ def test_damaged_avro_gives_null(spark):
     assert decoded == [(1, "ab")] + [None] * len(damaged)
 
 
+def test_randomly_damaged_avro_never_fails_a_task(spark):
+    dice, whole = Random(5), rows.avro([rows.report(0)] * 2, BATCH, block=1)
+    places = [dice.randrange(len(whole)) for _ in range(3000)]
+    # Made-up damage: a few random bytes in place of one.
+    damaged = [(whole[:at] + dice.randbytes(dice.randrange(4)) + whole[at + 1 :],) for at in places]
+    decoded = spark.createDataFrame(damaged, "payload binary").select(decode_avro("payload", BATCH))
+    assert 0 < decoded.dropna().count() < len(damaged)
+
+
 def test_avro_readings_come_from_payloads_that_encode_back_to_their_bytes(spark, data_dir):
     payloads = spark.read.parquet(str(data_dir / "avro_batches.parquet"))
     decoded = payloads.withColumn("batch", decode_avro("payload", BATCH)).toArrow().to_pylist()
