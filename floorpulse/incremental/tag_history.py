@@ -1,13 +1,16 @@
 """The history of each asset's tags, as a slowly changing dimension."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floorpulse.operators.dedupe import latest_per_key
 from floorpulse.operators.joins import lookup_join
 from floorpulse.operators.reports import DELIVERY, DEVICE, usable_reports
 from floorpulse.operators.timeline import Timeline
 from floorpulse.storage.scratch import cached
-from floorpulse.storage.tables import KeyedTable
+from floorpulse.storage.tables import AppendTable, KeyedTable
 
 TRACKED_TAGS = ["device_code", "plant_code", "proline_code", "product_code"]
 OBSERVED = [DEVICE, "ts_ms", *TRACKED_TAGS]
@@ -22,28 +25,27 @@ class TagHistory:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._reports = KeyedTable(spark, f"{path}/reports", ["ts_ms", DEVICE], DELIVERY)
+        self._reports = AppendTable(spark, f"{path}/reports")
         self._periods = KeyedTable(spark, f"{path}/periods", [DEVICE, "ts_ms"])
 
     def merge(self, batches: DataFrame) -> None:
-        new = usable_reports(batches)
-        self._reports.upsert(new.select(*OBSERVED, *DELIVERY))
+        label = uuid.uuid4().hex
+        self._reports.append(usable_reports(batches).select(*OBSERVED, *DELIVERY), label)
         if not self._periods.exists():
             self._periods.upsert(_periods(self._reports.read()))
             return
+        new = self._reports.read(label)
         with cached(new.groupBy(DEVICE).agg(F.min("ts_ms").alias("since_ms"))) as touched:
             self._rebuild(touched)
 
     def _rebuild(self, touched: DataFrame) -> None:
         start, end, since = F.col("ts_ms"), F.col("end_ms"), F.col("since_ms")
-        is_recent = start >= touched.agg(F.min(since)).first()[0]
-        reports = self._reports.read(
-            lambda rows: lookup_join(rows.where(is_recent), touched, [DEVICE], "left_semi", start >= since)
-        )
+        recent = self._reports.read().where(start >= touched.agg(F.min(since)).first()[0])
+        reports = lookup_join(recent, touched, [DEVICE], "left_semi", start >= since)
         stored = self._periods.read(lambda rows: lookup_join(rows, touched, [DEVICE]))
         # The period in force just before the new reports stands in for all earlier reports.
         leading = stored.where((start < since) & (end.isNull() | (end >= since)))
-        rebuilt = _periods(reports.select(*OBSERVED).union(leading.select(*OBSERVED)))
+        rebuilt = _periods(reports.unionByName(leading.select(*OBSERVED), allowMissingColumns=True))
         self._periods.upsert(rebuilt, retract=stored.where(start >= since).drop("since_ms"))
 
     def read(self) -> DataFrame:
@@ -56,5 +58,6 @@ class TagHistory:
 
 
 def _periods(reports: DataFrame) -> DataFrame:
-    runs = Timeline([DEVICE]).runs(reports, same=TRACKED_TAGS).drop("run_end")
+    last_deliveries = latest_per_key(reports, [DEVICE, "ts_ms"], DELIVERY)
+    runs = Timeline([DEVICE]).runs(last_deliveries, same=TRACKED_TAGS).drop("run_end")
     return runs.withColumnsRenamed({"run_start": "ts_ms", "next_start": "end_ms"})

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -107,14 +107,21 @@ class KeyedTable(_ParquetTable):
         return rows.where(PRESENT).drop(COMMIT, PRESENT)
 
     def upsert(
-        self, rows: DataFrame, label: str | None = None, retract: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        retract: DataFrame | None = None,
+        expired: Column | None = None,
     ) -> None:
-        """Insert new keys and replace known ones whole, after taking back the `retract` rows."""
-        self._commit(rows, label, retract, replace=False)
+        """Insert new keys and replace known ones whole, after taking back the `retract` rows.
+
+        Stored keys that are `expired` are left out of whatever this commit folds.
+        """
+        self._commit(rows, label, retract=retract, expired=expired)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make these rows the table's only content, in one step."""
-        self._commit(rows, label, None, replace=True)
+        self._commit(rows, label, replace=True)
 
     def compact(self) -> None:
         """Fold everything into one part, which can then be read without a shuffle."""
@@ -129,7 +136,12 @@ class KeyedTable(_ParquetTable):
         return [self.folder / part.name for part in sorted(set(parts) - set(self._live(parts)))]
 
     def _commit(
-        self, rows: DataFrame, label: str | None, retract: DataFrame | None, replace: bool
+        self,
+        rows: DataFrame,
+        label: str | None,
+        retract: DataFrame | None = None,
+        expired: Column | None = None,
+        replace: bool = False,
     ) -> None:
         if label and self.has_seen(label):
             return
@@ -146,7 +158,8 @@ class KeyedTable(_ParquetTable):
         self._schema = rows.schema
         rivals = [] if retract is None else [stamped(retract, False)]
         if covered and not replace:
-            rivals.append(self._scan([self.folder / part.name for part in covered]))
+            stored = self._scan([self.folder / part.name for part in covered])
+            rivals.append(stored if expired is None else stored.where(~expired))
         rows = reduce(DataFrame.unionByName, rivals, rows)
         if rivals or self.newest_by:
             rows = self._winners(rows)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorpulse.functions.keys import PREFIX_DIGITS, row_key
-from floorpulse.functions.times import HOUR_MS, is_event_time, is_timely, parse_epoch
+from floorpulse.functions.times import DAY_MS, HOUR_MS, is_event_time, is_timely, parse_epoch
 from floorpulse.functions.values import (
     JSON_NUMBER,
     first_match,
@@ -94,10 +94,12 @@ class DedupJob(StreamJob):
     """Append only the first delivery of each (uuid, event time) to `readings`.
 
     Readings without a uuid cannot be told apart and all pass. Those whose event time is further
-    than `tolerance_ms` from their arrival go to `untimely`.
+    than `tolerance_ms` from their arrival go to `untimely`. A timely resend thus comes within
+    twice that time, and deliveries are remembered for at least `memory_ms`.
     """
 
     tolerance_ms: int = HOUR_MS
+    memory_ms: int = 7 * DAY_MS
 
     feed = "point_readings"
     identity = ["ts_ms", "sender_id"]
@@ -105,7 +107,7 @@ class DedupJob(StreamJob):
     def __post_init__(self):
         self.readings = self.append_table("readings")
         self.untimely = self.append_table("untimely")
-        self._delivered = SeenKeys(self, "delivered", self.identity)
+        self._delivered = SeenKeys(self, "delivered", self.identity, self.memory_ms)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         timely = is_timely("ts_ms", "arrived_at", self.tolerance_ms)

@@ -39,11 +39,12 @@ class SeenKeys:
     """The keys that earlier batches have handled.
 
     The first key column is an integer that grows with time. Keys are stored in its order, so a
-    batch reads only the stretch that it covers itself.
+    batch reads only the stretch that it covers itself. With a `horizon`, keys that far before a
+    batch's earliest are gradually forgotten.
     """
 
-    def __init__(self, job: StreamJob, name: str, keys: Sequence[str]):
-        self._keys = list(keys)
+    def __init__(self, job: StreamJob, name: str, keys: Sequence[str], horizon: int | None = None):
+        self._keys, self._horizon = list(keys), horizon
         self._table = KeyedTable(job.spark, job.state_path(name), keys)
 
     def unseen(self, rows: DataFrame) -> DataFrame:
@@ -56,7 +57,11 @@ class SeenKeys:
 
     def remember(self, rows: DataFrame, batch: Batch) -> None:
         """Note the keys of these rows, which must be distinct."""
-        self._table.upsert(rows.select(*self._keys), batch.label)
+        time, expired = F.col(self._keys[0]), None
+        if self._horizon is not None:
+            oldest_wanted = rows.select(F.min(time) - self._horizon).scalar()
+            expired = F.coalesce(time < oldest_wanted, F.lit(False))
+        self._table.upsert(rows.select(*self._keys), batch.label, expired=expired)
 
 
 class PolledLookup:

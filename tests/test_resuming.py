@@ -12,8 +12,8 @@ from floorpulse.plans.catalog import named_queries
 from floorpulse.plans.definitions import sql_definitions
 from floorpulse.storage.folders import Folder
 from tests.compare import assert_same_rows, run_sql
-from tests.concurrent import side_by_side
 from tests.rows import Landing, load
+from tests.threads import side_by_side
 
 STREAMED = {name: query for name, query in named_queries().items() if "replay(" in inspect.getsource(query)}
 

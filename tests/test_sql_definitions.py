@@ -7,7 +7,7 @@ import pytest
 from floorpulse.plans.catalog import named_queries
 from floorpulse.plans.definitions import sql_definitions
 from tests.compare import assert_matches_sql, plan_of, run_sql
-from tests.concurrent import side_by_side
+from tests.threads import side_by_side
 
 DEFINITIONS = sql_definitions()
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType
 
 from floorpulse.sources.files import stream_files
 from floorpulse.sources.schemas import JSON_MESSAGES, POINT_READINGS, REPORT
-from floorpulse.storage.tables import AppendTable
+from floorpulse.storage import tables
 from floorpulse.streaming import alarms, archive, devices, points, readings, rule_state, windows
 from tests import rows
 from tests.compare import assert_same_rows, rows_of
@@ -206,11 +206,19 @@ def test_sliding_windows_count_an_untimely_report_once(make, landing):
     assert make(windows.LineLoadJob, source).run().untimely_count() == 2
 
 
-def test_untimely_readings_are_set_aside_whole(spark, make, landing, tmp_path):
+def test_untimely_readings_are_set_aside_whole(make, landing):
     stale = reading(0, 2.0, arrived=HOUR + 1)
-    make(points.DedupJob, landing("point_readings").add([reading(0, 1.0), stale])).run()
-    aside = AppendTable(spark, tmp_path / "target" / "untimely").read()
-    assert_same_rows(aside, [(*stale.values(), "untimely")])
+    job = make(points.DedupJob, landing("point_readings").add([reading(0, 1.0), stale])).run()
+    assert_same_rows(job.untimely.read(), [(*stale.values(), "untimely")])
+
+
+def test_old_deliveries_are_forgotten_and_recent_ones_are_not(spark, make, landing, monkeypatch):
+    monkeypatch.setattr(tables, "FOLD_EVERY", 2)
+    source = landing("point_readings").add([reading(0, 1.0), reading(9 * HOUR, 2.0)])
+    source.add([reading(10 * HOUR, 3.0)]).add([reading(9 * HOUR, 4.0, arrived=10 * HOUR)])
+    job = make(points.DedupJob, source, files_per_batch=1, memory_ms=2 * HOUR).run()
+    assert_same_rows(job.readings.read().select("point_value"), [(1.0,), (2.0,), (3.0,)])
+    assert tables.KeyedTable(spark, job.state_path("delivered"), job.identity).read().count() == 2
 
 
 def test_named_rules_take_their_fields_from_the_polled_table(spark, make, tmp_path):
