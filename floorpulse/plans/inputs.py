@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from floorpulse.operators.alarms import clean_alarms
 from floorpulse.operators.reports import batch_schema, clean_reports
 from floorpulse.operators.samples import clean_samples
+from floorpulse.session import temporary_settings
 from floorpulse.sources.files import arrival_increments, read_table, table_path
+from floorpulse.storage.folders import Folder
 from floorpulse.storage.scratch import scratch_folder
 from floorpulse.storage.tables import AppendTable
 from floorpulse.streaming.job import StreamJob
 
 INCREMENTS = 3
+PARTITION_BYTES, MAX_PARTITIONS = 32 << 20, 50_000
 
 Job = TypeVar("Job", bound=StreamJob)
 
@@ -35,11 +38,18 @@ def read_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay(job: type[Job], spark: SparkSession, data_dir: str, **tables: str) -> Job:
-    """Stream a stored feed through a job. `tables` names the tables for its other inputs."""
+    """Stream a stored feed through a job. `tables` names the tables for its other inputs.
+
+    Streaming state cannot be repartitioned adaptively, so unless the session sets the number of
+    shuffle partitions, it is fitted to the feed's size.
+    """
     folder = scratch_folder(spark, job.__name__)
     others = {option: table_path(data_dir, name) for option, name in tables.items()}
     source = table_path(data_dir, job.feed)
-    return job(spark, source, f"{folder}/target", f"{folder}/progress", **others).run()
+    by_size = min(Folder(spark, source).size() // PARTITION_BYTES, MAX_PARTITIONS)
+    partitions = max(spark.sparkContext.defaultParallelism, by_size)
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        return job(spark, source, f"{folder}/target", f"{folder}/progress", **others).run()
 
 
 def merge_in_increments(table_class: type, feed: DataFrame, count: int = INCREMENTS) -> DataFrame:

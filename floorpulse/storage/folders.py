@@ -36,6 +36,9 @@ class Folder:
         names = [entry.getPath().getName() for entry in self._files.listStatus(self._locate())]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        return self._files.getContentSummary(self._locate()).getLength()
+
     def state(self) -> str:
         """Text that changes whenever files are added to the folder."""
         summary = self._files.getContentSummary(self._locate())
