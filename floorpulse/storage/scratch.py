@@ -1,6 +1,7 @@
 """Intermediate results, kept where they outlive a lost executor."""
 
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -42,6 +43,19 @@ def materialized(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Like `materialized`, but grouping or joining the result by `key` does not shuffle it."""
+    spark = rows.sparkSession
+    name = f"scratch_{uuid.uuid4().hex}"
+    buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    path = scratch_folder(spark, "table") + "/rows"
+    rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=path)
+    stored = spark.table(name)
+    # The table is external, so its files and the plan that reads them outlast the catalog's entry.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows around while several actions use them. Lost blocks are recomputed."""
