@@ -29,8 +29,8 @@ class Smoothing:
     by Heaps' law, as `strength` * c(h) ** `growth`, so that no task gathers a history's followers.
     """
 
-    strength: float = 3.0
-    growth: float = 0.8
+    strength: float = 4.0
+    growth: float = 0.9
 
     def prior(self, history_counts: np.ndarray) -> np.ndarray:
         return self.strength * np.maximum(history_counts, 1) ** self.growth

@@ -47,7 +47,8 @@ def score_texts(
 
     Tokens are the words between ASCII white space, with A-Z lower-cased, and then an end mark. The
     result has `doc_id`, `trains`, `n_tokens`, `n_known` (those seen in training), `train_tokens`,
-    `base_score` (by unigrams alone) and `score`. N-grams are told apart by hashes of 63 bits.
+    `base_score` (by unigrams alone) and `score`. Words are told apart by hashes of 63 bits, and
+    longer n-grams, for which a rare confusion only blurs a score, by 56 bits.
 
     A null or empty text is just its end mark, and a null `trains` is false. Repeated rows each
     count and each get a score, and other columns are ignored. With no training rows, every token
@@ -165,7 +166,9 @@ def _ngrams(block: pa.Table | pa.RecordBatch, order: int) -> tuple[np.ndarray, N
     tokens, token_hashes = _unpack(block["tokens"][0]).astype(np.int32), _unpack(block["vocabulary"][0])
     is_training = np.repeat(block["trains"][0].as_py(), np.diff(_text_bounds(tokens)))
     trie = NgramTrie(tokens, len(token_hashes), order, is_training)
-    return tokens, trie, trie.hashes(token_hashes) & ~np.uint64(1) | (trie.history < 0)
+    keys = trie.hashes(token_hashes) >> 8 << 8
+    keys[trie.levels[0]] = token_hashes | 1
+    return tokens, trie, keys
 
 
 def _text_bounds(tokens: np.ndarray) -> np.ndarray:
