@@ -2,9 +2,9 @@
 
 NEAREST_VECTORS_SQL = """
 WITH vectors AS (
-    SELECT DISTINCT vec_id, list_transform(embedding, x -> floor(256 * x::DOUBLE)) AS vector
+    SELECT DISTINCT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
     FROM embeddings
-    WHERE vec_id IS NOT NULL AND len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+    WHERE vec_id IS NOT NULL AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 ), scores AS (
     SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector)::BIGINT AS score
     FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id
@@ -25,11 +25,11 @@ WITH texts AS MATERIALIZED (
           UNION ALL SELECT NULL, item_id::VARCHAR, true, text FROM benchmark)
 ), windows AS (
     SELECT item_id, least(len(words), 10) AS width, unnest(list_transform(
-        range(1, len(words) - width + 2), i -> array_to_string(words[i : i + width - 1], ' '))) AS passage
+        range(1, len(words) - width + 2), lambda i: array_to_string(words[i : i + width - 1], ' '))) AS passage
     FROM texts WHERE is_item AND len(words) > 0
 ), passages AS (
     SELECT row, width, unnest(range(1, len(words) - width + 2)) AS start, unnest(list_transform(
-        range(1, len(words) - width + 2), i -> array_to_string(words[i : i + width - 1], ' '))) AS passage
+        range(1, len(words) - width + 2), lambda i: array_to_string(words[i : i + width - 1], ' '))) AS passage
     FROM texts JOIN (SELECT DISTINCT width FROM windows) ON width <= len(words)
     WHERE NOT is_item
 ), hits AS (

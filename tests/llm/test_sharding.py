@@ -2,7 +2,6 @@ from zlib import crc32
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from floorpulse.llm import sharding
 from floorpulse.llm.queries import document_shards
@@ -35,8 +34,8 @@ def test_every_odd_row_gets_a_slot(spark, tmp_path, rows):
 
 
 def test_a_poor_sample_and_a_hot_key_are_mended_by_subdividing(spark, tmp_path, monkeypatch):
-    rounds, subdivided = [], sharding._subdivided
-    monkeypatch.setattr(sharding, "_subdivided", lambda *given: rounds.append(1) or subdivided(*given))
+    passes, subdivided = [], sharding._subdivided
+    monkeypatch.setattr(sharding, "_subdivided", lambda *given: passes.append(1) or subdivided(*given))
     rows = spark.range(6000, numPartitions=2).selectExpr(
         "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 50 > 0 THEN md5(string(id)) END AS host",
         "1 + id % 7 * (id % 11) AS size",
@@ -46,6 +45,6 @@ def test_a_poor_sample_and_a_hot_key_are_mended_by_subdividing(spark, tmp_path,
     write_shards(assigned, str(tmp_path / "shards"))
 
     placed = spark.read.parquet(str(tmp_path / "shards")).toPandas().sort_values(["shard", "slot"])
-    assert len(placed) == 6000 and len(rounds) > 1 and {*placed["_key"], *placed["_PART"]} == {"mine"}
+    assert len(placed) == 6000 and len(passes) > 1 and {*placed["_key"], *placed["_PART"]} == {"mine"}
     assert placed.host.fillna("").is_monotonic_increasing
     assert_even_and_gapless(placed, 5)

@@ -9,7 +9,7 @@ from floorpulse.llm.queries import tokenizer_path
 from floorpulse.llm.token_counts import EditAwareCounter
 from floorpulse.llm.token_tree import SumTree, TokenTree
 from tests.compare import assert_same_rows
-from tests.llm.corpus import frame, odd_documents, prose, with_clashing_columns
+from tests.llm.corpus import frame, odd_documents, with_clashing_columns
 
 COUNTER = EditAwareCounter(tokenizer_path("byte_bpe_50k.tiktoken"))
 COUNT_TOKENS = COUNTER.token_counter()
