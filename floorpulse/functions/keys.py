@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from floorpulse.functions.times import epoch_day
 from floorpulse.functions.values import ColumnOrName, as_column, or_blank
 
 PREFIX_DIGITS = 6
@@ -43,6 +44,11 @@ def row_key(
     return F.concat(key_prefix(device, feature, digits), F.lit("|"), as_column(ts_ms).cast("string"))
 
 
+def row_key_day(rowkey: ColumnOrName) -> Column:
+    """The `epoch_day` of the time in a row key."""
+    return epoch_day(F.substring_index(rowkey, "|", -1).cast("long"))
+
+
 def point_id(device: ColumnOrName, point: ColumnOrName) -> Column:
     """`<device>|<point>`, the key of an alarm rule; null if either part is."""
     return F.concat(device, F.lit("|"), point)

@@ -51,8 +51,13 @@ def intervals_between(start_ms: ColumnOrName, end_ms: ColumnOrName, width: int)
     return F.sequence(floor_to(start_ms, width), last, F.lit(width))
 
 
+def epoch_day(ms: ColumnOrName) -> Column:
+    """The number of the UTC day, counted from 1970."""
+    return (floor_to(ms, DAY_MS) / DAY_MS).cast("int")
+
+
 def utc_day(ms: ColumnOrName) -> Column:
-    return F.date_from_unix_date((floor_to(ms, DAY_MS) / DAY_MS).cast("int"))
+    return F.date_from_unix_date(epoch_day(ms))
 
 
 def whole_seconds(ms: ColumnOrName) -> Column:

@@ -1,11 +1,12 @@
 """The wide archive of device messages, and its repair from history."""
 
+from collections.abc import Container
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from floorpulse.functions.keys import PREFIX_DIGITS
-from floorpulse.operators.dedupe import latest_per_key
+from floorpulse.functions.keys import PREFIX_DIGITS, row_key_day
 from floorpulse.operators.joins import lookup_join
 from floorpulse.operators.messages import (
     apply_whitelist,
@@ -17,6 +18,7 @@ from floorpulse.operators.reports import DEVICE
 from floorpulse.operators.rules import last_poll
 from floorpulse.operators.wide_rows import to_wide_rows, wide_columns
 from floorpulse.sources.schemas import ARCHIVED_MESSAGE
+from floorpulse.storage.scratch import briefly_materialized
 from floorpulse.storage.tables import KeyedTable
 
 # Stored beside the wide columns: the message, its asset, and its place in its window if streamed.
@@ -33,32 +35,38 @@ class WideArchive:
         layout: StructType = ARCHIVED_MESSAGE,
         prefix_digits: int = PREFIX_DIGITS,
     ):
-        self.table = KeyedTable(spark, path, ["rowkey"], newest_by=["msg_id"])
+        self.table = KeyedTable(spark, path, ["rowkey"], ["msg_id"], partition=row_key_day("rowkey"))
         self.layout, self.prefix_digits = layout, prefix_digits
 
-    def read(self) -> DataFrame:
-        return self.table.read().select("rowkey", *wide_columns(self.layout)).fillna("")
+    def read(self, days: Container[int] | None = None) -> DataFrame:
+        """The rows of some UTC days, counted from 1970; by default all."""
+        return self.table.read(partitions=days).select("rowkey", *wide_columns(self.layout)).fillna("")
 
     def upsert(self, records: DataFrame, label: str | None = None) -> None:
         """Store ordered, whitelisted standard records."""
-        self.table.upsert(self._widen(records), label)
+        self.table.upsert(self.widen(records), label)
 
     def backfill(self, messages: DataFrame, whitelist_polls: DataFrame) -> None:
         """Rebuild the rows of these messages, however late, under the newest whitelist only.
 
-        Other stored rows stay unless their device is no longer listed. The repair is one commit:
-        if it is interrupted the archive is unchanged, and running it again is harmless.
+        Whatever these messages had stored goes, even under a row key that they no longer have.
+        Other stored rows stay unless their device is no longer listed, and only days that change
+        are rewritten. The repair is one commit: if it is interrupted the archive is unchanged, and
+        running it again is harmless.
         """
         whitelist = device_whitelist(last_poll(whitelist_polls))
         records = standardize(assign_windows(messages)).withColumn("seq", F.lit(None).cast("int"))
-        rows = self._widen(apply_whitelist(records, whitelist, at_arrival=False))
-        if self.table.exists():
-            stored = lookup_join(self.table.read(), whitelist, [DEVICE], "left_semi")
-            both = rows.withColumn("_rebuilt", F.lit(True)).unionByName(
-                stored.withColumn("_rebuilt", F.lit(False))
-            )
-            rows = latest_per_key(both, ["rowkey"], ["msg_id", "_rebuilt"]).drop("_rebuilt")
-        self.table.replace(rows)
+        rows = self.widen(apply_whitelist(records, whitelist, at_arrival=False))
+        if not self.table.exists():
+            self.table.replace(rows)
+            return
+        with briefly_materialized(rows) as rebuilt:
+            delisted = lookup_join(self.table.read(), whitelist, [DEVICE], "left_anti")
+            days = self.table.partitions_of(rebuilt.select("rowkey").union(delisted.select("rowkey")))
+            listed = lookup_join(self.table.read(partitions=days), whitelist, [DEVICE], "left_semi")
+            others = listed.join(rebuilt, "msg_id", "left_anti")
+            self.table.replace(rebuilt.unionByName(others), partitions=days)
 
-    def _widen(self, records: DataFrame) -> DataFrame:
+    def widen(self, records: DataFrame) -> DataFrame:
+        """Standard records as rows of this archive."""
         return to_wide_rows(records, self.layout, ORIGIN, self.prefix_digits)

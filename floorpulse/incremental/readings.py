@@ -8,15 +8,19 @@ from floorpulse.operators.flatten import explode_batches
 from floorpulse.operators.reports import DELIVERY, READING, extract_readings
 from floorpulse.storage.tables import KeyedTable
 
+BUCKETS = 16
+
 
 class KeyedReadings:
     """One reading per uuid, from its last valid delivery, so corrections replace what they correct.
 
-    Increments may be merged in any order and more than once.
+    Increments may be merged in any order and more than once. The table is partitioned into hash
+    `buckets` of the uuid, whose number must stay the same for as long as the table lives.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.readings = KeyedTable(spark, f"{path}/readings", ["uuid"], newest_by=DELIVERY)
+    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
+        bucket = F.pmod(F.hash("uuid"), buckets)
+        self.readings = KeyedTable(spark, f"{path}/readings", ["uuid"], DELIVERY, partition=bucket)
         self.rejects = KeyedTable(spark, f"{path}/rejects", DELIVERY)
 
     def merge(self, batches: DataFrame) -> None:

@@ -1,16 +1,14 @@
 """Minute, hour and day summaries of point series."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorpulse.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, floor_to
+from floorpulse.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, epoch_day, floor_to
 from floorpulse.operators.dedupe import latest_per_key
 from floorpulse.operators.joins import lookup_join
-from floorpulse.operators.samples import SERIES, clean_samples, is_sample
+from floorpulse.operators.samples import SERIES, is_sample
 from floorpulse.storage.scratch import cached
-from floorpulse.storage.tables import AppendTable, KeyedTable
+from floorpulse.storage.tables import KeyedTable
 
 GRAINS = {"minute": MINUTE_MS, "hour": HOUR_MS, "day": DAY_MS}
 
@@ -20,35 +18,35 @@ class PointRollups:
 
     A correction can take a minimum or maximum back, so the readings are kept too. A merge rebuilds
     only the minutes that it touches from them, and those minutes' hours and days from minute
-    summaries. Increments may be merged in any order and more than once.
+    summaries. It opens no other day's files. Increments may be merged in any order and more than once.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._readings = AppendTable(spark, f"{path}/readings")
-        self._buckets = KeyedTable(spark, f"{path}/buckets", ["grain", "ts_ms", *SERIES])
+        day = epoch_day("ts_ms")
+        self._samples = KeyedTable(spark, f"{path}/samples", ["ts_ms", *SERIES], ["msg_id"], partition=day)
+        self._buckets = KeyedTable(spark, f"{path}/buckets", ["grain", "ts_ms", *SERIES], partition=day)
 
     def merge(self, readings: DataFrame) -> None:
         new = readings.where(is_sample()).select(*SERIES, "ts_ms", "point_value", "msg_id")
-        self._readings.append(new, uuid.uuid4().hex)
+        self._samples.upsert(new)
         if not self._buckets.exists():
-            self._buckets.upsert(_changed_buckets(_minute_summaries(self._readings.read())))
+            self._buckets.upsert(_changed_buckets(_minute_summaries(self._samples.read())))
             return
         touched = new.select(*SERIES, floor_to("ts_ms", MINUTE_MS).alias("ts_ms")).distinct()
         with cached(touched):
             self._buckets.upsert(_changed_buckets(self._minutes_of_touched_days(touched)))
 
     def _minutes_of_touched_days(self, touched: DataFrame) -> DataFrame:
-        earliest_ms = touched.agg(F.min("ts_ms")).first()[0] or 0
+        days = self._samples.partitions_of(touched)
 
         def sharing_bucket(rows: DataFrame, width: int) -> DataFrame:
             bucket = floor_to("ts_ms", width).alias("bucket")
-            recent = rows.where(F.col("ts_ms") >= earliest_ms // width * width).select("*", bucket)
             buckets = touched.select(*SERIES, bucket).distinct()
-            return lookup_join(recent, buckets, buckets.columns, "left_semi").drop("bucket")
+            return lookup_join(rows.select("*", bucket), buckets, buckets.columns, "left_semi").drop("bucket")
 
         is_minute = F.col("grain") == "minute"
-        rebuilt = _minute_summaries(sharing_bucket(self._readings.read(), MINUTE_MS))
-        stored = self._buckets.read(lambda rows: sharing_bucket(rows.where(is_minute), DAY_MS))
+        rebuilt = _minute_summaries(self._samples.read(lambda rows: sharing_bucket(rows, MINUTE_MS), days))
+        stored = self._buckets.read(lambda rows: sharing_bucket(rows.where(is_minute), DAY_MS), days)
         both = rebuilt.unionByName(stored.drop("grain").withColumn("changed", F.lit(False)))
         return latest_per_key(both, ["ts_ms", *SERIES], ["changed"])
 
@@ -66,8 +64,7 @@ class PointRollups:
         )
 
 
-def _minute_summaries(readings: DataFrame) -> DataFrame:
-    samples = clean_samples(readings)
+def _minute_summaries(samples: DataFrame) -> DataFrame:
     return samples.groupBy(*SERIES, floor_to("ts_ms", MINUTE_MS).alias("ts_ms")).agg(
         F.count("*").alias("samples"),
         F.sum("point_value").alias("total"),

@@ -1,16 +1,14 @@
 """The history of each asset's tags, as a slowly changing dimension."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorpulse.operators.dedupe import latest_per_key
+from floorpulse.functions.times import CALENDAR_END_MS, DAY_MS, epoch_day
 from floorpulse.operators.joins import lookup_join
 from floorpulse.operators.reports import DELIVERY, DEVICE, usable_reports
 from floorpulse.operators.timeline import Timeline
 from floorpulse.storage.scratch import cached
-from floorpulse.storage.tables import AppendTable, KeyedTable
+from floorpulse.storage.tables import KeyedTable
 
 TRACKED_TAGS = ["device_code", "plant_code", "proline_code", "product_code"]
 OBSERVED = [DEVICE, "ts_ms", *TRACKED_TAGS]
@@ -25,22 +23,23 @@ class TagHistory:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._reports = AppendTable(spark, f"{path}/reports")
-        self._periods = KeyedTable(spark, f"{path}/periods", [DEVICE, "ts_ms"])
+        key, day = [DEVICE, "ts_ms"], epoch_day("ts_ms")
+        self._reports = KeyedTable(spark, f"{path}/reports", key, newest_by=DELIVERY, partition=day)
+        self._periods = KeyedTable(spark, f"{path}/periods", key)
 
     def merge(self, batches: DataFrame) -> None:
-        label = uuid.uuid4().hex
-        self._reports.append(usable_reports(batches).select(*OBSERVED, *DELIVERY), label)
+        new = usable_reports(batches).select(*OBSERVED, *DELIVERY)
+        self._reports.upsert(new)
         if not self._periods.exists():
             self._periods.upsert(_periods(self._reports.read()))
             return
-        new = self._reports.read(label)
         with cached(new.groupBy(DEVICE).agg(F.min("ts_ms").alias("since_ms"))) as touched:
             self._rebuild(touched)
 
     def _rebuild(self, touched: DataFrame) -> None:
         start, end, since = F.col("ts_ms"), F.col("end_ms"), F.col("since_ms")
-        recent = self._reports.read().where(start >= touched.agg(F.min(since)).first()[0])
+        earliest_ms = touched.agg(F.min(since)).first()[0] or CALENDAR_END_MS
+        recent = self._reports.read(partitions=range(earliest_ms // DAY_MS, CALENDAR_END_MS // DAY_MS))
         reports = lookup_join(recent, touched, [DEVICE], "left_semi", start >= since)
         stored = self._periods.read(lambda rows: lookup_join(rows, touched, [DEVICE]))
         # The period in force just before the new reports stands in for all earlier reports.
@@ -58,6 +57,5 @@ class TagHistory:
 
 
 def _periods(reports: DataFrame) -> DataFrame:
-    last_deliveries = latest_per_key(reports, [DEVICE, "ts_ms"], DELIVERY)
-    runs = Timeline([DEVICE]).runs(last_deliveries, same=TRACKED_TAGS).drop("run_end")
+    runs = Timeline([DEVICE]).runs(reports, same=TRACKED_TAGS).drop("run_end")
     return runs.withColumnsRenamed({"run_start": "ts_ms", "next_start": "end_ms"})

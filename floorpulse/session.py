@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Without this, a job that runs for good would keep every checkpoint that it ever made.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One micro-batch can need more generated classes than the default cache of 100 keeps.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Noting the call site of every column expression slows down building a plan for each batch.

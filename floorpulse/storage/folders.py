@@ -7,6 +7,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+NOTE = "_note.json"
+
 
 class Folder:
     """A location that is written by staging under a hidden name and renaming.
@@ -39,24 +41,40 @@ class Folder:
     def size(self) -> int:
         return self._files.getContentSummary(self._locate()).getLength()
 
-    def state(self) -> str:
-        """Text that changes whenever files are added to the folder."""
-        summary = self._files.getContentSummary(self._locate())
-        modified = self._files.getFileStatus(self._locate()).getModificationTime()
-        visible = len(self._files.globStatus(self._locate("[^_.]*")) or ())
-        return f"{modified}-{visible}-{summary.getFileCount()}-{summary.getLength()}"
-
-    def publish(self, name: str, rows: DataFrame) -> None:
-        """Write rows as the Parquet folder `name`, unless that is already there."""
+    def files(self) -> dict[str, list[int]]:
+        """The path of every visible file at any depth, with its size and time of modification."""
+        found, pending = {}, [self._locate()]
+        while pending:
+            for entry in self._files.listStatus(pending.pop()):
+                path = entry.getPath()
+                if path.getName().startswith(("_", ".")):
+                    continue
+                if entry.isDirectory():
+                    pending.append(path)
+                else:
+                    found[path.toString()] = [entry.getLen(), entry.getModificationTime()]
+        return found
+
+    def publish(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, note: dict | None = None
+    ) -> None:
+        """Write rows as the Parquet folder `name`, unless that is already there; see `note_of`."""
         if self.has(name):
             return
         staged = self._stage()
         try:
-            rows.write.parquet(self / staged)
+            rows.write.parquet(self / staged, partitionBy=partition_by)
+            if note is not None:
+                written = Folder(self.spark, self / staged)
+                written.write_json(NOTE, {**note, "entries": written.names()})
             self._reveal(staged, name)
         finally:
             self.discard(staged)
 
+    def note_of(self, name: str) -> dict:
+        """The note that a folder was published with, and the `entries` that it had then."""
+        return self.read_json(f"{name}/{NOTE}")
+
     def write_json(self, name: str, value: Any) -> None:
         """Write a small JSON file, unless it is already there."""
         if self.has(name):
@@ -87,9 +105,9 @@ class Folder:
         return self / name
 
     def discard(self, name: str) -> None:
-        """Remove an entry if this object wrote it; leave anything else alone."""
-        if name in self._written:
-            self._written.remove(name)
+        """Remove an entry, or part of one, if this object wrote it; leave anything else alone."""
+        if name.partition("/")[0] in self._written:
+            self._written.discard(name)
             self._files.delete(self._locate(name), True)
 
     def _stage(self) -> str:

@@ -56,6 +56,18 @@ def bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
     return stored
 
 
+@contextmanager
+def briefly_materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialized`, but removed after the block, as a job that never ends needs it."""
+    spark = rows.sparkSession
+    folder, name = Folder(spark, shared_folder(spark)), f"table-{uuid.uuid4().hex}"
+    try:
+        folder.publish(name, rows)
+        yield spark.read.schema(rows.schema).parquet(folder / name)
+    finally:
+        folder.discard(name)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows around while several actions use them. Lost blocks are recomputed."""

@@ -5,9 +5,10 @@ seen is skipped, which turns at-least-once delivery into exactly-once results.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Container, Mapping, Sequence
 from functools import reduce
-from typing import NamedTuple, Protocol
+from typing import NamedTuple, Protocol, runtime_checkable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 from floorpulse.operators.dedupe import latest_per_key
 from floorpulse.storage.folders import Folder
 
-COMMIT, PRESENT = "_commit", "_present"
+COMMIT, PRESENT, PARTITION = "_commit", "_present", "partition_no"
 FOLD_EVERY = 8
 
 
@@ -26,7 +27,16 @@ class Sink(Protocol):
     def append(self, rows: DataFrame, label: str) -> None: ...
 
 
-class _ParquetTable:
+@runtime_checkable
+class KeyedSink(Protocol):
+    """Anything in which a labelled batch of rows replaces earlier rows with the same keys."""
+
+    def upsert(self, rows: DataFrame, label: str) -> None: ...
+
+
+class AppendTable:
+    """A table with one partition, `batch_label=<label>`, per append. Any Parquet reader opens it."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Folder(spark, path)
         self._schema: StructType | None = None
@@ -34,23 +44,9 @@ class _ParquetTable:
     def exists(self) -> bool:
         return bool(self.folder.names())
 
-    def _publish(self, name: str, rows: DataFrame) -> None:
-        self.folder.publish(name, rows)
-        self._schema = rows.schema
-
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        """Read folders with the columns last written, or after a restart with those of the first."""
-        if not paths:
-            raise FileNotFoundError(f"nothing has been written to {self.folder.path} yet")
-        self._schema = self._schema or self.folder.spark.read.parquet(paths[0]).schema
-        return self.folder.spark.read.schema(self._schema).parquet(*paths)
-
-
-class AppendTable(_ParquetTable):
-    """A table with one partition, `batch_label=<label>`, per append. Any Parquet reader opens it."""
-
     def append(self, rows: DataFrame, label: str) -> None:
-        self._publish(f"batch_label={label}", rows)
+        self.folder.publish(f"batch_label={label}", rows)
+        self._schema = rows.schema
 
     def has_seen(self, label: str) -> bool:
         return self.folder.has(f"batch_label={label}")
@@ -58,138 +54,202 @@ class AppendTable(_ParquetTable):
     def read(self, label: str | None = None) -> DataFrame:
         """All rows, or those appended under one label."""
         path = self.folder.path if label is None else self.folder / f"batch_label={label}"
-        return self._scan([path]).drop("batch_label")
+        reader = self.folder.spark.read
+        return (reader.schema(self._schema) if self._schema else reader).parquet(path).drop("batch_label")
 
 
-class _Part(NamedTuple):
-    """A subfolder with one row per key changed by the commits `first` to `last`."""
+class _Piece(NamedTuple):
+    """What a commit wrote to one partition, in place of all that was written there from `since` on.
 
-    first: int
-    last: int
-    label: str
-
-    @classmethod
-    def parse(cls, name: str) -> "_Part":
-        first, last, label = name.split("-", 2)
-        return cls(int(first), int(last), label)
+    `level` counts how often its rows have been folded. Without rows it has no `folder`.
+    """
 
-    @property
-    def name(self) -> str:
-        return f"{self.first:09d}-{self.last:09d}-{self.label}"
+    commit: str
+    since: str
+    level: int
+    folder: str | None
 
 
-class KeyedTable(_ParquetTable):
+class KeyedTable:
     """A table with one row per key: the greatest by `newest_by`, and then the last written.
 
-    An upsert writes only its own rows and reading picks the winners, so a small batch never
-    rewrites a large table. Every 8th commit folds the last 8 into one part, every 64th the last
-    64, and so on, which keeps both the parts to read and the rewrites per row logarithmic.
+    `partition` is an integer that follows from the key, such as a day or a hash bucket. An upsert
+    adds a piece to each partition that it has rows for, and reading picks the winners. Eight pieces
+    of one level are folded into one of the next, in key order, so both the pieces to read and the
+    rewrites per row stay logarithmic, and partitions without new rows are never rewritten.
 
     Without `newest_by`, the rows of one write must have distinct keys. The table has the columns
     of its last write; older rows are null in those that are new.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], newest_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        newest_by: Sequence[str] = (),
+        partition: Column | None = None,
     ):
-        super().__init__(spark, path)
+        self.folder = Folder(spark, path)
         self.keys, self.newest_by = list(keys), list(newest_by)
-        self._superseded: list[_Part] = []
-
-    def read(self, restrict: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows. `restrict` may drop whole keys before the winners are picked."""
-        parts = self._live(self._parts())
-        rows = self._scan([self.folder / part.name for part in parts])
-        if restrict:
-            rows = restrict(rows)
-        if len(parts) > 1:
-            rows = self._winners(rows)
-        return rows.where(PRESENT).drop(COMMIT, PRESENT)
+        self.partition = F.lit(0) if partition is None else F.zeroifnull(partition)
+        self._notes: dict[str, dict] = {}
+        self._superseded: list[str] = []
 
-    def upsert(
-        self,
-        rows: DataFrame,
-        label: str | None = None,
-        retract: DataFrame | None = None,
-        expired: Column | None = None,
-    ) -> None:
-        """Insert new keys and replace known ones whole, after taking back the `retract` rows.
+    def exists(self) -> bool:
+        return bool(self.folder.names())
 
-        Stored keys that are `expired` are left out of whatever this commit folds.
-        """
-        self._commit(rows, label, retract=retract, expired=expired)
+    def has_seen(self, label: str) -> bool:
+        return any(name.partition("-")[2] == label for name in self.folder.names())
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> None:
-        """Make these rows the table's only content, in one step."""
-        self._commit(rows, label, replace=True)
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions that these rows belong to."""
+        return {number for (number,) in rows.select(self.partition).distinct().collect()}
 
-    def compact(self) -> None:
-        """Fold everything into one part, which can then be read without a shuffle."""
-        self.replace(self.read())
+    def read(
+        self,
+        restrict: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        partitions: Container[int] | None = None,
+    ) -> DataFrame:
+        """The current rows of some `partitions`, by default all; no other file is opened.
 
-    def has_seen(self, label: str) -> bool:
-        return any(part.label == label for part in self._parts())
+        `restrict` may drop whole keys before the winners are picked. Only partitions of several
+        pieces are shuffled for that.
+        """
+        whole, split = [], []
+        for number, pieces in self._live().items():
+            if partitions is None or number in partitions:
+                (split if len(pieces) > 1 else whole).extend(pieces)
+        parts = [self._winners(restrict(self._scan(split)))] if split else []
+        if whole or not split:
+            parts.append(restrict(self._scan(whole)))
+        return reduce(DataFrame.unionByName, parts).where(PRESENT).drop(COMMIT, PRESENT)
 
-    def obsolete_paths(self) -> list[str]:
-        """Parts that reading no longer uses. Those of earlier runs are the owner's to remove."""
-        parts = self._parts()
-        return [self.folder / part.name for part in sorted(set(parts) - set(self._live(parts)))]
+    def upsert(
+        self, rows: DataFrame, label: str | None = None, retract: DataFrame | None = None, expired: Column | None = None
+    ) -> None:
+        """Insert new keys and replace known ones whole, after taking back the `retract` rows.
 
-    def _commit(
-        self,
-        rows: DataFrame,
-        label: str | None,
-        retract: DataFrame | None = None,
-        expired: Column | None = None,
-        replace: bool = False,
+        Stored keys that are `expired` are left out of whatever is folded next.
+        """
+        if label and self.has_seen(label):
+            return
+        changes = self._stamped(rows)
+        if retract is not None:
+            changes = changes.unionByName(self._stamped(retract, present=False))
+        if retract is not None or self.newest_by:
+            changes = self._winners(changes)
+        self._commit(changes, label, hides={})
+        while due := self._due_folds():
+            self._fold(due, expired)
+
+    def replace(
+        self, rows: DataFrame, label: str | None = None, partitions: Collection[int] | None = None
     ) -> None:
+        """Make these rows the only content of some `partitions`, by default all, in one step."""
         if label and self.has_seen(label):
             return
-        parts = self._parts()
-        number = max((part.last for part in parts), default=0) + 1
-        first = 1 if replace else number - _fold_span(number) + 1
-        covered = [part for part in self._live(parts) if part.last >= first]
-        first = min([first, *(part.first for part in covered)])
+        live, rows = self._live(), self._stamped(rows)
+        hides = {number: live[number] for number in live if partitions is None or number in partitions}
+        self._commit(self._winners(rows) if self.newest_by else rows, label, hides)
 
-        def stamped(changes: DataFrame, present: bool) -> DataFrame:
-            return changes.withColumns({COMMIT: F.lit(number), PRESENT: F.lit(present)})
+    def clear(self, partitions: Container[int]) -> None:
+        """Take all rows out of some partitions, without reading them."""
+        filled = {n: run for n, run in self._live().items() if n in partitions and any(p.folder for p in run)}
+        if filled:
+            self._commit(self._scan([]), None, hides=filled)
 
-        rows = stamped(rows, True)
-        self._schema = rows.schema
-        rivals = [] if retract is None else [stamped(retract, False)]
-        if covered and not replace:
-            stored = self._scan([self.folder / part.name for part in covered])
-            rivals.append(stored if expired is None else stored.where(~expired))
-        rows = reduce(DataFrame.unionByName, rivals, rows)
-        if rivals or self.newest_by:
-            rows = self._winners(rows)
-        self._publish(_Part(first, number, label or uuid.uuid4().hex).name, rows)
-
-        if covered:
-            # Parts stay for one more fold, so that a query that is reading them can finish.
-            for part in self._superseded:
-                self.folder.discard(part.name)
-            self._superseded = covered
+    def compact(self) -> None:
+        """Fold each partition into one piece, which can then be read without a shuffle."""
+        if split := {number: pieces for number, pieces in self._live().items() if len(pieces) > 1}:
+            self._fold(split)
+
+    def obsolete_paths(self) -> list[str]:
+        """Folders that reading no longer uses. Those of earlier runs are the owner's to remove."""
+        return [self.folder / name for name in self._obsolete()]
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, [*self.newest_by, COMMIT, PRESENT])
 
-    def _parts(self) -> list[_Part]:
-        return [_Part.parse(name) for name in self.folder.names()]
-
-    @staticmethod
-    def _live(parts: list[_Part]) -> list[_Part]:
-        """The parts that no later part covers, newest first."""
-        live: list[_Part] = []
-        for part in sorted(parts, key=lambda part: part.last, reverse=True):
-            if not live or part.last < live[-1].first:
-                live.append(part)
+    def _stamped(self, rows: DataFrame, present: bool = True) -> DataFrame:
+        return rows.withColumns({COMMIT: F.lit(self._next_commit()), PRESENT: F.lit(present)})
+
+    def _next_commit(self) -> int:
+        return max((int(name.partition("-")[0]) for name in self.folder.names()), default=0) + 1
+
+    def _due_folds(self) -> dict[int, list[_Piece]]:
+        newest = {number: pieces[-FOLD_EVERY:] for number, pieces in self._live().items()}
+        return {n: run for n, run in newest.items() if len(run) == FOLD_EVERY and run[0].level <= run[-1].level}
+
+    def _fold(self, runs: Mapping[int, list[_Piece]], expired: Column | None = None) -> None:
+        rows = self._scan([piece for run in runs.values() for piece in run])
+        rows = rows if expired is None else rows.where(~expired)
+        self._commit(self._winners(rows.repartitionByRange(*self.keys)), None, hides=runs)
+
+    def _commit(self, rows: DataFrame, label: str | None, hides: Mapping[int, list[_Piece]]) -> None:
+        """Publish rows whose pieces take the place of the newest pieces of some partitions."""
+        note = {
+            "schema": rows.schema.jsonValue(),
+            "labelled": label is not None,
+            "hides": [(number, run[0].since, run[0].level + 1) for number, run in hides.items()],
+        }
+        ordered = rows.withColumn(PARTITION, self.partition).sortWithinPartitions(PARTITION, *self.keys)
+        self.folder.publish(f"{self._next_commit():09d}-{label or uuid.uuid4().hex}", ordered, PARTITION, note)
+        if hides:
+            # Pieces stay for one more fold, so that a query that is reading them can finish.
+            for name in self._superseded:
+                self.folder.discard(name)
+            self._superseded = self._obsolete()
+
+    def _commits(self) -> dict[str, dict]:
+        """Each commit's note, oldest first. Commits never change, so each is read once."""
+        self._notes = {name: self._notes.get(name) or self.folder.note_of(name) for name in self.folder.names()}
+        return self._notes
+
+    def _live(self) -> dict[int, list[_Piece]]:
+        """Each partition's pieces that no later one hides, oldest first."""
+        live = defaultdict(list)
+        for commit, note in self._commits().items():
+            folders = {int(entry.partition("=")[2]): f"{commit}/{entry}" for entry in note["entries"]}
+            hiding = {number: (since, level) for number, since, level in note["hides"]}
+            for number in folders.keys() | hiding.keys():
+                piece = _Piece(commit, *hiding.get(number, (commit, 0)), folders.get(number))
+                live[number] = [*(older for older in live[number] if older.commit < piece.since), piece]
         return live
 
+    def _obsolete(self) -> list[str]:
+        """Hidden pieces and whole commits, but not the last labelled one, which a replay asks for."""
+        live = [piece for pieces in self._live().values() for piece in pieces]
+        labelled = [commit for commit, note in self._notes.items() if note["labelled"]]
+        needed = {*labelled[-1:], *(piece.commit for piece in live)}
+        folders = {f"{commit}/{entry}" for commit in needed for entry in self._notes[commit]["entries"]}
+        hidden = filter(self.folder.has, folders - {piece.folder for piece in live})
+        return sorted([*self._notes.keys() - needed, *hidden])
+
+    def _scan(self, pieces: Sequence[_Piece]) -> DataFrame:
+        if not self._notes:
+            raise FileNotFoundError(f"nothing has been written to {self.folder.path} yet")
+        schema = StructType.fromJson(self._notes[max(self._notes)]["schema"])
+        paths = [self.folder / piece.folder for piece in pieces if piece.folder]
+        return self.folder.spark.read.schema(schema).parquet(*paths)
 
-def _fold_span(commit: int) -> int:
-    """How many commits this one folds together, itself included."""
-    span = 1
-    while commit % (span * FOLD_EVERY) == 0:
-        span *= FOLD_EVERY
-    return span
+
+class SummaryTable(KeyedTable):
+    """A keyed table in which the rows of a key add up instead of replacing each other.
+
+    `totals` gives each other column the aggregate that merges it: `F.sum`, `F.min` or `F.max`.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        totals: Mapping[str, Callable[[str], Column]],
+        partition: Column | None = None,
+    ):
+        super().__init__(spark, path, keys, newest_by=list(totals), partition=partition)
+        self.totals = {**totals, COMMIT: F.max, PRESENT: F.max}
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*[total(name).alias(name) for name, total in self.totals.items()])

@@ -88,3 +88,15 @@ def test_backfill_repairs_a_streamed_archive(spark, tmp_path):
         archive.backfill(frame(spark, "device_messages", history), frame(spark, "whitelist_polls", polls))
         repaired = [("expired", "5", ""), ("prompt", "", "7"), ("late", "", "7")]
         assert_same_rows(archive.read().select("uuid", "temp", "rpm"), repaired)
+
+
+def test_a_message_whose_row_key_changes_leaves_one_row_and_other_days_alone(spark, tmp_path):
+    old = message(-72 * HOUR)
+    rekeyed = message(0, {"device_code": "D9", "temp": "5"}, tags={"device_eam_code": "E1"})
+    archive, polls = WideArchive(spark, tmp_path), [listed(0), listed(0, point="DEVICE_CODE")]
+    archive.backfill(frame(spark, "device_messages", [old, rekeyed]), frame(spark, "whitelist_polls", polls))
+    old_files = archive.read([old["ts_ms"] // (24 * HOUR)]).inputFiles()
+
+    archive.backfill(frame(spark, "device_messages", [rekeyed]), frame(spark, "whitelist_polls", [listed(1)]))
+    assert_same_rows(archive.read().select("uuid", "devicecode"), [(old["uuid"], "D-E1"), (rekeyed["uuid"], "")])
+    assert old_files and {*old_files} < {*archive.read().inputFiles()}

@@ -6,9 +6,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from floorpulse.functions.keys import row_key_day
+from floorpulse.functions.times import DAY_MS
 from floorpulse.storage.folders import Folder
 from floorpulse.storage.scratch import materialized
-from floorpulse.storage.tables import AppendTable, KeyedTable
+from floorpulse.storage.tables import FOLD_EVERY, AppendTable, KeyedTable, SummaryTable
 from tests.compare import assert_same_rows, plan_of
 
 
@@ -72,8 +74,41 @@ def test_commits_are_folded_and_only_own_parts_are_removed(spark, rows, tmp_path
         table.upsert(rows((str(version % 5), version, "")))
     assert_same_rows(table.read().drop("text"), list(expected.items()))
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 4
-    obsolete = [Path(path).name for path in table.obsolete_paths()]
-    assert obsolete[0].endswith("earlier-run") and len(obsolete) == 8
+    obsolete = table.obsolete_paths()
+    assert "earlier-run" in obsolete[0] and len(obsolete) == 1 + FOLD_EVERY
+
+
+def test_folding_one_day_leaves_other_days_untouched_and_a_day_is_read_alone(spark, rows, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["key"], partition=row_key_day("key"))
+    table.upsert(rows((f"A|{DAY_MS}", 0, ""), (f"B|{2 * DAY_MS}", 0, "")))
+    first_day = table.read(partitions=[1]).inputFiles()
+    for version in range(1, FOLD_EVERY):
+        table.upsert(rows((f"{'CA'[version % 2]}|{2 * DAY_MS}", version, "")))
+
+    (folded,) = table.read(partitions=[2]).inputFiles()
+    assert sorted(table.read().inputFiles()) == [*first_day, folded]
+    assert [(row.key[0], row.version) for row in spark.read.parquet(folded).collect()] == [("A", 7), ("B", 0), ("C", 6)]
+    assert "Exchange" not in plan_of(table.read()) and table.read(partitions=[3]).isEmpty()
+
+
+def test_a_partition_that_is_replaced_by_nothing_stays_empty(spark, rows, tmp_path):
+    def reopened():
+        return KeyedTable(spark, tmp_path, ["key"], partition=F.length("key"))
+
+    reopened().upsert(rows(("a", 0, ""), ("bb", 0, ""), ("ccc", 0, "")))
+    table = reopened()
+    table.replace(table.read().limit(0), partitions=[1])
+    for version in (1, 2, 3):
+        table.replace(rows(("bb", version, "")), partitions=[2])
+    assert_same_rows(reopened().read(), [("bb", 3, ""), ("ccc", 0, "")])
+
+
+def test_summaries_add_up_once_through_replays_and_folds(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr("floorpulse.storage.tables.FOLD_EVERY", 2)
+    table = SummaryTable(spark, tmp_path, ["key"], {"version": F.sum, "text": F.max})
+    for label in "112334455":
+        table.upsert(rows(("a", int(label), label), ("a", 10, "")), label)
+    assert_same_rows(table.read(), [("a", 65, "5")])
 
 
 def test_a_folder_does_not_discard_what_it_did_not_write(spark, tmp_path):
