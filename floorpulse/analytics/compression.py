@@ -1,6 +1,15 @@
-"""Thinning of point series within an error bound."""
+"""Thinning of point series within an error bound.
+
+A series is thinned in chunks, so that a long one spreads over tasks. A cut would cost kept samples,
+so the segments next to it stay undecided. They are handed on as *knots*: candidate samples, each
+with the upper and lower hull of the samples dropped since the knot before. A line passes those
+samples closely if it passes their hulls closely, so neighbouring chunks can be joined on their knots
+alone. That repeats on ever longer stretches until a series is whole.
+"""
 
 import math
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +25,13 @@ from floorpulse.storage.scratch import materialized
 ship_with_tasks(__name__)
 
 SAMPLE = [*SERIES, "ts_ms", "point_value"]
+PLACED = [*SAMPLE, "tolerance", "chunk", "last_chunk"]
+KNOT_FIELDS = "is_open boolean, is_fixed boolean, upper array<double>, lower array<double>"
 
-# A chunk with fewer corners than this is quiet, and is outlined by about so many samples.
-QUIET_CORNERS, OUTLINE_SIZE = 8, 32
+JOINED_CHUNKS = 16
+OPEN_SEGMENTS = 4
+KNOTS_PER_CHUNK = 32
+HULL_VERTICES = 32
 
 # Lets a line pass a sample that lies exactly on the bound.
 ROUNDING_SLACK = 5e-7
@@ -27,10 +40,8 @@ ROUNDING_SLACK = 5e-7
 def compress(samples: DataFrame, error_share: float = 0.05, chunk_size: int = 250_000) -> DataFrame:
     """The clean samples to keep so that straight lines between them pass all the others closely.
 
-    A dropped sample is within `error_share` of its series' range of that line. Long series are
-    thinned in chunks of `chunk_size` samples, plus at most the rest of an hour. Each cut costs two
-    samples, which matters only where little else is kept; such quiet chunks are reduced to a short
-    outline instead, and a second pass thins the outlines across the cuts.
+    A dropped sample is within `error_share` of its series' range of that line. A task holds
+    `chunk_size` samples, plus at most the rest of an hour.
     """
     samples = materialized(samples.select(*SAMPLE))
     hour = floor_to("ts_ms", HOUR_MS).alias("hour")
@@ -44,74 +55,109 @@ def compress(samples: DataFrame, error_share: float = 0.05, chunk_size: int = 25
             F.min("point_value").alias("low"),
             F.max("point_value").alias("high"),
         )
-        .select(
-            *SERIES,
-            "hour",
-            F.floor(earlier / chunk_size).alias("chunk"),
-            (value_range * error_share + ROUNDING_SLACK).alias("tolerance"),
-            (F.sum("count").over(series) > chunk_size).alias("is_cut"),
-        )
+        .withColumn("tolerance", value_range * error_share + ROUNDING_SLACK)
+        .withColumn("chunk", F.floor(earlier / chunk_size))
+        .withColumn("last_chunk", F.max("chunk").over(series))
     )
-    sample = samples.schema.toDDL()
-    banded = f"{sample}, floor double, ceiling double, in_outline boolean"
-    chunked = lookup_join(samples.select("*", hour), chunks, [*SERIES, "hour"]).drop("hour")
-    kept = materialized(map_groups(chunked, [*SERIES, "chunk"], ["ts_ms"], _thin_chunk, banded))
-    rejoined = map_groups(kept.where("in_outline"), SERIES, ["ts_ms"], _thin_outline, sample)
-    return kept.where(~F.col("in_outline")).select(*SAMPLE).unionByName(rejoined)
-
-
-def _thin_chunk(chunk: pa.RecordBatch) -> pa.RecordBatch:
-    """A chunk's corners or outline, each sample with the band in which a line may pass it by."""
-    times, values = chunk["ts_ms"].to_numpy(), chunk["point_value"].to_numpy()
-    tolerance, is_cut = chunk["tolerance"][0].as_py(), chunk["is_cut"][0].as_py()
-
-    def errors(vertices) -> np.ndarray:
-        return values - np.interp(times, times[vertices], values[vertices])
-
-    kept = _corners(times, values, values - tolerance, values + tolerance)
-    is_quiet = is_cut and len(kept) < QUIET_CORNERS
-    if is_quiet:
-        # The sample with the median error of a stretch lies in the middle of that stretch's noise.
-        stretches = np.array_split(np.arange(len(times)), min(OUTLINE_SIZE, len(times)))
-        error = errors(kept)
-        outline = np.union1d(kept, [part[np.argsort(error[part])[len(part) // 2]] for part in stretches])
-        if np.abs(errors(outline)).max() <= tolerance:
-            kept = outline
-
-    error = errors(kept)
-    above, below = np.maximum.reduceat(error, kept), np.minimum.reduceat(error, kept)
-    floor = values[kept] + np.maximum(above, np.roll(above, 1)) - tolerance
-    ceiling = values[kept] + np.minimum(below, np.roll(below, 1)) + tolerance
-    in_outline = np.full(len(kept), is_quiet)
-    if not is_quiet:
-        # The ends of a busy chunk join the outline as anchors that no line can pass by.
-        floor[:], in_outline[[0, -1]] = math.inf, is_cut
-    columns = [*chunk.select(SAMPLE).take(kept).columns, floor, ceiling, in_outline]
-    return pa.record_batch(columns, names=[*SAMPLE, "floor", "ceiling", "in_outline"])
-
-
-def _thin_outline(outline: pa.RecordBatch) -> pa.RecordBatch:
-    columns = (outline[name].to_numpy() for name in ("ts_ms", "point_value", "floor", "ceiling"))
-    return outline.select(SAMPLE).take(_corners(*columns))
-
-
-def _corners(
-    times: np.ndarray, values: np.ndarray, floor: np.ndarray, ceiling: np.ndarray
-) -> list[int]:
-    """Stretch each segment for as long as it passes every sample it skips within that one's band."""
-    rows = zip(*(array.astype(float).tolist() for array in (times, values, floor, ceiling)))
-    kept = [0]
-    start_time, start_value = previous = next(rows)[:2]
+    rows = lookup_join(samples.select("*", hour), chunks, [*SERIES, "hour"]).select(*PLACED)
+    schema, kept = f"{rows.schema.toDDL()}, {KNOT_FIELDS}", samples.limit(0)
+    last_chunk = chunks.agg(F.max("last_chunk")).first()[0]
+    while last_chunk:
+        thinned = materialized(map_groups(rows, [*SERIES, "chunk"], ["ts_ms"], _thin, schema))
+        kept = kept.union(thinned.where(~F.col("is_open")).select(*SAMPLE))
+        joined = {name: F.floor(F.col(name) / JOINED_CHUNKS) for name in ("chunk", "last_chunk")}
+        rows, last_chunk = thinned.where("is_open").withColumns(joined), last_chunk // JOINED_CHUNKS
+    return kept.union(map_groups(rows, SERIES, ["ts_ms"], _thin, schema).select(*SAMPLE))
+
+
+def _thin(chunk: pa.RecordBatch) -> pa.RecordBatch:
+    """From the samples or knots of a chunk: its settled corners, and the knots that stay open."""
+    points = np.column_stack([chunk[name].to_numpy() for name in ("ts_ms", "point_value")])
+    tolerance, is_fixed, upper, lower = chunk["tolerance"][0].as_py(), np.zeros(len(chunk), bool), points, points
+    if "upper" in chunk.column_names:
+        is_fixed = chunk["is_fixed"].to_numpy(zero_copy_only=False)
+        upper, lower = (_with_hulls(points, chunk[side]) for side in ("upper", "lower"))
+        corners = _fewest_corners(points, upper - (0, tolerance), lower + (0, tolerance), is_fixed)
+    else:
+        corners = _greedy_corners(points, tolerance)
+
+    is_open = np.full(len(chunk), chunk["last_chunk"][0].as_py() > 0)
+    if settled := corners[OPEN_SEGMENTS:-OPEN_SEGMENTS]:
+        is_open[settled[0] + 1 : settled[-1]], is_fixed[[settled[0], settled[-1]]] = False, True
+    spaced = np.arange(0, len(chunk), math.ceil(len(chunk) / KNOTS_PER_CHUNK))
+    kept = np.union1d(corners, spaced[is_open[spaced]])
+
+    def hulls(outline: np.ndarray, side: int) -> Iterator[np.ndarray | None]:
+        yield None
+        for start, end in pairwise(kept):
+            if is_open[start] and is_open[end]:
+                first, last = np.searchsorted(outline[:, 0], points[[start, end], 0])
+                yield (_upper_hull(outline[first : last + 1] * (1, side)) * (1, side)).ravel()
+            else:
+                yield None
+
+    sides = [pa.array(hulls(outline, side), pa.list_(pa.float64())) for outline, side in ((upper, 1), (lower, -1))]
+    columns = [*chunk.select(PLACED).take(kept).columns, is_open[kept], is_fixed[kept], *sides]
+    return pa.record_batch(columns, names=[*PLACED, "is_open", "is_fixed", "upper", "lower"])
+
+
+def _with_hulls(knots: np.ndarray, hulls: pa.ListArray) -> np.ndarray:
+    points = np.vstack([knots, hulls.flatten().to_numpy().reshape(-1, 2)])
+    return points[points[:, 0].argsort()]
+
+
+def _upper_hull(points: np.ndarray) -> np.ndarray:
+    """A few vertices that lie under a line only if all of the points between the two ends do.
+
+    They are those of the convex hull. If it has too many, the rest are made up for by raising these.
+    """
+    inner = points[1:-1]
+    if len(inner) <= HULL_VERTICES:
+        return inner
+    vertices = [0, len(inner) - 1]
+    while True:
+        excess = inner[:, 1] - np.interp(inner[:, 0], *inner[vertices].T)
+        if len(vertices) == HULL_VERTICES or not excess.max() > 0:
+            return inner[vertices] + (0, excess.max())
+        vertices = sorted([*vertices, excess.argmax()])
+
+
+def _greedy_corners(points: np.ndarray, tolerance: float) -> list[int]:
+    """Stretch each segment for as long as it passes every sample that it skips closely."""
+    rows, kept = iter(points.tolist()), [0]
+    start_time, start_value = previous = next(rows)
     least_slope, greatest_slope = -math.inf, math.inf
-    for before, (time, value, low, high) in enumerate(rows):
+    for before, (time, value) in enumerate(rows):
         run = time - start_time
         if before and not least_slope <= (value - start_value) / run <= greatest_slope:
             kept.append(before)
             start_time, start_value = previous
             run, least_slope, greatest_slope = time - start_time, -math.inf, math.inf
-        if (slope := (low - start_value) / run) > least_slope:
+        if (slope := (value - tolerance - start_value) / run) > least_slope:
             least_slope = slope
-        if (slope := (high - start_value) / run) < greatest_slope:
+        if (slope := (value + tolerance - start_value) / run) < greatest_slope:
             greatest_slope = slope
         previous = time, value
-    return [*kept, len(times) - 1] if len(times) > 1 else kept
+    return [*kept, len(points) - 1] if len(points) > 1 else kept
+
+
+def _fewest_corners(knots: np.ndarray, floor: np.ndarray, ceiling: np.ndarray, is_fixed: np.ndarray) -> list[int]:
+    """The shortest chain of knots whose lines stay between floor and ceiling and skip no fixed knot."""
+
+    def steepest_before_each(start: int, limits: np.ndarray, side: int) -> np.ndarray:
+        run, rise = (limits[limits[:, 0] > knots[start, 0]] - knots[start]).T
+        passed = np.searchsorted(run, knots[start + 1 :, 0] - knots[start, 0])
+        return side * np.maximum.accumulate(np.append(-np.inf, side * rise / run))[passed]
+
+    steps, previous = np.arange(len(knots)), np.arange(len(knots)) - 1
+    for start in range(len(knots) - 1):
+        run, rise = (knots[start + 1 :] - knots[start]).T
+        least, greatest = steepest_before_each(start, floor, 1), steepest_before_each(start, ceiling, -1)
+        skips_fixed = np.cumsum(is_fixed[start:-1]) > is_fixed[start]
+        is_shorter = steps[start + 1 :] > steps[start]
+        ends = start + 1 + np.flatnonzero((least <= rise / run) & (rise / run <= greatest) & ~skips_fixed & is_shorter)
+        steps[ends], previous[ends] = steps[start] + 1, start
+    chain = [len(knots) - 1]
+    while chain[-1] > 0:
+        chain.append(previous[chain[-1]])
+    return chain[::-1]

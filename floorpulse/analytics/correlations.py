@@ -1,109 +1,30 @@
 """Correlations between the points of a device."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floorpulse.functions.times import HOUR_MS, floor_to
-from floorpulse.operators.groups import ship_with_tasks
 from floorpulse.operators.reports import DEVICE
 from floorpulse.operators.samples import POINT
 
-ship_with_tasks(__name__)
-
-BLOCK_MS = 4 * HOUR_MS
-MOMENTS = f"""
-    {DEVICE} string, point_a string, point_b string, pairs long, product double,
-    mean_a double, mean_b double, square_a double, square_b double,
-    low_a double, low_b double, high_a double, high_b double
-"""
-
 
 def point_correlations(samples: DataFrame, min_pairs: int = 10) -> DataFrame:
     """Pearson's coefficient of every two points of a device, over the instants that have both.
 
-    Samples are never paired up. Each block of a device's instants becomes a matrix whose products
-    give the moments of all its points at once, and only those moments are shuffled and merged.
+    Samples pair up only within one instant of one device, so a busy device spreads over all tasks.
+    The pairs flow straight into partial aggregates, and only their moments are shuffled.
     """
-    instants = (
-        samples.withColumn("block", floor_to("ts_ms", BLOCK_MS))
-        .repartition(DEVICE, "block")
-        .sortWithinPartitions(DEVICE, "ts_ms")
-        .select(DEVICE, "ts_ms", POINT, "point_value")
-    )
-    key, pairs = [DEVICE, "point_a", "point_b"], F.col("pairs")
-    whole = Window.partitionBy(*key)
 
-    def offset(side: str) -> Column:
-        mean = F.col(f"mean_{side}")
-        return mean - F.sum(mean * pairs).over(whole) / F.sum(pairs).over(whole)
+    def side(name: str) -> DataFrame:
+        return samples.select(DEVICE, "ts_ms", F.col(POINT).alias(f"point_{name}"), F.col("point_value").alias(name))
 
-    def merged(moment: str, one: str, other: str) -> Column:
-        return F.sum(F.col(moment) + pairs * F.col(f"offset_{one}") * F.col(f"offset_{other}"))
-
-    varies = (F.min("low_a") < F.max("high_a")) & (F.min("low_b") < F.max("high_b"))
-    spread = F.sqrt(merged("square_a", "a", "a")) * F.sqrt(merged("square_b", "b", "b"))
-    ratio = F.try_divide(merged("product", "a", "b"), spread)
+    varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    ratio = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
     correlation = F.when(varies, F.signum(ratio) * F.least(F.abs(ratio), F.lit(1.0)))
     return (
-        instants.mapInArrow(_partition_moments, MOMENTS)
-        .withColumns({"offset_a": offset("a"), "offset_b": offset("b")})
-        .groupBy(*key)
-        .agg(F.sum(pairs).alias("pairs"), correlation.alias("correlation"))
-        .where(pairs >= min_pairs)
+        side("a")
+        .join(side("b"), [DEVICE, "ts_ms"])
+        .where(F.col("point_a") < F.col("point_b"))
+        .groupBy(DEVICE, "point_a", "point_b")
+        .agg(F.count("*").alias("pairs"), correlation.alias("correlation"))
+        .where(F.col("pairs") >= min_pairs)
     )
-
-
-def _partition_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Work through sorted samples a batch at a time, never cutting an instant in two."""
-    held = None
-    for batch in batches:
-        if held is not None:
-            batch = pa.concat_batches([held, batch])
-        same = [pc.equal(batch[name], batch[name][-1]) for name in (DEVICE, "ts_ms")]
-        cut = len(batch) - pc.and_(*same).true_count
-        yield from _batch_moments(batch[:cut])
-        held = batch[cut:]
-    if held is not None:
-        yield from _batch_moments(held)
-
-
-def _batch_moments(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    ends = pc.run_end_encode(batch[DEVICE]).run_ends.to_pylist()
-    if ends:
-        yield pa.concat_batches([_moments(batch[a:b]) for a, b in zip([0, *ends], ends)])
-
-
-def _moments(device: pa.RecordBatch) -> pa.RecordBatch:
-    """In each matrix, entry [i, j] describes point i over the instants that also have point j."""
-    points = pc.unique(device[POINT]).sort()
-    instants, row = np.unique(device["ts_ms"].to_numpy(), return_inverse=True)
-    values = np.full((len(instants), len(points)), np.nan)
-    values[row, pc.index_in(device[POINT], points).to_numpy()] = device["point_value"].to_numpy()
-
-    present = ~np.isnan(values)
-    weights, origin = present.astype(float), np.nanmean(values, axis=0)
-    centred = np.where(present, values - origin, 0.0)
-    count, total = weights.T @ weights, centred.T @ weights
-    mean = total / np.maximum(count, 1)
-    square = (centred**2).T @ weights - total * mean
-    product = centred.T @ centred - total * mean.T
-    low = np.column_stack([np.fmin.reduce(values[rows]) for rows in present.T])
-    high = np.column_stack([np.fmax.reduce(values[rows]) for rows in present.T])
-
-    a, b = np.nonzero(np.triu(count, 1))
-    columns = {
-        DEVICE: pa.repeat(device[DEVICE][0], len(a)),
-        "point_a": points.take(a),
-        "point_b": points.take(b),
-        "pairs": count[a, b].astype(np.int64),
-        "product": product[a, b],
-    }
-    sided = {"mean": mean + origin[:, None], "square": square, "low": low, "high": high}
-    for name, matrix in sided.items():
-        columns |= {f"{name}_a": matrix[a, b], f"{name}_b": matrix[b, a]}
-    return pa.record_batch(columns)

@@ -15,7 +15,7 @@ from floorpulse.plans.feeds.queries import approx_active_series
 from floorpulse.plans.inputs import read_samples
 from floorpulse.plans.points import queries
 from floorpulse.sources.files import read_table
-from tests.compare import assert_same_rows, rows_of, shared_view
+from tests.compare import assert_same_rows, plan_of, rows_of, shared_view
 from tests.rows import MINUTE, T0, at, load
 
 SAMPLE = "device_eam_code string, collection_point_code string, ts_ms long, point_value double"
@@ -112,6 +112,12 @@ def test_correlations_survive_large_offsets_and_tiny_batches(spark, settings):
     assert_same_rows(result, list(plain_correlations(plain)))
 
 
+def test_ten_thousand_codes_that_never_meet_give_no_pair(spark):
+    lonely = [("E1", f"P{number}", T0 + number, 1.0) for number in range(10_000)]
+    result = point_correlations(spark.createDataFrame(lonely, SAMPLE), min_pairs=1)
+    assert not result.collect() and "Arrow" not in plan_of(result)
+
+
 def test_compression(spark, data_dir):
     kept = rows_of(queries.point_compression(spark, str(data_dir)))
     assert_thinned_well(kept, shared_view("samples", data_dir))
@@ -125,6 +131,20 @@ def test_compression_in_chunks_is_as_good_as_in_one_piece(spark, shape):
     assert_thinned_well(rows_of(compress(spark.createDataFrame(samples, SAMPLE), chunk_size=200)), samples)
 
 
+@pytest.mark.parametrize("chunks_per_bend", [0.9, 1.5, 40])
+def test_compression_with_segments_about_as_long_as_a_chunk(spark, chunks_per_bend):
+    steps = np.arange(12_000)
+    samples = made_series(np.abs(steps / (240 * chunks_per_bend) % 2 - 1) + 0.01 * (steps % 2))
+    assert_thinned_well(rows_of(compress(spark.createDataFrame(samples, SAMPLE), chunk_size=240)), samples)
+
+
+def test_a_million_samples_along_a_ramp_need_only_its_ends(spark):
+    size = 1_008_000
+    value = f"id / {size} + if(hash(id) > 0, 0.02D, -0.02D)"
+    ramp = spark.range(size).selectExpr("'E1'", "'TEMP'", f"{T0} + id * 1000", value)
+    assert compress(ramp.toDF(*[column.split()[0] for column in SAMPLE.split(",")])).count() == 2
+
+
 def test_quantiles_are_within_their_rank_error(spark, data_dir):
     series = defaultdict(list)
     for row in load(data_dir, "point_readings").to_pylist():
