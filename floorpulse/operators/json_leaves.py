@@ -5,6 +5,8 @@ numbers, so each message is walked by a small Arrow-batched helper. No shuffle i
 """
 
 import json
+import re
+from collections.abc import Collection
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,17 +16,28 @@ from floorpulse.operators.groups import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# Objects are read as tuples of members and numbers as bytes, which keeps order and spelling.
+AS_WRITTEN = {"object_pairs_hook": tuple, "parse_int": str.encode, "parse_float": str.encode}
 
-def json_leaves(text: Column | str) -> Column:
+STRING_OR_BRACKET = re.compile(r'("(?:[^"\\]|\\.)*+"?|[][{}])', re.DOTALL)
+
+
+def json_leaves(text: Column | str, names: Collection[str] | None = None) -> Column:
     """A map from bare leaf name to text; null unless the text is an object or starts a list of them.
 
     Non-empty objects are descended, also where a string holds one or an array starts with one;
     the rest of such an array is ignored. Null leaves are left out, and of equally named leaves the
-    last wins. Numbers stay as written and other arrays become compact JSON.
+    last wins. Numbers stay as written and other arrays become compact JSON. Given `names`, only
+    those leaves are returned.
     """
-    flatten = F.arrow_udf(_flatten_texts, "map<string,string>")
+
+    def flatten(texts: pa.Array) -> pa.Array:
+        decoder = json.JSONDecoder(**AS_WRITTEN, parse_constant=int)
+        leaves = [_leaves(text, decoder, names) for text in texts.to_pylist()]
+        return pa.array(leaves, pa.map_(pa.string(), pa.string()))
+
     # Keeps the optimizer from copying the call into every filter on its result.
-    return flatten.asNondeterministic()(F.try_validate_utf8(text))
+    return F.arrow_udf(flatten, "map<string,string>").asNondeterministic()(F.try_validate_utf8(text))
 
 
 def flatten_json(messages: DataFrame, column: str = "body") -> DataFrame:
@@ -34,16 +47,9 @@ def flatten_json(messages: DataFrame, column: str = "body") -> DataFrame:
     return parsed.select(*others, F.explode(column).alias("leaf_name", "leaf_text"))
 
 
-def _flatten_texts(texts: pa.Array) -> pa.Array:
-    # Objects are read as tuples of members and numbers as bytes, which keeps order and spelling.
-    decoder = json.JSONDecoder(
-        object_pairs_hook=tuple, parse_int=str.encode, parse_float=str.encode, parse_constant=int
-    )
-    leaves = [_leaves(text, decoder) for text in texts.to_pylist()]
-    return pa.array(leaves, pa.map_(pa.string(), pa.string()))
-
-
-def _leaves(text: str | None, decoder: json.JSONDecoder) -> dict[bytes, bytes] | None:
+def _leaves(
+    text: str | None, decoder: json.JSONDecoder, names: Collection[str] | None
+) -> dict[bytes, bytes] | None:
     document = _parse(text or "", decoder)
     if isinstance(document, list) and document:
         document = document[0]
@@ -60,7 +66,7 @@ def _leaves(text: str | None, decoder: json.JSONDecoder) -> dict[bytes, bytes] |
             inner = value[0]
         if isinstance(inner, tuple) and inner:
             pending.extend(reversed(inner))
-        elif value is not None:
+        elif value is not None and (names is None or name in names):
             leaf = value if isinstance(value, str) else _compact(value)
             leaves[name.encode(errors="replace")] = leaf.encode(errors="replace")
     return leaves
@@ -70,7 +76,34 @@ def _parse(text: str, decoder: json.JSONDecoder):
     """The parsed text, None if it is not JSON. NaN and Infinity are not, and fail in `int`."""
     try:
         return decoder.decode(text)
-    except (ValueError, RecursionError):
+    except ValueError:
+        return None
+    except RecursionError:
+        return _parse_inside_out(text)
+
+
+def _parse_inside_out(text: str):
+    """Like `_parse`, at any depth: each container is read alone, with NaN in place of those inside."""
+    inner: list = []
+    decoder = json.JSONDecoder(**AS_WRITTEN, parse_constant=lambda _: inner.pop())
+    unclosed: list[tuple[list[str], list]] = [([], [])]
+
+    def close():
+        pieces, values = unclosed.pop()
+        inner[:] = reversed(values)
+        return decoder.decode("".join(pieces))
+
+    try:
+        for piece in STRING_OR_BRACKET.split(text):
+            if piece in ("[", "{"):
+                unclosed.append(([], []))
+            unclosed[-1][0].append(piece)
+            if piece in ("]", "}"):
+                value = close()
+                unclosed[-1][0].append(" NaN ")
+                unclosed[-1][1].append(value)
+        return close()
+    except (ValueError, IndexError):
         return None
 
 

@@ -1,7 +1,7 @@
 """Parquet tables read whole, as streams or in increments."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +24,10 @@ def read_table(
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: StructType, options: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Stream the Parquet files that land in a folder, oldest first, or a single file."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True).options(**options or {})
     if Folder(spark, path).is_file():
         # The file source takes folders and patterns only, so name the file by a pattern.
         path = re.sub(r"([^/]+)$", r"{\1}", path)

@@ -12,8 +12,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
+from floorpulse.storage.scratch import cached
 from floorpulse.storage.tables import Sink
 
 log = logging.getLogger(__name__)
@@ -53,7 +54,8 @@ class Database:
 class Poller:
     """Copies the full result of a query into a table of polls, from which the jobs take rules.
 
-    The query's columns are matched to `schema` by name, ignoring case, and cast to its types.
+    The query's columns are matched to `schema` by name, ignoring case, and cast to its types. A
+    cell that cannot be cast becomes null and is counted in a warning; the rest of the poll stands.
     """
 
     database: Database
@@ -67,8 +69,12 @@ class Poller:
         stamps = {"polled_at": F.lit(at), "row_id": F.monotonically_increasing_id()}
         try:
             rows = self.database.query(spark, self.sql).withColumns(stamps)
-            typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema]
-            self.polls.append(rows.select(*typed), at.strftime("poll-%Y%m%dT%H%M%S%f"))
+            typed = {f.name: F.col(f.name).try_cast(f.dataType).alias(f.name) for f in self.schema}
+            with cached(rows):
+                lost = sum(F.count(name) - F.count(value) for name, value in typed.items())
+                if bad_cells := rows.agg(lost).first()[0]:
+                    log.warning("%d cells of the poll at %s do not fit their type", bad_cells, at)
+                self.polls.append(rows.select(*typed.values()), at.strftime("poll-%Y%m%dT%H%M%S%f"))
         except (PySparkException, Py4JJavaError):
             log.exception("the poll at %s failed and is skipped", at)
             return False
@@ -87,7 +93,7 @@ class JdbcTable:
 
     Executors load a staging table in parallel. One transaction then copies it and notes the label
     in `ledger`, an existing table whose primary key is the text column `batch_label`. `columns`
-    renames columns that the table spells differently.
+    renames columns that the table spells differently. Maps, arrays and records arrive as JSON text.
     """
 
     database: Database
@@ -98,6 +104,8 @@ class JdbcTable:
 
     def append(self, rows: DataFrame, label: str) -> None:
         spark, entry = rows.sparkSession, f"{self.table}/{label}".replace("'", "''")
+        nested = [f.name for f in rows.schema if isinstance(f.dataType, MapType | ArrayType | StructType)]
+        rows = rows.withColumns({name: F.to_json(name) for name in nested})
         rows = rows.withColumnsRenamed(dict(self.columns))
         names, staging = ", ".join(rows.columns), f"staged_{uuid.uuid4().hex[:20]}"
         with self.database.transaction(spark) as statement:

@@ -1,89 +1,66 @@
 """Kafka topics as feeds and sinks. Needs the spark-sql-kafka package on the class path."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DataType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, StructType
 
-from floorpulse.operators.flatten import leaf_columns
-from floorpulse.sources.avro import decode_avro
-
-ENVELOPE = ("msg_id", "arrived_at")
-PARTITION_BITS = 16
-
-# What senders call the fields that the feeds name differently.
-SENDER_NAMES = {"ts_ms": "timestamp", "point_value": "value"}
+from floorpulse.sources.payloads import decode_payloads
+from floorpulse.sources.schemas import LOG_POSITION
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic with its brokers and further client properties, such as `security.protocol`."""
+    """A topic with its brokers and further client properties, such as `security.protocol`.
+
+    `options` are those of Spark's own source, such as `startingOffsets` (by default "latest"),
+    `maxOffsetsPerTrigger`, `minPartitions` and `failOnDataLoss`.
+    """
 
     servers: str
     topic: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def client_options(self) -> dict[str, str]:
         client = {**self.properties, "bootstrap.servers": self.servers}
         return {f"kafka.{name}": value for name, value in client.items()}
 
+    def source_options(self) -> dict[str, str]:
+        return {**self.client_options(), "subscribe": self.topic, **self.options}
+
     def stream(
-        self,
-        spark: SparkSession,
-        schema: StructType,
-        encoding: str = "avro",
-        wire_type: DataType | None = None,
-        start: str = "latest",
+        self, spark: SparkSession, schema: StructType, encoding: str = "avro", wire_type: DataType | None = None
     ) -> DataFrame:
         """The topic as a feed of `schema`, for use as a job's source; see `decode_messages`."""
-        reader = spark.readStream.format("kafka").options(**self.client_options())
-        records = reader.option("subscribe", self.topic).option("startingOffsets", start).load()
+        records = spark.readStream.format("kafka").options(**self.source_options()).load()
         return decode_messages(records, schema, encoding, wire_type)
 
     def append(self, rows: DataFrame, label: str) -> None:
-        """Publish the `value` column without a key. Kafka is at-least-once: a replay resends."""
-        writer = rows.select("value").write.format("kafka").options(**self.client_options())
+        """Publish the `value` column, or else each row as JSON, without a key.
+
+        Kafka is at-least-once: a replay resends.
+        """
+        value = F.col("value") if "value" in rows.columns else F.to_json(F.struct("*")).alias("value")
+        writer = rows.select(value).write.format("kafka").options(**self.client_options())
         writer.option("topic", self.topic).save()
 
 
 def decode_messages(
     records: DataFrame, schema: StructType, encoding: str = "avro", wire_type: DataType | None = None
 ) -> DataFrame:
-    """Turn Kafka records into the rows of a feed. A value that cannot be decoded gives nulls.
+    """Turn Kafka records into the rows of a feed; see `decode_payloads`.
 
-    `msg_id` grows with the offset and `arrived_at` is the record's timestamp. The feed's other
-    columns make up the value: raw bytes or text, or else an array or record in "avro" or "json".
-    If senders lay their values out differently, `wire_type` says how.
+    `arrived_at` is the record's timestamp, so the topic should have the brokers set it
+    (`message.timestamp.type=LogAppendTime`). Offsets of different partitions have no common order,
+    so `msg_id` is a decimal whose digits are that time, then the partition, then the offset.
     """
-    fields = [column for column in schema if column.name not in ENVELOPE]
-    kind = StructType(fields) if len(fields) > 1 else fields[0].dataType
-    if isinstance(kind, BinaryType | StringType):
-        content = F.col("value").cast(kind)
-    elif encoding == "avro":
-        content = decode_avro("value", wire_type or kind)
-    elif encoding == "json":
-        content = F.from_json(F.col("value").cast("string"), wire_type or kind)
-    else:
-        raise ValueError(f"unknown encoding {encoding!r}")
-    decoded = records.select(
-        (F.shiftleft("offset", PARTITION_BITS) + F.col("partition")).alias("msg_id"),
+    digits = F.format_string("%d%06d%019d", F.unix_millis("timestamp"), "partition", "offset")
+    payloads = records.select(
+        digits.cast(LOG_POSITION).alias("msg_id"),
         F.col("timestamp").alias("arrived_at"),
-        content.alias("content"),
+        F.col("value").alias("payload"),
     )
-    if len(fields) == 1:
-        return decoded.withColumnRenamed("content", fields[0].name)
-    return decoded.select(*ENVELOPE, *_feed_columns(F.col("content"), wire_type or kind, fields))
-
-
-def _feed_columns(record: Column, layout: StructType, fields: list[StructField]) -> Iterator[Column]:
-    """Find a feed's columns in a sender's record: leaves by bare name, maps from records or maps."""
-    leaves = leaf_columns(layout, record)
-    for wanted in fields:
-        name, kind = wanted.name, wanted.dataType
-        if isinstance(kind, MapType) and layout[name].dataType != kind:
-            yield F.from_json(F.to_json(record[name]), kind).alias(name)
-        else:
-            leaf = leaves.get(name, leaves.get(SENDER_NAMES.get(name), F.lit(None)))
-            yield leaf.try_cast(kind).alias(name)
+    return decode_payloads(payloads, schema, encoding, wire_type)

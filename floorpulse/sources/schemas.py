@@ -19,6 +19,15 @@ from pyspark.sql.types import (
 
 TEXT, INT, LONG, DOUBLE = StringType(), IntegerType(), LongType(), DoubleType()
 
+# The columns with which every feed begins, and one that a source may add for values it cannot decode.
+ENVELOPE, UNDECODED = ["msg_id", "arrived_at"], "undecoded"
+
+# The type of `msg_id` where it has to hold a time, a partition and an offset.
+LOG_POSITION = DecimalType(38, 0)
+
+# In a field's metadata: on the wire it is an Avro union, of which this branch is null.
+NULL_BRANCH = "avro_null_branch"
+
 
 def record(**fields: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in fields.items()])
@@ -28,6 +37,16 @@ def _all(kind: DataType, names: str) -> dict[str, DataType]:
     return dict.fromkeys(names.split(), kind)
 
 
+def with_optional_leaves(kind: DataType) -> DataType:
+    """The same type, with every primitive field marked as the Avro union ["null", T]."""
+    if isinstance(kind, ArrayType):
+        return ArrayType(with_optional_leaves(kind.elementType))
+    if not isinstance(kind, StructType):
+        return kind
+    marks = [None if isinstance(f.dataType, StructType | ArrayType) else {NULL_BRANCH: 0} for f in kind]
+    return StructType([StructField(f.name, with_optional_leaves(f.dataType), True, m) for f, m in zip(kind, marks)])
+
+
 def _feed(**fields: DataType) -> StructType:
     return record(msg_id=LONG, arrived_at=TimestampType(), **fields)
 
@@ -61,13 +80,15 @@ REPORT = record(
     ),
 )
 
+MESSAGE_TAGS = record(
+    **_all(TEXT, "plant_code proline_code op_code device_code device_eam_code machinetype_code")
+)
+
 # The tags and points of a device message that the wide archive keeps by default.
 ARCHIVED_MESSAGE = record(
     uuid=TEXT,
     timestamp=LONG,
-    tags=record(
-        **_all(TEXT, "plant_code proline_code op_code device_code device_eam_code machinetype_code")
-    ),
+    tags=MESSAGE_TAGS,
     metrics=record(
         status=record(machinestatus=TEXT, userstatus=TEXT),
         output=record(production=TEXT),
@@ -76,8 +97,36 @@ ARCHIVED_MESSAGE = record(
     ),
 )
 
+# How senders lay out single device messages and point readings in Avro, unless told otherwise.
+SENT_MESSAGE = with_optional_leaves(
+    record(
+        uuid=TEXT,
+        timestamp=LONG,
+        tags=MESSAGE_TAGS,
+        metrics=record(
+            status=record(machinestatus=INT, userstatus=INT),
+            output=record(production=INT),
+            energy=record(activeEnergy=TEXT),
+            process=record(**_all(TEXT, "temp Vibration oil_pressure rpm")),
+            cabinet=record(note=TEXT),
+        ),
+    )
+)
+SENT_POINT = with_optional_leaves(
+    record(
+        uuid=TEXT,
+        timestamp=LONG,
+        tags=record(device_eam_code=TEXT, machinetype_code=TEXT),
+        metrics=record(
+            points=ArrayType(
+                record(collection_point_code=TEXT, collection_point_set=TEXT, value=DOUBLE, unit=TEXT)
+            )
+        ),
+    )
+)
+
 TELEMETRY_BATCHES = _feed(batch=ArrayType(REPORT))
-AVRO_BATCHES = _feed(payload=BinaryType())
+AVRO_PAYLOADS = _feed(payload=BinaryType())
 JSON_MESSAGES = _feed(body=TEXT)
 DEVICE_MESSAGES = _feed(
     uuid=TEXT, ts_ms=LONG, tags=MapType(TEXT, TEXT), metrics=MapType(TEXT, MapType(TEXT, TEXT))
@@ -113,7 +162,9 @@ NAMED_RULE_POLLS = record(
 
 TABLES = {
     "telemetry_batches": TELEMETRY_BATCHES,
-    "avro_batches": AVRO_BATCHES,
+    "avro_batches": AVRO_PAYLOADS,
+    "avro_messages": AVRO_PAYLOADS,
+    "avro_points": AVRO_PAYLOADS,
     "json_messages": JSON_MESSAGES,
     "device_messages": DEVICE_MESSAGES,
     "point_readings": POINT_READINGS,
@@ -168,5 +219,5 @@ def _differences(actual: DataType, declared: DataType, path: tuple[str, ...]) ->
                 yield f"{'.'.join(inner)} is missing"
     elif isinstance(actual, ArrayType) and isinstance(declared, ArrayType):
         yield from _differences(actual.elementType, declared.elementType, path)
-    elif actual.simpleString() != declared.simpleString():
+    elif actual.simpleString() != declared.simpleString() and (path, actual) != (("msg_id",), LOG_POSITION):
         yield f"{'.'.join(path)} is {actual.simpleString()}, not {declared.simpleString()}"

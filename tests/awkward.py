@@ -73,7 +73,11 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "alarm_rule_polls": [_alarm_rule(dice) for _ in range(90)],
         "named_rule_polls": [_named_rule(dice) for _ in range(250)],
         "hash_polls": _hashes(dice),
+        "avro_messages": [_sent(dice, rows.sent_message) for _ in range(300)],
+        "avro_points": [_sent(dice, rows.sent_point, dice.sample([99.0, 0.0, *ODD_NUMBERS], 2)) for _ in range(300)],
     }
+    for message in tables["json_messages"]:
+        message["arrived_at"] = rows.at(dice.instant(10 * SECOND, 9))
     for table in tables.values():
         dice.shuffle(table)
     return tables
@@ -153,6 +157,12 @@ def _payload(dice: _Dice) -> dict:
     return rows.arrival(dice.randrange(HOUR), payload=dice.mostly(whole, broken, 0.3))
 
 
+def _sent(dice: _Dice, encode, *content) -> dict:
+    ms = dice.instant(10 * SECOND, 9)
+    whole = encode(ms, *content, dice.device(), timestamp=dice.mostly(T0 + ms, ODD_TIMES))
+    return rows.arrival(dice.arrival(ms), payload=dice.mostly(whole, [None, b"", whole[:-1], whole + b"\0"], 0.1))
+
+
 def _message(dice: _Dice) -> dict:
     ms = dice.instant(10 * SECOND, 9)
     names = ["temp", "Temp", "rpm", "activeEnergy", "active_energy", "op_code", "UU_ID", "湿度"]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from floorpulse.sources.schemas import METER, REPORT_TAGS, TABLES
+from floorpulse.sources.schemas import METER, NULL_BRANCH, REPORT_TAGS, SENT_MESSAGE, SENT_POINT, TABLES
 
 # 2024-03-10 00:00:00 UTC, a day on which American clocks change.
 T0 = 1_710_028_800_000
@@ -104,7 +104,7 @@ def avro(value, kind: T.DataType, block: int | None = None) -> bytes:
     """Encode a value; with `block`, arrays are written in sized blocks of that many items."""
     match kind:
         case T.StructType():
-            return b"".join(avro(value[field.name], field.dataType, block) for field in kind)
+            return b"".join(_avro_field(value.get(field.name), field, block) for field in kind)
         case T.ArrayType():
             items = [avro(item, kind.elementType, block) for item in value]
             if block is None:
@@ -119,6 +119,24 @@ def avro(value, kind: T.DataType, block: int | None = None) -> bytes:
     return _zigzag(value)
 
 
+def sent_message(ms: int, device="E1", **fields) -> bytes:
+    points = {"status": {"machinestatus": 1}, "process": {"temp": "5", "rpm": "7"}}
+    metrics = dict.fromkeys(SENT_MESSAGE["metrics"].dataType.names, {}) | points
+    return avro(message(ms, device=device, timestamp=T0 + ms, metrics=metrics) | fields, SENT_MESSAGE)
+
+
+def sent_point(ms: int, values: list[float | None], device="E1", **fields) -> bytes:
+    points = [{"collection_point_code": "TEMP", "collection_point_set": "1", "value": value} for value in values]
+    return avro(message(ms, device=device, timestamp=T0 + ms, metrics={"points": points}) | fields, SENT_POINT)
+
+
+def _avro_field(value, field: T.StructField, block: int | None) -> bytes:
+    if NULL_BRANCH not in field.metadata:
+        return avro(value, field.dataType, block)
+    null = field.metadata[NULL_BRANCH]
+    return _zigzag(null) if value is None else _zigzag(1 - null) + avro(value, field.dataType, block)
+
+
 def _zigzag(number: int) -> bytes:
     raw, encoded = 2 * number if number >= 0 else -2 * number - 1, bytearray()
     while raw > 127:

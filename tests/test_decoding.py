@@ -109,6 +109,16 @@ def test_hostile_json_never_fails_a_task(spark):
     assert leaves == [{"a": deep}, None, {"a": "?"}, None]
 
 
+def test_json_of_any_depth_gives_its_leaves(spark):
+    def nested(core):
+        return '{"a": [' * 6000 + core + ', 1]}' * 6000
+
+    cores = ['{"leaf": "]}\\"", "list": [1.0, {}]}', '{"leaf": NaN}', '{"leaf": [] []}', '{"leaf": 1]', '{"leaf": "1}']
+    texts = spark.createDataFrame([(nested(core),) for core in cores], "body string")
+    leaves = [row[0] for row in texts.select(json_leaves("body")).collect()]
+    assert leaves == [{"leaf": ']}"', "list": "[1.0,{}]"}, None, None, None, None]
+
+
 def test_flatten_json(spark, data_dir):
     messages = rows.load(data_dir, "json_messages").to_pylist()
     expected = [(m["msg_id"], *leaf) for m in messages for leaf in plain_leaves(m["body"]).items()]
@@ -189,23 +199,32 @@ def test_avro_schemas_become_spark_types():
         wire_type_of('["null", "string"]')
 
 
+def test_optional_avro_fields_decode_with_null_in_either_branch(spark):
+    fields = [{"name": "a", "type": ["null", "double"]}, {"name": "b", "type": ["int", "null"]}]
+    kind = wire_type_of(json.dumps({"type": "record", "name": "r", "fields": fields}))
+    payloads = spark.createDataFrame([(b"\0\0\x0e",), (b"\2" + bytes(8) + b"\2",), (b"\4\2",)], "payload binary")
+    assert [row[0] for row in payloads.select(decode_avro("payload", kind)).collect()] == [(None, 7), (0.0, None), None]
+
+
 def test_kafka_records_become_feed_rows(spark):
     batch, when = [rows.report(0)], rows.at(5)
     records = spark.createDataFrame([(rows.avro(batch, BATCH), 3, 2, when), (b"?", 0, 3, when)], KAFKA_RECORD)
     feed = decode_messages(records, TELEMETRY_BATCHES)
     require_schema(feed.schema, TELEMETRY_BATCHES)
-    assert_same_rows(feed, [(131075, when, batch), (196608, when, None)])
+    undecoded = {"payload": b"?", "reason": "bad_avro"}
+    ids = [(rows.T0 + 5) * 10**25 + partition * 10**19 + offset for partition, offset in ((3, 2), (0, 3))]
+    assert_same_rows(feed, [(ids[0], when, batch, None), (ids[1], when, None, undecoded)])
 
     body = b'{"uuid":"u","ts_ms":7,"metrics":{"g":{"temp":5.5}}}'
-    records = spark.createDataFrame([(body, 0, 0, when)], KAFKA_RECORD)
-    message = decode_messages(records, DEVICE_MESSAGES, "json")
-    assert message.drop("msg_id", "arrived_at").first() == ("u", 7, None, {"g": {"temp": "5.5"}})
+    records = spark.createDataFrame([(body, 0, 0, when), (body[:-1], 0, 1, when)], KAFKA_RECORD)
+    message, cut = decode_messages(records, DEVICE_MESSAGES, "json").drop("msg_id", "arrived_at").collect()
+    assert message == ("u", 7, None, {"g": {"temp": "5.5"}}, None) and cut.undecoded.reason == "bad_json"
 
 
 def test_records_in_a_senders_own_layout_become_feed_rows(spark):
     def decoded(value, layout, feed):
         records = spark.createDataFrame([(rows.avro(value, layout), 0, 0, rows.at(0))], KAFKA_RECORD)
-        return decode_messages(records, feed, wire_type=layout).drop("msg_id", "arrived_at").first()
+        return decode_messages(records, feed, wire_type=layout).drop("msg_id", "arrived_at", "undecoded").first()
 
     point = record(collection_point_code=TEXT, collection_point_set=INT, value=TEXT)
     layout = record(timestamp=LONG, tags=record(device_eam_code=TEXT), metrics=record(point=point))
@@ -225,6 +244,12 @@ def test_kafka_client_properties_are_passed_through():
     }
 
 
+def test_kafka_source_options_are_passed_through_without_a_prefix():
+    options = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": "1000", "minPartitions": "64"}
+    given = KafkaTopic("broker.example:9092", "points", options=options).source_options()
+    assert given == {"kafka.bootstrap.servers": "broker.example:9092", "subscribe": "points", **options}
+
+
 def test_schema_checks_name_every_difference():
     with pytest.raises(ValueError, match="arrived_at is missing; batch.uuid is missing"):
         require_schema(narrowed(TELEMETRY_BATCHES, {"msg_id", "timestamp"}), TELEMETRY_BATCHES)
