@@ -51,9 +51,11 @@ def lookback(alarms: DataFrame, samples: DataFrame, span_ms: int = 5 * MINUTE_MS
     a range join would pair every alarm with every sample near it.
     """
     value, alarm_ms, block = F.col("point_value"), F.col("alarm_ms"), floor_to("ts_ms", span_ms)
-    values = samples.withColumnRenamed(DEVICE, "keycode").withColumn("block", block)
     both_ends = F.explode(F.array(alarm_ms - span_ms, alarm_ms))
     ends = alarms.withColumnRenamed("ts_ms", "alarm_ms").withColumn("ts_ms", both_ends)
+    values = samples.withColumnRenamed(DEVICE, "keycode").withColumn("block", block)
+    alarm_blocks = ends.select("keycode", block.alias("block")).distinct()
+    values = lookup_join(values, alarm_blocks, ["keycode", "block"], "left_semi")
     points = values.select("keycode", "block", POINT).distinct()
     probes = lookup_join(ends.withColumn("block", block), points, ["keycode", "block"])
 

@@ -112,7 +112,8 @@ def delay_profile(readings: DataFrame) -> DataFrame:
         )
     )
     histogram = timed.groupBy(DEVICE, delay).count()
-    ranked = Timeline([DEVICE], at="delay_ms").preceding(histogram, shorter=(F.sum, count))
+    by_delay = Timeline([DEVICE], at="delay_ms", slice_width=2 * SECOND_MS)
+    ranked = by_delay.preceding(histogram, shorter=(F.sum, count))
 
     def percentile(percent: int) -> Column:
         reached = (F.zeroifnull("shorter") + count) * 100 >= F.col("readings") * percent

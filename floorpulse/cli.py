@@ -5,7 +5,9 @@ import dataclasses
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +23,7 @@ from floorpulse.sources.avro import wire_type_of
 from floorpulse.sources.jdbc import POLL_SECONDS, Database, JdbcTable, Poller
 from floorpulse.sources.kafka import KafkaTopic
 from floorpulse.sources.schemas import TABLES
-from floorpulse.storage.tables import AppendTable, Sink
+from floorpulse.storage.tables import AppendTable, KeyedSink, Sink
 from floorpulse.streaming import alarms, archive, devices, points, readings, rule_state, windows
 from floorpulse.streaming.job import Source
 
@@ -32,9 +34,11 @@ JOBS = {
     "point-archive": points.PointArchiveJob,
     "dedup": points.DedupJob,
     "archive": archive.ArchiveJob,
+    "avro-archive": archive.AvroArchiveJob,
     "fan-out": archive.FanOutJob,
     "late-messages": archive.LateMessageJob,
     "alarms": alarms.AlarmJob,
+    "raw-alarms": alarms.RawAlarmJob,
     "named-rules": alarms.NamedRuleJob,
     "sustained-alarms": alarms.SustainedAlarmJob,
     "mute": alarms.MuteJob,
@@ -70,8 +74,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _stream(spark, job, every=None, kafka=None, encoding="avro", value_schema=None, **options) -> None:
     if kafka:
-        topic = KafkaTopic(kafka["bootstrap.servers"], options["source"], kafka)
-        options["source"] = topic.stream(spark, TABLES[job.feed], encoding, value_schema)
+        topic = partial(
+            KafkaTopic, kafka["bootstrap.servers"], properties=kafka, options=options.pop("source_options", {})
+        )
+        options["source"] = topic(options["source"]).stream(spark, TABLES[job.feed], encoding, value_schema)
+        if "json_source" in options:
+            options["json_source"] = topic(options["json_source"]).stream(spark, TABLES["json_messages"])
     if every:
         job(spark, **options).start(every).awaitTermination()
     else:
@@ -124,6 +132,12 @@ def _json_file(path: str) -> dict:
     return json.loads(Path(path).read_text())
 
 
+def _instant(text: str) -> datetime:
+    """An ISO 8601 time, in UTC unless it names a zone."""
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def _avro_schema_file(path: str) -> DataType:
     return wire_type_of(Path(path).read_text())
 
@@ -196,6 +210,9 @@ def _add_job_arguments(parser: argparse.ArgumentParser, job: type) -> None:
         int | None: (int, "N"),
         Column | str | None: (str, "SQL"),
         Sink | None: (_sink_file, "SINK.json"),
+        Sink | KeyedSink | None: (_sink_file, "SINK.json"),
+        Mapping[str, str]: (json.loads, "JSON"),
+        datetime | None: (_instant, "TIME"),
         DataType: (_avro_schema_file, "SCHEMA.avsc"),
         StructType: (_avro_schema_file, "SCHEMA.avsc"),
     }

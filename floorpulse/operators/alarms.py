@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import StructType, TimestampType
 
 from floorpulse.functions.times import (
     HOUR_MS,
@@ -34,10 +34,13 @@ ALARM = record(
     alarm_level=TEXT,
     current_value=DOUBLE,
 )
+ALARM_OF_FEED = StructType([*record(feed=TEXT), *ALARM])
 RULE_TEXTS = ["alarm_system", "alarm_id", "alarm_id_name", "alarm_level"]
 
 
-def raise_alarms(matched: DataFrame, condition: Column | str | None = None) -> DataFrame:
+def raise_alarms(
+    matched: DataFrame, condition: Column | str | None = None, layout: StructType = ALARM
+) -> DataFrame:
     """One alarm per matched reading that meets `condition`, by default its rule's upper limit."""
     fields = {
         "rule_rowkey": F.col("point_id"),
@@ -48,16 +51,16 @@ def raise_alarms(matched: DataFrame, condition: Column | str | None = None) -> D
         **{name: or_blank(name) for name in RULE_TEXTS},
     }
     alarming = matched.where(exceeds() if condition is None else condition)
-    return alarming.withColumns(fields).select(*ALARM.names)
+    return alarming.withColumns(fields).select(*layout.names)
 
 
 def to_alarm_texts(alarms: DataFrame) -> DataFrame:
     """Each alarm as JSON text in the column `value`."""
-    return alarms.select(F.to_json(F.struct(*ALARM.names), {"timeZone": "UTC"}).alias("value"))
+    return alarms.select(F.to_json(F.struct("*"), {"timeZone": "UTC"}).alias("value"))
 
 
-def from_alarm_texts(texts: DataFrame, column: str = "value") -> DataFrame:
-    return texts.select(F.from_json(column, ALARM).alias("alarm")).select("alarm.*")
+def from_alarm_texts(texts: DataFrame, column: str = "value", layout: StructType = ALARM) -> DataFrame:
+    return texts.select(F.from_json(column, layout).alias("alarm")).select("alarm.*")
 
 
 def clean_alarms(records: DataFrame) -> DataFrame:

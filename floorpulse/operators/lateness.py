@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from floorpulse.functions.times import DAY_MS, MINUTE_US, SECOND_MS, floor_to
 from floorpulse.operators.joins import lookup_join
 from floorpulse.operators.messages import WINDOW_MS
+from floorpulse.operators.ranking import evenly_sliced
 from floorpulse.operators.timeline import Timeline
 
 ALLOWANCE_MS = 10 * SECOND_MS
@@ -43,8 +44,14 @@ class HighMark:
         if top is None:
             return self
         before = ahead.where(F.col("arrival") < top.arrival).agg(F.max(ts_ms)).first()[0]
-        carried = self.latest_ms if top.arrival > self.since_us else self.settled_ms
-        return HighMark(before or carried, top.ts_ms, top.arrival)
+        return self.raised(top.ts_ms, top.arrival, before)
+
+    def raised(self, latest_ms: int | None, since_us: int | None, before_ms: int | None) -> "HighMark":
+        """The mark after messages that reached `latest_ms` at `since_us`, and `before_ms` until then."""
+        if latest_ms is None or latest_ms <= self.latest_ms:
+            return self
+        carried = self.latest_ms if since_us > self.since_us else self.settled_ms
+        return HighMark(max(before_ms or 0, carried), latest_ms, since_us)
 
 
 @dataclass(frozen=True)
@@ -73,20 +80,25 @@ class Lateness:
         )
         newest_first = Timeline([], at="age", slice_width=DAY_MS)
         return newest_first.preceding(windows, by_newer=(F.min, "closed_at")).select(
-            "window_ms", F.least("closed_at", "by_newer").alias("closed_at")
+            "window_ms",
+            F.least("closed_at", "by_newer").alias("closed_at"),
+            (F.col("closed_at") < F.col("by_newer")).alias("before_newer"),
         )
 
     def flag(self, messages: DataFrame, closings: DataFrame) -> DataFrame:
         """Add the flag `late`, which is null for messages without a window."""
         closed_here = F.coalesce(F.col("closed_at") < F.col("arrived_at"), F.lit(False))
         late = closed_here | (self.earlier.at_arrival() >= self.closing_mark())
-        joined = lookup_join(messages, closings, ["window_ms"], "left")
+        joined = lookup_join(messages, closings.drop("before_newer"), ["window_ms"], "left")
         return joined.withColumn("late", late).drop("closed_at")
 
-    def mark_after(self, closings: DataFrame) -> HighMark:
-        """The least high mark that keeps these windows closed."""
-        closers = closings.dropna().withColumnRenamed("closed_at", "arrived_at")
-        return self.earlier.advanced(closers.withColumn("ts_ms", self.closing_mark()))
+    def reach(self) -> list[Column]:
+        """Aggregates of `closings` that `HighMark.raised` turns into the least mark to keep them closed."""
+        return [
+            F.max(F.when(F.col("closed_at").isNotNull(), self.closing_mark())).alias("latest_ms"),
+            F.max(F.unix_micros("closed_at")).alias("since_us"),
+            F.max(F.when(F.col("before_newer"), self.closing_mark())).alias("before_ms"),
+        ]
 
     def closing_mark(self) -> Column:
         """The high mark at which a row's window closes."""
@@ -103,7 +115,8 @@ class Lateness:
             F.unix_micros("arrived_at").alias("arrival_us"),
         )
         # Rows of one instant precede each other by window, so none can close another's window.
-        as_received = Timeline([], "arrival_us", ties=["window_ms"], slice_width=MINUTE_US)
+        by_minute = Timeline([], "arrival_us", ties=["window_ms"], slice_width=MINUTE_US)
+        arrivals, as_received = evenly_sliced(arrivals, by_minute)
         overrun = F.greatest("mark", self.earlier.at_arrival()) - F.col("window_ms") - self.window_ms
         return as_received.preceding(arrivals, mark=(F.max, "ts_ms")).select(
             "arrived_at", "window_ms", "messages", F.when(overrun >= 0, overrun).alias("overrun_ms")

@@ -47,10 +47,12 @@ def assign_windows(messages: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame
     return messages.where(is_event_time("ts_ms")).withColumn("window_ms", window_of(window_ms))
 
 
-def reorder_in_windows(messages: DataFrame, **other_orders: Sequence[str]) -> DataFrame:
+def reorder_in_windows(
+    messages: DataFrame, sizes: Sequence[int] | None = None, **other_orders: Sequence[str]
+) -> DataFrame:
     """Number each device's messages per window: as `seq` in event order, and in any other orders."""
     keyed = messages.withColumns({DEVICE: tag(DEVICE), "window_start": F.timestamp_millis("window_ms")})
-    return with_row_numbers(keyed, [DEVICE, "window_ms"], seq=EVENT_ORDER, **other_orders)
+    return with_row_numbers(keyed, [DEVICE, "window_ms"], sizes, seq=EVENT_ORDER, **other_orders)
 
 
 def listed_points(polls: DataFrame) -> DataFrame:
@@ -67,15 +69,16 @@ def device_whitelist(polls: DataFrame) -> DataFrame:
 
     Repeats are folded first, so a list has one entry per point name of one device.
     """
+    return per_device(listed_points(polls))
+
+
+def per_device(points: DataFrame) -> DataFrame:
+    """The `device_whitelist` of `listed_points`."""
     entry = F.when(F.col("point").isNotNull(), F.struct("point", "point_listed_at"))
-    return (
-        listed_points(polls)
-        .groupBy(DEVICE)
-        .agg(
-            F.min("point_listed_at").alias("listed_at"),
-            F.max("point_listed_at").alias("complete_at"),
-            F.collect_list(entry).alias("listed"),
-        )
+    return points.groupBy(DEVICE).agg(
+        F.min("point_listed_at").alias("listed_at"),
+        F.max("point_listed_at").alias("complete_at"),
+        F.collect_list(entry).alias("listed"),
     )
 
 

@@ -6,7 +6,7 @@ takes a sampling pass and a checkpoint, so groups are first checked for whether
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorpulse.functions.times import floor_to
@@ -34,9 +34,20 @@ def with_rank(rows: DataFrame, order: Sequence[ColumnOrName], weight: str) -> Da
     )
 
 
-def with_row_numbers(rows: DataFrame, keys: Sequence[str], **orders: Sequence[str]) -> DataFrame:
-    """Number the rows of each group from 1, in one column for each of the total `orders`."""
-    if not _has_crowded_group(rows, keys):
+def group_sizes(keys: Sequence[ColumnOrName]) -> Column:
+    """An aggregate, fit for `observe`: about how many rows the largest group has, and how many all have."""
+    commonest = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(1))
+    return F.array(F.zeroifnull(F.array_max(commonest["count"])), F.count("*"))
+
+
+def with_row_numbers(
+    rows: DataFrame, keys: Sequence[str], sizes: Sequence[int] | None = None, **orders: Sequence[str]
+) -> DataFrame:
+    """Number the rows of each group from 1, in one column for each of the total `orders`.
+
+    A caller who already has the `group_sizes` saves a pass over the rows.
+    """
+    if not _has_crowded_group(rows, keys, sizes):
         group = Window.partitionBy(*keys)
         numbers = {name: F.row_number().over(group.orderBy(*order)) for name, order in orders.items()}
         return rows.withColumns(numbers)
@@ -57,9 +68,9 @@ def evenly_sliced(rows: DataFrame, timeline: Timeline) -> tuple[DataFrame, Timel
     return rows, timeline
 
 
-def _has_crowded_group(rows: DataFrame, keys: Sequence[ColumnOrName]) -> bool:
+def _has_crowded_group(rows: DataFrame, keys: Sequence[ColumnOrName], sizes: Sequence[int] | None = None) -> bool:
     """Whether one group alone is more than a task's fair share of the rows."""
-    largest, total = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).fillna(0).first()
+    largest, total = sizes or rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).fillna(0).first()
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return largest > max(SMALL_GROUP, total / tasks)
 

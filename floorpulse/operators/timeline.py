@@ -94,11 +94,11 @@ class Timeline:
             earlier = window.rowsBetween(Window.unboundedPreceding, -1)
             return {name: fold(name).over(earlier) for name, (fold, _) in folds.items()}
 
-        seeds = (
-            sliced.groupBy(*self.keys, SLICE)
-            .agg(*[self._total(fold, name).alias(name) for name, (fold, _) in folds.items()])
-            .withColumns(over_earlier(Window.partitionBy(*self.keys).orderBy(SLICE)))
-        )
+        totals = [self._total(fold, name).alias(name) for name, (fold, _) in folds.items()]
+        seeds = sliced.groupBy(*self.keys, SLICE).agg(*totals)
+        # The seeds of a single series meet in one task anyway, which takes no second shuffle.
+        seeds = seeds if self.keys else seeds.coalesce(1)
+        seeds = seeds.withColumns(over_earlier(Window.partitionBy(*self.keys).orderBy(SLICE)))
         # A seed has no position, which sorts it first in its slice.
         return (
             sliced.unionByName(seeds, allowMissingColumns=True)

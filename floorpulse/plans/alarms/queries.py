@@ -12,6 +12,7 @@ from floorpulse.streaming.alarms import (
     AlarmPeriodJob,
     MuteJob,
     NamedRuleJob,
+    RawAlarmJob,
     SustainedAlarmJob,
 )
 
@@ -22,6 +23,12 @@ def alarm_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return from_alarm_texts(job.outbound.read())
 
 
+def raw_alarm_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alarms on the outbound feed after streaming raw Avro and JSON point messages."""
+    job = replay(RawAlarmJob, spark, data_dir, json_source="json_messages", rule_polls="alarm_rule_polls")
+    return from_alarm_texts(job.outbound.read(), layout=job.layout)
+
+
 def named_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every streamed reading that passed a limit of a named rule."""
     return replay(NamedRuleJob, spark, data_dir, rule_polls="named_rule_polls").hits.read()

@@ -9,7 +9,7 @@ from floorpulse.operators import messages, wide_rows
 from floorpulse.operators.reports import DEVICE
 from floorpulse.plans.inputs import replay
 from floorpulse.sources.files import read_table
-from floorpulse.streaming.archive import ArchiveJob, FanOutJob, LateMessageJob
+from floorpulse.streaming.archive import ArchiveJob, AvroArchiveJob, FanOutJob, LateMessageJob
 from floorpulse.streaming.points import PointArchiveJob
 
 
@@ -18,6 +18,11 @@ def archive_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(ArchiveJob, spark, data_dir, whitelist_polls="whitelist_polls").archive.read()
 
 
+def avro_archive_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide archive after decoding Avro device messages and streaming them through the whitelist."""
+    return replay(AvroArchiveJob, spark, data_dir, whitelist_polls="whitelist_polls").archive.read()
+
+
 def standard_record_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of the three outputs of ordered, whitelisted standard records holds."""
     job = replay(FanOutJob, spark, data_dir, whitelist_polls="whitelist_polls")

@@ -1,14 +1,17 @@
 """Streaming alarms: raising them from rules that change while running, and routing them."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from floorpulse.functions.times import MINUTE_US
+from floorpulse.functions.times import DAY_MS, MINUTE_US
 from floorpulse.functions.values import is_finite
 from floorpulse.operators import rules
 from floorpulse.operators.alarms import (
+    ALARM,
+    ALARM_OF_FEED,
     ALARM_PERIOD_MS,
     mute_versions,
     raise_alarms,
@@ -19,9 +22,11 @@ from floorpulse.operators.alarms import (
 from floorpulse.operators.ranking import evenly_sliced
 from floorpulse.operators.samples import SERIES
 from floorpulse.operators.timeline import Timeline
+from floorpulse.sources.payloads import decode_payloads, json_readings, undecoded
+from floorpulse.sources.schemas import JSON_MESSAGES, POINT_READINGS, SENT_POINT, UNDECODED
 from floorpulse.storage.scratch import cached
 from floorpulse.storage.tables import KeyedTable, Sink
-from floorpulse.streaming.job import Batch, StreamJob, set_aside
+from floorpulse.streaming.job import Batch, Source, StreamJob, set_aside
 from floorpulse.streaming.state import PolledLookup, SeenKeys
 
 
@@ -45,6 +50,7 @@ class AlarmJob(StreamJob):
     log: Sink | None = None
 
     feed = "point_readings"
+    layout = ALARM
 
     def __post_init__(self):
         self.outbound = self.outbound or self.append_table("outbound")
@@ -55,7 +61,8 @@ class AlarmJob(StreamJob):
         return stream.where(rules.is_watched())
 
     def deliver(self, rows: DataFrame, batch: Batch) -> None:
-        alarms = raise_alarms(rules.match_rules(rows, self._rules.periods(batch)), self.condition)
+        matched = rules.match_rules(rows, self._rules.periods(batch))
+        alarms = raise_alarms(matched, self.condition, self.layout)
         now = F.current_timestamp() if self.clock is None else self.clock
         with cached(to_alarm_texts(alarms)) as texts:
             self.outbound.append(texts, batch.label)
@@ -63,6 +70,30 @@ class AlarmJob(StreamJob):
             self.log.append(entries, batch.label)
 
 
+@dataclass(kw_only=True)
+class RawAlarmJob(AlarmJob):
+    """Decode Avro and JSON point messages, match them to alarm rules and send the alarms on.
+
+    `source` holds Avro payloads of `wire_type`, and `json_source` JSON bodies of any shape. Each
+    alarm names its `feed`, "avro" or "json". What cannot be decoded goes to `quarantine`.
+    """
+
+    json_source: Source
+    wire_type: DataType = field(default_factory=lambda: SENT_POINT)
+
+    feed = "avro_points"
+    layout = ALARM_OF_FEED
+
+    def input(self) -> DataFrame:
+        from_avro = decode_payloads(super().input(), POINT_READINGS, "avro", self.wire_type)
+        from_json = json_readings(self.open(self.json_source, JSON_MESSAGES)).withColumn(
+            UNDECODED, undecoded(~F.col("is_object"), "body", "json")
+        )
+        return from_avro.select(F.lit("avro").alias("feed"), "*").union(
+            from_json.select(F.lit("json"), *from_avro.columns)
+        )
+
+
 @dataclass(kw_only=True)
 class NamedRuleJob(StreamJob):
     """Append to `hits` every passing of a lower or upper limit of a point's named rules."""
@@ -143,25 +174,27 @@ class SustainedAlarmJob(StreamJob):
 class MuteJob(StreamJob):
     """Route controller alarms to `delivered` or `muted` by the mute hashes of their devices.
 
-    Each `msg_id` is routed once, so a feed that replays alarms changes nothing.
+    Each `msg_id` is routed once, so a feed that replays up to `memory_ms` of alarms changes nothing.
     """
 
     hash_polls: str
+    memory_ms: int = 400 * DAY_MS
 
     feed = "alarm_records"
 
     def __post_init__(self):
         self.delivered = self.append_table("delivered")
         self.muted = self.append_table("muted")
-        self._routed = SeenKeys(self, "routed", ["msg_id"])
+        self._routed = SeenKeys(self, "routed", ["arrival_ms", "msg_id"], self.memory_ms)
         self._mutes = PolledLookup(self, "hash_polls", self.hash_polls, ["keycode"], mute_versions)
 
     def deliver(self, rows: DataFrame, batch: Batch) -> None:
-        alarms = self._routed.unseen(rows.distinct())
+        arrival = {"arrival_ms": F.unix_millis("arrived_at")}
+        alarms = self._routed.unseen(rows.distinct().withColumns(arrival)).drop(*arrival)
         with cached(with_muting(alarms, self._mutes.periods(batch))) as routed:
             self.delivered.append(routed.where(~F.col("muted")), batch.label)
             self.muted.append(routed.where("muted"), batch.label)
-            self._routed.remember(routed, batch)
+            self._routed.remember(routed.withColumns(arrival), batch)
 
 
 @dataclass(kw_only=True)

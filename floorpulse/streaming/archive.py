@@ -3,28 +3,39 @@
 These jobs expect their source to deliver messages in order of `arrived_at`.
 """
 
+import uuid
 from abc import abstractmethod
+from collections.abc import Collection
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from floorpulse.functions.keys import PREFIX_DIGITS
+from floorpulse.functions.times import epoch_day
 from floorpulse.incremental.archive import WideArchive
+from floorpulse.operators.dedupe import latest_per_key
 from floorpulse.operators.lateness import ALLOWANCE_MS, HighMark, Lateness
 from floorpulse.operators.messages import (
     WINDOW_MS,
     apply_whitelist,
     assign_windows,
-    device_whitelist,
+    listed_points,
+    per_device,
     reorder_in_windows,
     standardize,
+    tag,
     window_of,
 )
-from floorpulse.sources.schemas import ARCHIVED_MESSAGE
-from floorpulse.storage.scratch import cached
-from floorpulse.storage.tables import KeyedTable
+from floorpulse.operators.ranking import group_sizes
+from floorpulse.operators.reports import DEVICE
+from floorpulse.sources.payloads import decode_payloads
+from floorpulse.sources.schemas import ARCHIVED_MESSAGE, DEVICE_MESSAGES, SENT_MESSAGE
+from floorpulse.storage.folders import Folder
+from floorpulse.storage.scratch import briefly_materialized, cached
+from floorpulse.storage.tables import KeyedSink, Sink
 from floorpulse.streaming.job import Batch, StreamJob
 from floorpulse.streaming.state import BatchNotes, PolledLookup
 
@@ -58,9 +69,8 @@ class LateMessageJob(_WindowedMessageJob):
 
     def deliver(self, rows: DataFrame, batch: Batch) -> None:
         lateness = self._lateness(batch)
-        with cached(rows):
-            self.late.append(lateness.late_messages(rows), batch.label)
-            self._marks.put(batch, asdict(lateness.earlier.advanced(rows)))
+        self.late.append(lateness.late_messages(rows), batch.label)
+        self._marks.put(batch, asdict(lateness.earlier.advanced(rows)))
 
 
 @dataclass(kw_only=True)
@@ -70,81 +80,138 @@ class _OrderedRecordJob(_WindowedMessageJob):
     Records are emitted at once. While their window is open they are also kept back and emitted
     again with each batch, so that `seq` takes in stragglers; `closed` marks the final version.
     The outputs are thus complete after any batch, and a feed that ends needs no flush.
+
+    `relational` and `compute` are the caller's outputs for the records. One that can `upsert` by
+    `msg_id` gets every version. One that can only `append`, such as a `JdbcTable` or a `KafkaTopic`,
+    gets each record once, in its first version.
     """
 
     whitelist_polls: str
+    relational: Sink | KeyedSink | None = None
+    compute: Sink | KeyedSink | None = None
 
     def __post_init__(self):
         super().__post_init__()
         self.counts = self.append_table("counts")
-        self._open_windows = KeyedTable(self.spark, self.state_path("open_windows"), ["msg_id"])
+        given = {"relational": self.relational, "compute": self.compute}
+        self.outputs = {name: output for name, output in given.items() if output is not None}
+        self._open_windows = Folder(self.spark, self.state_path("open_windows/messages"))
+        self._open_names = BatchNotes(self, "open_windows/names")
         self._whitelist = PolledLookup(
             self,
             "whitelist_polls",
             self.whitelist_polls,
-            keys=["equipment", "unique_id"],
-            versions=lambda polls: polls.distinct(),
+            keys=[DEVICE, "point"],
+            versions=lambda polls: listed_points(polls).withColumnRenamed("point_listed_at", "polled_at"),
         )
 
     @abstractmethod
     def emit(self, records: DataFrame, batch: Batch) -> None:
-        """Upsert standard records into the job's outputs."""
+        """Write standard records, of which those of this batch are marked `is_new`."""
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.withColumn("window_ms", window_of(self.window_ms))
 
     def deliver(self, rows: DataFrame, batch: Batch) -> None:
-        lateness, late = self._lateness(batch), F.col("late")
-        with cached(rows), cached(lateness.closings(rows)) as closings:
-            mark = lateness.mark_after(closings)
+        lateness, reach = self._lateness(batch), Observation()
+        with briefly_materialized(lateness.closings(rows).observe(reach, *lateness.reach())) as closings:
+            mark = lateness.earlier.raised(**reach.get)
             self._marks.put(batch, asdict(mark))
-            flagged = lateness.flag(rows, closings)
-            counts = flagged.agg(
-                F.count("*").alias("messages"),
-                F.count_if(late.isNull()).alias("invalid"),
-                F.count_if(late).alias("late"),
-            )
-            self.counts.append(counts, batch.label)
-            is_closed = lateness.closing_mark() <= mark.settled_ms
-            self._release(flagged.where(~late).drop("late"), is_closed, batch)
-
-    def _release(self, messages: DataFrame, is_closed: Column, batch: Batch) -> None:
-        if self._open_windows.exists():
-            messages = messages.unionByName(self._open_windows.read())
-        entries = self._whitelist.periods(batch).withColumnRenamed("valid_from", "polled_at")
-        records = standardize(reorder_in_windows(messages)).withColumn("closed", is_closed)
-        self.emit(apply_whitelist(records, device_whitelist(entries)), batch)
-        self._open_windows.replace(messages.where(~is_closed), batch.label)
+            messages = self._with_kept_back(lateness.flag(rows, closings), batch)
+            messages = messages.withColumn("closed", lateness.closing_mark() <= mark.settled_ms)
+            sizes = self._keep_back_and_count(messages, batch)
+            ordered = reorder_in_windows(messages.where(~F.col("late")).drop("late"), sizes)
+            points = self._whitelist.periods(batch).withColumnRenamed("valid_from", "point_listed_at")
+            self.emit(apply_whitelist(standardize(ordered), per_device(points)), batch)
+
+    def _with_kept_back(self, messages: DataFrame, batch: Batch) -> DataFrame:
+        new, name = messages.withColumn("is_new", F.lit(True)), self._open_names.before(batch)
+        if name is None:
+            return new
+        kept_back = messages.sparkSession.read.schema(messages.schema).parquet(self._open_windows / name)
+        return new.unionByName(kept_back.withColumn("is_new", F.lit(False)))
+
+    def _keep_back_and_count(self, messages: DataFrame, batch: Batch) -> list[int]:
+        """Store the messages of open windows. The same pass counts the batch and finds its `group_sizes`."""
+        late, seen, name = F.col("late"), Observation(), uuid.uuid4().hex
+        counted = {"messages": F.col("is_new"), "invalid": late.isNull(), "late": late}
+        observed = messages.observe(
+            seen,
+            *[F.count_if(condition).alias(count) for count, condition in counted.items()],
+            group_sizes([tag(DEVICE), "window_ms"]).alias("sizes"),
+        )
+        self._open_windows.publish(name, observed.where(~late & ~F.col("closed")))
+        self._open_names.put(batch, name)
+        for stale in {*self._open_windows.names()} - {self._open_names.before(batch), self._open_names.of(batch)}:
+            self._open_windows.discard(stale)
+        counts = [F.lit(seen.get[count]).cast("long").alias(count) for count in counted]
+        self.counts.append(self.spark.range(1, numPartitions=1).select(*counts), batch.label)
+        return seen.get["sizes"]
+
+
+def _fan_out(records: DataFrame, outputs: Collection[Sink | KeyedSink], batch: Batch) -> None:
+    shown = records.drop("names", "values", "window_ms")
+    for output in outputs:
+        if isinstance(output, KeyedSink):
+            output.upsert(shown.drop("is_new"), batch.label)
+        else:
+            output.append(shown.where("is_new").drop("is_new"), batch.label)
 
 
 @dataclass(kw_only=True)
 class ArchiveJob(_OrderedRecordJob):
-    """Upsert on-time messages of whitelisted devices into `archive`, in the wide `layout`."""
+    """Upsert on-time messages of whitelisted devices into `archive`, in the wide `layout`.
+
+    Given `wide_rows`, any sink that upserts by `rowkey`, the rows go there instead.
+    """
 
     layout: StructType = field(default_factory=lambda: ARCHIVED_MESSAGE)
     prefix_digits: int = PREFIX_DIGITS
+    wide_rows: KeyedSink | None = None
 
     def __post_init__(self):
         super().__post_init__()
-        self.archive = WideArchive(
-            self.spark, f"{self.target}/archive", self.layout, self.prefix_digits
-        )
+        self.archive = WideArchive(self.spark, f"{self.target}/archive", self.layout, self.prefix_digits)
 
     def emit(self, records: DataFrame, batch: Batch) -> None:
-        self.archive.upsert(records, batch.label)
+        with cached(records) if self.outputs else nullcontext():
+            if self.wide_rows is None:
+                self.archive.upsert(records, batch.label)
+            else:
+                winners = latest_per_key(self.archive.widen(records), ["rowkey"], ["msg_id"])
+                self.wide_rows.upsert(winners, batch.label)
+            _fan_out(records, self.outputs.values(), batch)
+
+
+@dataclass(kw_only=True)
+class AvroArchiveJob(ArchiveJob):
+    """Decode Avro device messages and archive them; undecodable payloads go to `quarantine`.
+
+    `layout` is the payloads' schema, from which the wide columns follow as well.
+    """
+
+    layout: StructType = field(default_factory=lambda: SENT_MESSAGE)
+
+    feed = "avro_messages"
+
+    def input(self) -> DataFrame:
+        return decode_payloads(super().input(), DEVICE_MESSAGES, "avro", self.layout)
 
 
 @dataclass(kw_only=True)
 class FanOutJob(_OrderedRecordJob):
-    """Deliver the same ordered, whitelisted standard records to several `outputs`."""
+    """Deliver the same ordered, whitelisted standard records to several `outputs`.
+
+    Each of the `names` for which the caller gives no output is a keyed Parquet table.
+    """
 
     names: tuple[str, ...] = ("archive", "relational", "compute")
 
     def __post_init__(self):
         super().__post_init__()
-        self.outputs = {name: self.keyed_table(name, ["msg_id"]) for name in self.names}
+        tables = {name: self.keyed_table(name, ["msg_id"], partition=epoch_day("ts_ms")) for name in self.names}
+        self.outputs = tables | self.outputs
 
     def emit(self, records: DataFrame, batch: Batch) -> None:
-        with cached(records.drop("names", "values", "window_ms")) as delivered:
-            for output in self.outputs.values():
-                output.upsert(delivered, batch.label)
+        with cached(records.drop("names", "values")) as delivered:
+            _fan_out(delivered, self.outputs.values(), batch)

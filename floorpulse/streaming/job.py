@@ -1,26 +1,26 @@
 """What all streaming jobs share: a source, a target, saved progress and labelled batches."""
 
-import logging
 import threading
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import KW_ONLY, dataclass
+from dataclasses import KW_ONLY, dataclass, field
+from datetime import datetime
+from functools import cached_property
 from typing import ClassVar, NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from floorpulse.session import temporary_settings
 from floorpulse.sources.files import stream_files
-from floorpulse.sources.schemas import TABLES, require_schema
+from floorpulse.sources.schemas import ENVELOPE, TABLES, UNDECODED, require_schema
 from floorpulse.storage.folders import Folder
+from floorpulse.storage.scratch import cached
 from floorpulse.storage.tables import AppendTable, KeyedTable, Sink
 
-log = logging.getLogger(__name__)
-
 Source = str | DataFrame
 
 _STARTING = threading.Lock()
@@ -40,6 +40,10 @@ class StreamJob(ABC):
     `source` is a folder in which Parquet files land, or any streaming DataFrame with the feed's
     columns. Outputs go below `target`; offsets and carried state go below `progress`. A failed
     write fails the job, and the next start repeats that batch.
+
+    `source_options` go to Spark's file source, `maxBytesPerTrigger` for instance, and rows that
+    arrived before `arrived_from` are passed over. Rows that a source marks as `undecoded` go to
+    `quarantine` with their bytes and the reason.
     """
 
     spark: SparkSession
@@ -48,9 +52,10 @@ class StreamJob(ABC):
     progress: str
     _: KW_ONLY
     files_per_batch: int | None = None
+    source_options: Mapping[str, str] = field(default_factory=dict)
+    arrived_from: datetime | None = None
 
     feed: ClassVar[str]
-    output_mode: ClassVar[str] = "append"
     # Lets adaptive execution coalesce and split the partitions of cached batches too.
     settings: ClassVar[Mapping[str, str]] = {
         "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"
@@ -60,6 +65,14 @@ class StreamJob(ABC):
         """The columns to read; by default all that the feed declares."""
         return TABLES[self.feed]
 
+    @cached_property
+    def quarantine(self) -> AppendTable:
+        return self.append_table("quarantine")
+
+    def input(self) -> DataFrame:
+        """The stream that `transform` starts from."""
+        return self.open(self.source, self.schema())
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the plan. Only filters and projections made here reach the scan."""
         return stream
@@ -73,15 +86,17 @@ class StreamJob(ABC):
         progress = Folder(self.spark, self.progress)
         progress.write_json("stream.json", uuid.uuid4().hex[:12])
         stream_id = progress.read_json("stream.json")
+        stream = self.input()
+        is_decoded = UNDECODED in stream.columns
 
         def deliver(rows: DataFrame, number: int) -> None:
-            self.deliver(rows, Batch(number, f"{stream_id}-{number:09d}"))
+            batch = Batch(number, f"{stream_id}-{number:09d}")
+            (self._deliver_decoded if is_decoded else self.deliver)(rows, batch)
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
-            self.transform(self.open(self.source, self.schema()))
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", progress / "checkpoint")
+            (stream if is_decoded else self.transform(stream))
+            .writeStream.option("checkpointLocation", progress / "checkpoint")
             .trigger(**trigger)
             .foreachBatch(deliver)
         )
@@ -96,26 +111,36 @@ class StreamJob(ABC):
             query.awaitTermination()
         finally:
             query.stop()
-        states = [state for progress in query.recentProgress for state in progress.stateOperators]
-        if dropped := sum(state.numRowsDroppedByWatermark for state in states):
-            log.warning("%s is out of arrival order: %d updates came too late", self.source, dropped)
         return self
 
     def open(self, source: Source, schema: StructType) -> DataFrame:
         if isinstance(source, DataFrame):
             require_schema(source.schema, schema)
-            return source.to(schema)
-        return stream_files(self.spark, str(source), schema, self.files_per_batch)
+            as_given = [column for column in source.schema if column.name in ("msg_id", UNDECODED)]
+            stream = source.to(StructType([*{column.name: column for column in (*schema, *as_given)}.values()]))
+        else:
+            limit = {"maxFilesPerTrigger": str(self.files_per_batch)} if self.files_per_batch else {}
+            stream = stream_files(self.spark, str(source), schema, {**limit, **self.source_options})
+        return stream.where(F.col("arrived_at") >= self.arrived_from) if self.arrived_from else stream
 
     def append_table(self, name: str) -> AppendTable:
         return AppendTable(self.spark, f"{self.target}/{name}")
 
-    def keyed_table(self, name: str, keys: Sequence[str], newest_by: Sequence[str] = ()) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.target}/{name}", keys, newest_by)
+    def keyed_table(
+        self, name: str, keys: Sequence[str], newest_by: Sequence[str] = (), partition: Column | None = None
+    ) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.target}/{name}", keys, newest_by, partition)
 
     def state_path(self, name: str) -> str:
         return f"{self.progress}/{name}"
 
+    def _deliver_decoded(self, rows: DataFrame, batch: Batch) -> None:
+        """Quarantine first, since `transform` may drop any row. The cache saves decoding again."""
+        is_sound = F.col(UNDECODED).isNull()
+        with cached(rows):
+            self.quarantine.append(rows.where(~is_sound).select(*ENVELOPE, f"{UNDECODED}.*"), batch.label)
+            self.deliver(self.transform(rows.where(is_sound).drop(UNDECODED)), batch)
+
 
 def set_aside(
     rows: DataFrame, batch: Batch, rejects: Sink, accept: Callable[[DataFrame], None]

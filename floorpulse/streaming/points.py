@@ -5,19 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floorpulse.functions.keys import PREFIX_DIGITS, row_key
-from floorpulse.functions.times import DAY_MS, HOUR_MS, is_event_time, is_timely, parse_epoch
-from floorpulse.functions.values import (
-    JSON_NUMBER,
-    first_match,
-    is_filled,
-    is_finite,
-    parse_number,
-)
+from floorpulse.functions.keys import PREFIX_DIGITS, row_key, row_key_day
+from floorpulse.functions.times import DAY_MS, HOUR_MS, is_event_time, is_timely
+from floorpulse.functions.values import first_match, is_filled, is_finite
 from floorpulse.operators.dedupe import earliest_per_key
-from floorpulse.operators.json_leaves import json_leaves
 from floorpulse.operators.reports import DEVICE
 from floorpulse.operators.samples import POINT, SERIES
+from floorpulse.sources.payloads import json_readings
 from floorpulse.storage.scratch import cached
 from floorpulse.streaming.job import Batch, StreamJob, set_aside
 from floorpulse.streaming.state import SeenKeys
@@ -31,29 +25,20 @@ class JsonPointJob(StreamJob):
 
     def __post_init__(self):
         self.points = self.append_table("points")
-        self.quarantine = self.append_table("quarantine")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        leaves = F.col("leaves")
-        fields = {
-            "uuid": leaves["uuid"],
-            "ts_ms": parse_epoch(leaves["timestamp"]),
-            **{name: leaves[name] for name in [*SERIES, "collection_point_set"]},
-            "point_value": parse_number(leaves["value"], JSON_NUMBER),
-        }
         problems = {
-            "not_an_object": leaves.isNull(),
+            "not_an_object": ~F.col("is_object"),
             "no_device": ~is_filled(DEVICE),
             "no_point": ~is_filled(POINT),
             "bad_time": F.col("ts_ms").isNull(),
             "bad_value": ~is_finite("point_value"),
         }
         return (
-            stream.withColumn("leaves", json_leaves("body"))
-            .withColumns(fields)
+            json_readings(stream)
             .withColumn("reason", first_match(problems))
             .withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
-            .drop("leaves")
+            .drop("is_object")
         )
 
     def deliver(self, rows: DataFrame, batch: Batch) -> None:
@@ -73,7 +58,7 @@ class PointArchiveJob(StreamJob):
     feed = "point_readings"
 
     def __post_init__(self):
-        self.archive = self.keyed_table("archive", ["rowkey"], newest_by=["msg_id"])
+        self.archive = self.keyed_table("archive", ["rowkey"], ["msg_id"], row_key_day("rowkey"))
         self.rejects = self.append_table("rejects")
 
     def transform(self, stream: DataFrame) -> DataFrame:

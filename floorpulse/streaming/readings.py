@@ -59,12 +59,11 @@ class AvroReadingsJob(StreamJob):
     def __post_init__(self):
         self.readings = self.readings or self.append_table("readings")
         self.rejects = self.append_table("rejects")
-        self.quarantine = self.append_table("quarantine")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        decoded = stream.withColumn("batch", decode_avro("payload", self.wire_type))
-        decoded = decoded.withColumn("payload", F.when(F.col("batch").isNull(), F.col("payload")))
-        return decoded.to(narrowed(decoded.schema, {*stream.columns, "timestamp", *READING_LEAVES}))
+        wanted = narrowed(self.wire_type, {"timestamp", *READING_LEAVES})
+        decoded = stream.withColumn("batch", decode_avro("payload", self.wire_type, wanted))
+        return decoded.withColumn("payload", F.when(F.col("batch").isNull(), F.col("payload")))
 
     def deliver(self, rows: DataFrame, batch: Batch) -> None:
         def accept(sound: DataFrame) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from floorpulse.functions.keys import whitelist_key
+from floorpulse.functions.times import DAY_MS
 from floorpulse.operators.rules import POLL_ORDER, keyed_rule_records
 from floorpulse.storage.scratch import cached
 from floorpulse.streaming.job import Batch, StreamJob
@@ -53,17 +54,22 @@ class NamedRuleStateJob(StreamJob):
 
 @dataclass(kw_only=True)
 class WhitelistStateJob(StreamJob):
-    """Keep in `entries` when and in how many polls each whitelist entry was seen."""
+    """Keep in `entries` when and in how many polls each whitelist entry was seen.
+
+    A poll that is delivered again within `memory_ms` counts once.
+    """
+
+    memory_ms: int = 400 * DAY_MS
 
     feed = "whitelist_polls"
     entry = ["equipment", "unique_id"]
 
     def __post_init__(self):
         self.entries = self.keyed_table("entries", self.entry)
-        self._counted = SeenKeys(self, "counted", ["polled_us", *self.entry])
+        self._counted = SeenKeys(self, "counted", ["polled_ms", "polled_at", *self.entry], self.memory_ms)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.fillna("").withColumn("polled_us", F.unix_micros("polled_at"))
+        return stream.fillna("").withColumn("polled_ms", F.unix_millis("polled_at"))
 
     def deliver(self, rows: DataFrame, batch: Batch) -> None:
         with cached(self._counted.unseen(rows.distinct())) as sightings:

@@ -1,7 +1,9 @@
 """State that a job carries from one micro-batch to the next, and across restarts."""
 
 import logging
-from collections.abc import Callable, Sequence
+import re
+import uuid
+from collections.abc import Callable, Collection, Sequence
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -9,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from floorpulse.functions.times import DAY_MS, epoch_day
 from floorpulse.operators.joins import lookup_join, validity_periods
 from floorpulse.sources.schemas import TABLES
 from floorpulse.storage.folders import Folder
@@ -17,6 +20,8 @@ from floorpulse.streaming.job import Batch, StreamJob
 
 log = logging.getLogger(__name__)
 
+READ_ERRORS = (PySparkException, Py4JJavaError)
+
 
 class BatchNotes:
     """One small JSON value per batch. The first value noted stands, also on replay."""
@@ -38,38 +43,40 @@ class BatchNotes:
 class SeenKeys:
     """The keys that earlier batches have handled.
 
-    The first key column is an integer that grows with time. Keys are stored in its order, so a
-    batch reads only the stretch that it covers itself. With a `horizon`, keys that far before a
-    batch's earliest are gradually forgotten.
+    The first key column is a time in epoch milliseconds. Keys are stored by day and in its order, so
+    a batch reads only the stretch that it covers itself. Keys that lie `memory_ms` before a batch's
+    earliest are gradually forgotten.
     """
 
-    def __init__(self, job: StreamJob, name: str, keys: Sequence[str], horizon: int | None = None):
-        self._keys, self._horizon = list(keys), horizon
-        self._table = KeyedTable(job.spark, job.state_path(name), keys)
+    def __init__(self, job: StreamJob, name: str, keys: Sequence[str], memory_ms: int):
+        self._keys, self._time, self._memory_ms = list(keys), F.col(keys[0]), memory_ms
+        self._table = KeyedTable(job.spark, job.state_path(name), keys, partition=epoch_day(keys[0]))
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         if not self._table.exists():
             return rows
-        time = F.col(self._keys[0])
-        covered = time.between(*rows.agg(F.min(time), F.max(time)).first())
-        seen = self._table.read(lambda keys: keys.where(covered))
+        first, last = rows.agg(F.min(self._time), F.max(self._time)).fillna(0).first()
+        days = range(first // DAY_MS, last // DAY_MS + 1)
+        seen = self._table.read(lambda keys: keys.where(self._time.between(first, last)), days)
         return lookup_join(rows, seen, self._keys, "left_anti")
 
     def remember(self, rows: DataFrame, batch: Batch) -> None:
         """Note the keys of these rows, which must be distinct."""
-        time, expired = F.col(self._keys[0]), None
-        if self._horizon is not None:
-            oldest_wanted = rows.select(F.min(time) - self._horizon).scalar()
-            expired = F.coalesce(time < oldest_wanted, F.lit(False))
+        expired = None
+        if self._table.exists() and (first := rows.agg(F.min(self._time)).first()[0]):
+            expired = self._time < first - self._memory_ms
+            self._table.clear(range((first - self._memory_ms) // DAY_MS))
         self._table.upsert(rows.select(*self._keys), batch.label, expired=expired)
 
 
 class PolledLookup:
     """A growing folder of polls, as the validity periods that a stream is joined to.
 
-    Before each batch, new polls are folded into a snapshot of the periods; older polls are not
-    read again. If that fails, the last good snapshot stays in use, also across restarts. A
-    replayed batch gets the snapshot of its first attempt, so all of its outputs agree.
+    Before each batch, the polls in new files are folded into a snapshot of the periods. A poll that
+    cannot be read is reported and skipped whole, and tried again when the folder next changes. A
+    poll is one file, or one `batch_label=` folder as `Poller` writes them. If nothing can be read,
+    the last good snapshot stays in use, also across restarts. A replayed batch gets the snapshot
+    of its first attempt, so all of its outputs agree.
 
     `versions` reduces polls to one row per value of `keys` and `polled_at`.
     """
@@ -100,36 +107,71 @@ class PolledLookup:
     def _last_good(self, previous: dict | None) -> dict:
         try:
             return self._refresh(previous)
-        except (PySparkException, Py4JJavaError):
+        except READ_ERRORS:
             if previous is None:
                 raise
             log.exception("cannot read %s; keeping the last good polls", self._source.path)
             return previous
 
     def _refresh(self, previous: dict | None) -> dict:
-        snapshot = self._source.state()
-        if previous and previous["snapshot"] == snapshot:
-            return previous
-        reader = self._spark.read.schema(self._schema).option("recursiveFileLookup", True)
-        polls = fresh = reader.parquet(self._source.path)
-        landed_at = F.col("_metadata.file_modification_time")
-        if previous:
-            fresh = polls.where(landed_at >= F.timestamp_micros(F.lit(previous["landed_us"])))
-        since_us, landed_us = fresh.select(
-            F.unix_micros(F.min("polled_at")), F.unix_micros(F.max(landed_at))
-        ).first()
-        if previous and since_us is None:
+        files = self._source.files()
+        if previous and previous["files"] == files:
             return previous
+        known = previous or {"files": {}, "skipped": []}
+        new = {path for path in files if files[path] != known["files"].get(path)}
+        new |= files.keys() & known["skipped"]
 
-        since = F.timestamp_micros(F.lit(since_us).cast("long"))
-        versions = self._versions(polls.where(F.col("polled_at") >= since))
-        if previous:
+        def without(skipped: set[str]) -> dict:
+            snapshot = self._fold(previous, new - skipped, files.keys() - skipped)
+            return {"snapshot": snapshot, "files": files, "skipped": sorted(skipped)}
+
+        try:
+            return without(self._unreadable(files, new if previous else ()))
+        except READ_ERRORS:
+            skipped = self._unreadable(files, files)
+            if not 0 < len(skipped) < len(files):
+                raise
+            return without(skipped)
+
+    def _fold(self, previous: dict | None, new: Collection[str], readable: Collection[str]) -> str:
+        """The name of a snapshot in which history is rebuilt from the earliest new poll on."""
+        polls = self._scan(readable)
+        if previous is None:
+            versions = self._versions(polls)
+        else:
+            since_us = self._scan(new).select(F.unix_micros(F.min("polled_at"))).first()[0]
+            if since_us is None:
+                return previous["snapshot"]
+            since = F.timestamp_micros(F.lit(since_us))
             settled = self._read(previous).where(F.col("valid_from") < since).drop("valid_to")
+            versions = self._versions(polls.where(F.col("polled_at") >= since))
             versions = versions.unionByName(settled.withColumnRenamed("valid_from", "polled_at"))
-        periods = validity_periods(versions, self._keys)
+        periods, snapshot = validity_periods(versions, self._keys), uuid.uuid4().hex
         self._snapshots.publish(snapshot, periods)
         self._reader.schema(periods.schema)
-        return {"snapshot": snapshot, "landed_us": landed_us or 0}
+        return snapshot
+
+    def _unreadable(self, files: Collection[str], suspects: Collection[str]) -> set[str]:
+        """All files of the polls that have an unreadable file among the suspects."""
+        broken, pending = set(), [sorted(suspects)] if suspects else []
+        while pending:
+            paths = pending.pop()
+            try:
+                self._scan(paths).write.format("noop").mode("append").save()
+            except READ_ERRORS:
+                if len(paths) == 1:
+                    log.warning("cannot read %s; skipping its poll", paths[0])
+                    broken.add(_poll_of(paths[0]))
+                else:
+                    pending += paths[::2], paths[1::2]
+        return {path for path in files if _poll_of(path) in broken}
+
+    def _scan(self, files: Collection[str]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*files)
 
     def _read(self, note: dict) -> DataFrame:
         return self._reader.parquet(self._snapshots / note["snapshot"])
+
+
+def _poll_of(path: str) -> str:
+    return re.sub(r"(/batch_label=[^/]*)/[^/]*$", r"\1", path)

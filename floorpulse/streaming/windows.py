@@ -1,12 +1,14 @@
-"""Event-time aggregations kept in Spark's state store and expired by a watermark.
+"""Event-time aggregations whose result does not depend on how a stream is cut or ordered.
 
-Rows whose event time is further than a tolerance from their arrival are *untimely*. They are
-filed under their arrival time in groups of their own, which counts them exactly once and keeps
-wrong clocks from moving the watermark. The watermark trails by twice the tolerance, so it never
-overtakes a timely row of a source that delivers in order of `arrived_at`.
+Each batch adds mergeable partial summaries (counts, sums and extremes) to a table, one per group
+and *pane* of time, and windows and sessions are put together from the panes when they are read.
+No watermark is involved, so no row ever comes too late and there is no state to expire.
+
+Rows whose event time is further than a tolerance from their arrival are *untimely*, and only counted.
 """
 
 from abc import abstractmethod
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -14,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from floorpulse.functions.times import HOUR_MS, MINUTE_MS, is_timely
-from floorpulse.functions.values import is_filled, is_finite
+from floorpulse.functions.times import HOUR_MS, MINUTE_MS, epoch_day, floor_to, is_timely
+from floorpulse.functions.values import ColumnOrName, as_column, is_filled, is_finite
 from floorpulse.operators.joins import lookup_join
 from floorpulse.operators.messages import WINDOW_MS
 from floorpulse.operators.reports import (
@@ -28,108 +30,84 @@ from floorpulse.operators.reports import (
     report_power,
 )
 from floorpulse.operators.samples import POINT, SERIES, has_series
+from floorpulse.operators.timeline import Timeline
+from floorpulse.storage.tables import SummaryTable
 from floorpulse.streaming.job import Batch, Source, StreamJob
 
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-
-def _duration(ms: int) -> str:
-    return f"{ms} milliseconds"
-
-
-def with_event_time(rows: DataFrame, wanted: Column, tolerance_ms: int) -> DataFrame:
-    """Add `timely` and a watermarked `event_time`; keep the wanted rows and all untimely ones."""
-    timely = F.col("timely")
-    event_time = F.when(timely, F.timestamp_millis("ts_ms")).otherwise(F.col("arrived_at"))
-    return (
-        rows.withColumn("timely", is_timely("ts_ms", "arrived_at", tolerance_ms))
-        .where(wanted | ~timely)
-        .withColumn("event_time", event_time)
-        .withWatermark("event_time", _duration(2 * tolerance_ms + 1))
-    )
-
-
-def _recompute(rows: DataFrame) -> None:
-    """Run a replayed batch although its output is there: Spark saves state only as it computes."""
-    rows.write.format("noop").mode("append").save()
-
-
-def _total(rows: DataFrame, column: str) -> int:
-    return rows.agg(F.sum(column)).first()[0] or 0
-
 
 @dataclass(kw_only=True)
-class _FixedWindowJob(StreamJob):
-    """Upserts every window that a batch changes, so `windows` includes those still open."""
+class _PaneJob(StreamJob):
+    """Keeps in `panes` the number of `rows` and the `totals` of each group and `pane_ms`."""
 
     tolerance_ms: int = HOUR_MS
 
     groups: ClassVar[list[str]]
-    output_mode = "update"
-    settings = {**STATE_ON_DISK, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    totals: ClassVar[Mapping[str, Callable[[str], Column]]]
 
     def __post_init__(self):
-        self.windows = self.keyed_table("windows", ["timely", *self.groups, "window_start"])
+        keys, totals = [*self.groups, "pane_ms"], {"rows": F.sum, **self.totals}
+        self.panes = SummaryTable(self.spark, f"{self.target}/panes", keys, totals, epoch_day("pane_ms"))
 
     def deliver(self, rows: DataFrame, batch: Batch) -> None:
-        if self.windows.has_seen(batch.label):
-            _recompute(rows)
-        else:
-            self.windows.upsert(rows, batch.label)
+        self.panes.upsert(rows, batch.label)
 
     @abstractmethod
     def result(self) -> DataFrame:
-        """The summaries of the timely rows."""
+        """The summaries of the timely rows so far, open windows included."""
 
     def untimely_count(self) -> int:
         """How many rows have been set aside."""
-        return _total(self._stored(timely=False), "rows")
-
-    def _summarize(self, rows: DataFrame, window: Column, **measures: Column) -> DataFrame:
-        named = [measure.alias(name) for name, measure in measures.items()]
-        window_start = F.col("window.start").alias("window_start")
-        return (
-            rows.groupBy("timely", *self.groups, window)
-            .agg(F.count("*").alias("rows"), *named)
-            .select("timely", *self.groups, window_start, "rows", *measures)
+        untimely = self.panes.read(lambda panes: panes.where(F.col("pane_ms").isNull()), partitions=[0])
+        return untimely.agg(F.sum("rows")).first()[0] or 0
+
+    def _in_panes(self, rows: DataFrame, wanted: Column, width: int, **inputs: ColumnOrName) -> DataFrame:
+        """Each wanted row as a summary of its own. Untimely rows have no group, pane or totals."""
+        timely = is_timely("ts_ms", "arrived_at", self.tolerance_ms)
+        columns = {**{name: name for name in self.groups}, "pane_ms": floor_to("ts_ms", width), **inputs}
+        return rows.where(wanted | ~timely).select(
+            *[F.when(timely, as_column(value)).alias(name) for name, value in columns.items()],
+            F.lit(1).alias("rows"),
         )
 
-    def _stored(self, timely: bool) -> DataFrame:
-        return self.windows.read(lambda rows: rows.where(F.col("timely") == timely)).drop("timely")
+    def _timely_panes(self) -> DataFrame:
+        return self.panes.read(lambda panes: panes.where(F.col("pane_ms").isNotNull()))
+
+
+def _window_start() -> Column:
+    return F.timestamp_millis("pane_ms").alias("window_start")
+
+
+def _per_row(total: str) -> Column:
+    return F.col(total) / F.col("rows")
 
 
 @dataclass(kw_only=True)
-class WindowStatsJob(_FixedWindowJob):
+class WindowStatsJob(_PaneJob):
     """Count, minimum, maximum and mean of every point series per tumbling window."""
 
     window_ms: int = WINDOW_MS
 
     feed = "point_readings"
     groups = SERIES
+    totals = {"total": F.sum, "min_value": F.min, "max_value": F.max}
 
     def transform(self, stream: DataFrame) -> DataFrame:
         wanted = has_series() & is_finite("point_value")
-        readings = stream.select(*SERIES, "arrived_at", "ts_ms", "point_value")
-        return self._summarize(
-            with_event_time(readings, wanted, self.tolerance_ms),
-            F.window("event_time", _duration(self.window_ms)),
-            min_value=F.min("point_value"),
-            max_value=F.max("point_value"),
-            mean_value=F.avg("point_value"),
-        )
+        return self._in_panes(stream, wanted, self.window_ms, **dict.fromkeys(self.totals, "point_value"))
 
     def result(self) -> DataFrame:
-        return self._stored(timely=True).withColumnRenamed("rows", "readings")
+        return self._timely_panes().select(
+            *SERIES,
+            _window_start(),
+            F.col("rows").alias("readings"),
+            "min_value",
+            "max_value",
+            _per_row("total").alias("mean_value"),
+        )
 
 
 @dataclass(kw_only=True)
-class LineLoadJob(_FixedWindowJob):
+class LineLoadJob(_PaneJob):
     """Power draw and share of running machines per production line over a sliding window."""
 
     slide_ms: int = 15 * MINUTE_MS
@@ -137,35 +115,38 @@ class LineLoadJob(_FixedWindowJob):
 
     feed = "telemetry_batches"
     groups = LINE
+    totals = {"total_kw": F.sum, "max_kw": F.max, "running": F.sum}
 
     def schema(self) -> StructType:
         return batch_schema(*LINE, "machinestatus", "totalActivePower")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         reports = delivered_reports(stream).fillna("", LINE).withColumn("kw", report_power())
-        length = _duration(self.slide_ms * self.slides_per_window)
-        return self._summarize(
-            with_event_time(reports.drop("meters"), F.col("kw").isNotNull(), self.tolerance_ms),
-            F.window("event_time", length, _duration(self.slide_ms)),
-            mean_kw=F.avg("kw"),
-            max_kw=F.max("kw"),
-            running_share=F.avg(F.col("machinestatus").eqNullSafe(RUNNING).cast("double")),
-        )
+        running = F.col("machinestatus").eqNullSafe(RUNNING).cast("int")
+        has_power = F.col("kw").isNotNull()
+        return self._in_panes(reports, has_power, self.slide_ms, total_kw="kw", max_kw="kw", running=running)
 
     def result(self) -> DataFrame:
-        return self._stored(timely=True).withColumnRenamed("rows", "reports")
-
-    def untimely_count(self) -> int:
-        return super().untimely_count() // self.slides_per_window
+        starts = [F.col("pane_ms") - back * self.slide_ms for back in range(self.slides_per_window)]
+        return (
+            self._timely_panes()
+            .withColumn("pane_ms", F.explode(F.array(*starts)))
+            .groupBy(*LINE, _window_start())
+            .agg(
+                F.sum("rows").alias("reports"),
+                (F.sum("total_kw") / F.sum("rows")).alias("mean_kw"),
+                F.max("max_kw").alias("max_kw"),
+                (F.sum("running") / F.sum("rows")).alias("running_share"),
+            )
+        )
 
 
 @dataclass(kw_only=True)
-class FaultContextJob(_FixedWindowJob):
+class FaultContextJob(_PaneJob):
     """What each sensor read in the windows in which its machine reported a fault.
 
     `source` is the stream of readings and `batches` that of reports. Each side is reduced to one
-    row per device, window and point before the two are joined, so the state holds no raw rows and
-    faults never multiply readings.
+    row per device, window and point before the two are joined, so faults never multiply readings.
     """
 
     batches: Source
@@ -173,79 +154,59 @@ class FaultContextJob(_FixedWindowJob):
 
     feed = "point_readings"
     groups = SERIES
+    totals = {"total": F.sum, "max_value": F.max}
+
+    def input(self) -> DataFrame:
+        batches = self.open(self.batches, batch_schema("machinestatus")).withColumn("is_batch", F.lit(True))
+        readings = super().input().withColumn("is_batch", F.lit(False))
+        return readings.unionByName(batches, allowMissingColumns=True)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        reports = delivered_reports(self.open(self.batches, batch_schema("machinestatus")))
-        is_fault = is_filled(DEVICE) & (F.col("machinestatus") == FAULT)
-        faults = with_event_time(reports, is_fault, self.tolerance_ms)
-        values = stream.select(*SERIES, "arrived_at", "ts_ms", "point_value")
-        readings = with_event_time(values, has_series() & is_finite("point_value"), self.tolerance_ms)
-        # Faults are the rows without a point.
-        return self._summarize(
-            readings.unionByName(faults, allowMissingColumns=True),
-            F.window("event_time", _duration(self.window_ms)),
-            mean_value=F.avg("point_value"),
-            max_value=F.max("point_value"),
-        )
+        reports = delivered_reports(stream.where("is_batch").select("arrived_at", "batch"))
+        reports = reports.withColumn(POINT, F.lit(None).cast("string"))
+        faults = self._in_panes(reports, is_filled(DEVICE) & (F.col("machinestatus") == FAULT), self.window_ms)
+        wanted, values = has_series() & is_finite("point_value"), dict.fromkeys(self.totals, "point_value")
+        readings = self._in_panes(stream.where(~F.col("is_batch")), wanted, self.window_ms, **values)
+        return readings.unionByName(faults, allowMissingColumns=True)
 
     def result(self) -> DataFrame:
-        window, summaries = [DEVICE, "window_start"], self._stored(timely=True)
-        is_fault = F.col(POINT).isNull()
-        faults = summaries.where(is_fault).select(*window, F.col("rows").alias("fault_reports"))
-        readings = summaries.where(~is_fault).withColumnRenamed("rows", "readings")
-        return lookup_join(readings, faults, window).select(
-            *window, POINT, "fault_reports", "readings", "mean_value", "max_value"
+        window, panes, is_fault = [DEVICE, "pane_ms"], self._timely_panes(), F.col(POINT).isNull()
+        faults = panes.where(is_fault).select(*window, F.col("rows").alias("fault_reports"))
+        return lookup_join(panes.where(~is_fault), faults, window).select(
+            DEVICE,
+            _window_start(),
+            POINT,
+            "fault_reports",
+            F.col("rows").alias("readings"),
+            _per_row("total").alias("mean_value"),
+            "max_value",
         )
 
 
 @dataclass(kw_only=True)
-class SessionJob(StreamJob):
+class SessionJob(_PaneJob):
     """Sessions of each device's readings, which a pause of more than `gap_ms` ends.
 
-    A session is appended to `closed` once no timely reading can extend it. Each task merges its
-    own readings into sessions first, so a busy device sends few rows to the task that owns it.
+    A pane is as long as that gap, so its readings share a session, and its first and last decide
+    whether it joins its neighbours.
     """
 
     gap_ms: int = 5 * MINUTE_MS
-    tolerance_ms: int = HOUR_MS
 
     feed = "point_readings"
-    settings = {
-        **STATE_ON_DISK,
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    }
-
-    def __post_init__(self):
-        self.closed = self.append_table("closed")
+    groups = [DEVICE]
+    totals = {"first_ms": F.min, "last_ms": F.max}
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        readings = stream.select(DEVICE, "arrived_at", "ts_ms")
-        return (
-            with_event_time(readings, is_filled(DEVICE), self.tolerance_ms)
-            .groupBy("timely", DEVICE, F.session_window("event_time", _duration(self.gap_ms)))
-            .agg(
-                F.min("event_time").alias("start_time"),
-                F.max("event_time").alias("end_time"),
-                F.count("*").alias("readings"),
-            )
-            .drop("session_window")
-        )
-
-    def deliver(self, rows: DataFrame, batch: Batch) -> None:
-        if self.closed.has_seen(batch.label):
-            _recompute(rows)
-        else:
-            self.closed.append(rows, batch.label)
+        return self._in_panes(stream, is_filled(DEVICE), self.gap_ms, first_ms="ts_ms", last_ms="ts_ms")
 
     def result(self) -> DataFrame:
-        """All sessions, as if the feed had ended. Call this after a run has finished."""
-        return self._sessions().where("timely").drop("timely")
-
-    def untimely_count(self) -> int:
-        """How many readings have been set aside."""
-        return _total(self._sessions().where(~F.col("timely")), "readings")
-
-    def _sessions(self) -> DataFrame:
-        state = self.spark.read.format("statestore").load(self.state_path("checkpoint"))
-        still_open = state.select("value.*").select("timely", DEVICE, "min", "max", "count")
-        return self.closed.read().union(still_open)
+        sessions = Timeline([DEVICE], at="first_ms").runs(
+            self._timely_panes(), max_gap=self.gap_ms, until="last_ms", readings=(F.sum, "rows")
+        )
+        return sessions.select(
+            DEVICE,
+            F.timestamp_millis("run_start").alias("start_time"),
+            F.timestamp_millis("run_end").alias("end_time"),
+            "readings",
+        )

@@ -37,6 +37,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data at its three scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -45,14 +47,22 @@ def sample_dir(data_root) -> Path:
     return data_root / "sf0.01"
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> Path:
+    """A copy of the sample data with nulls, repeated rows and repeated keys."""
+    if not (data_root / "odd").is_dir():
+        pytest.skip("TEST_DATA_DIR holds no folder named odd")
+    return data_root / "odd"
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> Path:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=7))
 
 
-@pytest.fixture(scope="session", params=["awkward_dir", "sample_dir"])
+@pytest.fixture(scope="session", params=["awkward_dir", "sample_dir", "odd_dir"])
 def data_dir(request) -> Path:
-    """Small tables full of ties, borders and nulls, and then realistic ones."""
+    """Small tables full of ties, borders and nulls, then realistic ones, then those with damage."""
     return request.getfixturevalue(request.param)
 
 

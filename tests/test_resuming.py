@@ -46,8 +46,8 @@ class RoughReplay:
         self.folder, self.doomed = folder, set()
         publish = Folder.publish
 
-        def publish_then_crash(folder, name, rows):
-            publish(folder, name, rows)
+        def publish_then_crash(folder, *written):
+            publish(folder, *written)
             if folder.path.rpartition("/")[0] in self.doomed:
                 raise OSError("made-up crash")
 
@@ -98,3 +98,23 @@ def test_cut_crashed_and_resumed(resumed, name):
 
 def test_every_job_is_covered():
     assert len(STREAMED) == len(JOBS)
+
+
+@pytest.mark.parametrize("step", [1, -1], ids=["stored order", "reversed"])
+@pytest.mark.parametrize(
+    "query", ["stream_window_stats", "stream_line_load", "stream_fault_context", "stream_device_sessions"]
+)
+def test_windows_do_not_depend_on_the_order_of_batches(spark, odd_dir, tmp_path, monkeypatch, query, step):
+    def in_quarters(table_name):
+        table, landing = load(odd_dir, table_name), Landing(tmp_path, table_name)
+        for quarter in range(4)[::step]:
+            landing.add(table[len(table) * quarter // 4 : len(table) * (quarter + 1) // 4])
+        return landing.path
+
+    def replay(job_class, spark, data_dir, **others):
+        paths = {option: in_quarters(name) for option, name in {"source": job_class.feed, **others}.items()}
+        paths |= {name: tmp_path / name for name in ("target", "progress")}
+        return job_class(spark, files_per_batch=1, **paths).run()
+
+    monkeypatch.setattr(inspect.getmodule(STREAMED[query]), "replay", replay)
+    assert_same_rows(STREAMED[query](spark, odd_dir), run_sql(sql_definitions()[query], odd_dir))

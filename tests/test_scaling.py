@@ -5,14 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from floorpulse.operators import ranking
+from floorpulse.operators import joins, ranking
 from floorpulse.operators.joins import join_in_force, lookup_join, validity_periods
+from floorpulse.operators.lateness import Lateness
+from floorpulse.operators.messages import assign_windows
 from floorpulse.operators.timeline import Timeline
 from floorpulse.plans.catalog import named_queries
 from floorpulse.plans.definitions import sql_definitions
 from floorpulse.streaming.windows import SessionJob
-from tests.compare import assert_matches_sql, plan_of
-from tests.rows import Landing, reading
+from tests.compare import assert_matches_sql, assert_same_rows, plan_of
+from tests.rows import HOUR, T0, Landing, reading
 
 
 @pytest.fixture
@@ -82,11 +84,11 @@ def test_a_storm_of_copies_is_numbered_by_many_tasks(skewed, settings):
 
 @pytest.mark.parametrize(
     "name",
-    ["reorder_in_windows", "standard_record_fanout", "stream_sustained_alarms", "device_delay_profile"],
+    "reorder_in_windows standard_record_fanout stream_sustained_alarms device_delay_profile late_messages".split(),
 )
 def test_splitting_crowded_groups_changes_no_result(spark, awkward_dir, settings, monkeypatch, name):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    monkeypatch.setattr(ranking, "_has_crowded_group", lambda rows, keys: True)
+    monkeypatch.setattr(ranking, "_has_crowded_group", lambda *given: True)
     assert_matches_sql(named_queries()[name](spark, awkward_dir), sql_definitions()[name], awkward_dir)
 
 
@@ -108,11 +110,27 @@ def test_small_rule_tables_spare_the_readings_a_shuffle(executed):
     assert "Exchange" not in plan[: plan.index("FileScan")] and "BroadcastHashJoin" in plan
 
 
-def test_sessions_merge_before_the_shuffle_and_keep_state_on_disk(spark, tmp_path, capsys):
-    source = Landing(tmp_path, "point_readings").add([reading(0, 1.0)])
-    query = SessionJob(spark, source.path, tmp_path / "target", tmp_path / "progress").start()
-    query.awaitTermination()
-    query.explain()
-    assert "MergingSessions" in capsys.readouterr().out.split("Exchange")[-1]
-    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+def test_sessions_store_a_row_per_pane_and_leave_the_settings_alone(spark, tmp_path):
+    source = Landing(tmp_path, "point_readings").add([reading(ms, 1.0) for ms in range(0, HOUR, 1000)])
+    job = SessionJob(spark, source.path, tmp_path / "target", tmp_path / "progress").run()
+    assert (job.panes.read().count(), job.result().count()) == (12, 1)
     assert all(spark.conf.get(key, None) is None for key in SessionJob.settings)
+
+
+def test_a_burst_within_one_minute_is_judged_by_many_tasks(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    burst = spark.range(80_000).select(
+        F.timestamp_micros(T0 * 1000 + F.col("id") * 500).alias("arrived_at"),
+        (T0 - F.col("id") % 2 * HOUR).alias("ts_ms"),
+    )
+    overruns = Lateness().overruns(assign_windows(burst)).withColumn("task", F.spark_partition_id()).toPandas()
+    assert overruns.overrun_ms.count() == 40_000 and overruns.task.value_counts().max() < 40_000
+
+
+def test_a_long_history_in_wide_bins_gives_the_same_versions(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BINS", 3)
+    days = spark.range(-2, 40).selectExpr("id % 2 AS key", "timestamp_seconds(id * 86400) AS at")
+    versions = days.where("day(at) % 3 = 0").selectExpr("key", "at AS polled_at", "day(at) AS value")
+    periods = validity_periods(versions, ["key"])
+    plain = join_in_force(days, periods, ["key"], "left", "at")
+    assert_same_rows(joins.join_in_force_binned(days, periods, ["key"], "left", "at"), plain)

@@ -1,19 +1,24 @@
 """What the streaming jobs do besides their main result: side outputs, counts and changing rules."""
 
 import json
+from decimal import Decimal
+from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from floorpulse.sources.files import stream_files
-from floorpulse.sources.schemas import JSON_MESSAGES, POINT_READINGS, REPORT
+from floorpulse.sources.kafka import decode_messages
+from floorpulse.sources.schemas import JSON_MESSAGES, POINT_READINGS, REPORT, SENT_POINT
 from floorpulse.storage import tables
 from floorpulse.streaming import alarms, archive, devices, points, readings, rule_state, windows
 from tests import rows
 from tests.compare import assert_same_rows, rows_of
 from tests.rows import HOUR, MINUTE, SECOND, T0, Landing, arrival, at, limit, listed, message, reading, report
+from tests.threads import side_by_side
 
 
 class BrokenSink:
@@ -119,6 +124,101 @@ def test_the_last_good_rules_outlive_a_broken_poll_and_a_restart(make, landing):
     assert job.outbound.read().count() == 2
 
 
+def named_limit(ms, device):
+    return rows.polled(ms, equipment=device, unique_id="TEMP", upper_limit=Decimal(10))
+
+
+def mute(ms, device):
+    times = {"startTime": rows.time_text(0), "endTime": rows.time_text(9 * HOUR)}
+    return [rows.polled(ms, hash_key=f"mute:{device}", field_name=k, field_value=v) for k, v in times.items()]
+
+
+# For each polled table, a poll about a device, and for each feed, a row that such a poll lets through.
+POLL_OF = {
+    "alarm_rule_polls": lambda ms, device: [limit(ms, 10.0, f"{device}|TEMP")],
+    "named_rule_polls": lambda ms, device: [named_limit(ms, device)],
+    "whitelist_polls": lambda ms, device: [listed(ms, device)],
+    "hash_polls": mute,
+}
+ROW_OF = {"point_readings": partial(reading, value=11.0), "device_messages": message, "alarm_records": rows.alarm}
+POLLING_JOBS = {
+    "alarms": (alarms.AlarmJob, "alarm_rule_polls", lambda job: job.outbound, {}),
+    "sustained": (alarms.SustainedAlarmJob, "alarm_rule_polls", lambda job: job.alarms, {"streak": 1}),
+    "named": (alarms.NamedRuleJob, "named_rule_polls", lambda job: job.hits, {}),
+    "mute": (alarms.MuteJob, "hash_polls", lambda job: job.muted, {}),
+    "archive": (archive.ArchiveJob, "whitelist_polls", lambda job: job.archive, {}),
+    "fan-out": (archive.FanOutJob, "whitelist_polls", lambda job: job.outputs["only"], {"names": ("only",)}),
+}
+
+
+@pytest.fixture(scope="module")
+def recoveries(request, spark, tmp_path_factory):
+    parent = tmp_path_factory.mktemp("recoveries")
+
+    def recover(name):
+        job_class, table, output, options = POLLING_JOBS[name]
+        source, polls = Landing(parent / name, job_class.feed), Landing(parent / name, table)
+        options = options | {"rule_polls" if "rule" in table else table: polls.path}
+        make = partial(job_class, spark, source.path, parent / name / "target", parent / name / "progress", **options)
+
+        def land(hour):
+            polls.add(POLL_OF[table](hour * HOUR, f"E{hour}"))
+            source.add([ROW_OF[job_class.feed](hour * HOUR + MINUTE, device=f"E{hour}")])
+
+        land(1)
+        query = make().start(every="100 milliseconds")
+        try:
+            query.processAllAvailable()
+            (polls.folder / "broken.parquet").write_text("made-up garbage")
+            land(2)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        land(3)
+        return output(make().run()).read().count()
+
+    yield from side_by_side(request, recover)
+
+
+@pytest.mark.parametrize("name", POLLING_JOBS)
+def test_polls_after_a_broken_one_apply_while_running_and_after_a_restart(recoveries, name):
+    assert recoveries[name].result() == 3
+
+
+def test_a_poll_with_one_broken_file_is_skipped_whole_until_it_is_mended(make, landing, caplog):
+    source = landing("point_readings").add([reading(2 * HOUR, 6.0), reading(2 * HOUR, 11.0)])
+    rules = landing("alarm_rule_polls").add([limit(0, 10.0)])
+    poll = rules.folder / "batch_label=poll-2"
+    poll.mkdir()
+    pq.write_table(rows.arrow_table("alarm_rule_polls", [limit(HOUR, 5.0)]), poll / "sound.parquet")
+    (poll / "broken.parquet").write_text("made-up garbage")
+    assert make(alarms.AlarmJob, source, rule_polls=rules).run().outbound.read().count() == 1
+    assert "broken.parquet; skipping its poll" in caplog.text
+
+    pq.write_table(rows.arrow_table("alarm_rule_polls", []), poll / "broken.parquet")
+    source.add([reading(3 * HOUR, 6.0)])
+    assert make(alarms.AlarmJob, source, rule_polls=rules).run().outbound.read().count() == 2
+
+
+def test_an_archive_batch_takes_few_jobs_and_caches_nothing(spark, make, sample_dir, monkeypatch):
+    monkeypatch.delattr(archive, "cached")
+    source, polls = (str(sample_dir / f"{name}.parquet") for name in ("device_messages", "whitelist_polls"))
+    query = make(archive.ArchiveJob, source, whitelist_polls=polls).start()
+    query.awaitTermination()
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup(query.runId)) <= 15
+
+
+def test_the_later_kafka_delivery_wins_across_partitions_and_bad_values_are_quarantined(spark, make, tmp_path):
+    original, correction = rows.sent_point(0, [1.0]), rows.sent_point(0, [2.0])
+    records = [(original, 7, 900, at(0)), (correction, 1, 10, at(1)), (b"made-up garbage", 1, 11, at(2))]
+    stored = spark.createDataFrame(records, "value binary, partition int, offset long, timestamp timestamp")
+    stored.coalesce(1).write.parquet(str(tmp_path / "topic"))
+    topic = stream_files(spark, str(tmp_path / "topic"), stored.schema)
+    job = make(points.PointArchiveJob, decode_messages(topic, POINT_READINGS, wire_type=SENT_POINT)).run()
+    assert_same_rows(job.archive.read().select("point_value"), [(2.0,)])
+    assert_same_rows(job.quarantine.read().select("payload", "reason"), [(b"made-up garbage", "bad_avro")])
+
+
 def test_no_reading_passes_before_rules_have_been_loaded(make, landing, tmp_path):
     source = landing("point_readings").add([reading(1, 11.0)])
     with pytest.raises(StreamingQueryException):
@@ -181,7 +281,6 @@ def test_a_straggler_bridges_two_sessions(make, landing):
     source.add([reading(9 * HOUR, 1.0), reading(0, 1.0, arrived=9 * HOUR)])
     job = make(windows.SessionJob, source).run()
     assert_same_rows(job.result(), [("E1", at(0), at(10 * MINUTE), 3), ("E1", at(9 * HOUR), at(9 * HOUR), 1)])
-    assert job.closed.read().where("timely").count() == 1
     assert job.untimely_count() == 2
 
 
@@ -193,12 +292,12 @@ def test_a_clock_far_ahead_is_counted_and_closes_no_window(make, landing):
     assert job.untimely_count() == 1
 
 
-def test_a_source_far_out_of_arrival_order_is_reported(make, landing, caplog):
+def test_a_source_far_out_of_arrival_order_loses_nothing(make, landing):
     source = landing("point_readings")
-    for ms in (5 * HOUR, 6 * HOUR, 0):
+    for ms in (5 * HOUR, 60 * HOUR, 0, 5 * HOUR):
         source.add([reading(ms, 1.0)])
-    make(windows.WindowStatsJob, source, files_per_batch=1).run()
-    assert "1 updates came too late" in caplog.text
+    result = make(windows.WindowStatsJob, source, files_per_batch=1).run().result()
+    assert_same_rows(result.select("window_start", "readings"), [(at(0), 1), (at(5 * HOUR), 2), (at(60 * HOUR), 1)])
 
 
 def test_sliding_windows_count_an_untimely_report_once(make, landing):
