@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from floorpulse.analytics import machines
+from floorpulse.analytics import bottlenecks, machines
 from floorpulse.incremental.tag_history import TRACKED_TAGS, TagHistory
 from floorpulse.operators.reports import DELIVERY, LINE
 from floorpulse.plans.inputs import merge_in_increments, read_batches, read_reports, replay
@@ -30,6 +30,11 @@ def line_fault_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return machines.line_fault_overlaps(read_reports(spark, data_dir, "machinestatus", *LINE))
 
 
+def line_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For how much of each day each device held back its production line."""
+    return bottlenecks.line_bottlenecks(read_reports(spark, data_dir, "machinestatus", *LINE))
+
+
 def status_bit_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each status flag of each device is set, switches on and switches off."""
     return machines.status_bit_edges(read_reports(spark, data_dir, "userstatus"))
