@@ -1 +1,5 @@
-"""Preparing text corpora for language-model training. Nothing else in the library depends on it."""
+"""Preparing text corpora for language-model training. Nothing else in the library depends on it.
+
+Every operator reads texts whole, however long, takes a null text for an empty one, and gives an
+empty result for an empty table.
+"""

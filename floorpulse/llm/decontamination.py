@@ -41,6 +41,7 @@ def with_benchmark_overlap(
     of the same names, and every row stays, repeated or not.
 
     A null text has no words, on either side. An item without an id hits words but is not listed.
+    Texts of any length are searched whole, and an empty benchmark hits nothing.
     """
     searched, name = _searched(documents, benchmark, window_words, portion_bytes)
     fields = {field: F.col(name)[field] for field in ("n_words", "hit_words", "item_ids")}

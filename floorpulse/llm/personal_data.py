@@ -209,7 +209,10 @@ def redacted(text: ColumnOrName, spans: Column) -> Column:
 def redact_documents(
     documents: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """Every row, repeated or not, with its `text` redacted and its other columns unchanged."""
+    """Every row, repeated or not, with its whole `text` redacted and its other columns unchanged.
+
+    Null and empty texts stay as they are, and an empty table stays empty.
+    """
     return documents.withColumn("text", redacted("text", personal_spans("text", recognizers, min_score)))
 
 

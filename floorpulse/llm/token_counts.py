@@ -35,7 +35,7 @@ class EditAwareCounter:
     """Counts by the byte-level BPE of a tiktoken rank file, which is read where the application starts.
 
     The spellings of special tokens are ordinary text. Every row is treated on its own, repeated or
-    not, and new columns replace those of the same names.
+    not and however long; an empty table stays empty. New columns replace those of the same names.
     """
 
     def __init__(self, ranks_path: str):

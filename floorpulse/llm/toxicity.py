@@ -71,14 +71,15 @@ class ToxicityModel:
         return cls(network, labelled.join(chosen, "hash", "left_anti").select("doc_id", "toxic").distinct())
 
     def score(self, text: ColumnOrName) -> Column:
-        """How likely the text is toxic, from 0 to 1, by the text alone. Null scores as the empty text."""
+        """How likely the whole text is toxic, from 0 to 1, by the text alone. Null scores as empty."""
         network = self.network
         return map_texts(text, lambda texts: pa.array(network.probabilities(texts)), "double")
 
     def judge(self, documents: DataFrame) -> DataFrame:
         """For each row: `doc_id`, `lang`, `score`, its language's `threshold`, and whether it is `rejected`.
 
-        Repeated rows each get a result, and other columns are ignored.
+        A score at the threshold rejects. A null or unknown language has the default threshold.
+        Repeated rows each get a result, an empty table gives none, and other columns are ignored.
         """
         scored = materialized(documents.select("doc_id", "lang", self.score("text").alias("score")))
         judged = self._with_thresholds(scored, "score", "threshold")

@@ -27,7 +27,8 @@ def quantized(embeddings: DataFrame, scale: int = SCALE) -> DataFrame:
     """The rows (`vec_id`, `vector`) with floor(scale * x) for each component x of `embedding`.
 
     Left out are rows without an id or a vector, vectors with a null or non-finite component, and
-    those so long that their products would not fit a long.
+    those so long that their products would not fit a long. An empty vector stays and scores 0.
+    Other columns are ignored.
     """
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
     squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + F.pow(F.abs(x) + 1, 2))
@@ -61,6 +62,7 @@ class VectorIndex:
 
         Ranks start at 1 and ties go to the smaller vec_id. A query never finds its own id, and gets
         fewer rows if there are fewer other vectors. Queries that share an id share one ranking.
+        An empty index or no queries give no rows.
         """
         blocks, dimensions = queries.count() // block_queries + 1, self.dimensions
 

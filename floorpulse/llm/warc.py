@@ -52,6 +52,7 @@ def write_archives(
     the others revisit it; a null page_id counts as least. Rows that tie for greatest are all
     responses, under one record id. Null html is an empty payload, a null url or page_id is left
     out, and blanks and control characters in a url are percent-encoded. Other columns are ignored.
+    Pages of any size are written whole, and an empty table gives a folder without records.
     """
     payloads = pages.select("page_id", "url", whole_text("html").cast("binary").alias("payload"))
     payloads = payloads.withColumn("digest", F.sha1("payload"))
