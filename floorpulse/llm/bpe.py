@@ -6,23 +6,23 @@ is shuffled, and only the tokenizer file's content travels to the tasks.
 """
 
 import re
-from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorpulse.functions.values import ColumnOrName
+from floorpulse.llm.columns import with_fields
 from floorpulse.llm.texts import CHUNK_BYTES, bytes_of, cut, lists, map_texts, offsets_of, slices
 from floorpulse.llm.tokenizer_file import TokenizerFile
 from floorpulse.operators.groups import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-INDEXED_BYTES = 16 << 20
+INDEXED_BYTES = 8 << 20
 
 # No UTF-8 text holds this byte, so a word that starts with it can stand for an added token.
 ADDED = b"\xff"
@@ -51,13 +51,20 @@ class BytePairCodec:
         Null or unknown ids are skipped, a null array is empty, and bytes that form no character
         become U+FFFD. If the file names no decoder, the tokens' spellings are joined by blanks.
         """
+        return _as_text(F.arrow_udf(lambda batch: self.decode_ids(batch), "binary")(ids))
 
-        def over_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for batch in batches:
-                for rows in slices(batch.value_lengths().fill_null(0).to_numpy(), CHUNK_BYTES):
-                    yield self.decode_ids(batch[rows])
+    def with_round_trip(self, documents: DataFrame, indexed_bytes: int = INDEXED_BYTES) -> DataFrame:
+        """Add each `text`'s `token_ids` and their `decoded` text, replacing columns of those names.
 
-        return F.make_valid_utf8(F.arrow_udf(over_chunks, "binary")(ids).cast("string"))
+        This takes one Python process per task, where `encode` followed by `decode` takes two.
+        """
+
+        def both(texts: pa.Array) -> pa.StructArray:
+            ids = self.encode_texts(texts)
+            return pa.StructArray.from_arrays([ids, self.decode_ids(ids)], ["token_ids", "decoded"])
+
+        coded = map_texts("text", both, "struct<token_ids: array<int>, decoded: binary>", indexed_bytes)
+        return with_fields(documents, coded).withColumn("decoded", _as_text(F.col("decoded")))
 
     def encode_texts(self, texts: pa.Array) -> pa.ListArray:
         fragments = _fragments(texts)
@@ -70,11 +77,13 @@ class BytePairCodec:
 
     def decode_ids(self, ids: pa.ListArray) -> pa.BinaryArray:
         vocabulary = pa.array([*self.file.decoded_tokens, None], pa.binary())
-        numbers, unknown = ids.flatten().fill_null(-1).to_numpy(), len(vocabulary) - 1
-        tokens = vocabulary.take(np.where((numbers >= 0) & (numbers < unknown), numbers, unknown))
-        known_before = offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))
-        offsets = known_before[offsets_of(ids.value_lengths().fill_null(0).to_numpy())]
-        return pc.binary_join(lists(offsets, tokens.drop_null()), self.file.separator)
+        lengths, unknown, texts = ids.value_lengths().fill_null(0).to_numpy(), len(vocabulary) - 1, []
+        for rows in slices(lengths, CHUNK_BYTES // 4):
+            numbers = ids[rows].flatten().fill_null(-1).to_numpy()
+            tokens = vocabulary.take(np.where((numbers >= 0) & (numbers < unknown), numbers, unknown))
+            offsets = offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))[offsets_of(lengths[rows])]
+            texts.append(pc.binary_join(lists(offsets, tokens.drop_null()), self.file.separator))
+        return pa.chunked_array(texts, pa.binary()).combine_chunks()
 
     def _words(self, fragments: pa.Array) -> pa.ListArray:
         words_of = self.file.pre_tokenizer()
@@ -102,6 +111,10 @@ class BytePairCodec:
         return pa.concat_arrays([added_ids, lists(offsets, ids)]).take(rows)
 
 
+def _as_text(decoded: Column) -> Column:
+    return F.make_valid_utf8(decoded.cast("string"))
+
+
 def _fragments(texts: pa.Array) -> pa.ListArray:
     """The texts cut before each blank that touches a visible ASCII character: no pre-token spans that."""
     data, bounds = bytes_of(texts)

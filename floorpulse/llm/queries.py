@@ -60,11 +60,11 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_report(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Each document's `token_ids`, their number, and digests of them and of the text they decode to."""
-    return documents.select("doc_id", codec.encode("text").alias("token_ids")).select(
+    return codec.with_round_trip(documents).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("token_ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )
 

@@ -52,6 +52,8 @@ def map_texts(
         for texts in batches:
             for rows in slices(pc.binary_length(texts).to_numpy(), chunk_bytes):
                 yield compute(texts[rows])
+        # Workers outlive their tasks, and Arrow would keep their largest use of memory.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(over_chunks, returns)(whole_text(text))
 

@@ -40,7 +40,7 @@ def test_the_query_digests_what_the_library_gives(spark, tmp_path, sample_dir):
         digested = (" ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False))
         expected.append((doc, len(ids), *(sha256(text.encode()).hexdigest() for text in digested)))
     report = bpe_round_trip(spark, write_corpus(tmp_path, documents=rows))
-    assert plan_of(report).count("over_chunks(") == 2, "texts are encoded once and decoded once"
+    assert plan_of(report).count("over_chunks(") == 1, "texts are encoded and decoded in one call"
     assert_same_rows(report, expected)
 
 
