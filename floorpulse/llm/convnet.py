@@ -13,7 +13,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from floorpulse.llm.texts import NOT_ALPHANUMERIC, hashes_of, offsets_of, owners, ranges, split_words
+from floorpulse.llm.texts import (
+    CHUNK_BYTES,
+    NOT_ALPHANUMERIC,
+    hashes_of,
+    offsets_of,
+    owners,
+    ranges,
+    slices,
+    split_words,
+)
 from floorpulse.operators.groups import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -43,6 +52,13 @@ class Encoded(NamedTuple):
     words: np.ndarray
     offsets: np.ndarray
 
+    @classmethod
+    def joined(cls, parts: list["Encoded"]) -> "Encoded":
+        first_words = offsets_of([len(part.rows) for part in parts]).tolist()
+        words = np.concatenate([part.words + first for part, first in zip(parts, first_words)])
+        lengths = np.concatenate([np.diff(part.offsets) for part in parts])
+        return cls(np.vstack([part.rows for part in parts]), words, offsets_of(lengths))
+
     def take(self, texts: np.ndarray) -> "Encoded":
         lengths = np.diff(self.offsets)[texts]
         used, words = np.unique(self.words[ranges(self.offsets[texts], lengths)], return_inverse=True)
@@ -73,7 +89,8 @@ class ConvNet:
         if not len(texts):
             return self
         settings, random = self.settings, np.random.default_rng(self.settings.seed)
-        encoded = self.encode(texts)
+        chunks = slices(pc.binary_length(texts).to_numpy(), CHUNK_BYTES)
+        encoded = Encoded.joined([self.encode(texts[rows]) for rows in chunks])
         self._initialize(encoded, labels, random)
         weights = [self.filters, self.filter_bias, self.output, self.output_bias]
         moments = [np.zeros((2, *weight.shape)) for weight in weights]
