@@ -30,6 +30,9 @@ BITS = 64
 SHINGLE_WORDS = 3
 RADIUS = 3
 BUCKET_SIZE = 512
+LINKS_PER_TASK = 500_000
+
+LINKS = "high long, low long"
 
 
 def fingerprint(text: ColumnOrName, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -102,10 +105,12 @@ def fingerprint_components(
         crowded = materialized(entries.groupBy(*bucket).count().where(F.col("count") > bucket_size))
         settled.append(lookup_join(entries, crowded, bucket, "left_anti"))
         pending = lookup_join(entries, crowded, bucket, "left_semi").drop("key")
-        masks = [row.mask for row in crowded.select("mask").distinct().collect()]
+        masks = crowded.agg(F.collect_set("mask")).first()[0]
     buckets = reduce(DataFrame.unionByName, settled).repartition(*bucket).sortWithinPartitions(*bucket)
-    links = buckets.mapInArrow(partial(_link_buckets, radius=radius), "high long, low long")
-    return connected_components(links).withColumnRenamed("node", "fingerprint")
+    links = materialized(buckets.mapInArrow(partial(_link_buckets, radius=radius), LINKS))
+    # Flattening the forests within each task spares the distributed search most of its iterations.
+    stars = links.coalesce(links.count() // LINKS_PER_TASK + 1).mapInArrow(_as_stars, LINKS)
+    return connected_components(stars).withColumnRenamed("node", "fingerprint")
 
 
 def covering_masks(radius: int, fixed: int = 0) -> list[int]:
@@ -156,8 +161,22 @@ def _link_buckets(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa
                 break
             close = rows[np.bitwise_count((prints[rows] ^ prints[rows + gap]).view(np.uint64)) <= radius]
             roots = _unite(roots, node_of[close], node_of[close + gap])
-        moved = nodes[roots] != nodes
-        yield pa.record_batch([nodes[moved], nodes[roots[moved]]], names=["high", "low"])
+        yield _links_to_roots(nodes, roots)
+
+
+def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that connect the same nodes, within each run of `LINKS_PER_TASK` straight to the least."""
+    for batch in batches:
+        run = [batch]
+        while sum(map(len, run)) < LINKS_PER_TASK and (more := next(batches, None)):
+            run.append(more)
+        nodes, ends = np.unique(np.array(pa.concat_batches(run).columns), return_inverse=True)
+        yield _links_to_roots(nodes, _unite(np.arange(len(nodes)), *ends))
+
+
+def _links_to_roots(nodes: np.ndarray, roots: np.ndarray) -> pa.RecordBatch:
+    moved = nodes[roots] != nodes
+    return pa.record_batch([nodes[moved], nodes[roots[moved]]], names=["high", "low"])
 
 
 def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
