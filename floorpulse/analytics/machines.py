@@ -8,12 +8,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from floorpulse.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, utc_day
+from floorpulse.functions.values import is_filled
 from floorpulse.operators.reports import DEVICE, FAULT, LINE, RUNNING, STATES
 from floorpulse.operators.timeline import Timeline, last_known, split_spans
 
 STATE_HOLD_MS = 30 * MINUTE_MS
 STATUS_WORD_BITS = 32
 
+# The kinds of maintenance after which a worn device is as new.
+RENEWALS = ["repair", "service"]
+
 BY_DEVICE = Timeline([DEVICE])
 
 
@@ -87,6 +91,37 @@ def failure_repair_times(reports: DataFrame, hold_ms: int = STATE_HOLD_MS) -> Da
     )
 
 
+def service_cycles(reports: DataFrame, maintenance: DataFrame, hold_ms: int = STATE_HOLD_MS) -> DataFrame:
+    """How long each device ran from one renewal to the next, and which kind of work ended that.
+
+    Cycles that end in a repair show where the service interval is too long. Of renewals entered for
+    the same instant one counts, a repair if there is one. Each renewal reads a running clock off the
+    device's timeline, so cycles are never joined to the reports within them.
+    """
+    renewals = (
+        maintenance.where(is_filled(DEVICE) & F.col("started_at").isNotNull() & F.col("kind").isin(RENEWALS))
+        .groupBy(DEVICE, F.unix_millis("started_at").alias("ts_ms"))
+        .agg(F.min("kind").alias("kind"))
+    )
+    running = held_states(reports, hold_ms).where(F.col("machinestatus") == RUNNING)
+    ts_ms, device = F.col("ts_ms"), Window.partitionBy(DEVICE).orderBy("ts_ms")
+    folds = {"begun_ms": (F.sum, F.col("until_ms") - ts_ms), "running_until": (F.max, "until_ms")}
+    clock_ms = F.zeroifnull("begun_ms") - (F.greatest("running_until", ts_ms) - ts_ms)
+    return (
+        BY_DEVICE.preceding(running.unionByName(renewals, allowMissingColumns=True), **folds)
+        .where(F.col("kind").isNotNull())
+        .select(
+            DEVICE,
+            F.timestamp_millis(ts_ms).alias("start_time"),
+            F.timestamp_millis(F.lead(ts_ms).over(device)).alias("end_time"),
+            F.col("kind").alias("began_with"),
+            F.lead("kind").over(device).alias("ended_with"),
+            ((F.lead(clock_ms).over(device) - clock_ms) / HOUR_MS).alias("running_hours"),
+        )
+        .dropna(subset="end_time")
+    )
+
+
 def line_fault_overlaps(
     reports: DataFrame, min_devices: int = 2, hold_ms: int = STATE_HOLD_MS
 ) -> DataFrame:

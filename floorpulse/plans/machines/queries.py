@@ -6,6 +6,7 @@ from floorpulse.analytics import bottlenecks, machines
 from floorpulse.incremental.tag_history import TRACKED_TAGS, TagHistory
 from floorpulse.operators.reports import DELIVERY, LINE
 from floorpulse.plans.inputs import merge_in_increments, read_batches, read_reports, replay
+from floorpulse.sources.files import read_table
 from floorpulse.streaming.devices import DeviceStateJob, SilenceJob
 from floorpulse.streaming.windows import FaultContextJob
 
@@ -25,6 +26,12 @@ def failure_repair_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return machines.failure_repair_times(read_reports(spark, data_dir, "machinestatus"))
 
 
+def service_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's running hours between renewals, and whether a service or a repair ended them."""
+    maintenance = read_table(spark, data_dir, "maintenance_events")
+    return machines.service_cycles(read_reports(spark, data_dir, "machinestatus"), maintenance)
+
+
 def line_fault_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which several devices of one line were faulted at once."""
     return machines.line_fault_overlaps(read_reports(spark, data_dir, "machinestatus", *LINE))

@@ -160,6 +160,10 @@ NAMED_RULE_POLLS = record(
     review_count=INT,
 )
 
+MAINTENANCE_EVENTS = record(
+    event_id=LONG, device_eam_code=TEXT, started_at=TimestampType(), kind=TEXT, remark=TEXT
+)
+
 TABLES = {
     "telemetry_batches": TELEMETRY_BATCHES,
     "avro_batches": AVRO_PAYLOADS,
@@ -173,6 +177,7 @@ TABLES = {
     "hash_polls": HASH_POLLS,
     "alarm_rule_polls": ALARM_RULE_POLLS,
     "named_rule_polls": NAMED_RULE_POLLS,
+    "maintenance_events": MAINTENANCE_EVENTS,
 }
 
 

@@ -75,6 +75,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "hash_polls": _hashes(dice),
         "avro_messages": [_sent(dice, rows.sent_message) for _ in range(300)],
         "avro_points": [_sent(dice, rows.sent_point, dice.sample([99.0, 0.0, *ODD_NUMBERS], 2)) for _ in range(300)],
+        "maintenance_events": [_maintenance(dice, number) for number in range(150)],
     }
     for message in tables["json_messages"]:
         message["arrived_at"] = rows.at(dice.instant(10 * SECOND, 9))
@@ -163,6 +164,15 @@ def _sent(dice: _Dice, encode, *content) -> dict:
     return rows.arrival(dice.arrival(ms), payload=dice.mostly(whole, [None, b"", whole[:-1], whole + b"\0"], 0.1))
 
 
+def _maintenance(dice: _Dice, number: int) -> dict:
+    return {
+        "event_id": number,
+        "device_eam_code": dice.device(),
+        "started_at": dice.mostly(rows.at(dice.instant(5 * MINUTE, 9)), [None]),
+        "kind": dice.choice(["service", "repair", "inspection", "Service", None]),
+    }
+
+
 def _message(dice: _Dice) -> dict:
     ms = dice.instant(10 * SECOND, 9)
     names = ["temp", "Temp", "rpm", "activeEnergy", "active_energy", "op_code", "UU_ID", "湿度"]

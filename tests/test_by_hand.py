@@ -37,6 +37,11 @@ def alarms(*seconds_and_ids):
     return {"alarm_records": [alarm(second * SECOND, alarm_id) for second, alarm_id in seconds_and_ids]}
 
 
+def maintenance(*minutes_and_kinds):
+    events = [{"device_eam_code": "E1", "started_at": at(m * MINUTE), "kind": kind} for m, kind in minutes_and_kinds]
+    return {"maintenance_events": events}
+
+
 def checked(by_ms):
     readings = [reading(ms, float(value)) for ms, value in by_ms.items()]
     return {"point_readings": readings, "alarm_rule_polls": [limit(0, 10.0)]}
@@ -90,6 +95,11 @@ CASES = {
         SHIFT, "day observed_ms utilization", [(YESTERDAY, 10 * MINUTE, 1.0), (TODAY, 50 * MINUTE, 0.4)]
     ),
     "failure_repair_times": Case(SHIFT, "failures mtbf_hours mttr_hours", [(2, 0.25, 0.25)]),
+    "service_cycles": Case(
+        SHIFT | maintenance((0, "service"), (5, "inspection"), (15, "service"), (40, "service"), (40, "repair")),
+        "start_time ended_with running_hours",
+        [(at(0), "service", 15 / 60), (at(15 * MINUTE), "repair", 5 / 60)],
+    ),
     "status_bit_edges": Case(
         batch(*[report(ms, flags=flags) for ms, flags in enumerate([1, None, -(2**31), 1])]),
         "bit set_reports switched_on switched_off",
