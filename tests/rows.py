@@ -178,7 +178,9 @@ class Landing:
 
     def add(self, rows: list[dict] | pa.Table) -> "Landing":
         number = next(self._landed)
-        file = self.folder / f"part-{number:04d}.parquet"
+        # Written under a hidden name, since a running stream may look at any moment.
+        file = self.folder / ".landing"
         pq.write_table(arrow_table(self.name, rows), file)
         os.utime(file, (T0 // 1000 + number,) * 2)
+        file.rename(self.folder / f"part-{number:04d}.parquet")
         return self
