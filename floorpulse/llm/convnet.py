@@ -46,7 +46,7 @@ class NetworkSettings:
 
 
 class Encoded(NamedTuple):
-    """Texts in a row, each followed by padding: `rows[words]` are the table rows of each position."""
+    """Texts in a row, each after its padding: `rows[words]` are the table rows of each position."""
 
     rows: np.ndarray
     words: np.ndarray
@@ -113,10 +113,10 @@ class ConvNet:
         whole = hashes_of(distinct.dictionary)
         stem = hashes_of(pc.binary_slice(distinct.dictionary, 0, self.settings.stem_bytes))
         rows = np.column_stack([whole, whole >> 32, stem >> 16]) % np.uint64(len(self.table) - 1) + 1
-        # Word 0 is the padding, and row 0 of the table its embedding.
+        # Padding keeps a window from seeing two texts. It is word 0, and row 0 of the table.
         offsets = offsets_of(words.counts + self.span)
         padded = np.zeros(offsets[-1], np.int32)
-        padded[ranges(offsets[:-1], words.counts)] = distinct.indices.to_numpy() + 1
+        padded[ranges(offsets[:-1] + self.span, words.counts)] = distinct.indices.to_numpy() + 1
         return Encoded(np.pad(rows.astype(np.int32), ((1, 0), (0, 0))), padded, offsets)
 
     def gradients(self, batch: Encoded, labels: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
