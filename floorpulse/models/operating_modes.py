@@ -1,18 +1,21 @@
 """Operating modes: clusters of relative load and power factor across the fleet."""
 
+from bisect import insort
+
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorpulse.functions.values import is_finite
+from floorpulse.models.base import feature_vector
 from floorpulse.operators.flatten import flatten_records
 from floorpulse.operators.joins import lookup_join
 from floorpulse.operators.reports import DEVICE
 
 LEAVES = ["totalActivePower", "powerFactorTotal"]
 AXES = ["relative_load", "power_factor"]
-CELLS_PER_UNIT = 128
 
 
 def operating_points(reports: DataFrame) -> DataFrame:
@@ -28,19 +31,19 @@ def operating_points(reports: DataFrame) -> DataFrame:
     )
 
 
-def mode_centres(points: DataFrame, modes: int = 4, attempts: int = 10) -> DataFrame:
+def mode_centres(points: DataFrame, modes: int = 4, attempts: int = 8) -> DataFrame:
     """The k-means centres of all points, as `mode` and the two axes, by ascending load.
 
-    One aggregation reduces the points to the centroids of a fine grid, at most 129 x 257 cells
-    whatever the input. Iterating and restarting on those costs no further pass over the data.
+    K-means can settle on a poor optimum, so it starts again, up to `attempts` times, until two
+    starts agree on the lowest cost.
     """
-    cells = [F.floor(F.greatest(F.lit(-1), F.least(axis, F.lit(1))) * CELLS_PER_UNIT) for axis in AXES]
-    summary = points.groupBy(*cells).agg(*map(F.avg, AXES), F.count("*"))
-    grid = np.array(sorted(summary.collect()), dtype=float)
-    centres = np.empty((0, len(AXES)))
-    if len(grid):
-        fits = [_k_means(grid[:, 2:4], grid[:, 4], modes, seed) for seed in range(attempts)]
-        centres = np.array(sorted(min(fits)[1]))
+    vectors, fits = points.select(feature_vector(*map(F.col, AXES)).alias("features")), []
+    for seed in range(0 if vectors.isEmpty() else attempts):
+        model = KMeans(k=modes, seed=seed, maxIter=30, tol=1e-6).fit(vectors)
+        insort(fits, (model.summary.trainingCost, sorted(map(tuple, model.clusterCenters()))))
+        if len(fits) > 1 and fits[1][0] <= fits[0][0] * 1.01:
+            break
+    centres = np.reshape(fits[0][1] if fits else [], (-1, len(AXES)))
     numbered = pa.table([np.arange(len(centres), dtype=np.int32), *centres.T], ["mode", *AXES])
     return points.sparkSession.createDataFrame(numbered).coalesce(1)
 
@@ -55,24 +58,3 @@ def with_mode(points: DataFrame, centres: DataFrame) -> DataFrame:
 
     nearest = F.array_min(F.transform("centres", candidate))["mode"]
     return points.withColumn("centres", all_centres).select(*points.columns, nearest.alias("mode"))
-
-
-def _k_means(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> tuple[float, list]:
-    """The cost and centres that Lloyd's iterations reach from a k-means++ start."""
-    random = np.random.default_rng(seed)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    centres, odds = np.empty((0, points.shape[1])), weights
-    while len(centres) < k and odds.any():
-        centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-        odds = weights * distances(centres).min(axis=1)
-
-    cost = np.inf
-    while (lower := weights @ (apart := distances(centres)).min(axis=1)) < cost:
-        cost, nearest = lower, apart.argmin(axis=1)
-        for mode in np.unique(nearest):
-            members = nearest == mode
-            centres[mode] = np.average(points[members], axis=0, weights=weights[members])
-    return cost, centres.tolist()

@@ -7,47 +7,63 @@ from pyspark.sql import functions as F
 
 from floorpulse.analytics.machines import state_changes
 from floorpulse.functions.times import HOUR_MS, floor_to
-from floorpulse.models.base import SupervisedModel, feature_vector
+from floorpulse.functions.values import finite_or_null
+from floorpulse.models.base import SupervisedModel, feature_vector, write_scores
 from floorpulse.models.fault_risk import log_unbalance
 from floorpulse.operators.dedupe import latest_per_key
 from floorpulse.operators.flatten import flatten_records
 from floorpulse.operators.joins import lookup_join
 from floorpulse.operators.reports import DEVICE
-from floorpulse.operators.samples import POINT
+from floorpulse.operators.samples import POINT, SERIES
 from floorpulse.storage.scratch import materialized
 
 LEAVES = ["machinestatus", "unbalanceCurrent"]
 
-# The points that show wear, and all the condition signals that the model watches.
-WEAR_POINTS = {"temperature": "TEMP", "vibration": "VIBRATION"}
-SIGNALS = ["unbalance", *WEAR_POINTS]
+# The current unbalance of the reports is watched like one more point, under this name.
+UNBALANCE = "(current unbalance)"
+
+TREND_HOURS = 6
+TRENDS = ["level", "slope"]
 
 ESTIMATES = {"earliest_hours": 0.1, "remaining_hours": 0.5, "latest_hours": 0.9}
 MIN_FAILURES = 10
 
+# A trend gets no weight unless its link with failures is this many standard errors from none.
+MIN_EVIDENCE = 3
+
+# One device in this many is held out of training.
+HELD_OUT_SHARE = 5
+
 
 class RemainingLifeModel(SupervisedModel):
-    """A Weibull survival regression on condition signals, age since repair and past faults.
+    """A Weibull survival regression on sensor trends and the running time since the last fault.
 
+    Every point of a device counts. The profile holds, per point code, how strongly each of its
+    trends goes with a failure in the next running hour, and weighs them into one index of wear.
     Hours after which a machine had not yet failed still count, as a lower bound on its life.
     """
 
     model_class = AFTSurvivalRegressionModel
 
     def _learn_profile(self, examples: DataFrame) -> DataFrame:
-        return examples.groupBy(DEVICE).agg(
-            *[F.avg(signal).alias(f"usual_{signal}") for signal in SIGNALS],
-            *[F.stddev(signal).alias(f"spread_{signal}") for signal in SIGNALS],
-        )
+        fails_soon = ((F.col("failed") == 1) & (F.col("life_hours") <= 1)).cast("double")
+
+        def weight(name: str) -> Column:
+            chance_share = F.try_divide(F.lit(MIN_EVIDENCE**2), F.regr_r2("fails_soon", name) * F.count("*"))
+            return F.regr_slope("fails_soon", name) * F.greatest(1 - chance_share, F.lit(0.0))
+
+        weights = [weight(name).alias(f"{name}_weight") for name in TRENDS]
+        return examples.select(fails_soon.alias("fails_soon"), F.inline("trends")).groupBy(POINT).agg(*weights)
 
     def _with_features(self, rows: DataFrame, profile: DataFrame) -> DataFrame:
-        drifts = [
-            F.tanh(F.try_divide(F.col(name) - F.col(f"usual_{name}"), 3 * F.col(f"spread_{name}")))
-            for name in SIGNALS
-        ]
-        past_life = (F.col("running_hours") + 1) / (F.col("failures") + 1)
-        features = feature_vector(*drifts, F.log1p("age_hours"), F.log(past_life))
-        return lookup_join(rows, profile, [DEVICE], "left").withColumn("features", features)
+        hour = [DEVICE, "hour_ms"]
+        wear = (
+            lookup_join(rows.select(*hour, F.inline("trends")), profile, [POINT])
+            .groupBy(*hour)
+            .agg(F.sum(sum(F.col(name) * F.zeroifnull(f"{name}_weight") for name in TRENDS)).alias("wear"))
+        )
+        features = feature_vector(F.col("wear"), F.log1p("age_hours"))
+        return rows.join(wear, hour, "left").withColumn("features", features)
 
     def _training_rows(self, featured: DataFrame) -> DataFrame:
         return featured.select("features", "life_hours", "failed").hint("rebalance")
@@ -74,7 +90,8 @@ def condition_hours(reports: DataFrame, samples: DataFrame) -> DataFrame:
     """Each device's condition at the end of every hour in which it reported a state.
 
     `life_hours` is the running time from then to the end of the next hour with a failure or, if
-    `failed` is 0, to the end of the data. A device's window holds one row per hour.
+    `failed` is 0, to the end of the data, which is `watched_hours` away. A device's window holds
+    one row per hour.
     """
     hour = floor_to("ts_ms", HOUR_MS).alias("hour_ms")
     states = (
@@ -84,14 +101,11 @@ def condition_hours(reports: DataFrame, samples: DataFrame) -> DataFrame:
             F.timestamp_millis(F.max("ts_ms")).alias("as_of"),
             F.count_if("failure").alias("new_failures"),
             F.sum("running_ms").alias("running_ms"),
-            F.max_by(log_unbalance(), "ts_ms").alias("unbalance"),
         )
     )
-    means = [
-        F.avg(F.when(F.col(POINT) == point, F.col("point_value"))).alias(name)
-        for name, point in WEAR_POINTS.items()
-    ]
-    wear = samples.where(F.col(POINT).isin(*WEAR_POINTS.values())).groupBy(DEVICE, hour).agg(*means)
+    unbalance = flatten_records(reports).select(
+        DEVICE, F.lit(UNBALANCE).alias(POINT), "ts_ms", log_unbalance().alias("point_value")
+    )
 
     device = Window.partitionBy(DEVICE)
     so_far = device.orderBy("hour_ms")
@@ -100,13 +114,14 @@ def condition_hours(reports: DataFrame, samples: DataFrame) -> DataFrame:
     at_failure = F.when(F.col("new_failures") > 0, clock)
     next_failure = F.min(at_failure).over(later)
     return (
-        states.join(wear, [DEVICE, "hour_ms"], "left")
+        states.join(_trends(samples.unionByName(unbalance.dropna())), [DEVICE, "hour_ms"], "left")
         .withColumn("running_hours", F.sum("running_ms").over(so_far) / HOUR_MS)
         .withColumns(
             {
                 "failures": F.sum("new_failures").over(so_far),
                 "age_hours": clock - F.coalesce(F.max(at_failure).over(so_far), F.lit(0.0)),
                 "life_hours": F.coalesce(next_failure, F.max(clock).over(later)) - clock,
+                "watched_hours": F.max(clock).over(later) - clock,
                 "failed": next_failure.isNotNull().cast("double"),
             }
         )
@@ -117,10 +132,51 @@ def condition_hours(reports: DataFrame, samples: DataFrame) -> DataFrame:
 def remaining_life(reports: DataFrame, samples: DataFrame, path: str) -> DataFrame:
     """Each device's median running hours until its next fault, with a range that holds 80%.
 
-    The estimates are null if the whole fleet has too few failures to learn from.
+    The estimates are null if the whole fleet has too few failures to learn from. The model's folder
+    gets its `coverage_scores` on the devices that were held out of training.
     """
     hours = materialized(condition_hours(reports, samples))
-    model = RemainingLifeModel(reports.sparkSession, path).fit(hours.where(F.col("life_hours") > 0))
+    examples, is_held_out = hours.where(F.col("life_hours") > 0), F.crc32(DEVICE) % HELD_OUT_SHARE == 0
+    model = RemainingLifeModel(reports.sparkSession, path).fit(examples.where(~is_held_out))
+    write_scores(model.folder, model.predict(examples.where(is_held_out)), **coverage_scores())
     return model.predict(latest_per_key(hours, [DEVICE], ["hour_ms"])).select(
         DEVICE, "as_of", "failures", "running_hours", "age_hours", *ESTIMATES
     )
+
+
+def coverage_scores() -> dict[str, Column]:
+    """The share of lives that ended by each estimate, and so the share within the range.
+
+    An estimate is judged only where the device was watched for that long, however its life ended.
+    """
+    scores = {}
+    for name in ESTIMATES:
+        ended = (F.col("failed") == 1) & (F.col("life_hours") <= F.col(name))
+        scores[f"ended_by_{name}"] = F.avg(F.when(F.col("watched_hours") >= F.col(name), ended.cast("double")))
+    in_range = scores["ended_by_latest_hours"] - scores["ended_by_earliest_hours"]
+    return {"hours": F.count("*"), **scores, "in_range": in_range}
+
+
+def _trends(samples: DataFrame) -> DataFrame:
+    """Per device and hour, the `trends` of its points: how high each last stood, and how fast it rises.
+
+    Both are measured against the series' own past alone, and squashed so that spikes do not dominate.
+    """
+    last, mean, hours = F.col("last"), F.col("mean"), F.col("hour_ms") / HOUR_MS
+    so_far = Window.partitionBy(*SERIES).orderBy("hour_ms")
+    lately = so_far.rangeBetween(-(TREND_HOURS - 1) * HOUR_MS, 0)
+
+    def squashed(change: Column, of: Column) -> Column:
+        return F.zeroifnull(finite_or_null(F.tanh(F.try_divide(change, 3 * F.stddev(of).over(so_far)))))
+
+    trends = {
+        "level": squashed(last - F.avg(last).over(so_far), last),
+        "slope": squashed(F.regr_slope(mean, hours).over(lately) * TREND_HOURS / 2, mean),
+    }
+    return (
+        samples.groupBy(*SERIES, floor_to("ts_ms", HOUR_MS).alias("hour_ms"))
+        .agg(F.avg("point_value").alias("mean"), F.max_by("point_value", "ts_ms").alias("last"))
+        .withColumns(trends)
+        .groupBy(DEVICE, "hour_ms")
+        .agg(F.collect_list(F.struct(POINT, *TRENDS)).alias("trends"))
+    )

@@ -13,7 +13,7 @@ from floorpulse.operators.reports import clean_reports
 from floorpulse.plans.inputs import read_reports, read_samples
 from floorpulse.plans.models import queries
 from tests.compare import assert_same_rows, rows_of, shared_view
-from tests.rows import HOUR, MINUTE, T0, arrival, at, frame, load, meter, report
+from tests.rows import HOUR, MINUTE, T0, arrival, at, frame, load, meter, report, write_tables
 
 
 def table(result) -> pd.DataFrame:
@@ -119,6 +119,23 @@ def test_remaining_life_gives_every_device_an_ordered_range(spark, sample_dir):
     assert result.eval("0 < earliest_hours < remaining_hours < latest_hours").all()
 
 
+def test_the_range_of_remaining_life_holds_about_four_in_five_held_out_lives(spark, data_root, tmp_path):
+    queries.remaining_life(spark, str(data_root / "sf0.1"), str(tmp_path))
+    assert scores(tmp_path)["hours"] > 1000 and 0.7 <= scores(tmp_path)["in_range"] <= 0.9
+    weighed = {code for code, *_ in spark.read.parquet(str(tmp_path / "profile")).collect()}
+    assert {"TEMP", "VIBRATION", "RPM", "GUARD_OPEN"} < weighed
+
+
+def test_operating_modes_that_lie_close_together_are_told_apart(spark, tmp_path):
+    corners = [(load, factor) for load in (0.998, 1.0) for factor in (0.9, 0.902)]
+    points = np.repeat(corners, 100, axis=0) + np.random.default_rng(4).uniform(-1e-4, 0, (400, 2))
+    meters = [meter(totalActivePower=load, powerFactorTotal=factor) for load, factor in points]
+    batch = [report(number, meters=[one]) for number, one in enumerate(meters)]
+    folder = write_tables(tmp_path, telemetry_batches=[arrival(0, batch=batch)])
+    result = table(queries.operating_modes(spark, str(folder)))
+    assert len({*zip((result.ts_ms - T0) // 100, result["mode"])}) == result["mode"].nunique() == 4
+
+
 def test_operating_modes_are_tight_and_ordered_by_load(spark, sample_dir, tmp_path):
     result = table(queries.operating_modes(spark, str(sample_dir), str(tmp_path)))
     points = result[["relative_load", "power_factor"]]
