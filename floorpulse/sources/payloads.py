@@ -45,8 +45,7 @@ def decode_payloads(
 
 def undecoded(failed: Column, payload: str, encoding: str) -> Column:
     """What a job quarantines where decoding has `failed`: the `payload` as bytes, and the `reason`."""
-    kept = F.struct(F.col(payload).cast("binary").alias("payload"), F.lit(f"bad_{encoding}").alias("reason"))
-    return F.when(failed, kept)
+    return F.when(failed, F.struct(payload, F.lit(f"bad_{encoding}"))).cast("struct<payload: binary, reason: string>")
 
 
 def json_readings(messages: DataFrame) -> DataFrame:

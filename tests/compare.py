@@ -1,9 +1,7 @@
 """Comparing query results regardless of row order and rounding."""
 
 import math
-from contextlib import redirect_stdout
 from datetime import UTC, datetime
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -54,9 +52,7 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str | Path) -> Non
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan; after an action on `result`, the one that ran."""
-    with redirect_stdout(StringIO()) as text:
-        result.explain()
-    return text.getvalue().split("== Initial Plan ==")[0]
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 def _plain(value):
