@@ -5,8 +5,8 @@ job applies edits such as redactions or corrections to both, and pays only for w
 """
 
 import base64
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -19,12 +19,13 @@ from pyspark.sql.pandas.types import from_arrow_type
 from floorpulse.functions.values import ColumnOrName
 from floorpulse.llm.columns import with_fields
 from floorpulse.llm.texts import CHUNK_BYTES, slices, whole_text
-from floorpulse.llm.token_tree import SumTree, TokenCounter, TokenTree
+from floorpulse.llm.token_tree import PRE_TOKEN, SumTree, TokenCounter, TokenTree
 from floorpulse.operators.groups import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-CACHED_PRE_TOKENS = 1 << 18
+# Longer texts are split into pre-tokens here, since a very long one overflows tiktoken's matcher.
+SHORT_TEXT = 10_000
 
 TREE = pa.struct({"chars": pa.list_(pa.int32()), "tokens": pa.list_(pa.int32())})
 COUNTED = pa.struct({"token_tree": TREE, "n_tokens": pa.int64()})
@@ -73,9 +74,19 @@ class EditAwareCounter:
         return with_fields(counted, apply(whole_text("text"), "token_tree", F.filter(edits, _has_start)))
 
     def token_counter(self) -> TokenCounter:
-        """A function from one pre-token to its number of tokens, with a bounded cache."""
-        encoding = tiktoken.Encoding("ranks", pat_str=r"(?s).+", mergeable_ranks=self._ranks, special_tokens={})
-        return lru_cache(CACHED_PRE_TOKENS)(lambda pre_token: len(encoding.encode_ordinary(pre_token)))
+        """A function from a text to its number of tokens."""
+
+        @cache
+        def encoder(pattern: str) -> Callable[[str], list[int]]:
+            encoding = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={})
+            return encoding.encode_ordinary
+
+        def count_tokens(text: str) -> int:
+            if len(text) <= SHORT_TEXT:
+                return len(encoder(PRE_TOKEN.pattern)(text))
+            return sum(map(len, map(encoder("(?s).+"), PRE_TOKEN.findall(text))))
+
+        return count_tokens
 
 
 def _has_start(edit: Column) -> Column:

@@ -18,6 +18,14 @@ LOOKAHEAD = 2
 
 LEAF_PRE_TOKENS = 32
 
+# A leaf is a run of whole pre-tokens that does not end in white space, so it encodes the same alone
+# as in its text. A blank after a visible character always starts a pre-token; where none is near,
+# the pre-tokens are read one by one.
+LEAF = regex.compile(
+    rf"(?s).{{{4 * LEAF_PRE_TOKENS},{8 * LEAF_PRE_TOKENS}}}?[!-~](?= )"
+    rf"|(?>{BYTE_LEVEL_PATTERN}){{1,{LEAF_PRE_TOKENS}}}+(?:(?<=\s)(?>{BYTE_LEVEL_PATTERN}))*+"
+)
+
 TokenCounter = Callable[[str], int]
 
 
@@ -74,9 +82,8 @@ class TokenTree:
 
     @classmethod
     def of(cls, text: str, count_tokens: TokenCounter) -> "TokenTree":
-        pre_tokens = PRE_TOKEN.findall(text)
-        chars, tokens = _leaves(pre_tokens, len(pre_tokens) // LEAF_PRE_TOKENS + 1, count_tokens)
-        return cls(text, SumTree.of(chars), SumTree.of(tokens))
+        leaves = LEAF.findall(text)
+        return cls(text, SumTree.of([*map(len, leaves)]), SumTree.of([*map(count_tokens, leaves)]))
 
     def replace(self, start: int, end: int, replacement: str, count_tokens: TokenCounter) -> int:
         """Put `replacement` in place of text[start:end]; returns how many characters were encoded.
@@ -112,4 +119,5 @@ def _leaves(pre_tokens: list[str], leaves: int, count_tokens: TokenCounter) -> t
     """The characters and tokens of each leaf, if the pre-tokens are dealt evenly over so many."""
     bounds = (len(pre_tokens) * leaf // leaves for leaf in range(leaves + 1))
     runs = [pre_tokens[start:stop] for start, stop in pairwise(bounds)]
+    runs = [run if run and run[-1].isspace() else ["".join(run)] for run in runs]
     return [sum(map(len, run)) for run in runs], [sum(map(count_tokens, run)) for run in runs]

@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -46,6 +48,17 @@ def test_any_edits_leave_the_count_of_a_full_encoding(text, changes, leaf_size):
             assert tree.tokens.nodes == SumTree.of(tree.tokens.nodes[tree.tokens.width :]).nodes
 
 
+@pytest.mark.parametrize("alphabet", ["  \n''srelv1.é", "\n\t\xa0'sé日1"], ids=["with blanks", "without"])
+def test_texts_of_many_leaves_keep_their_count_through_edits(alphabet):
+    chance = random.Random(0)
+    for _ in range(100):
+        tree = TokenTree.of("".join(chance.choices(alphabet, k=700)), COUNT_TOKENS)
+        assert tree.chars.width >= 4
+        for start in chance.choices(range(600), k=15):
+            assert tree.tokens.total == full_count(tree.text)
+            tree.replace(start, start + start % 3, "".join(chance.choices(alphabet, k=start % 4)), COUNT_TOKENS)
+
+
 def test_stored_trees_take_edits_at_the_cost_of_their_surroundings(spark, tmp_path):
     rows = odd_documents()
     documents = with_clashing_columns(frame(spark, "documents", rows), "n_tokens", "_fields")
