@@ -72,12 +72,11 @@ def drop_near_duplicates(
 
     That is the row with the least doc_id, null counting as greatest. Ties go by the text's hash.
     """
-    doc_id = F.col("doc_id")
-    identity = F.struct(doc_id.isNull().alias("unnamed"), doc_id, F.xxhash64("text").alias("text_hash"))
+    identity = F.concat_ws(":", "doc_id", F.xxhash64("text"))
     key, copy = spare_name(documents, "identity"), spare_name(documents, "copy")
-    prints = documents.select(identity.alias(key), fingerprint("text", shingle_words).alias("fingerprint"))
+    prints = documents.select("doc_id", identity.alias(key), fingerprint("text", shingle_words).alias("fingerprint"))
     members = _with_components(materialized(prints), radius, bucket_size)
-    keepers = members.groupBy("component").agg(F.min(key).alias(key))
+    keepers = members.groupBy("component").agg(F.min_by(key, F.struct(F.isnull("doc_id"), "doc_id", key)).alias(key))
     # Spark drops repeated rows before the window's shuffle, which the join then reuses.
     distinct = (
         documents.withColumn(key, identity)

@@ -10,7 +10,7 @@ from xxhash import xxh64_intdigest
 
 from floorpulse.llm.queries import simhash_components
 from floorpulse.llm.simhash import covering_masks, drop_near_duplicates, fingerprint_components
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 from tests.llm.corpus import frame, odd_documents, prose, with_clashing_columns, write_corpus
 
 
@@ -61,13 +61,15 @@ def test_any_differing_bits_within_the_radius_escape_some_mask(radius):
             assert any(not mask & sum(bits) for mask in masks)
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_exactly_one_row_of_each_group_stays_and_texts_are_shuffled_once(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     long, other = prose(3000, 1), prose(50, 2)
     kept = [(1, long), (2, other), (2, prose(50, 3)), (4, None), (None, prose(50, 4))]
     dropped = [(7, long + " more"), (None, long), (2, other), (3, other.upper()), (5, " "), (None, prose(50, 4))]
     documents = with_clashing_columns(frame(spark, "documents", dropped + kept), "fingerprint", "_identity", "_copy")
     distinct = drop_near_duplicates(documents)
     assert distinct.columns == documents.columns
+    assert plan_of(distinct).partition("Scan")[0].count("Exchange") == 1
     assert_same_rows(distinct.select("doc_id", "text"), kept)
 
 
