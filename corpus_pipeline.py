@@ -17,6 +17,9 @@ from floorpulse.llm.toxicity import ToxicityModel
 from floorpulse.sources.files import table_path
 from floorpulse.storage.scratch import materialized
 
+# By the last stage the executors' heaps have grown, so it leaves them more room than encoding alone.
+INDEXED_BYTES = 2 << 20
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that score below the toxicity threshold of their language."""
@@ -40,7 +43,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, with their number and digests of them and of their decoding."""
-    return token_report(docs, BytePairCodec(tokenizer_path(WORD_BPE)))
+    return token_report(BytePairCodec(tokenizer_path(WORD_BPE)).with_round_trip(docs, INDEXED_BYTES))
 
 
 STAGES = [

@@ -58,9 +58,9 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "labels")).where(~in_fold(TOXICITY_TEST_FOLD))
 
 
-def token_report(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """Each document's `token_ids`, their number, and digests of them and of the text they decode to."""
-    return codec.with_round_trip(documents).select(
+def token_report(coded: DataFrame) -> DataFrame:
+    """Each document's `token_ids`, their number, and digests of them and of their `decoded` text."""
+    return coded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
@@ -158,7 +158,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of BPE tokens, with digests of its ids and of their decoding."""
     codec = BytePairCodec(tokenizer_path(WORD_BPE, tokenizer_dir))
-    return token_report(read_corpus(spark, data_dir), codec).drop("token_ids")
+    return token_report(codec.with_round_trip(read_corpus(spark, data_dir))).drop("token_ids")
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
