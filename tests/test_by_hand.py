@@ -1,13 +1,34 @@
 """Queries on a few rows whose results were worked out by hand, mostly at the borders of their rules."""
 
 import math
+from datetime import datetime
+from decimal import Decimal
+from hashlib import md5
+from itertools import count
 from typing import NamedTuple
 
 import pytest
 
 from floorpulse.plans.catalog import named_queries
 from tests.compare import assert_same_rows
-from tests.rows import HOUR, MINUTE, SECOND, alarm, arrival, at, limit, meter, reading, report, write_tables
+from tests.rows import (
+    HOUR,
+    MINUTE,
+    SECOND,
+    T0,
+    alarm,
+    arrival,
+    at,
+    limit,
+    listed,
+    message,
+    meter,
+    polled,
+    reading,
+    report,
+    time_text,
+    write_tables,
+)
 from tests.threads import side_by_side
 
 OFF, RUNNING, IDLE, FAULT, SETUP = range(5)
@@ -42,9 +63,36 @@ def maintenance(*minutes_and_kinds):
     return {"maintenance_events": events}
 
 
+def series(by_ms, point="TEMP"):
+    return [reading(ms, float(value), point=point) for ms, value in dict(by_ms).items()]
+
+
 def checked(by_ms):
-    readings = [reading(ms, float(value)) for ms, value in by_ms.items()]
-    return {"point_readings": readings, "alarm_rule_polls": [limit(0, 10.0)]}
+    return {"point_readings": series(by_ms), "alarm_rule_polls": [limit(0, 10.0)]}
+
+
+def exported(ms, key, **fields):
+    return [polled(ms, hash_key=key, field_name=name, field_value=value) for name, value in fields.items()]
+
+
+def named(ms=0, name="R", **fields):
+    return polled(ms, equipment="E1", unique_id="TEMP", rule_name=name, **fields)
+
+
+def controlled(ms, controller, device="E1"):
+    return message(ms, tags={"device_eam_code": device, "device_code": controller})
+
+
+def controllers_with_one_prefix():
+    seen = {}
+    for code in map("D{}".format, count()):
+        if (other := seen.setdefault(md5(code.encode()).hexdigest()[:6], code)) != code:
+            return other, code
+
+
+TWIN, OTHER_TWIN = controllers_with_one_prefix()
+
+ALARM_TIMES = [time_text(SECOND), str(T0 + 1999), "2023-02-29 00:00:00", ""]
 
 
 # A state holds for exactly half an hour but not for 31 minutes, and one holds over midnight.
@@ -174,6 +222,196 @@ CASES = {
         "first_alarm_id next_alarm_id followed confidence",
         [("A", "B", 1, 0.5), ("C", "B", 1, 1.0)],
     ),
+    "alarm_periods": Case(
+        {"alarm_records": [alarm(HOUR), alarm(0), alarm(0, alarm_time=str(T0 + MINUTE))]},
+        "start_time end_time",
+        [(time_text(0), time_text(10 * HOUR))],
+    ),
+    "normalize_alarm_times": Case(
+        {"alarm_records": [alarm(0, alarm_time=text) for text in ALARM_TIMES] * 2},
+        "time_text epoch_millis",
+        [(time_text(SECOND), str(T0 + 1000)), (time_text(SECOND), str(T0 + 1999)), ("", ""), ("", "")],
+    ),
+    "fill_alarm_times": Case(
+        {"alarm_records": [alarm(5999, alarm_time=text) for text in ALARM_TIMES]},
+        "event_ms filled",
+        [(T0 + 1000, False), (T0 + 1999, False), (None, False), (T0 + 5000, True)],
+    ),
+    "muted_alarms": Case(
+        alarms((0, "A"), (1, "A"), (2, "A"))
+        | {"hash_polls": exported(0, "mute:E1", startTime=time_text(1000), endTime=time_text(2000), reason="work")},
+        "alarm_at muted reason",
+        [(at(0), False, None), (at(1000), True, "work"), (at(2000), False, None)],
+    ),
+    "named_rule_hits": Case(
+        {
+            "point_readings": series({-1: 99, 0: 10, 1: 11, 2: 0, 5: 11, 6: -1}),
+            "named_rule_polls": [named(upper_limit=Decimal(10)), named(5, lower_limit=Decimal(0))],
+        },
+        "point_value side limit_value",
+        [(11.0, "high", Decimal("10.00")), (-1.0, "low", Decimal("0.00"))],
+    ),
+    "alarm_rule_refresh": Case(
+        {"alarm_rule_polls": [limit(1, 5.0), limit(1, None), limit(0, 7.0), limit(0, 8.0, None)]},
+        "point_id upper_limit in_last_poll",
+        [("E1|TEMP", None, True), ("", 8.0, False)],
+    ),
+    "whitelist_refresh": Case(
+        {"whitelist_polls": [listed(0), listed(0), listed(1, point=None), listed(2)]},
+        "whitelist_key first_polled_at polls in_last_poll",
+        [("whiteList:E1:TEMP", at(0), 2, True), ("whiteList:E1:", at(1), 1, False)],
+    ),
+    "hash_snapshot": Case(
+        {"hash_polls": exported(0, "K", gone="1") + exported(1, "K", a="", Z="2") + exported(0, "OLD", x="3")},
+        "hash_key field_names field_values in_last_poll",
+        [("K", ["Z", "a"], ["2", ""], True), ("OLD", ["x"], ["3"], False)],
+    ),
+    "calibrated_readings": Case(
+        {
+            "point_readings": series(enumerate([10] * 4)),
+            "hash_polls": exported(1, "calib:E1|TEMP", gain="2", offset="-0.5", unit="C")
+            + exported(2, "calib:E1|TEMP", offset="1")
+            + exported(3, "calib:E1|TEMP", gain="1e1"),
+        },
+        "calibrated_at unit calibrated_value",
+        [(None, None, 10.0), (at(1), "C", 19.5), (at(2), None, 11.0), (at(3), None, None)],
+    ),
+    "alarm_rule_history": Case(
+        {"alarm_rule_polls": [limit(0, 5.0), limit(1, 5.0), limit(2, None), limit(3, 1.0, None), limit(4, None)]},
+        "valid_from valid_to upper_limit ended_by",
+        [(at(0), at(2), 5.0, "edited"), (at(2), at(3), None, "deleted"), (at(4), None, None, None)],
+    ),
+    "alarm_rule_coverage": Case(
+        {
+            "point_readings": [reading(0, None, point=p, collection_point_set=s) for p, s in zip("ABC", ["", "10", "1"])],
+            "alarm_rule_polls": [limit(0, 1.0, "E1|C"), *[limit(1, 1.0, f"E1|{point}") for point in "AABD"]],
+        },
+        "point_id readings status",
+        [("E1|A", 1, "covered"), ("E1|B", 1, "filtered_out"), ("E1|C", 1, "no_rule"), ("E1|D", 0, "no_readings")],
+    ),
+    "alarm_rule_backtest": Case(
+        {
+            "point_readings": series({-1: 21, 0: 10, 1: 20, 2: 21, 3: math.inf, 5: 15}),
+            "alarm_rule_polls": [limit(0, 10.0), limit(5, 20.0)],
+        },
+        "old_alarms new_alarms gained lost",
+        [(2, 2, 1, 1)],
+    ),
+    "whitelist_impact": Case(
+        {
+            "device_messages": [message(ms) for ms in range(6)],
+            "whitelist_polls": [listed(1, point="temp"), listed(3), listed(4, "E2")],
+        },
+        "point kept blanked dropped",
+        [("TEMP", 3, 2, 1)],
+    ),
+    "rule_hour_spans": Case(
+        {
+            "named_rule_polls": [
+                named(valid_from=time_text(0), span_hours=span, direction=direction)
+                for span, direction in [("0.01", "after"), ("-1.51", "befour"), ("1", "before"), ("1e1", "after")]
+            ]
+        },
+        "shifted_time",
+        [(time_text(0),), (time_text(90 * MINUTE),), (None,), (None,)],
+    ),
+    "rule_review_dates": Case(
+        {
+            "named_rule_polls": [
+                named(valid_from="2024-01-31 00:00:00", review_unit=unit, review_count=number)
+                for unit, number in [("MONTH", 1), ("DAY", 39), ("YEAR", 7976)]
+            ]
+        },
+        "review_at overdue",
+        [(datetime(2024, 2, 29), True), (at(0), False), (None, None)],
+    ),
+    "rule_age_days": Case(
+        {"named_rule_polls": [named(ms, valid_from=time_text(-HOUR)) for ms in (-HOUR - 1, 23 * HOUR - 1, 23 * HOUR)]},
+        "age_days",
+        [(None,), (0,), (1,)],
+    ),
+    "stream_device_state": Case(
+        batch(report(5, state=FAULT), report(5, state=IDLE, production=None), report(4, production=9)),
+        "report_time machinestatus production",
+        [(at(5), IDLE, None)],
+    ),
+    "stream_silent_devices": Case(
+        {
+            "telemetry_batches": [
+                arrival(ms, batch=[report(0, device)])
+                for ms, device in [(0, "E1"), (0, "E2"), (HOUR, "E1"), (2 * HOUR + 1, "E1")]
+            ]
+        },
+        "device_eam_code heard_again silent_ms",
+        [("E1", at(2 * HOUR + 1), HOUR + 1), ("E2", None, 2 * HOUR + 1)],
+    ),
+    "point_resample": Case(
+        {"point_readings": series({20 * SECOND: 0, MINUTE: 8, 6 * MINUTE + 1: 99})},
+        "grid_time held_value linear_value",
+        [(at(30 * SECOND), 0.0, 2.0), (at(MINUTE), 8.0, 8.0)],
+    ),
+    "point_time_weighted": Case(
+        {"point_readings": series({0: 2, 59 * MINUTE: 8})},
+        "hour_start covered_ms weighted_mean",
+        [(at(0), 6 * MINUTE, 3.0), (at(HOUR), 4 * MINUTE, 8.0)],
+    ),
+    "point_rolling_outliers": Case(
+        {
+            "point_readings": series(enumerate([-1, 1] * 10 + [5]))
+            + series(enumerate([-1, 1] * 10 + [4.1]), "NEAR")
+            + series(enumerate([0] * 20 + [99]), "FLAT")
+            + series(enumerate([-1, 1] * 9 + [0, 99]), "SHORT")
+        },
+        "collection_point_code baseline_mean z_score",
+        [("TEMP", 0.0, 5 / math.sqrt(20 / 19))],
+    ),
+    "stuck_sensors": Case(
+        {"point_readings": series(enumerate([1] * 9 + [2] * 10 + [3])) + series(enumerate([0] * 10 + [1]), "DOOR")},
+        "start_time end_time stuck_value samples",
+        [(at(9), at(18), 2.0, 10)],
+    ),
+    "duplicate_deliveries": Case(
+        {
+            "point_readings": [reading(0, value, arrived=ms) for ms, value in enumerate([math.nan, None] * 2)]
+            + [reading(1, 1.0), reading(2, 1.0, uuid=""), reading(2, 1.0, uuid="")]
+        },
+        "deliveries versions spread_ms",
+        [(4, 2, 3)],
+    ),
+    "stream_dedup": Case(
+        {
+            "point_readings": [reading(0, 1.0, arrived=2), reading(0, 2.0, arrived=1), reading(0, 3.0, arrived=1)]
+            + [reading(0, 4.0, arrived=ms, uuid="") for ms in (0, HOUR, HOUR + 1)]
+        },
+        "point_value",
+        [(2.0,), (4.0,), (4.0,)],
+    ),
+    "lateness_tuning": Case(
+        {"device_messages": [message(MINUTE), message(0, arrived=MINUTE), message(29_999, arrived=MINUTE + 1)]},
+        "allowance_seconds dropped",
+        [(0, 1), (10, 1), (30, 1), (60, 0), (300, 0), (3600, 0)],
+    ),
+    "row_key_collisions": Case(
+        {"device_messages": [controlled(ms, TWIN) for ms in (0, 1, 1)] + [controlled(0, OTHER_TWIN), message(0)]},
+        "device_code codes row_keys contested_keys",
+        [(TWIN, 2, 2, 1), (OTHER_TWIN, 2, 1, 1)],
+    ),
+    "archive_column_drift": Case(
+        {"device_messages": [message(0, {"op_code": text}, tags={"opCode": "7"}) for text in ("-1.5", "1.", None)]},
+        "source wide_column numeric_entries blank_entries collides",
+        [("tags", "OPCODE", 3, 0, True), ("metrics.process", "OPCODE", 1, 1, True)],
+    ),
+    "feed_reconciliation": Case(
+        batch(report(0), report(0, "e9"))
+        | {"device_messages": [message(0, device=" e1")], "whitelist_polls": [listed(0), listed(1, "E2")]},
+        "device_eam_code reports messages whitelisted likely_code",
+        [("E1", 1, 0, False, None), ("e9", 1, 0, False, None), (" e1", 0, 1, False, "E1"), ("E2", 0, 0, True, None)],
+    ),
+    "device_identity_groups": Case(
+        batch(report(0, "E2")) | {"device_messages": [controlled(0, "D1"), controlled(0, "E1", "E3")]},
+        "code group_id assets controllers",
+        [("E1", "E1", 2, 1), ("E2", "E1", 2, 1), ("D1", "E1", 2, 1), ("E3", "E3", 1, 1), ("E1", "E3", 1, 1)],
+    ),
 }
 
 
