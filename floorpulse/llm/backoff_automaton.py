@@ -18,7 +18,7 @@ ship_with_tasks(__name__)
 END = 0
 
 # A block is traversed by many cursors at once, each over a lane of this many tokens.
-LANE = 128
+LANE = 32
 
 
 @dataclass(frozen=True)
@@ -41,6 +41,20 @@ def unigram_probabilities(counts: np.ndarray, tokens: int, types: int) -> np.nda
     return (counts + 0.5) / (tokens + 0.5 * (types + 1))
 
 
+def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of non-negative `keys` in order, and each key's place among them."""
+    place_bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + place_bits > 63:
+        return np.unique(keys, return_inverse=True)
+    # Sorting keys that carry their place in the low bits is several times faster than an argsort.
+    packed = np.sort(keys << place_bits | np.arange(len(keys)))
+    ordered = packed >> place_bits
+    is_new = np.diff(ordered, prepend=-1) > 0
+    numbers = np.empty(len(keys), np.int32)
+    numbers[packed & (1 << place_bits) - 1] = np.cumsum(is_new, dtype=np.int32) - 1
+    return ordered[is_new], numbers
+
+
 class NgramTrie:
     """The distinct n-grams of whole texts laid end to end, numbered from shorter to longer.
 
@@ -57,7 +71,7 @@ class NgramTrie:
         for length in range(2, order + 1):
             before = np.roll(ending_here, 1)
             at = np.flatnonzero((before >= 0) & ((previous != END) | (length == 2)))
-            pairs, number = np.unique(before[at].astype(np.int64) * vocabulary_size + tokens[at], return_inverse=True)
+            pairs, number = numbered(before[at].astype(np.int64) * vocabulary_size + tokens[at])
             suffix = np.empty(len(pairs), np.int32)
             suffix[number] = ending_here[at]
             counts = np.bincount(number[is_training[at]], minlength=len(pairs))
@@ -120,13 +134,21 @@ class BackoffAutomaton:
         """The state after each token and the weight of the way there, failing until an arc fits."""
         states, weights, waiting = states.copy(), np.zeros(len(states)), np.arange(len(states))
         while len(waiting):
-            keys = self._keys(states[waiting], tokens[waiting])
-            arcs = np.minimum(np.searchsorted(self.arc_keys, keys), len(self.arc_keys) - 1)
-            fits = self.arc_keys[arcs] == keys
+            arcs = self._arcs(states[waiting], tokens[waiting])
+            fits = arcs >= 0
             weights[waiting] += np.where(fits, self.arc_weight[arcs], self.failure_weight[states[waiting]])
             states[waiting] = np.where(fits, self.arc_target[arcs], self.failure[states[waiting]])
             waiting = waiting[~fits]
         return states, weights
 
+    def _arcs(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """The arc that reads each token in its state, or -1. From the empty history, token t takes arc t."""
+        arcs, searched = tokens.astype(np.int64), np.flatnonzero(states >= 0)
+        # In ascending order, each search finds most of its way in the processor's cache.
+        keys, number = numbered(self._keys(states[searched], tokens[searched]))
+        found = np.minimum(np.searchsorted(self.arc_keys, keys), len(self.arc_keys) - 1)
+        arcs[searched] = np.where(self.arc_keys[found] == keys, found, -1)[number]
+        return arcs
+
     def _keys(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         return states.astype(np.int64) * self.vocabulary_size + tokens

@@ -107,9 +107,11 @@ def _requests(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Ite
     """For each block and shard, the block's n-grams in that shard's range of keys."""
     for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
         _, trie, keys = _ngrams(block, order)
-        by_key = np.argsort(keys)
+        by_key = _sending_order(keys)
         keys, counts = keys[by_key], trie.counts[by_key]
-        asked, starts = np.unique((keys >> 32) * np.uint64(shards) >> 32, return_index=True)
+        shard_of = ((keys >> 32) * np.uint64(shards) >> 32).astype(np.int32)
+        starts = np.flatnonzero(np.diff(shard_of, prepend=-1))
+        asked = shard_of[starts]
         yield pa.record_batch(
             {
                 "shard": asked.astype(np.int64),
@@ -144,7 +146,7 @@ def _scores(
 ) -> pa.Table:
     tokens, trie, keys = _ngrams(block, order)
     counts = np.empty(len(keys), np.int64)
-    counts[np.argsort(keys)] = np.concatenate([_unpack(totals) for totals in replies.sort_by("shard")["totals"]])
+    counts[_sending_order(keys)] = np.concatenate([_unpack(totals) for totals in replies.sort_by("shard")["totals"]])
     unigrams = unigram_probabilities(counts[trie.levels[0]], train_tokens, train_types)
     bounds = _text_bounds(tokens)
     per_token = {
@@ -171,16 +173,28 @@ def _ngrams(block: pa.Table | pa.RecordBatch, order: int) -> tuple[np.ndarray, N
     return tokens, trie, keys
 
 
+def _sending_order(keys: np.ndarray) -> np.ndarray:
+    """The places of the keys, ordered by their leading bits and so by shard.
+
+    The lowest bits give way to the place, which spares an argsort. Where that leaves two keys out
+    of order, the gap between them wraps around and still adds up to the right key.
+    """
+    low_bits = np.uint64((1 << len(keys).bit_length()) - 1)
+    return (np.sort(keys & ~low_bits | np.arange(len(keys), dtype=np.uint64)) & low_bits).view(np.int64)
+
+
 def _text_bounds(tokens: np.ndarray) -> np.ndarray:
     return np.append(0, np.flatnonzero(tokens == END) + 1)
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Unsigned integers, compressed with bytes of the same significance next to each other."""
-    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T
-    return zstandard.compress(planes.tobytes(), 1)
+    """The width of unsigned integers, then their bytes, compressed in order of significance."""
+    width = np.min_scalar_type(values.max(initial=0)).itemsize
+    planes = values.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T
+    return bytes([width]) + zstandard.compress(planes.ravel(), 1)
 
 
 def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view("<u8").ravel()
+    data = packed.as_py()
+    planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(data[0], -1)
+    return np.stack(planes, axis=1).view(f"<u{len(planes)}").ravel().astype(np.uint64, copy=False)

@@ -8,7 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from floorpulse.llm.backoff_automaton import END, BackoffAutomaton, NgramTrie, Smoothing, unigram_probabilities
+from floorpulse.llm.backoff_automaton import (
+    END,
+    BackoffAutomaton,
+    NgramTrie,
+    Smoothing,
+    numbered,
+    unigram_probabilities,
+)
 from floorpulse.llm.language_model import score_texts
 from floorpulse.llm.queries import language_model_scores
 from tests.compare import assert_same_rows, plan_of
@@ -74,6 +81,15 @@ def test_nothing_to_learn_from(spark, rows):
     assert_same_rows(scores, [(1, False, 3, 0, 0.0, 0.0, 0)] * len(rows))
 
 
+@pytest.mark.parametrize("bits", [1, 53, 54, 62])
+@pytest.mark.parametrize("length", [0, 1, 1000])
+def test_keys_are_numbered_alike_whether_or_not_their_places_fit_beside_them(bits, length):
+    random = np.random.default_rng(0)
+    keys = random.choice(random.integers(1 << bits, size=300), length)
+    for found, expected in zip(numbered(keys), np.unique(keys, return_inverse=True)):
+        assert found.tolist() == expected.tolist()
+
+
 def test_the_arcs_of_every_state_sum_to_one():
     tokens = np.append(np.random.default_rng(0).zipf(1.5, 300) % 9, END)
     trie = NgramTrie(tokens, 10, 3, np.ones(len(tokens), bool))
