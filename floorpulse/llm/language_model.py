@@ -31,8 +31,8 @@ ORDER = 3
 BLOCK_BYTES = 8 << 20
 
 BLOCKS = "block long, doc_id array<long>, trains array<boolean>, tokens binary, vocabulary binary"
-REQUESTS = "shard long, block long, keys binary, counts binary"
-REPLIES = "shard long, block long, totals binary, tokens long, types long"
+REQUESTS = "shard int, block long, keys binary, counts binary"
+REPLIES = "shard int, block long, totals binary, tokens long, types long"
 SCORES = "doc_id long, trains boolean, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -65,7 +65,9 @@ def score_texts(
 
     blocks = bucketed(texts.mapInArrow(partial(_blocks, limit=block_bytes), BLOCKS), "block", shards)
     requests = blocks.mapInArrow(partial(_requests, order=order, shards=shards), REQUESTS)
-    replies = materialized(requests.groupBy("shard").applyInArrow(_replies, REPLIES))
+    # One task per shard, so that what a task reads does not grow with the corpus.
+    by_shard = requests.repartitionById(shards, "shard").groupBy("shard")
+    replies = materialized(by_shard.applyInArrow(_replies, REPLIES))
     tokens, types = replies.agg(F.sum("tokens"), F.sum("types")).fillna(0).first()
 
     def scores(block: pa.Table, totals: pa.Table) -> pa.Table:
@@ -114,7 +116,7 @@ def _requests(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Ite
         asked = shard_of[starts]
         yield pa.record_batch(
             {
-                "shard": asked.astype(np.int64),
+                "shard": asked,
                 "block": pa.repeat(block["block"][0], len(asked)),
                 "keys": [_pack(np.diff(part, prepend=np.uint64(0))) for part in np.split(keys, starts[1:])],
                 "counts": [_pack(part) for part in np.split(counts, starts[1:])],
