@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, IntegralType, StructField
 
 from floorpulse.functions.times import HOUR_MS, floor_to, intervals_between
 from floorpulse.functions.values import ColumnOrName, as_column
@@ -122,6 +123,9 @@ class Timeline:
         the keys, the `same` columns, `run_start`, `run_end`, `next_start` (null for a series' last
         run) and the folds, which are `F.sum`, `F.min` or `F.max` paired with their input. `where`
         keeps only some runs, and saves shuffling the others.
+
+        Runs are folded as the sorted rows pass, so a task keeps no table of its runs, which may be
+        as many as its rows. A sum of integers must fit a long over the whole series.
         """
         ordered = Window.partitionBy(*self.keys, SLICE).orderBy("run_start")
         so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -130,20 +134,42 @@ class Timeline:
         for name in same:
             continues &= F.col(name).eqNullSafe(F.lag(name).over(ordered))
         following = F.coalesce("next_start", F.lead("run_start").over(ordered))
-        measures = [
-            F.min("run_start").alias("run_start"),
-            F.max("run_end").alias("run_end"),
-            F.max_by("next_start", "run_start").alias("next_start"),
-            *[fold(name).alias(name) for name, (fold, _) in folds.items()],
-        ]
+        whole_run = Window.partitionBy(*self.keys, SLICE, "_run")
 
         def merge(spans: DataFrame, joins_previous: Column) -> DataFrame:
-            opens = F.when(joins_previous, 0).otherwise(1)
+            fields = spans.schema
+            sums = [name for name, (fold, _) in folds.items() if fold is F.sum]
+            totals = {name: f"_total_{name}" for name in sums if isinstance(fields[name].dataType, IntegralType)}
+
+            def folded(name: str, fold: Callable) -> Column:
+                if fold in (F.min, F.max):
+                    return _extreme_in_run(fold, name, so_far).alias(name)
+                if name in totals:
+                    return _sum_in_run(name, totals[name], so_far).alias(name)
+                # A running total of fractions would carry rounding errors from run to run.
+                return fold(name).over(whole_run).alias(name)
+
+            marks = {
+                "_run": F.sum("_opens").over(so_far),
+                "_closes": F.lead("_opens", default=1).over(ordered) == 1,
+                **{total: F.sum(name).over(so_far) for name, total in totals.items()},
+            }
             return (
-                spans.withColumns({"_opens": opens, "next_start": following})
-                .withColumn("_run", F.sum("_opens").over(so_far))
-                .groupBy(*self.keys, SLICE, "_run", *same)
-                .agg(*measures)
+                spans.withColumns({"_opens": F.when(joins_previous, 0).otherwise(1), "next_start": following})
+                .withColumns(marks)
+                .select(
+                    *self.keys,
+                    SLICE,
+                    "_run",
+                    "_closes",
+                    *[_with_unsigned_zero(fields[name]) for name in same],
+                    folded("run_start", F.min),
+                    folded("run_end", F.max),
+                    "next_start",
+                    *[folded(name, fold) for name, (fold, _) in folds.items()],
+                )
+                .where("_closes")
+                .drop("_closes")
             )
 
         spans = self._sliced(rows).withColumns(
@@ -187,3 +213,25 @@ def split_spans(spans: DataFrame, start: str, end: str, width: int, into: str) -
         .withColumn(into, F.explode(intervals_between(start, end, width)))
         .withColumns({start: F.greatest(start, interval), end: F.least(end, interval + width)})
     )
+
+
+def _extreme_in_run(fold: Callable, name: str, so_far: WindowSpec) -> Column:
+    """`F.min` or `F.max` of a row's run so far. The run's number outranks all earlier runs' values."""
+    run, value = F.col("_run"), F.col(name)
+    rank = [run] if fold is F.max else [-run, value.isNull()]
+    return fold(F.struct(*rank, value)).over(so_far)[name]
+
+
+def _sum_in_run(name: str, total: str, so_far: WindowSpec) -> Column:
+    """What the running `total` of a column has gained in a row's run; null if that had no value."""
+    run, value = F.col("_run"), F.col(name)
+    at_start = F.when(F.col("_opens") == 1, F.zeroifnull(total) - F.zeroifnull(value))
+    has_value = F.max(F.when(value.isNotNull(), run)).over(so_far) == run
+    return F.when(has_value, F.col(total) - last_known(at_start).over(so_far))
+
+
+def _with_unsigned_zero(field: StructField) -> Column:
+    """The column with 0.0 for -0.0, since one run may hold both."""
+    if isinstance(field.dataType, FloatType | DoubleType):
+        return (F.col(field.name) + F.lit(0).cast(field.dataType)).alias(field.name)
+    return F.col(field.name)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from floorpulse.operators.ranking import with_rank
 from floorpulse.operators.timeline import Timeline, last_known, split_spans
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 
 dice = Random(3)
 ROWS = [
@@ -80,6 +80,31 @@ def test_runs(series, timeline, max_gap):
     assert_same_rows(runs, [tuple(run.values()) for run in expected])
 
 
+def test_runs_take_one_sort_per_pass_and_no_table_of_runs(series):
+    folds = {"size": (F.sum, F.lit(1)), "least": (F.min, "at"), "greatest": (F.max, "at")}
+    plan = plan_of(Timeline(["key"], at="at").runs(series, ["value"], **folds))
+    assert "Aggregate" not in plan and plan.count("Sort [") == 2
+
+
+def test_a_run_folds_only_its_own_values_and_skips_nulls(series, timeline):
+    expected = []
+    for (key, _), members in groupby(ROWS, lambda row: (row[0], row[1] // 7)):
+        values = [value for _, _, value in members if value is not None]
+        expected.append((key, sum(values), min(values), max(values)) if values else (key, None, None, None))
+    folds = {"total": (F.sum, "value"), "least": (F.min, "value"), "greatest": (F.max, "value")}
+    runs = timeline.runs(series.withColumn("week", F.floor(F.col("at") / 7)), ["week"], **folds)
+    assert_same_rows(runs.select("key", *folds), expected)
+
+
+def test_runs_of_floats_join_both_zeros_and_keep_their_sums_apart(spark, timeline):
+    values = [(1.0, 1e30), (-0.0, 0.25), (0.0, 0.25), (-0.0, 0.25)]
+    rows = spark.createDataFrame(
+        [("a", at, *pair) for at, pair in enumerate(values)], "key string, at long, value double, load double"
+    )
+    runs = timeline.runs(rows, ["value"], load=(F.sum, "load"))
+    assert_same_rows(runs.select(F.col("value").cast("string"), "load"), [("1.0", 1e30), ("0.0", 0.75)])
+
+
 def test_spans_are_cut_at_borders_and_empty_ones_vanish(spark):
     spans = spark.createDataFrame([(5, 25), (10, 20), (7, 7)], "start long, end long")
     pieces = split_spans(spans, "start", "end", 10, into="piece")
