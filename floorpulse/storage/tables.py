@@ -120,7 +120,7 @@ class KeyedTable:
         for number, pieces in self._live().items():
             if partitions is None or number in partitions:
                 (split if len(pieces) > 1 else whole).extend(pieces)
-        parts = [self._winners(restrict(self._scan(split)))] if split else []
+        parts = [self._winners(restrict(self._scan(split)), self.keys)] if split else []
         if whole or not split:
             parts.append(restrict(self._scan(whole)))
         return reduce(DataFrame.unionByName, parts).where(PRESENT).drop(COMMIT, PRESENT)
@@ -134,11 +134,10 @@ class KeyedTable:
         """
         if label and self.has_seen(label):
             return
-        changes = self._stamped(rows)
-        if retract is not None:
-            changes = changes.unionByName(self._stamped(retract, present=False))
-        if retract is not None or self.newest_by:
-            changes = self._winners(changes)
+        if retract is None:
+            changes = self._incoming(rows)
+        else:
+            changes = self._merged(self._stamped(rows).unionByName(self._stamped(retract, present=False)))
         self._commit(changes, label, hides={})
         while due := self._due_folds():
             self._fold(due, expired)
@@ -149,15 +148,15 @@ class KeyedTable:
         """Make these rows the only content of some `partitions`, by default all, in one step."""
         if label and self.has_seen(label):
             return
-        live, rows = self._live(), self._stamped(rows)
+        live = self._live()
         hides = {number: live[number] for number in live if partitions is None or number in partitions}
-        self._commit(self._winners(rows) if self.newest_by else rows, label, hides)
+        self._commit(self._incoming(rows), label, hides)
 
     def clear(self, partitions: Container[int]) -> None:
         """Take all rows out of some partitions, without reading them."""
         filled = {n: run for n, run in self._live().items() if n in partitions and any(p.folder for p in run)}
         if filled:
-            self._commit(self._scan([]), None, hides=filled)
+            self._commit(self._placed(self._scan([])), None, hides=filled)
 
     def compact(self) -> None:
         """Fold each partition into one piece, which can then be read without a shuffle."""
@@ -168,8 +167,19 @@ class KeyedTable:
         """Folders that reading no longer uses. Those of earlier runs are the owner's to remove."""
         return [self.folder / name for name in self._obsolete()]
 
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.keys, [*self.newest_by, COMMIT, PRESENT])
+    def _winners(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return latest_per_key(rows, keys, [*self.newest_by, *_stamps_of(rows)])
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(PARTITION, self.partition)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        """The placed winners. They are grouped in the order of writing, so one sort serves both."""
+        return self._winners(self._placed(rows), [PARTITION, *self.keys])
+
+    def _incoming(self, rows: DataFrame) -> DataFrame:
+        """New rows as they are committed. Their stamps are all alike, and so stay out of the shuffle."""
+        return self._stamped(self._merged(rows) if self.newest_by else self._placed(rows))
 
     def _stamped(self, rows: DataFrame, present: bool = True) -> DataFrame:
         return rows.withColumns({COMMIT: F.lit(self._next_commit()), PRESENT: F.lit(present)})
@@ -184,16 +194,16 @@ class KeyedTable:
     def _fold(self, runs: Mapping[int, list[_Piece]], expired: Column | None = None) -> None:
         rows = self._scan([piece for run in runs.values() for piece in run])
         rows = rows if expired is None else rows.where(~expired)
-        self._commit(self._winners(rows.repartitionByRange(*self.keys)), None, hides=runs)
+        self._commit(self._merged(rows.repartitionByRange(*self.keys)), None, hides=runs)
 
     def _commit(self, rows: DataFrame, label: str | None, hides: Mapping[int, list[_Piece]]) -> None:
-        """Publish rows whose pieces take the place of the newest pieces of some partitions."""
+        """Publish placed rows whose pieces take the place of the newest pieces of some partitions."""
         note = {
-            "schema": rows.schema.jsonValue(),
+            "schema": rows.drop(PARTITION).schema.jsonValue(),
             "labelled": label is not None,
             "hides": [(number, run[0].since, run[0].level + 1) for number, run in hides.items()],
         }
-        ordered = rows.withColumn(PARTITION, self.partition).sortWithinPartitions(PARTITION, *self.keys)
+        ordered = rows.sortWithinPartitions(PARTITION, *self.keys)
         self.folder.publish(f"{self._next_commit():09d}-{label or uuid.uuid4().hex}", ordered, PARTITION, note)
         if hides:
             # Pieces stay for one more fold, so that a query that is reading them can finish.
@@ -249,7 +259,12 @@ class SummaryTable(KeyedTable):
         partition: Column | None = None,
     ):
         super().__init__(spark, path, keys, newest_by=list(totals), partition=partition)
-        self.totals = {**totals, COMMIT: F.max, PRESENT: F.max}
+        self.totals = dict(totals)
+
+    def _winners(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        totals = self.totals | dict.fromkeys(_stamps_of(rows), F.max)
+        return rows.groupBy(*keys).agg(*[total(name).alias(name) for name, total in totals.items()])
+
 
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.keys).agg(*[total(name).alias(name) for name, total in self.totals.items()])
+def _stamps_of(rows: DataFrame) -> list[str]:
+    return [name for name in (COMMIT, PRESENT) if name in rows.columns]

@@ -48,6 +48,29 @@ def test_a_compacted_table_is_read_without_a_shuffle(spark, rows, tmp_path):
     assert "Exchange" not in plan_of(table.read())
 
 
+@pytest.mark.parametrize("write", ["upsert", "replace", "compact"])
+def test_one_sort_after_the_shuffle_picks_the_winners_and_orders_the_files(spark, tmp_path, monkeypatch, write):
+    versions = spark.range(120, numPartitions=2).selectExpr("string(id % 40) AS key", "id AS version")
+    table = KeyedTable(spark, tmp_path, ["key"], ["version"], partition=F.length("key"))
+    table.upsert(versions)
+    table.upsert(versions)
+    plans, publish = [], table.folder.publish
+
+    def record(name, written, *others):
+        plans.append(plan_of(written))
+        publish(name, written, *others)
+
+    monkeypatch.setattr(table.folder, "publish", record)
+    getattr(table, write)(*([] if write == "compact" else [versions]))
+
+    (plan,) = plans
+    assert plan[: plan.index("Exchange")].count("Sort [") == 1
+    assert_same_rows(table.read(), [(str(key), 80 + key) for key in range(40)])
+    for file in table.read().inputFiles():
+        keys = [row.key for row in spark.read.parquet(file).collect()]
+        assert keys == sorted(keys)
+
+
 def test_a_column_can_be_added(spark, rows, tmp_path):
     KeyedTable(spark, tmp_path, ["key"]).upsert(rows(("a", 1, "x")).drop("text"))
     KeyedTable(spark, tmp_path, ["key"]).upsert(rows(("b", 2, "y")))
