point_rollups: shuffle an increment once by minute and once by day

Symptom: Keeping the minute, hour and day summaries up to date shuffled about eleven times the size of the readings.
Evidence: 2.68M readings in three increments wrote and read 530 MB of shuffle in 53 stages. A merge shuffled its samples to store them, to join them and to pick winners, and then their summaries three more times.
Fix: A merge sends new readings and the stored ones of the same minutes through one shuffle by minute, and rolls all grains up after one shuffle by day. Hours without new readings contribute only their summary. Readings are stored unshuffled, unless a storm of copies has to collapse first.
Effect: at 1 GB of input CPU 990 -> 721 s, shuffle 6.04 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.88 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 411 -> 336 MB; at 6 GB of input CPU 3572 -> 2331 s, shuffle 36.85 -> 13.11 GB, spill 2.02 -> 1.28 GB, read 12.27 -> 11.33 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 884 -> 743 s, shuffle 5.65 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 1.81 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 411 -> 336 MB.

@@ -1,6 +1,6 @@
 """Minute, hour and day summaries of point series."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from floorpulse.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, epoch_day, floor_to
@@ -17,8 +17,9 @@ class PointRollups:
     """Summaries that stay exact as late and corrected readings come in.
 
     A correction can take a minimum or maximum back, so the readings are kept too. A merge rebuilds
-    only the minutes that it touches from them, and those minutes' hours and days from minute
-    summaries. It opens no other day's files. Increments may be merged in any order and more than once.
+    only the minutes that it touches from them, and those minutes' hours and days from finer
+    summaries. It opens no other day's files. Increments may be merged in any order and more than once;
+    one whose merge was interrupted has to be merged again.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -28,27 +29,40 @@ class PointRollups:
 
     def merge(self, readings: DataFrame) -> None:
         new = readings.where(is_sample()).select(*SERIES, "ts_ms", "point_value", "msg_id")
-        self._samples.upsert(new)
         if not self._buckets.exists():
-            self._buckets.upsert(_changed_buckets(_minute_summaries(self._samples.read())))
+            self._samples.upsert(new)
+            minutes = _minute_summaries(_with_starts(self._samples.read(), "minute"))
+            self._buckets.upsert(_changed_buckets(_by_day(minutes)))
             return
-        touched = new.select(*SERIES, floor_to("ts_ms", MINUTE_MS).alias("ts_ms")).distinct()
+        touched = new.groupBy(*SERIES, _start_of("minute").alias("ts_ms")).count()
         with cached(touched):
-            self._buckets.upsert(_changed_buckets(self._minutes_of_touched_days(touched)))
-
-    def _minutes_of_touched_days(self, touched: DataFrame) -> DataFrame:
+            fullest_by_hour = dict(touched.groupBy(_start_of("hour")).max("count").collect())
+            # A minute with more readings than milliseconds holds a storm of copies.
+            has_storm = max(fullest_by_hour.values(), default=0) > MINUTE_MS
+            earlier, stored = self._stored_around(touched, list(fullest_by_hour))
+            rebuilt = _minute_summaries(_last_deliveries(new, earlier, has_storm))
+            both = _by_day(rebuilt.unionByName(stored.drop("grain").withColumn("changed", F.lit(False))))
+            parts = latest_per_key(both, [*SERIES, "day", "hour", "ts_ms"], ["changed"])
+            self._buckets.upsert(_changed_buckets(parts))
+        self._samples.upsert(new, collapse=has_storm)
+
+    def _stored_around(self, touched: DataFrame, hours: list[int]) -> tuple[DataFrame, DataFrame]:
+        """The samples of the touched minutes, and their days' summaries: by minute in `hours`, else by hour."""
         days = self._samples.partitions_of(touched)
-
-        def sharing_bucket(rows: DataFrame, width: int) -> DataFrame:
-            bucket = floor_to("ts_ms", width).alias("bucket")
-            buckets = touched.select(*SERIES, bucket).distinct()
-            return lookup_join(rows.select("*", bucket), buckets, buckets.columns, "left_semi").drop("bucket")
-
-        is_minute = F.col("grain") == "minute"
-        rebuilt = _minute_summaries(self._samples.read(lambda rows: sharing_bucket(rows, MINUTE_MS), days))
-        stored = self._buckets.read(lambda rows: sharing_bucket(rows.where(is_minute), DAY_MS), days)
-        both = rebuilt.unionByName(stored.drop("grain").withColumn("changed", F.lit(False)))
-        return latest_per_key(both, ["ts_ms", *SERIES], ["changed"])
+        touched_minutes = touched.select(*SERIES, F.col("ts_ms").alias("minute"))
+        touched_days = touched.select(*SERIES, _start_of("day").alias("day")).distinct()
+
+        def sharing(rows: DataFrame, grain: str, buckets: DataFrame) -> DataFrame:
+            return lookup_join(_with_starts(rows, grain), buckets, buckets.columns, "left_semi").drop(grain)
+
+        # Unlike the list, the range reaches the scan.
+        in_range = F.col("ts_ms").between(min(hours, default=0), max(hours, default=0) + HOUR_MS - 1)
+        in_hours = in_range & _start_of("hour").isin(hours)
+        is_part = F.col("grain") == F.when(in_hours, "minute").otherwise("hour")
+        return (
+            self._samples.read(lambda rows: sharing(rows.where(in_hours), "minute", touched_minutes), days),
+            self._buckets.read(lambda rows: sharing(rows.where(is_part), "day", touched_days), days),
+        )
 
     def read(self) -> DataFrame:
         return self._buckets.read().select(
@@ -64,8 +78,28 @@ class PointRollups:
         )
 
 
+def _start_of(grain: str) -> Column:
+    return floor_to("ts_ms", GRAINS[grain])
+
+
+def _with_starts(rows: DataFrame, *grains: str) -> DataFrame:
+    """Add a column for each of the grains that says where the row's bucket starts."""
+    return rows.withColumns({grain: _start_of(grain) for grain in grains})
+
+
+def _last_deliveries(new: DataFrame, earlier: DataFrame, has_storm: bool) -> DataFrame:
+    """One row per sample, with its `minute`.
+
+    One shuffle by minute serves the summaries too, unless a storm of copies has to collapse first.
+    """
+    both = new.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+    if not has_storm:
+        both = both.repartition(*SERIES, _start_of("minute"))
+    return latest_per_key(_with_starts(both, "minute"), [*SERIES, "minute", "ts_ms"], ["msg_id", "is_new"])
+
+
 def _minute_summaries(samples: DataFrame) -> DataFrame:
-    return samples.groupBy(*SERIES, floor_to("ts_ms", MINUTE_MS).alias("ts_ms")).agg(
+    return samples.groupBy(*SERIES, F.col("minute").alias("ts_ms")).agg(
         F.count("*").alias("samples"),
         F.sum("point_value").alias("total"),
         F.min("point_value").alias("min_value"),
@@ -76,25 +110,35 @@ def _minute_summaries(samples: DataFrame) -> DataFrame:
     )
 
 
-def _changed_buckets(minutes: DataFrame) -> DataFrame:
-    """Roll minutes up to every grain and keep the buckets that hold a changed minute."""
-    grains = [
-        F.struct(F.lit(grain).alias("grain"), floor_to("ts_ms", width).alias("bucket"))
-        for grain, width in GRAINS.items()
-    ]
+def _by_day(summaries: DataFrame) -> DataFrame:
+    """The one shuffle that all grains share. A day has only 1,440 minutes, however dense its series."""
+    return _with_starts(summaries.repartition(*SERIES, _start_of("day")), "day", "hour")
+
+
+def _changed_buckets(parts: DataFrame) -> DataFrame:
+    """Roll the parts of days up to every grain and keep the buckets that hold a changed minute."""
+    totals = {
+        "samples": F.sum("samples"),
+        "total": F.sum("total"),
+        "min_value": F.min("min_value"),
+        "max_value": F.max("max_value"),
+        "first_value": F.min_by("first_value", "ts_ms"),
+        "last_value": F.max_by("last_value", "ts_ms"),
+        "changed": F.max("changed"),
+    }
+
+    def summary(grain: str, *within: str) -> Column:
+        """A bucket's summary on its first part, else null. Unlike a grouping, this holds no table of buckets."""
+        whole = Window.partitionBy(*SERIES, *within, grain)
+        fields = [total.over(whole).alias(name) for name, total in totals.items()]
+        bucket = F.struct(F.lit(grain).alias("grain"), F.col(grain).alias("ts_ms"), *fields)
+        return F.when(F.col("ts_ms") == F.min("ts_ms").over(whole), bucket)
+
+    of_minute = F.struct(F.lit("minute").alias("grain"), "ts_ms", *totals)
     return (
-        minutes.select("*", F.inline(F.array(*grains)))
-        .groupBy(*SERIES, "grain", "bucket")
-        .agg(
-            F.sum("samples").alias("samples"),
-            F.sum("total").alias("total"),
-            F.min("min_value").alias("min_value"),
-            F.max("max_value").alias("max_value"),
-            F.min_by("first_value", "ts_ms").alias("first_value"),
-            F.max_by("last_value", "ts_ms").alias("last_value"),
-            F.max("changed").alias("changed"),
-        )
+        parts.withColumn("of_day", summary("day"))
+        .withColumn("of_hour", summary("hour", "day"))
+        .select(*SERIES, F.inline(F.array(of_minute, "of_hour", "of_day")))
         .where("changed")
         .drop("changed")
-        .withColumnRenamed("bucket", "ts_ms")
     )

@@ -113,32 +113,38 @@ class KeyedTable:
     ) -> DataFrame:
         """The current rows of some `partitions`, by default all; no other file is opened.
 
-        `restrict` may drop whole keys before the winners are picked. Only partitions of several
-        pieces are shuffled for that.
+        `restrict` may drop whole keys before the winners are picked. Only partitions that may
+        hold a key more than once are shuffled for that.
         """
         whole, split = [], []
         for number, pieces in self._live().items():
             if partitions is None or number in partitions:
-                (split if len(pieces) > 1 else whole).extend(pieces)
+                (split if self._may_repeat(pieces) else whole).extend(pieces)
         parts = [self._winners(restrict(self._scan(split)), self.keys)] if split else []
         if whole or not split:
             parts.append(restrict(self._scan(whole)))
         return reduce(DataFrame.unionByName, parts).where(PRESENT).drop(COMMIT, PRESENT)
 
     def upsert(
-        self, rows: DataFrame, label: str | None = None, retract: DataFrame | None = None, expired: Column | None = None
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        retract: DataFrame | None = None,
+        expired: Column | None = None,
+        collapse: bool = True,
     ) -> None:
         """Insert new keys and replace known ones whole, after taking back the `retract` rows.
 
-        Stored keys that are `expired` are left out of whatever is folded next.
+        Stored keys that are `expired` are left out of whatever is folded next. Without `collapse`,
+        the rows are stored unshuffled, and their winners are picked when they are read or folded.
         """
         if label and self.has_seen(label):
             return
         if retract is None:
-            changes = self._incoming(rows)
+            changes = self._incoming(rows, collapse)
         else:
             changes = self._merged(self._stamped(rows).unionByName(self._stamped(retract, present=False)))
-        self._commit(changes, label, hides={})
+        self._commit(changes, label, hides={}, repeats=not collapse)
         while due := self._due_folds():
             self._fold(due, expired)
 
@@ -160,13 +166,16 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Fold each partition into one piece, which can then be read without a shuffle."""
-        if split := {number: pieces for number, pieces in self._live().items() if len(pieces) > 1}:
+        if split := {number: pieces for number, pieces in self._live().items() if self._may_repeat(pieces)}:
             self._fold(split)
 
     def obsolete_paths(self) -> list[str]:
         """Folders that reading no longer uses. Those of earlier runs are the owner's to remove."""
         return [self.folder / name for name in self._obsolete()]
 
+    def _may_repeat(self, pieces: Sequence[_Piece]) -> bool:
+        return len(pieces) > 1 or self._notes[pieces[0].commit].get("repeats", False)
+
     def _winners(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         return latest_per_key(rows, keys, [*self.newest_by, *_stamps_of(rows)])
 
@@ -177,9 +186,9 @@ class KeyedTable:
         """The placed winners. They are grouped in the order of writing, so one sort serves both."""
         return self._winners(self._placed(rows), [PARTITION, *self.keys])
 
-    def _incoming(self, rows: DataFrame) -> DataFrame:
-        """New rows as they are committed. Their stamps are all alike, and so stay out of the shuffle."""
-        return self._stamped(self._merged(rows) if self.newest_by else self._placed(rows))
+    def _incoming(self, rows: DataFrame, collapse: bool = True) -> DataFrame:
+        """New rows, ready to commit. Their stamps are all alike, and so stay out of the shuffle and the sort."""
+        return self._merged(rows) if self.newest_by and collapse else self._placed(rows)
 
     def _stamped(self, rows: DataFrame, present: bool = True) -> DataFrame:
         return rows.withColumns({COMMIT: F.lit(self._next_commit()), PRESENT: F.lit(present)})
@@ -196,14 +205,18 @@ class KeyedTable:
         rows = rows if expired is None else rows.where(~expired)
         self._commit(self._merged(rows.repartitionByRange(*self.keys)), None, hides=runs)
 
-    def _commit(self, rows: DataFrame, label: str | None, hides: Mapping[int, list[_Piece]]) -> None:
+    def _commit(
+        self, rows: DataFrame, label: str | None, hides: Mapping[int, list[_Piece]], repeats: bool = False
+    ) -> None:
         """Publish placed rows whose pieces take the place of the newest pieces of some partitions."""
+        ordered = rows.sortWithinPartitions(PARTITION, *self.keys)
+        ordered = ordered if _stamps_of(rows) else self._stamped(ordered)
         note = {
-            "schema": rows.drop(PARTITION).schema.jsonValue(),
+            "schema": ordered.drop(PARTITION).schema.jsonValue(),
             "labelled": label is not None,
+            "repeats": repeats,
             "hides": [(number, run[0].since, run[0].level + 1) for number, run in hides.items()],
         }
-        ordered = rows.sortWithinPartitions(PARTITION, *self.keys)
         self.folder.publish(f"{self._next_commit():09d}-{label or uuid.uuid4().hex}", ordered, PARTITION, note)
         if hides:
             # Pieces stay for one more fold, so that a query that is reading them can finish.

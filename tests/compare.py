@@ -1,12 +1,15 @@
 """Comparing query results regardless of row order and rounding."""
 
 import math
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from floorpulse.plans.definitions import with_shared_views
 
@@ -55,6 +58,26 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def stages_of(spark: SparkSession, job_group: str) -> list:
+    """Spark's counters for each stage of a group of jobs."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(job_group) for stage in tracker.getJobInfo(job).stageIds}
+    return [context.statusStore().lastStageAttempt(stage) for stage in sorted(stages) if tracker.getStageInfo(stage)]
+
+
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """A list that, after the block, holds the `stages_of` the jobs that it ran."""
+    stages, job_group = [], uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", job_group)
+    try:
+        yield stages
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    stages += stages_of(spark, job_group)
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)

@@ -1,6 +1,7 @@
 """Stored tables end up the same however their input is cut, ordered or repeated."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from floorpulse.incremental.archive import WideArchive
 from floorpulse.incremental.readings import KeyedReadings
@@ -8,9 +9,10 @@ from floorpulse.incremental.rollups import PointRollups
 from floorpulse.incremental.tag_history import TagHistory
 from floorpulse.plans.definitions import sql_definitions
 from floorpulse.sources.files import arrival_increments, read_table
+from floorpulse.storage.folders import Folder
 from floorpulse.streaming.archive import ArchiveJob
-from tests.compare import assert_matches_sql, assert_same_rows
-from tests.rows import HOUR, MINUTE, Landing, arrival, at, frame, listed, message, reading, report
+from tests.compare import assert_matches_sql, assert_same_rows, stages_run
+from tests.rows import HOUR, MINUTE, Landing, arrival, at, frame, listed, message, reading, report, write_tables
 
 
 @pytest.mark.parametrize(
@@ -67,6 +69,72 @@ def test_a_correction_takes_a_maximum_back(spark, tmp_path):
     assert_same_rows(day, [(2, 3.0, 2.0, 1.0)])
 
 
+def repeated_reading(spark, times, step_ms):
+    """A reading at noon, and `times` - 1 more under greater ids that follow it `step_ms` apart."""
+    copies = spark.range(times, numPartitions=4).crossJoin(frame(spark, "point_readings", [reading(12 * HOUR, 0.0)]))
+    number = F.col("id")
+    steps = {"msg_id": number, "ts_ms": number * step_ms, "point_value": number}
+    return copies.withColumns({name: F.col(name) + step for name, step in steps.items()})
+
+
+def test_a_merge_shuffles_new_readings_once_and_those_of_other_hours_not_at_all(spark, tmp_path, settings):
+    repeated_reading(spark, 20_000, step_ms=500).write.parquet(str(tmp_path / "readings"))
+    afternoon = spark.read.parquet(str(tmp_path / "readings"))
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rollups = PointRollups(spark, tmp_path / "rollups")
+    rollups.merge(afternoon.withColumn("ts_ms", F.col("ts_ms") - 6 * HOUR))
+    with stages_run(spark) as stages:
+        rollups.merge(afternoon)
+    assert 20_000 <= sum(stage.shuffleWriteRecords() for stage in stages) < 22_000
+    assert_same_rows(rollups.read().where("grain = 'day'").select("samples", "mean_value"), [(40_000, 9999.5)])
+
+
+def test_a_storm_of_copies_collapses_before_a_merge_shuffles_or_stores_it(spark, tmp_path):
+    rollups = PointRollups(spark, tmp_path)
+    rollups.merge(frame(spark, "point_readings", [reading(0, 1.0)]))
+    with stages_run(spark) as stages:
+        rollups.merge(repeated_reading(spark, 70_000, step_ms=0))
+    assert sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages) < 100
+    assert_same_rows(rollups.read().where("grain = 'day'").select("samples", "last_value"), [(2, 69_999.0)])
+
+
+def test_rollups_take_nulls_copies_and_empty_increments_through_folds(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("floorpulse.storage.tables.FOLD_EVERY", 2)
+    # Made-up damaged readings.
+    unusable = [reading(0, 1.0, device=None), reading(0, 1.0, point=""), reading(0, None), reading(0, 1.0, ts_ms=None)]
+    first = [reading(ms, 9.0) for ms in (0, MINUTE, HOUR, HOUR + MINUTE, 2 * HOUR, 3 * HOUR - 1)]
+    late = [reading(1, 2.0), reading(MINUTE, 3.0), reading(MINUTE, float("nan")), reading(3 * HOUR - 2, 4.0)]
+    rollups = PointRollups(spark, tmp_path / "rollups")
+    for increment in ([], first * 2, unusable, late * 2, first):
+        rollups.merge(frame(spark, "point_readings", increment))
+    write_tables(tmp_path, point_readings=unusable + first + late)
+    assert_matches_sql(rollups.read(), sql_definitions()["point_rollups"], tmp_path)
+
+
+def test_of_two_readings_with_one_id_the_one_merged_later_counts(spark, tmp_path):
+    rollups = PointRollups(spark, tmp_path)
+    for value in (5.0, 7.0, 3.0):
+        rollups.merge(frame(spark, "point_readings", [reading(0, value, msg_id=1)]))
+        assert_same_rows(rollups.read().select("samples", "mean_value"), [(1, value)] * 3)
+
+
+def test_a_merge_that_stopped_between_its_writes_can_be_repeated_after_another(spark, tmp_path, monkeypatch):
+    first, second, third = (frame(spark, "point_readings", [reading(ms, float(ms))]) for ms in (1, 2, 6))
+    PointRollups(spark, tmp_path).merge(first)
+    publish = Folder.publish
+
+    def publish_then_crash(*written):
+        publish(*written)
+        raise OSError("made-up crash")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+        patch.setattr(Folder, "publish", publish_then_crash)
+        PointRollups(spark, tmp_path).merge(second)
+    for increment in (third, second):
+        PointRollups(spark, tmp_path).merge(increment)
+    assert_same_rows(PointRollups(spark, tmp_path).read().select("samples", "mean_value"), [(3, 3.0)] * 3)
+
+
 def test_backfill_repairs_a_streamed_archive(spark, tmp_path):
     both = {"temp": "5", "rpm": "7"}
     expired = message(-MINUTE, both, uuid="expired")

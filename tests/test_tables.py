@@ -48,6 +48,17 @@ def test_a_compacted_table_is_read_without_a_shuffle(spark, rows, tmp_path):
     assert "Exchange" not in plan_of(table.read())
 
 
+def test_rows_stored_uncollapsed_get_their_winners_picked_when_read_or_folded(spark, rows, tmp_path):
+    def reopened():
+        return KeyedTable(spark, tmp_path, ["key"], newest_by=["version"])
+
+    reopened().upsert(rows(("a", 2, "new"), ("a", 1, "old"), (None, 1, "x"), (None, 1, "x")), collapse=False)
+    assert_same_rows(reopened().read(), [("a", 2, "new"), (None, 1, "x")])
+    reopened().compact()
+    assert_same_rows(reopened().read(), [("a", 2, "new"), (None, 1, "x")])
+    assert "Exchange" not in plan_of(reopened().read())
+
+
 @pytest.mark.parametrize("write", ["upsert", "replace", "compact"])
 def test_one_sort_after_the_shuffle_picks_the_winners_and_orders_the_files(spark, tmp_path, monkeypatch, write):
     versions = spark.range(120, numPartitions=2).selectExpr("string(id % 40) AS key", "id AS version")
