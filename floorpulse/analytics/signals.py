point_rolling_outliers: keep lagged values out of the border shuffle

Symptom: Finding rolling outliers shuffled about four times the size of the readings.
Evidence: 2.68M readings wrote and read 182 MB of shuffle. 61 MB of it was the pass across slice borders, in which each of 2.03M rows carried twenty lag columns, though only the few outliers among them needed any.
Fix: The lags are reduced to the baseline's mean and deviation before that shuffle, and only rows already found to be outliers take those along. Timeline.find_rows accepts such derived columns.
Effect: at 1 GB of input CPU 790 -> 508 s, shuffle 1.95 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 45 -> 20 s, peak JVM execution memory of a task 503 -> 369 MB; at 6 GB of input CPU 3928 -> 2311 s, shuffle 12.06 -> 10.06 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.55 GB, longest task 50 -> 50 s, peak JVM execution memory of a task 570 -> 604 MB; with hot keys, at 1 GB of input CPU 715 -> 523 s, shuffle 1.85 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 37 -> 18 s, peak JVM execution memory of a task 436 -> 369 MB.

@@ -75,12 +75,10 @@ def rolling_outliers(samples: DataFrame, baseline: int = 20, min_z: float = OUTL
     offsets = [F.col(name) - origin for name in names[1:]]
     total, squares = sum(offsets), sum(offset * offset for offset in offsets)
     mean, stddev = origin + total / baseline, F.sqrt((squares - total**2 / baseline) / (baseline - 1))
-    z_score = F.try_divide(F.col("point_value") - mean, stddev)
-    return (
-        BY_SERIES.find_rows(samples, earlier_values, baseline, where=F.abs(z_score) > min_z)
-        .withColumns({"baseline_mean": mean, "baseline_stddev": stddev, "z_score": z_score})
-        .drop(*names)
-    )
+    statistics = {"baseline_mean": mean, "baseline_stddev": stddev}
+    z_score = F.try_divide(F.col("point_value") - F.col("baseline_mean"), "baseline_stddev")
+    outliers = BY_SERIES.find_rows(samples, earlier_values, baseline, F.abs(z_score) > min_z, derived=statistics)
+    return outliers.withColumn("z_score", z_score)
 
 
 def stuck_sensors(samples: DataFrame, min_samples: int = 10) -> DataFrame:

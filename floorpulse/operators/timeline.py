@@ -58,28 +58,42 @@ class Timeline:
         )
 
     def find_rows(
-        self, rows: DataFrame, columns: WindowColumns, before: int, where: Column
+        self,
+        rows: DataFrame,
+        columns: WindowColumns,
+        before: int,
+        where: Column,
+        derived: dict[str, Column] | None = None,
     ) -> DataFrame:
         """The rows that meet a condition on window columns that look back `before` rows at most.
 
         The first rows of a slice are decided in a second window, over nothing but the first and
-        last `before` rows of the slices. Other rows are shuffled again only if they were found.
+        last `before` rows of the slices. Other rows are shuffled again only if they were found, and
+        only found rows take values along. `derived` columns are computed from the window columns
+        and replace them, in that shuffle, in `where` and in the result.
         """
-        local, head = self._window(SLICE), F.col("_head")
+        local, head, found = self._window(SLICE), F.col("_head"), F.col("_found")
         at_border = head | F.col("_tail")
         marks = {
             "_head": F.lag(self.at, before).over(local).isNull(),
             "_tail": F.lead(self.at, before).over(local).isNull(),
         }
-        values = columns(local)
-        return (
+        inputs, values = (columns(local), derived) if derived else ({}, columns(local))
+        # `_found` is null for the rows that the first window cannot decide.
+        passed_on = (
             self._sliced(rows)
-            .withColumns(marks | values)
-            .where(at_border | where)
+            .withColumns(marks | inputs)
+            .withColumns(values)
+            .withColumn("_found", F.when(~head, where.eqNullSafe(True)))
+            .where(at_border | found)
+            .withColumns({name: F.when(found, F.col(name)) for name in values})
             .withColumn(SLICE, F.when(~at_border, F.col(SLICE)))
-            .withColumns({name: F.when(head, v).otherwise(F.col(name)) for name, v in values.items()})
-            .where(where)
-            .drop(SLICE, *marks)
+        )
+        return (
+            passed_on.withColumns(inputs)
+            .withColumns({name: F.when(found.isNull(), v).otherwise(F.col(name)) for name, v in values.items()})
+            .where(F.coalesce(found, where))
+            .drop(SLICE, "_found", *marks, *inputs)
         )
 
     def preceding(self, rows: DataFrame, **folds: Fold) -> DataFrame:

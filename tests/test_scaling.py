@@ -105,6 +105,12 @@ def test_sample_filters_reach_the_scan(executed):
     assert "uuid" not in scan
 
 
+def test_outliers_take_no_earlier_values_across_slice_borders(executed, settings):
+    settings({"spark.sql.debug.maxToStringFields": "100"})
+    shuffled = re.findall(r"Exchange .*\n(.*)", executed("point_rolling_outliers"))
+    assert len(shuffled) == 3 and not any(re.search(r"(\[|, )_back_\d+#\d+[,\]]", columns) for columns in shuffled)
+
+
 def test_small_rule_tables_spare_the_readings_a_shuffle(executed):
     plan = executed("match_rules")
     assert "Exchange" not in plan[: plan.index("FileScan")] and "BroadcastHashJoin" in plan

@@ -11,12 +11,13 @@ from floorpulse.analytics.compression import compress
 from floorpulse.analytics.correlations import point_correlations
 from floorpulse.analytics.level_shifts import level_segments
 from floorpulse.analytics.sketches import activity_by_period, hourly_activity
+from floorpulse.plans.definitions import sql_definitions
 from floorpulse.plans.feeds.queries import approx_active_series
 from floorpulse.plans.inputs import read_samples
 from floorpulse.plans.points import queries
 from floorpulse.sources.files import read_table
-from tests.compare import assert_same_rows, plan_of, rows_of, shared_view
-from tests.rows import MINUTE, T0, at, load
+from tests.compare import assert_matches_sql, assert_same_rows, plan_of, rows_of, shared_view
+from tests.rows import HOUR, MINUTE, T0, at, load, reading, write_tables
 
 SAMPLE = "device_eam_code string, collection_point_code string, ts_ms long, point_value double"
 
@@ -179,3 +180,16 @@ def test_hourly_summaries_of_separate_loads_combine(spark, awkward_dir):
         activity_by_period(even.union(odd)).drop("uuids"),
         activity_by_period(hourly_activity(readings)).drop("uuids"),
     )
+
+
+def test_outliers_of_dense_and_sparse_series_pass_over_nulls_and_copies(spark, tmp_path):
+    readings = []
+    for step in (MINUTE, 4 * MINUTE, 3 * HOUR):
+        for number in range(200):
+            sound = reading(number * step, 50.0 if number % 23 == 22 else float(number % 3), point=f"EVERY_{step}")
+            # Made-up damage: a copy, a resend without a value, and the same reading without a device.
+            empty = reading(number * step, None, point=f"EVERY_{step}")
+            readings += [sound, sound, empty, sound | {"device_eam_code": None}]
+    outliers = queries.point_rolling_outliers(spark, write_tables(tmp_path, point_readings=readings))
+    assert_matches_sql(outliers, sql_definitions()["point_rolling_outliers"], tmp_path)
+    assert outliers.count() == 3 * 8

@@ -46,6 +46,16 @@ def test_find_rows(series, timeline, whole):
         assert_same_rows(timeline.find_rows(series, columns, before=3, where=wanted), expected)
 
 
+def test_find_rows_by_derived_columns(series, timeline, whole):
+    def columns(window):
+        return {"first": F.lag("value").over(window), "third": F.lag("value", 3).over(window)}
+
+    derived = {"rise": F.col("first") - F.col("third")}
+    for wanted in (F.col("rise") > 0, F.col("rise").isNull()):
+        expected = series.withColumns(columns(whole)).withColumns(derived).where(wanted).drop("first", "third")
+        assert_same_rows(timeline.find_rows(series, columns, 3, wanted, derived), expected)
+
+
 def test_over_time(series, timeline, whole):
     def columns(window):
         return {"near": F.sum("value").over(window.rangeBetween(-20, 5))}
